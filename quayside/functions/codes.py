@@ -24,11 +24,6 @@ def chapter_code(tariff: Column | str = "pos_ncm") -> Column:
     return F.substring(tariff, 1, 2)
 
 
-def chapter_number(tariff: Column | str = "pos_ncm") -> Column:
-    """The two leading digits as a number, or null where the code does not start with two digits."""
-    return F.regexp_extract(tariff, "^[0-9]{2}", 0).try_cast("bigint")
-
-
 def is_electricity(tariff: Column | str = "pos_ncm") -> Column:
     """Never null: an item without a tariff code is not electricity."""
     return heading(tariff).eqNullSafe(ELECTRICITY_HEADING)

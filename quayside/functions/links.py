@@ -10,12 +10,13 @@ def resolve_link(link: Column, site: str) -> Column:
     A link that names its own host is kept as written.
     """
     scheme = site.split(":", 1)[0]
-    path = F.regexp_extract(link, "^/?([^?#]*)", 1)
+    path = _without_dot_segments(F.regexp_extract(link, "^/?([^?#]*)", 1))
     query_and_fragment = F.regexp_replace(link, "^[^?#]*", "")
     return (
         F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), link)
         .when(link.startswith("//"), F.concat(F.lit(f"{scheme}:"), link))
-        .otherwise(F.concat(F.lit(f"{site.rstrip('/')}/"), _without_dot_segments(path), query_and_fragment))
+        .when(link == query_and_fragment, F.concat(F.lit(site), link))
+        .otherwise(F.concat(F.lit(f"{site.rstrip('/')}/"), path, query_and_fragment))
     )
 
 

@@ -18,7 +18,7 @@ def standard_name(name: Column | str = "nombre_importador") -> Column:
 
 def repair_enye(name: Column) -> Column:
     """Restore the ``Ñ`` that the reports print as ``?``. Names without a ``?`` skip the regex."""
-    repaired = F.regexp_replace(name, r"(?<=[A-Za-z])\?(?=[A-Za-z])", "Ñ")
+    repaired = F.regexp_replace(name, r"\?(?<=[A-Za-z]\?)(?=[A-Za-z])", "Ñ")
     return F.when(name.contains("?"), repaired).otherwise(name)
 
 

@@ -59,6 +59,12 @@ def period_of(day: Column | str) -> Column:
     return F.format_string("%04d%02d", F.year(day), F.month(day))
 
 
+def period_span() -> list[Column]:
+    """The aggregates ``first_period`` and ``last_period``. Taken on numbers, as Spark sorts the rows for text."""
+    number = F.col("periodo").cast("int")
+    return [F.lpad(F.min(number), 6, "0").alias("first_period"), F.lpad(F.max(number), 6, "0").alias("last_period")]
+
+
 def month_text(day: Column | str) -> Column:
     """A label such as ``septiembre de 2025``."""
     return F.concat(_month_name(day), F.lit(" de "), F.year(day).cast("string"))

@@ -33,7 +33,7 @@ def collapse_items(rows: DataFrame, key: Sequence[str], *fields: str, **measures
 
 def latest_period(rows: DataFrame) -> Column:
     """The greatest ``periodo`` as a scalar subquery, which Spark also uses to prune the scan it filters."""
-    return rows.select("periodo").distinct().agg(F.max("periodo")).scalar()
+    return rows.agg(F.max("periodo")).scalar()
 
 
 def latest_month_rows(rows: DataFrame) -> DataFrame:

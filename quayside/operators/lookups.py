@@ -7,7 +7,6 @@ None of these joins carries a broadcast hint. Spark broadcasts a book after chec
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.codes import chapter_number
 from quayside.functions.text import title_case
 
 # Names shown for codes that the curated tables do not list.
@@ -24,16 +23,11 @@ FREE_ZONE_LABEL = r"^(ZF|Z\.F)"
 LAST_CHAPTER = 99
 
 
-def with_label(rows: DataFrame, code_labels: DataFrame, kind: str, code: Column, name: str) -> DataFrame:
-    """Add the official label of ``code`` as column ``name``; null where the book has none."""
-    book = code_labels.where(F.col("code_kind") == kind).select("code", "code_label").toDF("book_code", name)
-    return rows.join(book, code == F.col("book_code"), "left").drop("book_code")
-
-
 def decode(rows: DataFrame, code_labels: DataFrame, kind: str, column: str, name: str, trim: bool = False) -> DataFrame:
-    """Add the label of ``column`` as ``name``. A code without label shows as written, so nothing is lost."""
-    labelled = with_label(rows, code_labels, kind, F.trim(column) if trim else F.col(column), name)
-    return labelled.withColumn(name, F.coalesce(name, column))
+    """Add the official label of ``column`` as ``name``. A code without label shows as written, so nothing is lost."""
+    book = code_labels.where(F.col("code_kind") == kind).select("code", "code_label").toDF("book_code", name)
+    labelled = rows.join(book, (F.trim(column) if trim else F.col(column)) == F.col("book_code"), "left")
+    return labelled.withColumn(name, F.coalesce(name, column)).drop("book_code")
 
 
 def with_origin(rows: DataFrame, countries: DataFrame, code_labels: DataFrame) -> DataFrame:
@@ -41,49 +35,53 @@ def with_origin(rows: DataFrame, countries: DataFrame, code_labels: DataFrame) -
 
     Adds ``origin``, ``iso3``, ``map_name``, ``world_region``, ``origin_group`` and ``resolved_by``.
     """
-    code, label = F.col("origin_code"), F.trim("origin_label")
+    label = F.trim("code_label")
     is_zone = label.rlike(FREE_ZONE_LABEL)
-    resolved_by = (
-        F.when(F.col("country_code").isNotNull(), "listed")
-        .when(is_zone, "zone")
-        .when(label.isNotNull(), "label")
-        .otherwise("none")
+    labelled = code_labels.where(F.col("code_kind") == "country").select(
+        F.col("code").alias("origin_code"),
+        F.when(is_zone, FREE_ZONES).otherwise(title_case(label)).alias("label_name"),
+        F.when(is_zone, SPECIAL_AREAS).alias("label_area"),
+        F.when(is_zone, "zone").otherwise("label").alias("label_kind"),
     )
+    listed = F.when(F.col("country_name").isNotNull(), "listed")
     return (
-        with_label(rows, code_labels, "country", code, "origin_label")
-        .join(countries, code == F.col("country_code"), "left")
+        rows.join(countries.withColumnRenamed("country_code", "origin_code"), "origin_code", "left")
+        .join(labelled, "origin_code", "left")
         .select(
             *rows.columns,
-            F.coalesce("country_name", F.when(is_zone, FREE_ZONES), title_case(label), F.lit(NO_ORIGIN)).alias("origin"),
+            F.coalesce("country_name", "label_name", F.lit(NO_ORIGIN)).alias("origin"),
             "iso3",
             "map_name",
-            F.coalesce("world_region", F.when(is_zone, SPECIAL_AREAS).otherwise(OTHER)).alias("world_region"),
-            F.coalesce("origin_group", F.when(is_zone, SPECIAL_AREAS).otherwise(REST_OF_WORLD)).alias("origin_group"),
-            resolved_by.alias("resolved_by"),
+            F.coalesce("world_region", "label_area", F.lit(OTHER)).alias("world_region"),
+            F.coalesce("origin_group", "label_area", F.lit(REST_OF_WORLD)).alias("origin_group"),
+            F.coalesce(listed, "label_kind", F.lit("none")).alias("resolved_by"),
         )
     )
 
 
 def with_chapter(rows: DataFrame, chapters: DataFrame) -> DataFrame:
     """Add the name of ``chapter_code`` as ``chapter``."""
-    number = chapter_number("chapter_code")
-    name = F.when(number.isNull(), NO_CHAPTER).otherwise(F.coalesce("chapter_name", F.lit(OTHER)))
-    return rows.join(chapters, number == F.col("chapter_no"), "left").select(*rows.columns, name.alias("chapter"))
+    number = F.col("chapter_no")
+    book = chapters.where(number >= 0).select(_chapter_code(number).alias("chapter_code"), "chapter_name")
+    unlisted = F.when(F.col("chapter_code").rlike("^[0-9]{2}"), OTHER).otherwise(NO_CHAPTER)
+    name = F.coalesce("chapter_name", unlisted).alias("chapter")
+    return rows.join(book, "chapter_code", "left").select(*rows.columns, name)
 
 
 def chapter_sectors(sectors: DataFrame) -> DataFrame:
     """Spell out ranges of chapters as at most a hundred rows, which turns a range join into an equi-join."""
-    chapters = F.filter(
-        F.sequence(F.lit(0), F.lit(LAST_CHAPTER)),
-        lambda chapter: chapter.between(F.col("first_chapter"), F.col("last_chapter")),
+    number = F.col("chapter_no")
+    return (
+        sectors.withColumn("chapter_no", F.explode(F.sequence(F.lit(0), F.lit(LAST_CHAPTER))))
+        .where(number.between(F.col("first_chapter"), F.col("last_chapter")))
+        .select(_chapter_code(number).alias("chapter_code"), "sector_name")
     )
-    return sectors.select(F.explode(chapters).alias("sector_chapter"), "sector_name")
 
 
 def with_sector(rows: DataFrame, sectors: DataFrame) -> DataFrame:
     """Add the ``sector`` whose range holds ``chapter_code``."""
-    matched = rows.join(chapter_sectors(sectors), chapter_number("chapter_code") == F.col("sector_chapter"), "left")
-    return matched.select(*rows.columns, F.coalesce("sector_name", F.lit(OTHER)).alias("sector"))
+    name = F.coalesce("sector_name", F.lit(OTHER)).alias("sector")
+    return rows.join(chapter_sectors(sectors), "chapter_code", "left").select(*rows.columns, name)
 
 
 def with_transport(rows: DataFrame, transport_modes: DataFrame) -> DataFrame:
@@ -93,3 +91,7 @@ def with_transport(rows: DataFrame, transport_modes: DataFrame) -> DataFrame:
         F.coalesce("mode_name", F.lit(NO_MODE)).alias("mode_name"),
         F.coalesce("mode_group", F.lit(OTHER_MODES)).alias("mode_group"),
     )
+
+
+def _chapter_code(number: Column) -> Column:
+    return F.format_string("%02d", number)

@@ -64,23 +64,28 @@ def _owned_sets(memberships: DataFrame, min_size: int) -> DataFrame:
 
 def _candidates(sets: DataFrame, threshold: float, paired_size: int) -> DataFrame:
     """Pairs of sets, the smaller first, that share a signature and are near enough in size."""
+
+    def overlap_with_larger(size: Column) -> Column:
+        return _ceiling(size * (2 * threshold / (1 + threshold)))
+
+    def chooses_pairs(size: Column) -> Column:
+        return (size <= paired_size) & (overlap_with_larger(size) >= 2)
+
     size = F.col("size")
-    # The least overlap a set needs with a partner at least as large, and with any partner.
-    with_larger = _ceiling(size * (2 * threshold / (1 + threshold)))
-    with_any = _ceiling(size * threshold)
+    # The smallest possible partner of a set lies wholly inside it, so this is also their overlap.
+    least_size = _ceiling(size * threshold)
     # The smaller set decides the kind of signature; the larger offers each kind that a partner might choose.
-    chooses_pairs = (size <= paired_size) & (with_larger >= 2)
-    smaller = _signed(sets, with_larger, pairs=chooses_pairs, singles=~chooses_pairs)
-    larger = _signed(sets, with_any, pairs=with_any <= paired_size, singles=(size > paired_size) | (with_any < 2))
+    smaller = _signed(sets, overlap_with_larger(size), pairs=chooses_pairs(size), singles=~chooses_pairs(size))
+    larger = _signed(
+        sets, least_size, pairs=least_size <= paired_size, singles=~(chooses_pairs(least_size) & chooses_pairs(size))
+    )
+    sharing = salted_join(
+        larger.toDF("set_b", "size_b", "signature"), smaller.toDF("set_a", "size_a", "signature"), "signature", "set_b"
+    )
+    size_a, size_b = F.col("size_a"), F.col("size_b")
     return (
-        salted_join(
-            larger.toDF("set_b", "size_b", "signature"),
-            smaller.toDF("set_a", "size_a", "signature"),
-            "signature",
-            spread_by="set_b",
-        )
-        .where(F.struct("size_a", "set_a") < F.struct(F.col("size_b").alias("size_a"), F.col("set_b").alias("set_a")))
-        .where(F.col("size_a") >= _ceiling(F.col("size_b") * threshold))
+        sharing.where(size_a.between(_ceiling(size_b * threshold), size_b))
+        .where((size_a < size_b) | (F.col("set_a") < F.col("set_b")))
         .select("set_a", "set_b")
         .distinct()
     )

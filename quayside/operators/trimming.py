@@ -38,22 +38,27 @@ def trim_outliers(
 
 
 def _trim_arrays(rows: DataFrame, group: Sequence[str], value: str, min_size: int) -> DataFrame:
-    """Run all passes of a small group in one expression over its sorted values."""
+    """Run all passes of a small group in one expression over its sorted ``values``."""
 
-    def state(kept: Column, pass_count: Column, size_before: Column) -> Column:
-        return F.struct(kept.alias("kept"), pass_count.alias("pass_count"), size_before.alias("size_before"))
+    def state(first: Column, size: Column, pass_count: Column) -> Column:
+        low, high = fences(*(_array_quantile(first, size, fraction) for fraction in QUARTILES.values()))
+        ends = (F.get("values", first), F.get("values", first + size - 1))
+        is_open = (size >= min_size) & (passes_fence(ends[0], low, high) | passes_fence(ends[1], low, high))
+        fields = {"first": first, "size": size, "pass_count": pass_count, "low": low, "high": high, "is_open": is_open}
+        return F.struct(*(field.alias(name) for name, field in fields.items()))
 
     def one_pass(before: Column, _: Column) -> Column:
-        kept, size = before["kept"], F.size(before["kept"])
-        low, high = fences(*(_array_quantile(kept, fraction) for fraction in QUARTILES.values()))
-        has_outlier = passes_fence(F.get(kept, 0), low, high) | passes_fence(F.get(kept, size - 1), low, high)
-        inside = F.filter(kept, lambda price: ~passes_fence(price, low, high))
-        after = state(inside, before["pass_count"] + has_outlier.cast("int"), size)
-        return F.when((size != before["size_before"]) & (size >= min_size), after).otherwise(before)
-
-    # A pass that counts removes a value, so one step per value is enough; the steps after the last do nothing.
-    trimmed = F.aggregate("values", state(F.col("values"), F.lit(0), F.lit(0)), one_pass)
-    kept = F.col("trimmed.kept")
+        def is_inside(position: Column) -> Column:
+            return ~passes_fence(F.get("values", position), before["low"], before["high"])
+
+        inside = F.filter(F.sequence(before["first"], before["first"] + before["size"] - 1), is_inside)
+        # Mapping over a one-element array names the kept positions, so that they are worked out once.
+        after = F.transform(F.array(inside), lambda kept: state(kept[0], F.size(kept), before["pass_count"] + 1))[0]
+        return F.when(before["is_open"], after).otherwise(before)
+
+    # Every pass removes a value, so one step per value is enough; the steps after the last pass do nothing.
+    trimmed = F.aggregate("values", state(F.lit(0), F.size("values"), F.lit(0)), one_pass)
+    first, size = F.col("trimmed.first"), F.col("trimmed.size")
     return (
         rows.groupBy(*group)
         .agg(F.count("*").alias("group_size"), F.sort_array(F.collect_list(value)).alias("values"))
@@ -61,16 +66,16 @@ def _trim_arrays(rows: DataFrame, group: Sequence[str], value: str, min_size: in
         .select(
             *group,
             "group_size",
-            F.size(kept).cast("bigint").alias("kept_count"),
+            size.cast("bigint").alias("kept_count"),
             "trimmed.pass_count",
-            *(_array_quantile(kept, fraction).alias(name) for name, fraction in BAND.items()),
+            *(_array_quantile(first, size, fraction).alias(name) for name, fraction in BAND.items()),
         )
     )
 
 
-def _array_quantile(values: Column, fraction: float) -> Column:
-    position = (F.size(values) - 1) * fraction
-    below, above = (F.get(values, whole(position).cast("int")) for whole in (F.floor, F.ceil))
+def _array_quantile(first: Column, size: Column, fraction: float) -> Column:
+    position = first + (size - 1) * fraction
+    below, above = (F.get("values", whole(position).cast("int")) for whole in (F.floor, F.ceil))
     return interpolate(below, above, position)
 
 

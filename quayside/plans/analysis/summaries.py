@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.periods import period_span
 from quayside.operators.items import ITEM
 from quayside.sources.history import Source
 
@@ -14,8 +15,7 @@ def summarise_history(history: DataFrame) -> DataFrame:
     return history.agg(
         F.count("*").alias("row_count"),
         F.count_distinct("periodo").alias("month_count"),
-        F.lpad(F.min(F.col("periodo").cast("int")), 6, "0").alias("first_period"),
-        F.lpad(F.max(F.col("periodo").cast("int")), 6, "0").alias("last_period"),
+        *period_span(),
         F.count_distinct("nombre_importador").alias("importer_count"),
         F.count_distinct("pos_ncm").alias("tariff_count"),
     )

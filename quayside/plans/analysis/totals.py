@@ -54,7 +54,7 @@ def range_totals(history: DataFrame, first: str, last: str) -> DataFrame:
 
 def trailing_totals(history: DataFrame) -> DataFrame:
     """Declared totals of the thirteen months from a year before the latest month up to it."""
-    year_ago = history.select("periodo").distinct().agg(period_of(F.add_months(month_start(F.max("periodo")), -12)))
+    year_ago = history.agg(period_of(F.add_months(month_start(F.max("periodo")), -12)))
     recent = history.where(F.col("periodo") >= year_ago.scalar())
     return recent.groupBy("periodo").agg(F.sum("fob_total_usd").alias("raw_total_usd"))
 

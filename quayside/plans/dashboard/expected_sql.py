@@ -81,6 +81,12 @@ DASHBOARD_MONTHLY_EVOLUTION = f"""{_ITEMS}
     FROM goods LEFT JOIN milestones ON milestone_date = month_start GROUP BY month_start, short_name
 """
 
+DASHBOARD_ORIGIN_EVOLUTION = f"""{_ITEMS}
+    SELECT origin, month_start, sum(fob) / 1e9 AS fob_bn,
+           avg(sum(fob) / 1e9) OVER (PARTITION BY origin ORDER BY month_start ROWS 11 PRECEDING) AS moving_avg_bn
+    FROM goods GROUP BY origin, month_start
+"""
+
 DASHBOARD_TOP_ORIGINS = f"""{_ITEMS}
     SELECT origin_no AS rank_no, origin, min(origin_group) AS origin_group, sum(recent) / 1e9 AS recent_bn,
            overall_share AS fob_share

@@ -9,12 +9,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.codes import chapter_code, heading, is_electricity
 from quayside.functions.periods import month_index, month_start, year_of
-from quayside.operators.items import OFFICE_ITEM, collapse_items, latest_period
+from quayside.operators.items import OFFICE_ITEM, collapse_items
 from quayside.operators.lookups import with_chapter, with_origin, with_sector, with_transport
 from quayside.sources.tables import load_history, load_table
 
@@ -50,10 +50,6 @@ def load_facts(spark: SparkSession, data_dir: str, *dimensions: Dimension) -> Da
     return facts
 
 
-def dashboard_rows(history: DataFrame) -> DataFrame:
-    return history.where(F.col("periodo") >= FIRST_PERIOD)
-
-
 def summarise_items(history: DataFrame, *dimensions: Dimension) -> DataFrame:
     """The measures of the items that have a value, by ``month_start`` and the codes of ``dimensions``.
 
@@ -61,26 +57,40 @@ def summarise_items(history: DataFrame, *dimensions: Dimension) -> DataFrame:
     and ``fob_usd`` again in the column of its span: the twelve months up to the end of the history, the twelve
     before, or the base year. A measure without items is null.
     """
+    rows = history.where(F.col("periodo") >= FIRST_PERIOD).withColumn("month", F.col("periodo").cast("int"))
     codes = {dimension.code: dimension.to_code(dimension.field) for dimension in dimensions}
-    fields = sorted({"periodo", *(dimension.field for dimension in dimensions)} - {"pos_ncm"})
-    # The heading of the greatest code is the greatest heading, and it is all that is needed of the code.
-    items = collapse_items(dashboard_rows(history), OFFICE_ITEM, *fields, pos_ncm=F.max(heading()))
-    fob = F.col("fob_usd")
+    fields = sorted({"month", "pos_ncm", *(dimension.field for dimension in dimensions)})
+    fob, electricity = F.col("fob_usd"), is_electricity()
     sums = (
-        items.where(fob.isNotNull())
-        .groupBy("periodo", *(code.alias(name) for name, code in codes.items()))
+        collapse_items(rows, OFFICE_ITEM, *fields)
+        .where(fob.isNotNull())
+        .groupBy("month", *(code.alias(name) for name, code in codes.items()))
         .agg(
-            F.sum(F.when(~is_electricity(), fob)).alias("fob_usd"),
-            F.sum(F.when(~is_electricity(), 1)).alias("item_count"),
-            F.sum(F.when(is_electricity(), fob)).alias("electricity_usd"),
-            F.sum(F.when(is_electricity(), 1)).alias("electricity_items"),
+            F.sum(F.when(~electricity, fob)).alias("fob_usd"),
+            F.sum(F.when(~electricity, 1)).alias("item_count"),
+            F.sum(F.when(electricity, fob)).alias("electricity_usd"),
+            F.sum(F.when(electricity, 1)).alias("electricity_items"),
         )
     )
-    windows_back = F.floor((month_index("last_period") - month_index("periodo")) / WINDOW_MONTHS)
-    return sums.withColumn("last_period", latest_period(history)).select(
-        month_start("periodo").alias("month_start"),
-        *sums.columns[1:],
-        F.when(windows_back == 0, fob).alias("fob_recent_usd"),
-        F.when(windows_back == 1, fob).alias("fob_previous_usd"),
-        F.when(year_of("periodo") == BASE_YEAR, fob).alias("fob_2019_usd"),
+    spans = {
+        "fob_recent_usd": F.when(F.col("windows_back") == 0, fob),
+        "fob_previous_usd": F.when(F.col("windows_back") == 1, fob),
+        "fob_2019_usd": F.when(F.col("year_no") == BASE_YEAR, fob),
+    }
+    # One row per calendar month bounds the broadcast.
+    return sums.join(F.broadcast(_months(rows)), "month").withColumns(spans).drop("month", "year_no", "windows_back")
+
+
+def _months(rows: DataFrame) -> DataFrame:
+    """Each month present, with how many whole windows it lies before the last one."""
+    index = month_index("periodo")
+    return (
+        rows.select("periodo")
+        .distinct()
+        .select(
+            F.col("periodo").cast("int").alias("month"),
+            month_start("periodo").alias("month_start"),
+            year_of("periodo").alias("year_no"),
+            F.floor((F.max(index).over(Window.partitionBy()) - index) / WINDOW_MONTHS).alias("windows_back"),
+        )
     )

@@ -1,6 +1,6 @@
 """The filters and aggregates that the sheets share. "Recent" is the last twelve months of the history."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import BILLION
@@ -20,6 +20,11 @@ def billions(measure: Column | str) -> Column:
     return F.sum(measure) / BILLION
 
 
+def moving_average(*series: str) -> Column:
+    """The mean ``fob_bn`` of a month and up to eleven before it in the same series."""
+    return F.avg("fob_bn").over(Window.partitionBy(*series).orderBy("month_start").rowsBetween(-11, 0))
+
+
 def recent_by(facts: DataFrame, *dimensions: str) -> DataFrame:
     """``recent_bn`` for each combination that has recent items."""
     return facts.groupBy(*dimensions).agg(billions("fob_recent_usd").alias("recent_bn")).dropna(subset="recent_bn")

@@ -31,6 +31,11 @@ def dashboard_monthly_evolution(spark: SparkSession, data_dir: str) -> DataFrame
     return sheets.monthly_evolution(load_facts(spark, data_dir), load_table(spark, data_dir, "milestones"))
 
 
+def dashboard_origin_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly imports with their moving average for every origin that can be clicked."""
+    return sheets.origin_evolution(load_facts(spark, data_dir, ORIGIN))
+
+
 def dashboard_top_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve main origins of the last twelve months."""
     return sheets.top_origins(load_facts(spark, data_dir, ORIGIN))

@@ -7,11 +7,19 @@ month or by name, of which there are at most as many as the calendar and the cod
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.numbers import BILLION, MILLION, THOUSAND, variation
+from quayside.functions.numbers import BILLION, MILLION, THOUSAND, cents, variation
 from quayside.functions.periods import month_text
 from quayside.operators.lookups import OTHER, OTHER_MODES, REST_OF_WORLD, SPECIAL_AREAS
 from quayside.operators.ranking import largest_first, place_in, share_within, top_ranked, total_within
-from quayside.plans.dashboard.measures import billions, recent_by, traded, with_share, year_no, yearly_shares
+from quayside.plans.dashboard.measures import (
+    billions,
+    moving_average,
+    recent_by,
+    traded,
+    with_share,
+    year_no,
+    yearly_shares,
+)
 from quayside.plans.dashboard.selection import NO_SELECTION, with_no_selection
 
 FUELS = "Combustibles"
@@ -46,7 +54,6 @@ def kpis(facts: DataFrame) -> DataFrame:
 
 def monthly_evolution(facts: DataFrame, milestones: DataFrame) -> DataFrame:
     """Monthly FOB with its twelve-month moving average, the items behind it, and changes of trade rules."""
-    trailing_year = Window.orderBy("month_start").rowsBetween(-11, 0)
     return (
         traded(facts)
         .groupBy("month_start")
@@ -56,13 +63,19 @@ def monthly_evolution(facts: DataFrame, milestones: DataFrame) -> DataFrame:
             "month_start",
             month_text("month_start").alias("month_text"),
             "fob_bn",
-            F.avg("fob_bn").over(trailing_year).alias("moving_avg_bn"),
+            moving_average().alias("moving_avg_bn"),
             "items_k",
             F.col("short_name").alias("milestone"),
         )
     )
 
 
+def origin_evolution(facts: DataFrame) -> DataFrame:
+    """The monthly chart of the overview as it looks after a click on each origin."""
+    months = traded(facts).groupBy("origin", "month_start").agg(billions("fob_usd").alias("fob_bn"))
+    return months.withColumn("moving_avg_bn", moving_average("origin"))
+
+
 def top_origins(facts: DataFrame, limit: int = 12) -> DataFrame:
     """The origins with most recent FOB, with their partner group and their share of all origins."""
     origins = (
@@ -220,7 +233,8 @@ def electricity_vs_fuels(facts: DataFrame) -> DataFrame:
 
 
 def _main_sectors(cells: DataFrame, measure: Column, limit: int) -> DataFrame:
-    """Keep the cells of the sectors with the greatest sum of ``measure``, ranked as ``sector_no``."""
-    rank = F.dense_rank().over(Window.orderBy(*largest_first("sector_total", "sector")))
-    ranked = cells.withColumn("sector_total", total_within(measure, "sector")).withColumn("sector_no", rank)
-    return ranked.where(F.col("sector_no") <= limit)
+    """Keep the cells of the sectors with most billions in ``measure``, ranked as ``sector_no``."""
+    # Back in cents, equal totals tie exactly.
+    totals = cells.withColumn("sector_usd", cents(total_within(measure, "sector") * BILLION))
+    rank = F.dense_rank().over(Window.orderBy(*largest_first("sector_usd", "sector")))
+    return totals.withColumn("sector_no", rank).where(F.col("sector_no") <= limit)

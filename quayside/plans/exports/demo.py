@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.names import is_company
+from quayside.functions.periods import period_span, year_of
 from quayside.operators.items import latest_period
 from quayside.plans.history.order import in_history_order
 from quayside.sources.history import read_history
 from quayside.sources.scratch import materialize
 from quayside.sources.sinks import Output, publish_parquet
-from quayside.functions.periods import year_of
 
 log = logging.getLogger(__name__)
 
@@ -52,8 +52,7 @@ def extract_outline(rows: DataFrame) -> DataFrame:
     return rows.agg(
         F.count("*").alias("row_count"),
         F.count_distinct("nombre_importador").alias("importer_count"),
-        F.min("periodo").alias("first_period"),
-        F.max("periodo").alias("last_period"),
+        *period_span(),
     )
 
 

@@ -1,11 +1,12 @@
 """Sorting rows into the order of the history, and verifying that stored files keep it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.errors import OutOfOrder
 from quayside.operators.ranking import ascending
 from quayside.operators.sequence import count_steps
+from quayside.sources.history import history_table, read_history
 from quayside.sources.schema import HISTORY_ORDER
 
 
@@ -14,16 +15,9 @@ def in_history_order(rows: DataFrame) -> DataFrame:
     return rows.orderBy(*ascending(*HISTORY_ORDER))
 
 
-def stored_descents(stored: DataFrame) -> DataFrame:
-    """One row that counts the rows of a Parquet scan which sort before the row stored ahead of them.
-
-    ``period_descents`` counts steps back in month alone and ``order_descents`` in the whole order.
-    """
-    key = [part for name in HISTORY_ORDER for part in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))]
-    tests = {
-        "period_descents": lambda before, row: row["periodo"] < before["periodo"],
-        "order_descents": lambda before, row: row < before,
-    }
+def stored_descents(stored: DataFrame) -> int:
+    """How many rows of a Parquet scan sort before the row that is stored ahead of them."""
+    key = [part for name in HISTORY_ORDER for part in (F.isnull(name).alias(f"no_{name}"), F.col(name))]
     # Files count in order of their month folder, where they have one, whichever run wrote them.
     placed = stored.select(
         *HISTORY_ORDER,
@@ -31,13 +25,21 @@ def stored_descents(stored: DataFrame) -> DataFrame:
         "_metadata.file_path",
         "_metadata.row_index",
     )
+    tests = {"descents": lambda before, row: row < before}
     steps = count_steps(placed, ["month_folder", "file_path"], "row_index", F.struct(*key), tests)
-    return steps.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ["row_count", *tests]))
+    return steps.agg(F.sum("descents")).first()[0] or 0
+
+
+def history_descents(spark: SparkSession, history_path: str) -> int:
+    """The number of places at which a stored history is out of order."""
+    table = history_table(spark, history_path)
+    scans = table.scans() if table.exists() else [read_history(spark, history_path)]
+    return sum(stored_descents(scan) for scan in scans)
 
 
 def require_order_after(stored: DataFrame, last_period: str | None) -> None:
     """Raise ``OutOfOrder`` unless the stored rows are sorted and all lie after ``last_period``."""
     if last_period and not stored.where(F.col("periodo") <= last_period).isEmpty():
         raise OutOfOrder(f"The new rows do not all come after {last_period}; the history was left as it is.")
-    if descents := stored_descents(stored).first().order_descents:
+    if descents := stored_descents(stored):
         raise OutOfOrder(f"The new rows are out of order in {descents} places; the history was left as it is.")

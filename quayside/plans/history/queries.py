@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.periods import period_span
 from quayside.plans.history.item_table import diff_republished, merge_reports, read_item_table, write_item_table
 from quayside.plans.history.yearly import read_years, split_by_year
 from quayside.sources.reports import parse_records
@@ -22,8 +23,7 @@ def split_history_by_year(spark: SparkSession, data_dir: str, out_dir: str | Non
         .agg(
             F.sum("row_count").alias("row_count"),
             F.count_distinct("periodo").alias("month_count"),
-            F.min("periodo").alias("first_period"),
-            F.max("periodo").alias("last_period"),
+            *period_span(),
             F.count_distinct("nombre_importador").alias("importer_count"),
             F.sum("tax_usd").alias("tax_usd"),
         )

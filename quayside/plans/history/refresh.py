@@ -17,7 +17,7 @@ from quayside.sources.versioned import VersionedTable
 MONTHLY_FIGURES = "monthly_figures"
 
 
-def refresh(spark: SparkSession, reports_dir: str, history_path: str, out_dir: str) -> DataFrame:
+def refresh_all(spark: SparkSession, reports_dir: str, history_path: str, out_dir: str) -> DataFrame:
     """Run the three stages and return their figures by year. An error in one stage stops the later ones.
 
     Each output notes the version of the history that it shows. A restart, or a run with nothing new, skips the

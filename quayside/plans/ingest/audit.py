@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.sequence import count_steps
-from quayside.sources.reports import FIELD_COUNT, SEPARATOR, after_header, field_count, file_period, is_record
+from quayside.sources.reports import FIELD_COUNT, after_header, field_count, file_period, is_record, line_field
 from quayside.sources.sinks import publish_parquet
 
 FOOTER = r"^ *([0-9]{1,18}) rows selected\. *\z"
@@ -51,12 +51,11 @@ def arrival_descents(lines: DataFrame) -> DataFrame:
 
     Any descent means that appending the files as they came would break the order of the history.
     """
-    declaration = F.substring_index(F.substring_index("line_text", SEPARATOR, 2), SEPARATOR, -1)
     tests = {
         "period_descents": lambda before, line: line["period"] < before["period"],
         "declaration_descents": lambda before, line: (line["period"] == before["period"]) & (line < before),
     }
-    place = F.struct(file_period().alias("period"), declaration.alias("declaration"))
+    place = F.struct(file_period().alias("period"), line_field("destinacion").alias("declaration"))
     return (
         count_steps(lines.where(is_record()), ["received_at", "file_path"], "line_no", place, tests)
         .groupBy(file_period().alias("periodo"))

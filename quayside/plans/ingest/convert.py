@@ -55,16 +55,15 @@ def convert_reports_strictly(spark: SparkSession, reports_dir: str, out_dir: str
     One malformed number casts doubt on its whole file, so that file is named in a warning and not published.
     Files that are converted already are not read again unless ``force`` is set.
     """
-    scanned = scan_reports(spark, reports_dir)
-    if not force:
-        scanned = scanned.where(~F.col("file_path").isin(list(partition_folders(spark, out_dir, "file_path"))))
-    parsed = materialize(parse_strictly(number_lines(scanned)), "strict-records")
-    refused = parsed.where("is_malformed").groupBy("file_path").agg(F.min("line_no").alias("first_bad_line"))
-    refused = materialize(refused, "refused-files")
-    earlier = partition_folders(spark, out_dir, "file_path")
+    converted = partition_folders(spark, out_dir, "file_path")
+    pending = scan_reports(spark, reports_dir).where(~F.col("file_path").isin([] if force else list(converted)))
+    parsed = parse_strictly(number_lines(pending))
+    malformed = parsed.where("is_malformed").groupBy("file_path").agg(F.min("line_no").alias("first_bad_line"))
+    refused = materialize(malformed, "refused-files")
     for file_path, line_no in refused.toLocalIterator():
         log.warning("Refused %s: line %d holds a malformed number.", file_path, line_no)
-        if file_path in earlier:
-            files.set_aside(spark, out_dir, earlier[file_path])
+        if file_path in converted:
+            files.set_aside(spark, out_dir, converted[file_path])
     publish_partitions(parsed.join(refused, "file_path", "left_anti").drop("is_malformed"), out_dir, "file_path")
-    return StrictConversion(spark.read.schema(STRICT_SCHEMA).parquet(out_dir).select(STRICT_SCHEMA.fieldNames()), refused)
+    rows = spark.read.schema(STRICT_SCHEMA).parquet(out_dir).select(STRICT_SCHEMA.fieldNames())
+    return StrictConversion(rows, refused)

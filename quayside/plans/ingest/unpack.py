@@ -2,6 +2,7 @@
 
 import logging
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,15 +30,14 @@ def unpack_archives(spark: SparkSession, archive_dir: str, reports_dir: str) ->
     source, target = files.qualified(spark, archive_dir), files.qualified(spark, reports_dir)
     files.make_folder(spark, target)
     archives = (
-        _list_files(spark, source, f"{'[0-9]' * 6}.zip")
-        .toDF("archive")
+        _list_files(spark, source, f"{'[0-9]' * 6}.zip", "archive")
         .withColumn("periodo", F.substring("archive", -len("YYYYMM.zip"), 6))
         .withColumn("archive_path", F.concat(F.lit(f"{source}/"), "archive"))
     )
     report = F.concat(F.regexp_replace("archive", r"\.zip\z", "/impo_"), "periodo", F.lit(".lst"))
-    present = _list_files(spark, target, "impo_*.lst").toDF("report").withColumn("is_present", F.lit(True))
+    present = _list_files(spark, target, "impo_*.lst", "report").withColumn("is_present", F.lit(True))
     chosen = (
-        find_reports(list_members(archives), *archives.columns, "is_valid")
+        find_reports(list_members(_dealt_out(archives)), *archives.columns, "is_valid")
         .withColumn("report", F.when(F.col("member_path").isNotNull(), report))
         .join(present, "report", "left")
     )
@@ -47,17 +47,24 @@ def unpack_archives(spark: SparkSession, archive_dir: str, reports_dir: str) ->
     return _with_sizes(outcomes, scan_reports(spark, target))
 
 
-def _list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    return found.select(relative_path(F.col("_metadata.file_path"), folder))
+def _list_files(spark: SparkSession, folder: str, pattern: str, column: str) -> DataFrame:
+    """The matching paths below ``folder``, from Spark's listing, since a scan would pass over empty files."""
+    found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern).inputFiles()
+    uris = spark.createDataFrame(pa.table({"uri": pa.array(found, pa.string())}))
+    return uris.select(relative_path(F.col("uri"), folder).alias(column))
+
+
+def _dealt_out(archives: DataFrame) -> DataFrame:
+    """A row stands for the work on a whole archive, so rows are spread by count and not by their size."""
+    return archives.repartition(archives.sparkSession.sparkContext.defaultParallelism)
 
 
 def _extract_missing(chosen: DataFrame, target: str) -> DataFrame:
     is_due = F.col("report").isNotNull() & F.col("is_present").isNull()
     is_intact = extract_member("archive_path", "member_no", F.concat(F.lit(f"{target}/"), "report"))
-    # A row stands for gigabytes of work, so rows are dealt out by count and not by their size.
-    due = chosen.where(is_due).repartition(chosen.sparkSession.sparkContext.defaultParallelism)
-    extracted = due.withColumn("outcome", F.when(is_intact, "extracted").otherwise("invalid"))
+    extracted = _dealt_out(chosen.where(is_due)).withColumn(
+        "outcome", F.when(is_intact, "extracted").otherwise("invalid")
+    )
     others = chosen.where(~is_due).withColumn(
         "outcome",
         F.when(F.col("is_present"), "skipped")

@@ -1,6 +1,6 @@
-"""What the two exact models must return, by brute force in DuckDB's SQL. Fit for small tables only."""
+"""What the exact models must return, by brute force in DuckDB's SQL. Fit for small tables only."""
 
-from quayside.expected_sql import NCM6
+from quayside.expected_sql import ITEMS, NCM6, dollars
 
 IMPORTER_NAME_CLUSTERS = r"""
     WITH RECURSIVE names AS (
@@ -26,6 +26,16 @@ IMPORTER_NAME_CLUSTERS = r"""
     FROM names JOIN (SELECT form, min(other) AS cluster FROM reached GROUP BY form) USING (form)
 """
 
+MERGED_TOP_IMPORTERS = f"""
+    SELECT CAST(row_number() OVER (ORDER BY fob_usd DESC, importer) AS INTEGER) AS rank_no, *
+    FROM (
+        SELECT canonical_name AS importer, cluster_size AS spelling_count, {dollars("sum(fob)")} AS fob_usd,
+               count(*) AS item_count
+        FROM {ITEMS} JOIN ({IMPORTER_NAME_CLUSTERS}) clusters ON nombre_importador = clusters.importer GROUP BY 1, 2
+    )
+    QUALIFY rank_no <= 20
+"""
+
 SIMILAR_IMPORTERS = f"""
     WITH baskets AS (
         SELECT *, count(*) OVER (PARTITION BY importer) AS size

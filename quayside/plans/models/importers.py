@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from quayside.functions.codes import ncm6
 from quayside.functions.names import match_form
+from quayside.functions.numbers import whole_dollars
 from quayside.operators.components import connected_components
+from quayside.operators.items import ITEM, collapse_items
+from quayside.operators.ranking import largest_first, top_ranked
 from quayside.operators.similarity import similar_sets
 from quayside.operators.spelling import one_edit_links
 from quayside.sources.scratch import materialize
@@ -34,6 +37,21 @@ def name_clusters(history: DataFrame) -> DataFrame:
     return members.join(clusters, "cluster").select("importer", "canonical_name", "cluster_size", "row_count")
 
 
+def rank_merged_importers(history: DataFrame, limit: int = 20) -> DataFrame:
+    """The importers with most FOB once their spellings are joined. Sums are taken per spelling before the join."""
+    spellings = (
+        collapse_items(history, ITEM, importer=F.max("nombre_importador"))
+        .groupBy("importer")
+        .agg(F.sum("fob_usd").alias("fob_usd"), F.count("*").alias("item_count"))
+    )
+    totals = (
+        spellings.join(name_clusters(history), "importer")
+        .groupBy(F.col("canonical_name").alias("importer"), F.col("cluster_size").alias("spelling_count"))
+        .agg(whole_dollars(F.sum("fob_usd")).alias("fob_usd"), F.sum("item_count").alias("item_count"))
+    )
+    return top_ranked(totals, largest_first("fob_usd", "importer"), limit)
+
+
 def competitors(history: DataFrame, threshold: float = 0.5, min_products: int = 5) -> DataFrame:
     """All pairs of importers whose sets of products have a Jaccard similarity of at least ``threshold``."""
     purchases = history.select("nombre_importador", ncm6().alias("ncm6"))

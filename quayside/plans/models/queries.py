@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.plans.models.companies import classify_names
 from quayside.plans.models.forecast import forecast_sectors
-from quayside.plans.models.importers import competitors, name_clusters
+from quayside.plans.models.importers import competitors, name_clusters, rank_merged_importers
 from quayside.plans.models.segments import segment_importers
 from quayside.plans.models.transport import impute_transport
 from quayside.plans.models.values import score_items
@@ -16,6 +16,11 @@ def importer_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_clusters(load_history(spark, data_dir))
 
 
+def merged_top_importers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest importers, with all spellings of each counted together."""
+    return rank_merged_importers(load_history(spark, data_dir))
+
+
 def similar_importers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of importers that buy largely the same products."""
     return competitors(load_history(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Missing months, items that contradict themselves, totals that do not add up, and repeated items."""
+"""Missing months, items that contradict themselves, totals that do not add up, and what is reported twice."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -105,3 +105,30 @@ def item_repeats(history: DataFrame) -> DataFrame:
         .where(F.col("item_count") > 1)
         .withColumns({"excess_usd": F.col("fob_usd") * (F.col("item_count") - 1), "is_electricity": is_electricity()})
     )
+
+
+def re_reported(history: DataFrame) -> DataFrame:
+    """The declarations that several months report, with their first and last version.
+
+    Monthly totals count these in every month and the dashboard only once, which is why the two differ.
+    """
+    version = F.struct("periodo", "item_count", "fob_usd")
+    first, last = F.col("first"), F.col("last")
+    is_same = (first["item_count"] == last["item_count"]) & first["fob_usd"].eqNullSafe(last["fob_usd"])
+    return (
+        collapse_items(history, MONTH_ITEM)
+        .groupBy("periodo", "destinacion")
+        .agg(F.count("*").alias("item_count"), cents(F.sum("fob_usd")).alias("fob_usd"))
+        .groupBy("destinacion")
+        .agg(F.count("*").alias("month_count"), F.min(version).alias("first"), F.max(version).alias("last"))
+        .where(F.col("month_count") > 1)
+        .select(
+            "destinacion",
+            "month_count",
+            first["periodo"].alias("first_period"),
+            last["periodo"].alias("last_period"),
+            first["fob_usd"].alias("first_fob_usd"),
+            last["fob_usd"].alias("last_fob_usd"),
+            (~is_same).alias("is_amended"),
+        )
+    )

@@ -57,6 +57,16 @@ REPEATED_ITEMS = f"""
     GROUP BY 1, 2, 3, 4, 5 HAVING count(*) > 1
 """
 
+RE_REPORTED_DECLARATIONS = f"""
+    WITH versions AS (
+        SELECT destinacion, periodo, count(*) AS size, {rounded("sum(fob)", 2)} AS total FROM {MONTH_ITEMS} GROUP BY ALL
+    )
+    SELECT destinacion, count(*) AS month_count, min(periodo) AS first_period, max(periodo) AS last_period,
+           first(total ORDER BY periodo) AS first_fob_usd, last(total ORDER BY periodo) AS last_fob_usd,
+           arg_min(size, periodo) <> arg_max(size, periodo) OR first_fob_usd IS DISTINCT FROM last_fob_usd AS is_amended
+    FROM versions GROUP BY destinacion HAVING month_count > 1
+"""
+
 UNMAPPED_CODES = " UNION ALL ".join(
     [
         _unmapped("adu", "office"),

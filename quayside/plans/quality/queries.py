@@ -26,6 +26,11 @@ def repeated_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.item_repeats(load_history(spark, data_dir))
 
 
+def re_reported_declarations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The declarations that appear in more than one month, and whether their items or value changed."""
+    return consistency.re_reported(load_history(spark, data_dir))
+
+
 def unmapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes in use that the code books cannot decode."""
     return vocabulary.codes_without_label(load_history(spark, data_dir), load_table(spark, data_dir, "code_labels"))

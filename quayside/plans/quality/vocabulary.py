@@ -1,9 +1,12 @@
 """How well the codes and names in the history can be read."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.names import is_company, repair_enye
+from quayside.functions.periods import period_span
 from quayside.operators.lookups import with_origin
 
 # The code book of each column that holds codes.
@@ -19,23 +22,14 @@ CODE_KINDS = {
 
 def codes_without_label(history: DataFrame, code_labels: DataFrame) -> DataFrame:
     """The codes in use that their book lacks, with the rows they touch and whether padding is to blame."""
-    month = F.col("periodo").cast("int").alias("month")
-    kind = F.create_map(*(F.lit(text) for entry in CODE_KINDS.items() for text in entry))[F.col("column_name")]
-    used = (
-        history.unpivot(month, list(CODE_KINDS), "column_name", "code")
-        .dropna(subset="code")
-        .groupBy("column_name", "code")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.lpad(F.min("month"), 6, "0").alias("first_period"),
-            F.lpad(F.max("month"), 6, "0").alias("last_period"),
-        )
-    )
+    # Each scan reads only its own column, which is faster than copying every row six times in one scan.
+    used = reduce(DataFrame.union, (_codes_in_use(history, column, kind) for column, kind in CODE_KINDS.items()))
     return (
-        used.withColumns({"code_kind": kind, "trimmed": F.trim("code")})
-        .join(code_labels, ["code_kind", "code"], "left_anti")
+        used.join(code_labels, ["code_kind", "code"], "left_anti")
+        .withColumn("trimmed", F.trim("code"))
         .join(code_labels.withColumnRenamed("code", "trimmed"), ["code_kind", "trimmed"], "left")
         .select(*used.columns, F.col("code_label").isNotNull().alias("fixed_by_trim"))
+        .drop("code_kind")
     )
 
 
@@ -54,3 +48,9 @@ def name_profile(history: DataFrame) -> DataFrame:
         is_company("importer").alias("is_company"),
         F.col("count").alias("row_count"),
     )
+
+
+def _codes_in_use(history: DataFrame, column: str, kind: str) -> DataFrame:
+    codes = history.dropna(subset=column).groupBy(F.col(column).alias("code"))
+    used = codes.agg(F.count("*").alias("row_count"), *period_span())
+    return used.select(F.lit(kind).alias("code_kind"), F.lit(column).alias("column_name"), "*")

@@ -9,6 +9,12 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # One importer or tariff code can hold a third of the rows, so a skewed join is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A sorted history takes a few bytes per row, so a megabyte is already worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A session that serves many reports keeps their generated code, and skips recording call sites of expressions.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -1,13 +1,14 @@
 """The monthly ZIP archives in which reports are published."""
 
+import io
 import posixpath
 import shutil
 import sys
 import uuid
 import zipfile
 import zlib
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import suppress
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pandas as pd
@@ -20,9 +21,10 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 COPY_BYTES = 4 * 1024 * 1024
+TINY_BYTES = 1024
 
 # What a damaged, encrypted or unsupported archive raises. Storage errors are left to Spark's task retries.
-DAMAGED = (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError, UnicodeDecodeError)
+DAMAGED = (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError, ValueError)
 
 
 def member_kind(path: Column | str = "member_path", period: Column | str = "periodo") -> Column:
@@ -80,11 +82,9 @@ def extract_member(archive_path: Column | str, member_no: Column | str, target_p
 
 def _member_names(paths: pd.Series) -> pd.Series:
     def names(path: str) -> list[str] | None:
-        try:
-            with _open_archive(path) as archive:
-                return archive.namelist()
-        except DAMAGED:
-            return None
+        with _open(path) as source, suppress(*DAMAGED), zipfile.ZipFile(source) as archive:
+            return archive.namelist()
+        return None
 
     return paths.map(names)
 
@@ -98,25 +98,25 @@ def _extract(archive_path: str, member_no: int, target_path: str) -> bool:
     folder = posixpath.dirname(target)
     partial = f"{folder}/_partial-{uuid.uuid4().hex}"
     system.create_dir(folder)
-    try:
-        with (
-            system.open_output_stream(partial) as copy,
-            _open_archive(archive_path) as archive,
-            archive.open(archive.infolist()[int(member_no) - 1]) as member,
-        ):
-            shutil.copyfileobj(member, copy, COPY_BYTES)
-    except DAMAGED:
-        system.delete_file(partial)
-        return False
+    with _open(archive_path) as source:
+        try:
+            with system.open_output_stream(partial) as copy, zipfile.ZipFile(source) as archive:
+                shutil.copyfileobj(archive.open(archive.infolist()[int(member_no) - 1]), copy, COPY_BYTES)
+        except DAMAGED:
+            system.delete_file(partial)
+            return False
     system.move(partial, target)
     return True
 
 
-@contextmanager
-def _open_archive(path: str) -> Iterator[zipfile.ZipFile]:
+def _open(path: str) -> BinaryIO:
+    """Open a file for seeking. ``zipfile`` seeks before the start of tiny files, which Arrow's files refuse."""
     system, location = _locate(path)
-    with system.open_input_file(location) as source, zipfile.ZipFile(source) as archive:
-        yield archive
+    source = system.open_input_file(location)
+    if source.size() > TINY_BYTES:
+        return source
+    with source:
+        return io.BytesIO(source.read())
 
 
 def _locate(qualified_path: str) -> tuple[fs.FileSystem, str]:

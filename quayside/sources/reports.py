@@ -16,7 +16,7 @@ from quayside.errors import MissingInput
 from quayside.functions.numbers import read_decimal, read_integer, read_rounded_integer
 from quayside.operators.sequence import number_rows
 from quayside.sources import files
-from quayside.sources.schema import HISTORY_COLUMNS, REPORT_SCHEMA
+from quayside.sources.schema import REPORT_COLUMNS, REPORT_SCHEMA
 
 SEPARATOR = "'"
 HEADER_LINES = 2
@@ -38,12 +38,12 @@ def file_period(path: Column | str = "file_path") -> Column:
     return F.substring(path, -len("YYYYMM.lst"), 6)
 
 
-def line_fields() -> Column:
-    return F.split("line_text", SEPARATOR)
+def line_field(name: str) -> Column:
+    """One of the leading fields of a record as written, without the cost of splitting the whole line."""
+    return F.substring_index(F.substring_index("line_text", SEPARATOR, REPORT_COLUMNS.index(name) + 1), SEPARATOR, -1)
 
 
 def field_count() -> Column:
-    """The number of fields of a line, without the cost of splitting it."""
     return F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit(SEPARATOR))) + 1
 
 
@@ -52,7 +52,7 @@ def after_header() -> Column:
 
 
 def is_record() -> Column:
-    return after_header() & F.col("line_text").rlike(RECORD)
+    return after_header() & _looks_like_record()
 
 
 def parse_records(lines: DataFrame, *keep: str) -> DataFrame:
@@ -72,11 +72,8 @@ def parse_strictly(lines: DataFrame) -> DataFrame:
         for index, field in enumerate(REPORT_SCHEMA)
         if field.dataType.typeName() != "string"
     ]
-    return (
-        lines.where(is_record() & (field_count() == FIELD_COUNT))
-        .withColumn("fields", line_fields())
-        .select("file_path", "line_no", *typed, F.greatest(*unreadable).alias("is_malformed"))
-    )
+    accepted = _with_fields(lines.where(is_record() & (field_count() == FIELD_COUNT)))
+    return accepted.select("file_path", "line_no", *typed, F.greatest(*unreadable).alias("is_malformed"))
 
 
 def report_periods(spark: SparkSession, folder: str) -> list[str]:
@@ -109,14 +106,43 @@ def number_lines(scanned: DataFrame) -> DataFrame:
 
 
 def scanned_records(scanned: DataFrame) -> DataFrame:
-    """``parse_records`` for scanned lines. It parses before it numbers, so the text is handled only once."""
-    parsed = _tolerant_fields(scanned, "file_path", "split_start", F.col("line_text").rlike(RECORD).alias("has_month"))
-    return number_lines(parsed).where(after_header() & F.col("has_month")).select(*HISTORY_COLUMNS)
+    """``parse_records`` for scanned lines.
+
+    Line numbers matter here only if a header line looks like a record. One light pass rules that out, and the
+    text is then parsed where it lies; otherwise it is numbered first.
+    """
+    counter = F.col("counter")
+    lines_before_records = F.min(F.when(_looks_like_record(), counter)) - F.min(counter)
+    doubtful_files = (
+        scanned.where(F.col("split_start") == 0)
+        .withColumn("counter", F.monotonically_increasing_id())
+        .groupBy("file_path")
+        .agg(F.least(lines_before_records, F.count("*")).alias("leading_lines"))
+        .where(F.col("leading_lines") < HEADER_LINES)
+    )
+    if doubtful_files.isEmpty():
+        return _tolerant_fields(scanned.where(_looks_like_record()))
+    return parse_records(number_lines(scanned))
+
+
+def relative_path(uri: Column, folder: str) -> Column:
+    """The part of a file's percent-encoded address below the qualified ``folder``."""
+    decoded = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
+    # The same local file may be addressed as ``file:/`` or as ``file:///``.
+    return F.substr(F.replace(decoded, F.lit(":///"), F.lit(":/")), F.lit(len(folder.rstrip("/")) + 2))
 
 
-def _tolerant_fields(lines: DataFrame, *keep: Column | str) -> DataFrame:
-    typed = _typed(F.col("fields"), TOLERANT_READERS)
-    return lines.withColumn("fields", line_fields()).select(file_period().alias("periodo"), *typed, *keep)
+def _looks_like_record() -> Column:
+    return F.col("line_text").rlike(RECORD)
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    # Made by a generator, the array stops later filters from being pushed down, where each would split the line anew.
+    return lines.withColumn("fields", F.explode(F.array(F.split("line_text", SEPARATOR))))
+
+
+def _tolerant_fields(lines: DataFrame, *keep: str) -> DataFrame:
+    return _with_fields(lines).select(file_period().alias("periodo"), *_typed(F.col("fields"), TOLERANT_READERS), *keep)
 
 
 def _typed(fields: Column, readers: FieldReaders) -> list[Column]:
@@ -138,9 +164,3 @@ def _scan(
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
     )
-
-
-def relative_path(uri: Column, folder: str) -> Column:
-    """The part of a file's percent-encoded address below the qualified ``folder``."""
-    decoded = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
-    return F.substr(decoded, F.lit(len(folder.rstrip("/")) + 2))

@@ -10,7 +10,7 @@ from quayside.sources.files import OwnedFolder
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under ``spark.checkpoint.dir``, removed when the application ends."""
-    folder = OwnedFolder.create(spark, _checkpoint_root(spark), f"{purpose}-")
+    folder = OwnedFolder.create(spark, checkpoint_root(spark), f"{purpose}-")
     folder.remove_at_exit()
     return folder.path
 
@@ -26,7 +26,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _checkpoint_root(spark: SparkSession) -> str:
+def checkpoint_root(spark: SparkSession) -> str:
+    """The folder that the session names. Only on a single machine may a temporary one stand in for it."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:

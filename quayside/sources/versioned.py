@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,14 +62,19 @@ class VersionedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The newest version, empty if there is none. Naming partitions spares listing the others."""
+        return reduce(DataFrame.unionByName, self.scans(partitions))
+
+    def scans(self, partitions: Collection[str] | None = None) -> list[DataFrame]:
+        """The Parquet scans behind ``read``: that of the table's own files, then that of an adopted base."""
         version = self.version()
         wanted = version.folders.keys() if partitions is None else version.folders.keys() & set(partitions)
-        rows = self._scan({value: version.folders[value] for value in sorted(wanted)})
+        own = self._scan({value: version.folders[value] for value in sorted(wanted)})
         if version.base is None:
-            return rows
-        partition = F.col(self.partition_by)
-        base = self.spark.read.schema(self.schema).parquet(version.base).where(~partition.isin(version.replaced))
-        return rows.unionByName(base if partitions is None else base.where(partition.isin(*partitions)))
+            return [own]
+        counts = ~F.col(self.partition_by).isin(version.replaced)
+        if partitions is not None:
+            counts &= F.col(self.partition_by).isin(list(partitions))
+        return [own, self.spark.read.schema(self.schema).parquet(version.base).where(counts).select(own.columns)]
 
     def adopt(self, parquet_path: str) -> None:
         """Start a partitioned table from plain Parquet, which stays where it is and is never written."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.periods import month_index, period_of
 from quayside.operators.items import MONTH_ITEM, collapse_items
-from quayside.sources.reports import SEPARATOR, file_period, is_record
+from quayside.sources.reports import file_period, is_record, line_field
 from quayside.sources.scratch import materialize
 from quayside.sources.versioned import VersionedTable
 from quayside.streaming.runner import run_until_idle
@@ -50,7 +50,7 @@ def update_delivery_windows(lines: DataFrame, folder: str) -> DataFrame:
 
     The state is one row per day and month, so it can be kept whole and no line is dropped as late.
     """
-    dated = F.trim(F.substring_index(F.substring_index("line_text", SEPARATOR, 4), SEPARATOR, -1))
+    dated = F.trim(line_field("fecha"))
     # Worked out from the epoch, so that the session's time zone has no say.
     day = F.date_from_unix_date((F.unix_seconds("window.start") / DAY_SECONDS).cast("int"))
     windows = (
