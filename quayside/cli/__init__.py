@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from quayside.cli import loading, reporting
@@ -25,7 +26,7 @@ def main(argv: Sequence[str] | None = None) -> int:
                 result.show(args.rows, truncate=False)
             else:
                 print(result)
-    except JobError as problem:
+    except (JobError, AnalysisException) as problem:
         print(f"error: {problem}", file=sys.stderr)
         return 1
     return 0

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from quayside.errors import OutOfOrder
 from quayside.plans.history import maintenance
+from quayside.plans.history.compact import write_compact_history
 from quayside.plans.history.order import history_descents
 from quayside.plans.history.refresh import refresh_all
 from quayside.plans.history.yearly import split_by_year
@@ -14,7 +15,9 @@ from quayside.plans.ingest.convert import convert_reports, convert_reports_stric
 from quayside.plans.ingest.discovery import MonthChoice
 from quayside.plans.ingest.queries import download_plan
 from quayside.plans.ingest.unpack import unpack_archives
+from quayside.sources.history import history_table, read_history
 from quayside.sources.reports import number_lines, report_periods, scan_reports
+from quayside.sources.tables import history_path
 from quayside.streaming.ingest import ingest_new_reports
 
 
@@ -35,7 +38,8 @@ def audit(spark: SparkSession, args: Namespace) -> list:
 
 def convert(spark: SparkSession, args: Namespace) -> None:
     """Convert reports to monthly Parquet files, tolerating short lines and bad numbers."""
-    convert_reports(spark, args.reports, args.monthly, _months(args).among(report_periods(spark, args.reports)), args.force)
+    periods = _months(args).among(report_periods(spark, args.reports))
+    convert_reports(spark, args.reports, args.monthly, periods, args.force)
 
 
 def convert_strict(spark: SparkSession, args: Namespace) -> None:
@@ -81,11 +85,21 @@ def verify(spark: SparkSession, args: Namespace) -> list:
     return ["The history is in order."]
 
 
+def unused(spark: SparkSession, args: Namespace) -> list:
+    """List the folders that the history no longer uses. Nothing is deleted."""
+    return history_table(spark, args.history).unused_folders()
+
+
 def split(spark: SparkSession, args: Namespace) -> None:
     """Write the history as one set of files per year."""
     split_by_year(spark, args.history, args.out)
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Write the history without its tax rows, on which reports about items run several times faster."""
+    write_compact_history(read_history(spark, args.history), history_path(args.out))
+
+
 def refresh(spark: SparkSession, args: Namespace) -> list:
     """Update the history, then its yearly files, then the dashboard's monthly figures."""
     return [refresh_all(spark, args.reports, args.history, args.out).orderBy("year_no")]
@@ -110,6 +124,8 @@ COMMANDS = {
     rebuild: ("monthly", "history", "--force"),
     watch: ("reports", "history"),
     verify: ("history",),
+    unused: ("history",),
     split: ("history", "out"),
+    compact: ("history", "out"),
     refresh: ("reports", "history", "out"),
 }

@@ -56,7 +56,7 @@ def index_start(index: Column) -> Column:
 
 
 def period_of(day: Column | str) -> Column:
-    return F.format_string("%04d%02d", F.year(day), F.month(day))
+    return F.date_format(day, "yyyyMM")
 
 
 def period_span() -> list[Column]:

@@ -1,9 +1,11 @@
 """Logistic regression on hashed text features, trained and applied by Spark ML."""
 
+from collections.abc import Mapping
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.sources.scratch import materialize
@@ -13,6 +15,11 @@ MAX_ITERATIONS = 25
 PENALTY_EXAMPLES = 2.0
 
 
+def tagged_tokens(values: Mapping[str, Column]) -> Column:
+    """An array of ``name=value`` tokens, in which equal values of different features stay apart."""
+    return F.array(*(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in values.items()))
+
+
 def with_class_chances(rows: DataFrame, examples: DataFrame, hash_size: int) -> DataFrame:
     """Learn ``label`` from the array ``tokens`` of the examples, and add ``chances`` to rows that have ``tokens``.
 
@@ -26,8 +33,12 @@ def with_class_chances(rows: DataFrame, examples: DataFrame, hash_size: int) ->
         return rows.withColumn("chances", F.when(F.size(labels) == 1, F.map_from_arrays(labels, F.lit([1.0]))))
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=hash_size, binary=True)
     regression = LogisticRegression(
-        weightCol="count", regParam=PENALTY_EXAMPLES / sum(sizes.values()), standardization=False, maxIter=MAX_ITERATIONS
+        weightCol="count",
+        regParam=PENALTY_EXAMPLES / sum(sizes.values()),
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
     )
-    model = regression.fit(hashing.transform(weighted.withColumn("label", F.array_position(labels, F.col("label")) - 1)))
+    numbered = weighted.withColumn("label", F.array_position(labels, F.col("label")) - 1)
+    model = regression.fit(hashing.transform(numbered))
     chances = F.map_from_arrays(labels, vector_to_array(F.col("probability")))
     return model.transform(hashing.transform(rows)).select(*rows.columns, chances.alias("chances"))

@@ -4,9 +4,12 @@ A chain of any length closes in a logarithmic number of steps, the number of edg
 neighbours are reduced with ``min`` rather than gathered.
 """
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.joins import join_summary
 from quayside.sources.scratch import materialize
 
 
@@ -17,22 +20,25 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
     edges = materialize(edges.where(F.col("high") != F.col("low")).distinct(), "edges")
+    steps = cycle((_large_star, _small_star))
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+        edges = next(steps)(edges)
     return edges.toDF("node", "component")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every node's greater neighbours to the least of its neighbourhood."""
     least = edges.groupBy("high").agg(F.min("low")).toDF("low", "least")
-    return edges.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low")).distinct()
+    linked = join_summary(edges, least, ["low"], "left").select("high", F.coalesce("least", "low").alias("low"))
+    return materialize(linked.distinct(), "edges")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its lesser neighbours to the least of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(least, "high").select(moved, "least").toDF("high", "low").distinct()
+    linked = join_summary(edges, least, ["high"]).select(moved, "least").toDF("high", "low")
+    return materialize(linked.distinct(), "edges")
 
 
 def _are_stars(edges: DataFrame) -> bool:

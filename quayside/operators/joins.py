@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.sources.scratch import materialize
+
 
 def join_nulls_alike(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on ``keys`` with null equal to null, returning each key once.
@@ -18,6 +20,15 @@ def join_nulls_alike(left: DataFrame, right: DataFrame, keys: Sequence[str], how
     return packed(left).join(packed(right), "join_key", how).select("join_key.*", "*").drop("join_key")
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows with an aggregate that has one row per key.
+
+    The aggregate is stored first. If it proves small, it is broadcast and the rows are not shuffled at all. If not,
+    adaptive execution can split a hot key, which it does not do when one side of the join is an aggregation.
+    """
+    return rows.join(materialize(summary, "summary"), list(keys), how)
+
+
 def salted_join(left: DataFrame, right: DataFrame, key: str, spread_by: str, slice_rows: int = 500) -> DataFrame:
     """Inner join for keys that repeat on both sides.
 
@@ -25,11 +36,7 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, spread_by: str, sli
     with more than ``slice_rows`` left rows is cut into slices by the hash of ``spread_by``, and its right rows are
     sent to every slice. Other keys are not copied.
     """
-    hot = (
-        left.groupBy(key)
-        .agg(F.ceil(F.count("*") / slice_rows).alias("slices"))
-        .where(F.col("slices") > 1)
-    )
+    hot = left.groupBy(key).agg(F.ceil(F.count("*") / slice_rows).alias("slices")).where(F.col("slices") > 1)
     slices = F.coalesce("slices", F.lit(1))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.sequence import number_rows
+from quayside.operators.sequence import number_in_order
 from quayside.sources.scratch import materialize
 
 # The most values of one group that a task may hold.
@@ -63,12 +63,10 @@ def split_by_group_size(rows: DataFrame, group: Sequence[str], limit: int) -> tu
 def sorted_positions(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Each value with its ``position`` among the sorted values of its group, and the ``group_size``.
 
-    The sort is partitioned by range, so a hot group spreads over as many tasks as its size calls for. A hash of
-    the whole row breaks ties, which spreads a hot value too as long as the rows carry their identity.
+    A hash of the whole row breaks ties, so a hot value spreads over tasks too if the rows carry their identity.
     """
-    ordered = rows.select(*group, value, F.xxhash64(*rows.columns).alias("tie")).orderBy(*group, value, "tie")
-    pieces = ordered.select(*group, value, F.spark_partition_id().alias("piece"))
-    return number_rows(pieces, group, "piece").drop("piece")
+    values = rows.select(*group, value, F.xxhash64(*rows.columns).alias("tie"))
+    return number_in_order(values, group, [value, "tie"]).drop("tie")
 
 
 def quantiles_between(

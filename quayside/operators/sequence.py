@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.operators.joins import join_summary
 from quayside.sources.scratch import materialize
 
 BLOCK_ROWS = 100_000
@@ -33,12 +34,26 @@ def number_rows(rows: DataFrame, group: Sequence[str], piece: str) -> DataFrame:
         )
     )
     return (
-        counted.join(materialize(pieces, "piece-offsets"), [*group, piece])
+        join_summary(counted, pieces, [*group, piece])
         .withColumn("position", F.col("counter") + F.col("shift"))
         .drop("counter", "shift")
     )
 
 
+def number_in_order(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """``number_rows`` in a sort order. The sort is partitioned by range, so a large group spreads over many tasks."""
+    pieces = rows.orderBy(*group, *order).withColumn("piece", F.spark_partition_id())
+    return number_rows(pieces, group, "piece").drop("piece")
+
+
+def first_rows(rows: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:
+    """The first rows in an order, for a large ``limit``. Spark's own sends that many from every task to one."""
+    stored = materialize(rows, "rows")
+    if stored.count() <= limit:
+        return stored
+    return number_in_order(stored, [], order).where(F.col("position") < limit).select(rows.columns)
+
+
 def count_steps(
     rows: DataFrame,
     file_order: Sequence[str],

@@ -10,7 +10,7 @@ elements at a time, as that is far more selective when there are many sets and f
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import salted_join
+from quayside.operators.joins import join_summary, salted_join
 from quayside.sources.scratch import materialize
 
 # Above this size a set has too many two-element signatures and signs with single elements.
@@ -18,7 +18,12 @@ PAIRED_SIZE = 48
 
 
 def similar_sets(
-    memberships: DataFrame, owner: str, element: str, threshold: float, min_size: int = 1, paired_size: int = PAIRED_SIZE
+    memberships: DataFrame,
+    owner: str,
+    element: str,
+    threshold: float,
+    min_size: int = 1,
+    paired_size: int = PAIRED_SIZE,
 ) -> DataFrame:
     """All pairs of owners whose sets have at least ``min_size`` elements and reach the ``threshold``.
 
@@ -54,7 +59,7 @@ def _owned_sets(memberships: DataFrame, min_size: int) -> DataFrame:
     distinct = materialize(memberships.dropna().distinct(), "memberships")
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "element")))["element"]
     return (
-        distinct.join(distinct.groupBy("element").count(), "element")
+        join_summary(distinct, distinct.groupBy("element").count(), ["element"])
         .groupBy("owner")
         .agg(rarest_first.alias("elements"))
         .withColumns({"size": F.size("elements"), "set_id": F.unhex(F.sha1(F.to_json("elements")))})
@@ -105,7 +110,9 @@ def _signed(sets: DataFrame, overlap: Column, pairs: Column, singles: Column) ->
         .withColumn("second", F.explode(later))
         .select("set_id", "size", F.xxhash64("first", "second"))
     )
-    by_one = with_prefix(singles, 1).withColumn("first", F.explode("prefix")).select("set_id", "size", F.xxhash64("first"))
+    by_one = (
+        with_prefix(singles, 1).withColumn("first", F.explode("prefix")).select("set_id", "size", F.xxhash64("first"))
+    )
     return by_two.union(by_one)
 
 

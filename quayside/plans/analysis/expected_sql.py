@@ -18,7 +18,9 @@ from quayside.expected_sql import (
 def _top_twenty(member: str, name: str, source: str) -> str:
     return f"""
         SELECT CAST(row_number() OVER (ORDER BY fob_usd DESC, {name}) AS INTEGER) AS rank_no, *
-        FROM (SELECT {member} AS {name}, {dollars("sum(fob)")} AS fob_usd, count(*) AS item_count FROM {source} GROUP BY 1)
+        FROM (
+            SELECT {member} AS {name}, {dollars("sum(fob)")} AS fob_usd, count(*) AS item_count FROM {source} GROUP BY 1
+        )
         QUALIFY rank_no <= 20
     """
 
@@ -45,7 +47,8 @@ LATEST_MONTH_SUMMARY = f"""
         UNION ALL BY NAME SELECT * FROM impo WHERE NOT EXISTS (FROM records)
     )
     SELECT (SELECT coalesce(max(periodo), 'history') FROM records) AS source_name, count(*) AS row_count,
-           count(DISTINCT destinacion) AS declaration_count, count(DISTINCT num_item || ' ' || destinacion) AS item_count,
+           count(DISTINCT destinacion) AS declaration_count,
+           count(DISTINCT num_item || ' ' || destinacion) AS item_count,
            count(DISTINCT nombre_importador) AS importer_count, count(DISTINCT pos_ncm) AS tariff_count,
            count(DISTINCT [num_item || ' ' || destinacion]) AS items_with_null,
            count(DISTINCT [nombre_importador]) AS importers_with_null, count(DISTINCT [pos_ncm]) AS tariffs_with_null

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.items import ITEM, collapse_items
+from quayside.operators.joins import join_summary
 from quayside.operators.quantiles import exact_quartiles, fences, passes_fence
 from quayside.operators.ranking import largest_first
 from quayside.operators.trimming import trim_outliers
@@ -30,8 +31,10 @@ def value_outliers(history: DataFrame, prefix: str, limit: int = 20) -> DataFram
     """The largest items under a tariff prefix whose FOB lies beyond the fences of all items there."""
     rows = history.where(F.col("pos_ncm").startswith(prefix)).dropna(subset="fob_unitario_usd")
     items = materialize(collapse_items(rows, ITEM, "pos_ncm").withColumn("prefix", F.lit(prefix)), "items")
+    # There is one group, so one row is broadcast.
+    quartiles = exact_quartiles(items, ["prefix"], "fob_usd")
     return (
-        items.join(exact_quartiles(items, ["prefix"], "fob_usd"), "prefix")
+        items.join(F.broadcast(quartiles), "prefix")
         .where(~F.col("fob_usd").between(*fences(F.col("q1"), F.col("q3"))))
         .select(*ITEM, "pos_ncm", "fob_usd", F.col("q1").alias("q1_usd"), F.col("q3").alias("q3_usd"))
         .orderBy(*largest_first("fob_usd", *ITEM))
@@ -45,7 +48,7 @@ def price_outliers(history: DataFrame) -> DataFrame:
     price, q1, q3 = F.col("unit_price"), F.col("q1"), F.col("q3")
     side = F.when(price < q1, "low").otherwise("high")
     return (
-        prices.join(product_quartiles(prices), PRODUCT)
+        join_summary(prices, product_quartiles(prices), PRODUCT)
         .where(passes_fence(price, *fences(q1, q3)))
         .select(*prices.columns, q1.alias("q1_price"), q3.alias("q3_price"), side.alias("side"))
     )

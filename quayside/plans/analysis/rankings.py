@@ -21,7 +21,8 @@ def rank_importers(history: DataFrame, limit: int = 20) -> DataFrame:
 
 def rank_importers_in_tariff(history: DataFrame, prefix: str, limit: int = 20) -> DataFrame:
     """The importers with most FOB under the tariff codes that start with ``prefix``."""
-    items = collapse_items(history.where(F.col("pos_ncm").startswith(prefix)), ITEM, importer=F.max("nombre_importador"))
+    rows = history.where(F.col("pos_ncm").startswith(prefix))
+    items = collapse_items(rows, ITEM, importer=F.max("nombre_importador"))
     return _rank_by_fob(items, "importer", limit)
 
 
@@ -68,5 +69,6 @@ def search_importer(history: DataFrame, search: str, limit: int = 20) -> DataFra
 
 
 def _rank_by_fob(items: DataFrame, member: str, limit: int) -> DataFrame:
-    totals = items.groupBy(member).agg(whole_dollars(F.sum("fob_usd")).alias("fob_usd"), F.count("*").alias("item_count"))
+    fob = whole_dollars(F.sum("fob_usd"))
+    totals = items.groupBy(member).agg(fob.alias("fob_usd"), F.count("*").alias("item_count"))
     return top_ranked(totals, largest_first("fob_usd", member), limit)

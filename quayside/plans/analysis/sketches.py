@@ -57,7 +57,10 @@ def heading_quartiles(history: DataFrame) -> DataFrame:
         collapse_items(history, ITEM, heading=F.max(heading()))
         .dropna(subset=["heading", "fob_usd"])
         .groupBy("heading")
-        .agg(F.count("*").alias("item_count"), F.percentile_approx("fob_usd", [0.25, 0.5, 0.75], RANK_ACCURACY).alias("quartiles"))
+        .agg(
+            F.count("*").alias("item_count"),
+            F.percentile_approx("fob_usd", [0.25, 0.5, 0.75], RANK_ACCURACY).alias("quartiles"),
+        )
         .withColumns({"q1_usd": q1, "median_usd": median, "q3_usd": q3, "low_fence_usd": low, "high_fence_usd": high})
         .drop("quartiles")
     )

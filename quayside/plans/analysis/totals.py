@@ -73,7 +73,10 @@ def totals_by_year(history: DataFrame) -> DataFrame:
 def year_over_year(history: DataFrame) -> DataFrame:
     """Monthly FOB against twelve rows earlier and against the same calendar month; they differ after a gap."""
     by_month = Window.orderBy(month_index("periodo"))
-    bases = {"lagged": F.lag("fob_usd", 12).over(by_month), "year_ago": F.max("fob_usd").over(by_month.rangeBetween(-12, -12))}
+    bases = {
+        "lagged": F.lag("fob_usd", 12).over(by_month),
+        "year_ago": F.max("fob_usd").over(by_month.rangeBetween(-12, -12)),
+    }
     comparisons = (
         column
         for name, base in bases.items()

@@ -90,7 +90,7 @@ DASHBOARD_ORIGIN_EVOLUTION = f"""{_ITEMS}
 DASHBOARD_TOP_ORIGINS = f"""{_ITEMS}
     SELECT origin_no AS rank_no, origin, min(origin_group) AS origin_group, sum(recent) / 1e9 AS recent_bn,
            overall_share AS fob_share
-    FROM goods JOIN {_ranked("origin", 12)} USING (origin) WHERE recent IS NOT NULL GROUP BY ALL
+    FROM goods JOIN {_ranked("origin", 12)} USING (origin) GROUP BY ALL
 """
 
 DASHBOARD_TOP_SECTORS = f"""{_ITEMS},
@@ -110,7 +110,8 @@ DASHBOARD_TRANSPORT_RANKING = f"""{_ITEMS}
 DASHBOARD_ORIGIN_DRILLDOWN = f"""{_ITEMS},
     cards AS (SELECT origin, sum(recent) AS all_recent, sum(previous) AS all_previous FROM selectable GROUP BY 1)
     SELECT origin, mode_group, sum(recent) / 1e9 AS recent_bn, all_recent / 1e9 AS origin_recent_bn,
-           sum(recent) / nullif(all_recent, 0) AS fob_share, all_recent / nullif(all_previous, 0) - 1 AS origin_variation
+           sum(recent) / nullif(all_recent, 0) AS fob_share,
+           all_recent / nullif(all_previous, 0) - 1 AS origin_variation
     FROM selectable JOIN cards USING (origin) WHERE recent IS NOT NULL
     GROUP BY origin, mode_group, all_recent, all_previous
 """

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.codes import chapter_code, heading, is_electricity
+from quayside.functions.codes import chapter_code, is_electricity
 from quayside.functions.periods import month_index, month_start, year_of
 from quayside.operators.items import OFFICE_ITEM, collapse_items
 from quayside.operators.lookups import with_chapter, with_origin, with_sector, with_transport

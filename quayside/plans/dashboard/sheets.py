@@ -42,7 +42,8 @@ def kpis(facts: DataFrame) -> DataFrame:
     def leader(dimension: str) -> list[Column]:
         recent = of(dimension, "recent")
         name = F.min_by("member", F.when(recent.isNotNull(), F.struct(-recent, "member")))
-        return [name.alias(f"top_{dimension}"), F.try_divide(F.max(recent), F.sum(recent)).alias(f"top_{dimension}_share")]
+        share = F.try_divide(F.max(recent), F.sum(recent))
+        return [name.alias(f"top_{dimension}"), share.alias(f"top_{dimension}_share")]
 
     return sums.agg(
         billions(of("origin", "recent")).alias("recent_bn"),
@@ -79,9 +80,10 @@ def origin_evolution(facts: DataFrame) -> DataFrame:
 def top_origins(facts: DataFrame, limit: int = 12) -> DataFrame:
     """The origins with most recent FOB, with their partner group and their share of all origins."""
     origins = (
-        facts.where(F.col("fob_recent_usd").isNotNull())
+        traded(facts)
         .groupBy("origin")
         .agg(F.min("origin_group").alias("origin_group"), billions("fob_recent_usd").alias("recent_bn"))
+        .dropna(subset="recent_bn")
     )
     return top_ranked(with_share(origins), largest_first("recent_bn", "origin"), limit)
 
@@ -218,7 +220,10 @@ def value_per_item(facts: DataFrame) -> DataFrame:
         traded(facts)
         .where(F.col("mode_group") != DUCTS)
         .groupBy("mode_group")
-        .agg(recent_items.alias("item_count"), F.try_divide(F.sum("fob_recent_usd"), recent_items).alias("per_item_usd"))
+        .agg(
+            recent_items.alias("item_count"),
+            F.try_divide(F.sum("fob_recent_usd"), recent_items).alias("per_item_usd"),
+        )
     )
 
 

@@ -40,7 +40,8 @@ EXPLORER_CARDS = f"""
 """
 
 EXPLORER_EVOLUTION = f"""
-    SELECT *, 100 * (fob_usd / nullif(lag(fob_usd) OVER (PARTITION BY grain ORDER BY bucket_start), 0) - 1) AS change_pct
+    SELECT *,
+           100 * (fob_usd / nullif(lag(fob_usd) OVER (PARTITION BY grain ORDER BY bucket_start), 0) - 1) AS change_pct
     FROM (
         SELECT grain, CAST(date_trunc(grain, {MONTH}) AS DATE) AS bucket_start, {_FIGURES}
         FROM (SELECT *, unnest(['month', 'quarter', 'year']) AS grain FROM {_items()}) GROUP BY 1, 2
@@ -67,7 +68,8 @@ EXPLORER_RANKINGS = f"""
         )
         GROUP BY ALL
     )
-    SELECT ranking, CAST(row_number() OVER (PARTITION BY ranking ORDER BY fob_usd DESC, member_name) AS INTEGER) AS rank_no,
+    SELECT ranking,
+           CAST(row_number() OVER (PARTITION BY ranking ORDER BY fob_usd DESC, member_name) AS INTEGER) AS rank_no,
            member_name, fob_usd, item_count
     FROM sums QUALIFY rank_no <= 15
 """

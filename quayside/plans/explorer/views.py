@@ -9,8 +9,8 @@ from quayside.functions.numbers import cents, percent_change
 from quayside.functions.periods import month_of, month_start, preceding_span, year_of
 from quayside.operators.items import MONTH_ITEM
 from quayside.operators.ranking import ascending, largest_first, top_per_group
+from quayside.operators.sequence import first_rows
 from quayside.plans.explorer.filters import Filters, selected_items
-from quayside.sources.scratch import materialize
 from quayside.sources.sinks import Output, publish_csv
 
 EXPORT_ROWS = 200_000
@@ -22,7 +22,7 @@ def export_items(items: DataFrame, out_dir: str, limit: int = EXPORT_ROWS) -> Ou
     """Write the first ``limit`` items in the order of the history as CSV."""
     listed = items.select(*MONTH_ITEM, "importer", "adu", "pos_ncm", "fob_usd")
     order = ascending(*MONTH_ITEM)
-    first = materialize(listed.orderBy(*order).limit(limit), "explorer-items")
+    first = first_rows(listed, order, limit)
     return Output(publish_csv(first.orderBy(*order), out_dir, EXPORT_NAME).path, first)
 
 
@@ -90,7 +90,8 @@ def rankings(items: DataFrame, limit: int = 15) -> DataFrame:
 
 def summaries(items: DataFrame) -> DataFrame:
     """The three summary tables, by month, by importer, and by year and importer, told apart by ``summary_kind``."""
-    kind = F.when(F.grouping("periodo") == 0, "month").when(F.grouping("year_no") == 0, "year_importer").otherwise("importer")
+    by_month, by_year = F.grouping("periodo") == 0, F.grouping("year_no") == 0
+    kind = F.when(by_month, "month").when(by_year, "year_importer").otherwise("importer")
     keys = ("periodo", "year_no", "importer")
     return (
         items.groupBy("periodo", "destinacion", "importer")
@@ -107,7 +108,10 @@ def _figures() -> list[Column]:
 
 
 def _distinct_counts() -> list[Column]:
-    return [F.count_distinct("importer").alias("importer_count"), F.count_distinct("destinacion").alias("declaration_count")]
+    return [
+        F.count_distinct("importer").alias("importer_count"),
+        F.count_distinct("destinacion").alias("declaration_count"),
+    ]
 
 
 def _volume() -> list[Column]:

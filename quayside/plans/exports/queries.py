@@ -28,9 +28,12 @@ def importer_matches(spark: SparkSession, data_dir: str, search: str = "compa_ia
     return extracts.matched_names(extracts.importer_rows(load_history(spark, data_dir), search))
 
 
-def tariff_prefix_export(spark: SparkSession, data_dir: str, prefix: str = "8504", out_dir: str | None = None) -> DataFrame:
+def tariff_prefix_export(
+    spark: SparkSession, data_dir: str, prefix: str = "8504", out_dir: str | None = None
+) -> DataFrame:
     """The full history of one tariff heading."""
-    return extracts.export_tariff(load_history(spark, data_dir), out_dir or scratch_folder(spark, "export"), prefix).rows
+    out_dir = out_dir or scratch_folder(spark, "export")
+    return extracts.export_tariff(load_history(spark, data_dir), out_dir, prefix).rows
 
 
 def public_demo_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -43,7 +46,9 @@ def demo_excluded_importers(spark: SparkSession, data_dir: str) -> DataFrame:
     return demo.excluded_importers(load_history(spark, data_dir).where(F.col("pos_ncm").startswith(demo.GLOVES)))
 
 
-def monthly_item_table(spark: SparkSession, data_dir: str, period: str | None = None, out_dir: str | None = None) -> DataFrame:
+def monthly_item_table(
+    spark: SparkSession, data_dir: str, period: str | None = None, out_dir: str | None = None
+) -> DataFrame:
     """One month of the history, by default the latest, with a row per item and labels in place of codes."""
     source, code_labels = Source(load_history(spark, data_dir)), load_table(spark, data_dir, "code_labels")
     return export_month_table(source, code_labels, out_dir or scratch_folder(spark, "export"), period).rows

@@ -31,8 +31,9 @@ def item_detail(history: DataFrame, codes: DataFrame, code_labels: DataFrame) ->
     # Units that share a label are the same unit, so this label is needed before rows are merged.
     rows = decode(watched_rows(history, codes), code_labels, "unit", "unidad_medida", "unit")
     description = (*OFFICE_ITEM, "pos_ncm", "fecha", "nombre_importador", "unit", "pais_origen", "pais_procedencia")
+    fields = ("cant_unidad_medida", "fob_total_usd", "divisa")
     return (
-        collapse_items(rows, description, "cant_unidad_medida", "fob_total_usd", "divisa", tax_usd=F.sum("arancel_monto"))
+        collapse_items(rows, description, *fields, tax_usd=F.sum("arancel_monto"))
         .transform(decode, code_labels, "office", "adu", "office")
         .transform(decode, code_labels, "country", "pais_origen", "origin")
         .transform(decode, code_labels, "country", "pais_procedencia", "provenance")

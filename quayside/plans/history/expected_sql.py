@@ -9,6 +9,8 @@ SPLIT_HISTORY_BY_YEAR = f"""
     FROM impo GROUP BY 1
 """
 
+COMPACT_HISTORY = "SELECT DISTINCT * EXCLUDE (arancel_concepto, arancel_monto) FROM impo"
+
 ITEM_TABLE_UPSERT = f"""
     WITH both_sources AS (
         SELECT *, 'history' AS source_name FROM impo

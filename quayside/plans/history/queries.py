@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.periods import period_span
+from quayside.plans.history.compact import TAX_COLUMNS, write_compact_history
 from quayside.plans.history.item_table import diff_republished, merge_reports, read_item_table, write_item_table
 from quayside.plans.history.yearly import read_years, split_by_year
 from quayside.sources.reports import parse_records
@@ -30,6 +31,12 @@ def split_history_by_year(spark: SparkSession, data_dir: str, out_dir: str | Non
     )
 
 
+def compact_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the history without its tax rows, as a faster source for every report about items."""
+    path = history_path(out_dir or scratch_folder(spark, "compact-history"))
+    return write_compact_history(load_history(spark, data_dir), path).drop(*TAX_COLUMNS)
+
+
 def item_table_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one row per item from the history and merge the reports into it, the latest report winning."""
     path = f"{out_dir or scratch_folder(spark, 'item-table')}/items"

@@ -15,7 +15,8 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that are no record, blank, footer or repetition of their file's header."""
     headers = lines.where(~after_header()).select("file_path", "line_text")
     unexplained = _classified(lines).where(F.col("kind") == "other")
-    return unexplained.join(headers, ["file_path", "line_text"], "left_anti").select("file_path", "line_no", "line_text")
+    rejected = unexplained.join(headers, ["file_path", "line_text"], "left_anti")
+    return rejected.select("file_path", "line_no", "line_text")
 
 
 def audit_lines(lines: DataFrame, out_dir: str) -> DataFrame:

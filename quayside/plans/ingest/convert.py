@@ -49,7 +49,9 @@ def convert_reports(
     return written
 
 
-def convert_reports_strictly(spark: SparkSession, reports_dir: str, out_dir: str, force: bool = False) -> StrictConversion:
+def convert_reports_strictly(
+    spark: SparkSession, reports_dir: str, out_dir: str, force: bool = False
+) -> StrictConversion:
     """Write each report file to its own Parquet folder, dropping lines of the wrong width.
 
     One malformed number casts doubt on its whole file, so that file is named in a warning and not published.

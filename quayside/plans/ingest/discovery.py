@@ -65,7 +65,8 @@ def plan_downloads(pages: DataFrame, archive_members: DataFrame, history: DataFr
 
     ``due`` months are what an update appends; a ``backfill`` lies before the end of the history and needs a reload.
     """
-    newest_page = pages.where(F.col("html").rlike(ARCHIVE_LINK)).orderBy(F.desc("fetched_at"), F.desc("page_id")).limit(1)
+    linking = pages.where(F.col("html").rlike(ARCHIVE_LINK))
+    newest_page = linking.orderBy(F.desc("fetched_at"), F.desc("page_id")).limit(1)
     loaded = history.select("periodo").distinct().withColumn("is_loaded", F.lit(True))
     has_report = F.col("member_path").isNotNull()
     verdict = (

@@ -34,7 +34,9 @@ DOWNLOAD_PLAN = f"""
         SELECT DISTINCT periodo FROM links
         WHERE page_id = (SELECT page_id FROM links ORDER BY fetched_at DESC, page_id DESC LIMIT 1)
     ),
-    detailed AS (SELECT periodo, arg_min(member_path, member_no) AS member_path FROM reports WHERE is_detailed GROUP BY 1)
+    detailed AS (
+        SELECT periodo, arg_min(member_path, member_no) AS member_path FROM reports WHERE is_detailed GROUP BY periodo
+    )
     SELECT periodo, member_path,
            CASE WHEN periodo IN (SELECT periodo FROM impo) THEN 'loaded'
                 WHEN periodo NOT IN (SELECT periodo FROM archive_members) THEN 'no_archive'

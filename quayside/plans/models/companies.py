@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.names import is_company, standard_name
-from quayside.operators.classifier import with_class_chances
+from quayside.operators.classifier import tagged_tokens, with_class_chances
 
 HOLDOUT_FROM = datetime(2026, 1, 1, tzinfo=UTC)
 HASH_SIZE = 2**15
@@ -44,4 +44,4 @@ def _name_tokens(name: Column) -> Column:
         "words": F.least(F.size(words), F.lit(MANY_WORDS)),
         "legal_form": is_company(name),
     }
-    return F.concat(words, F.array(*(F.concat_ws("=", F.lit(trait), value.cast("string")) for trait, value in traits.items())))
+    return F.concat(words, tagged_tokens(traits))

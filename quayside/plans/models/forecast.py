@@ -4,7 +4,7 @@ One sector's months are noisy, so growth is estimated from all sectors together,
 only as far as they stand out from its noise. The windows run over one row per sector and month.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quayside.functions.periods import index_start, month_index, period_of
@@ -38,9 +38,9 @@ def forecast_sectors(history: DataFrame, sectors: DataFrame) -> DataFrame:
 
 def _series(facts: DataFrame, last_month: Column) -> DataFrame:
     """An unbroken series per sector and phase. ``known`` hides the months ``ahead`` of when the forecast is made."""
-    month, last = F.col("month"), F.col("last_month")
+    month, last, made_in = F.col("month"), F.col("last_month"), F.col("made_in")
     phases = (F.struct(F.lit(name).alias("phase"), (last - back).alias("made_in")) for name, back in PHASES.items())
-    first = F.least(F.min(F.array_min(F.map_keys("by_month"))).over(Window.partitionBy()), last + 1)
+    first = F.min(F.array_min(F.map_keys("by_month"))).over(Window.partitionBy())
     actual = F.when(month <= last, F.coalesce(F.col("by_month")[month], F.lit(0.0)))
     return (
         facts.groupBy("sector", month_index(period_of("month_start")).alias("month"))
@@ -50,15 +50,15 @@ def _series(facts: DataFrame, last_month: Column) -> DataFrame:
         .withColumn("last_month", last_month)
         .withColumn("first_month", first)
         .select("*", F.inline(F.array(*phases)))
-        .withColumn("month", F.explode(F.sequence(F.least("first_month", F.col("made_in") + 1), F.col("made_in") + YEAR)))
+        .withColumn("month", F.explode(F.sequence(F.least("first_month", made_in + 1), made_in + YEAR)))
         .select(
             "phase",
             "sector",
             "month",
             (month % YEAR).alias("slot"),
-            (month - F.col("made_in")).alias("ahead"),
+            (month - made_in).alias("ahead"),
             actual.alias("actual_usd"),
-            F.when(month <= F.col("made_in"), actual).alias("known"),
+            F.when(month <= made_in, actual).alias("known"),
         )
     )
 
@@ -98,5 +98,5 @@ def _shrunk_index(series: DataFrame, ratio: str, prior: Column, name: str, *grou
     return measured.withColumn(name, prior + F.coalesce(trust * gap, F.lit(0.0))).drop("gap", "noise")
 
 
-def _within(*group: str) -> Window:
+def _within(*group: str) -> WindowSpec:
     return Window.partitionBy("phase", *group)

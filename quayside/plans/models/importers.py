@@ -8,6 +8,7 @@ from quayside.functions.names import match_form
 from quayside.functions.numbers import whole_dollars
 from quayside.operators.components import connected_components
 from quayside.operators.items import ITEM, collapse_items
+from quayside.operators.joins import join_summary
 from quayside.operators.ranking import largest_first, top_ranked
 from quayside.operators.similarity import similar_sets
 from quayside.operators.spelling import one_edit_links
@@ -34,7 +35,8 @@ def name_clusters(history: DataFrame) -> DataFrame:
         F.min_by("importer", F.struct(-F.col("row_count"), "importer")).alias("canonical_name"),
         F.count("*").alias("cluster_size"),
     )
-    return members.join(clusters, "cluster").select("importer", "canonical_name", "cluster_size", "row_count")
+    named = join_summary(members, clusters, ["cluster"])
+    return named.select("importer", "canonical_name", "cluster_size", "row_count")
 
 
 def rank_merged_importers(history: DataFrame, limit: int = 20) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.codes import chapter_code, regime_type
 from quayside.functions.periods import month_index
-from quayside.operators.classifier import with_class_chances
+from quayside.operators.classifier import tagged_tokens, with_class_chances
 from quayside.operators.items import latest_period
 from quayside.sources.scratch import materialize
 
@@ -50,4 +50,4 @@ def _clues() -> Column:
         "regime": regime_type(),
         "chapter": chapter_code(),
     }
-    return F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in clues.items()))
+    return tagged_tokens(clues)

@@ -18,7 +18,9 @@ HISTORY_COVERAGE = f"""
         SELECT CAST(unnest(generate_series(min({MONTH}), max({MONTH}), INTERVAL 1 MONTH)) AS DATE) AS month_start
         FROM impo
     ),
-    dated AS (SELECT {MONTH} AS month, TRY_CAST(trim(fecha)[:4] || '-' || trim(fecha)[5:] || '-01' AS DATE) AS day FROM impo)
+    dated AS (
+        SELECT {MONTH} AS month, TRY_CAST(trim(fecha)[:4] || '-' || trim(fecha)[5:] || '-01' AS DATE) AS day FROM impo
+    )
     SELECT strftime(month_start, '%Y%m') AS periodo, month_start, count(month) AS row_count, row_count = 0 AS is_gap,
            count(*) FILTER (day < month) AS late_rows, count(month) - count(day) AS bad_date_rows
     FROM calendar LEFT JOIN dated ON month = month_start GROUP BY month_start

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.sources.history import read_history
+from quayside.errors import JobError
+from quayside.sources.history import history_table, read_history
 from quayside.sources.schema import TABLE_SCHEMAS
 
 
@@ -21,6 +22,8 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The plain Parquet files of a table as a stream."""
+    if name == "impo" and history_table(spark, history_path(data_dir)).exists():
+        raise JobError("A maintained history replaces whole months, so it cannot be streamed. Stream the reports.")
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

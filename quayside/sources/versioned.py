@@ -110,6 +110,13 @@ class VersionedTable:
             self._publish(before, folders=before.folders | grown, batch_id=last_batch)
         return sorted(written)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier versions and of unfinished writes. They may go once no job uses the table."""
+        used = {folder for folders in self.version().folders.values() for folder in folders}
+        root = f"{self.path}/_data"
+        written = (self._folders_in(f"{root}/{write}") for write in files.visible_names(self.spark, root))
+        return [f"{root}/{folder}" for write in written for (folder,) in write.values() if folder not in used]
+
     def _write(self, rows: DataFrame, check: Check | None = None) -> Folders:
         if files.visible_names(self.spark, self.path):
             raise OutputExists(f"{self.path} holds other files. Choose a new folder, and adopt these if need be.")

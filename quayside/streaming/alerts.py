@@ -97,7 +97,8 @@ def track_new_products(lines: DataFrame, history: DataFrame, folder: str) -> Dat
             F.min("received_at").alias("first_received_at"),
             F.count_distinct("destinacion").alias("declaration_count"),
         )
-        new_pairs.overwrite(summed.join(known_importers, "importer", "left").withColumn("new_importer", F.isnull("is_known")))
+        marked = summed.join(known_importers, "importer", "left").withColumn("new_importer", F.isnull("is_known"))
+        new_pairs.overwrite(marked)
 
     records = parse_records(lines, "received_at").select(*pair, "destinacion", "periodo", "received_at")
     named = records.where((F.col("importer") != "") & (F.col("ncm6") != ""))

@@ -5,7 +5,8 @@ from quayside.expected_sql import MONTH, MONTH_ITEMS, NCM6, RECORDS, WATCHED_COD
 
 def _prices(source: str) -> str:
     return f"""(
-        SELECT DISTINCT destinacion, num_item, pos_ncm, unidad_medida, fob_unitario_usd / cant_unidad_medida AS unit_price
+        SELECT DISTINCT destinacion, num_item, pos_ncm, unidad_medida,
+                        fob_unitario_usd / cant_unidad_medida AS unit_price
         FROM {source} WHERE fob_unitario_usd > 0 AND cant_unidad_medida > 0
     )"""
 

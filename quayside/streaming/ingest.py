@@ -8,7 +8,9 @@ from quayside.sources.reports import scanned_records, watch_reports
 from quayside.streaming.runner import run_until_idle
 
 
-def ingest_new_reports(spark: SparkSession, reports_dir: str, history_path: str, files_per_batch: int | None = None) -> DataFrame:
+def ingest_new_reports(
+    spark: SparkSession, reports_dir: str, history_path: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Load the files not seen by earlier runs, whatever their month, and return the history.
 
     A file is known by its path, so a corrected report must go through ``reload_months`` instead.

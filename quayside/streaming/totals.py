@@ -36,7 +36,11 @@ def update_monthly_totals(rows: DataFrame, folder: str) -> DataFrame:
             .groupBy(*MONTH_ITEM)
             .agg(F.sum("row_count").alias("row_count"), F.max("fob_usd").alias("fob_usd"))
             .groupBy("periodo")
-            .agg(F.sum("row_count").alias("row_count"), F.count("*").alias("item_count"), F.sum("fob_usd").alias("fob_usd"))
+            .agg(
+                F.sum("row_count").alias("row_count"),
+                F.count("*").alias("item_count"),
+                F.sum("fob_usd").alias("fob_usd"),
+            )
         )
         totals.overwrite(totals.read().where(~is_touched).unionByName(renewed))
 
@@ -66,5 +70,6 @@ def update_delivery_windows(lines: DataFrame, folder: str) -> DataFrame:
         )
     )
     table = VersionedTable(lines.sparkSession, f"{folder}/delivery_windows", windows.schema)
-    run_until_idle(windows.writeStream.outputMode("complete").foreachBatch(lambda batch, _: table.overwrite(batch)), folder)
+    writer = windows.writeStream.outputMode("complete").foreachBatch(lambda batch, _: table.overwrite(batch))
+    run_until_idle(writer, folder)
     return table.read()

@@ -72,7 +72,8 @@ BOOKS = {
             moment(2026, 5, 1),
             "u",
             "".join(f'<a href="{LINK.format(m)}">' for m in (201802, 201803, 201809, 202602, 202603, 202604, 202613))
-            + '<a HREF="//espejo.example/Download.ASPX?FileName=202603.ZIP"><a href="download.aspx?filename=202605.zip">'
+            + '<a HREF="//espejo.example/Download.ASPX?FileName=202603.ZIP">'
+            + '<a href="download.aspx?filename=202605.zip">'
             + '<a href="download.aspx?filename=2026061.zip"><a href = "download.aspx?filename=202607.zip">',
         ),
         (4, moment(2026, 6, 1), "u", "<p>Error</p>"),
@@ -86,7 +87,8 @@ BOOKS = {
         ("202603", 2, "impo_202603.lst", 1),
     ],
     "importer_reviews": [
-        (1, "sosa", True, moment(2024, 1, 1)), (2, " SOSA", False, moment(2024, 1, 1)), (3, "SOSA", None, moment(2026, 2, 1)),
+        (1, "sosa", True, moment(2024, 1, 1)), (2, " SOSA", False, moment(2024, 1, 1)),
+        (3, "SOSA", None, moment(2026, 2, 1)),
         (4, "ÉXITO INC.", True, moment(2025, 12, 31, 23, 59)), (5, "NU?EZ ANA", False, moment(2026, 1, 1)),
         (6, "NADIE", None, moment(2025, 1, 1)),
     ],
@@ -106,7 +108,8 @@ def _item_rows(chance: random.Random, period: str) -> list[dict]:
     dated = chance.choice([period, period, f" {period} ", "201712", "202513", "202500", "202712"])
     item = row(period, declaration, num_item=chance.choice([None, 1, 2, 3]), fecha=dated, **fields)
     changing = (["arancel_concepto", "arancel_monto", chance.choice(list(VALUES))] for _ in range(chance.randrange(3)))
-    return [item] * chance.choice([1, 1, 2]) + [item | {n: chance.choice(VALUES[n]) for n in names} for names in changing]
+    further_rows = [item | {name: chance.choice(VALUES[name]) for name in names} for names in changing]
+    return [item] * chance.choice([1, 1, 2]) + further_rows
 
 
 def _report_lines(chance: random.Random) -> list[tuple]:
@@ -129,10 +132,11 @@ def _report_lines(chance: random.Random) -> list[tuple]:
         "2 rows selected.",
     ]
     complete = records("202602")
+    complete.append(f"{len(complete)} rows selected.")
     return [
         *file_lines("b/impo_202603.lst", moment(2026, 5, 1, 0, 0), [*records("202603"), *junk]),
         *file_lines("a/impo_202603.lst", moment(2026, 5, 1, 0, 0), records("202603"), header=[line("202603")] * 2),
-        *file_lines("_año 1%/x/impo_202602.lst", moment(2026, 4, 30, 23, 59), [*complete, f"{len(complete)} rows selected."]),
+        *file_lines("_año 1%/x/impo_202602.lst", moment(2026, 4, 30, 23, 59), complete),
         *file_lines("b/impo_202602.lst", moment(2026, 5, 2), [line("202602", "")]),
         *file_lines("202001.lst/impo_201809.lst", moment(2026, 5, 3), records("201809")),
         *file_lines("a/impo_202604.lst", moment(2026, 5, 4), ["", "0 rows selected."]),

@@ -49,7 +49,8 @@ def test_quartiles_are_within_one_percent_in_rank(spark, data_dir):
     assert sorted(r[:2] for r in result) == sorted((heading, len(values)) for heading, values in headings.items())
     for heading, size, q1, median, q3, low, high in result:
         for estimate, fraction in [(q1, 0.25), (median, 0.5), (q3, 0.75)]:
-            first, last = max(math.floor((fraction - 0.01) * size), 1), min(math.ceil((fraction + 0.01) * size) + 1, size)
+            first = max(math.floor((fraction - 0.01) * size), 1)
+            last = min(math.ceil((fraction + 0.01) * size) + 1, size)
             assert headings[heading][first - 1] <= estimate <= headings[heading][last - 1]
         assert q1 <= median <= q3
         assert (low, high) == pytest.approx((q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)))

@@ -70,7 +70,8 @@ def test_the_demo_names_no_person_and_keeps_row_groups_small(spark, tmp_path):
     assert demo.outline == (200_000, 1, "202401", "202401")
     assert demo.excluded_names == [f"PERSONA {number:02d}" for number in range(15)]
     footers = [pq.read_metadata(part) for part in Path(demo.path).glob("part-*")]
-    assert max(footer.row_group(index).num_rows for footer in footers for index in range(footer.num_row_groups)) == 20_000
+    row_groups = [footer.row_group(index) for footer in footers for index in range(footer.num_row_groups)]
+    assert max(group.num_rows for group in row_groups) == 20_000
 
 
 def test_month_table_takes_a_month_only_from_the_history(spark, tmp_path):
@@ -107,7 +108,12 @@ def test_the_explorer_exports_the_first_items_up_to_its_limit(spark, many_tasks,
 
 @pytest.mark.parametrize(
     ("first", "last", "expected"),
-    [("202403", "202403", (1, 4, 2)), ("202403", None, (2, 12, 3)), (None, "202402", (2, 3, None)), ("202501", None, (0, None, None))],
+    [
+        ("202403", "202403", (1, 4, 2)),
+        ("202403", None, (2, 12, 3)),
+        (None, "202402", (2, 3, None)),
+        ("202501", None, (0, None, None)),
+    ],
 )
 def test_cards_compare_with_the_equally_long_span_before(spark, first, last, expected):
     history = frame(spark, [row(f"20240{month + 1}", fob_unitario_usd=2.0**month) for month in range(4)])
@@ -128,7 +134,7 @@ def test_the_dashboard_needs_a_history(spark, tmp_path):
 def test_dashboard_csv_and_figures_describe_the_same_dataset(dashboard_dir):
     records = csv_rows(dashboard_dir / "dashboard_dataset.csv")
     assert tuple(records[0]) == DIMENSION_COLUMNS + MEASURE_COLUMNS
-    keys = [[(name == "map_name" and not record[name], record[name]) for name in DIMENSION_COLUMNS] for record in records]
+    keys = [[(name == "map_name" and not r[name], r[name]) for name in DIMENSION_COLUMNS] for r in records]
     assert keys == sorted(keys)
 
     figures = json.loads((dashboard_dir / "dashboard_figures.json").read_text())
@@ -142,7 +148,14 @@ def test_dashboard_csv_and_figures_describe_the_same_dataset(dashboard_dir):
 
 @pytest.mark.parametrize(
     "sheet",
-    [sheets.kpis, sheets.origin_map, sheets.winners_losers, sheets.product_tree, sheets.value_per_item, sheets.electricity_vs_fuels],
+    [
+        sheets.kpis,
+        sheets.origin_map,
+        sheets.winners_losers,
+        sheets.product_tree,
+        sheets.value_per_item,
+        sheets.electricity_vs_fuels,
+    ],
 )
 def test_sheets_are_the_same_on_the_published_dataset(spark, dashboard_dir, facts, sheet):
     published = spark.read.parquet(str(dashboard_dir / "dashboard_dataset.parquet"))

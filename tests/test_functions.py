@@ -97,6 +97,6 @@ def test_text_formats(spark):
 
 def test_links_resolve_as_in_pythons_url_library(spark):
     site = "https://aduana.example"
-    starts = ["", "/", "a/b/", "./a/", "../../a/", "/a/b/../c/./", "//mirror.example/x/", "http://b.example/", "?x=../", "a/..#"]
+    starts = ["", "/", "a/b/", "./a/", "../../a/", "/a/b/../c/./", "//b.example/", "ftp://b.example/", "?../", "a/..#"]
     links = [f"{start}download.aspx?filename=202501.zip" for start in starts]
     check(spark, lambda link: resolve_link(link, site), {link: urljoin(site, link) for link in links})

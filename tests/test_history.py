@@ -7,10 +7,18 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from quayside.catalog import QUERIES
 from quayside.errors import JobError, MissingInput, OutOfOrder, OutputExists
 from quayside.plans.history import maintenance, refresh
+from quayside.plans.history.compact import write_compact_history
 from quayside.plans.history.item_table import merge_reports, read_item_table, write_item_table
-from quayside.plans.history.maintenance import adopt_history, build_history, rebuild_history, reload_months, update_history
+from quayside.plans.history.maintenance import (
+    adopt_history,
+    build_history,
+    rebuild_history,
+    reload_months,
+    update_history,
+)
 from quayside.plans.history.order import history_descents
 from quayside.plans.history.yearly import read_years, split_by_year, year_sizes
 from quayside.plans.ingest import convert
@@ -21,6 +29,7 @@ from quayside.sources.reports import parse_records
 from quayside.sources.schema import HISTORY_COLUMNS, HISTORY_ORDER
 from quayside.sources.tables import history_path, load_history, load_table
 from quayside.sources.versioned import VersionedTable
+from tests.awkward_tables import BOOKS
 from tests.builders import arrow_table, frame, line, row, stored_rows, write_report
 from tests.compare import assert_same_rows, sql_rows
 
@@ -64,7 +73,7 @@ def test_the_history_is_sorted_and_compressed_and_a_large_month_spans_files(spar
 
 def test_a_load_reports_and_replaces_only_when_forced(spark, reports, history):
     report = build_history(spark, reports, history)
-    assert (report.row_count, len(report.month_rows), report.first_period, report.last_period) == (4, 2, "202312", "202401")
+    assert "4 rows in 2 months, from 202312 to 202401" in str(report)
     assert not data_files(f"{history}/_monthly")
     with pytest.raises(OutputExists):
         build_history(spark, reports, history)
@@ -169,12 +178,13 @@ def test_yearly_files_hold_the_history_in_order_and_no_stale_year(spark, awkward
     assert "too much for a browser" in caplog.text
 
 
-def test_a_refresh_resumes_at_the_failed_stage_and_rewrites_only_changed_years(spark, tmp_path, reports, history, stop_once):
+def test_a_refresh_resumes_after_a_stop_and_rewrites_only_changed_years(spark, tmp_path, reports, history, stop_once):
     out = str(tmp_path / "out")
     with stop_once(refresh, "split_by_year"):
         refresh.refresh_all(spark, reports, history, out)
     assert not Path(out, refresh.MONTHLY_FIGURES).exists()
-    assert sorted(refresh.refresh_all(spark, reports, history, out).collect()) == [(2023, 1, None, 0, None), (2024, 3, 200, 2, None)]
+    expected = [(2023, 1, None, 0, None), (2024, 3, 200, 2, None)]
+    assert sorted(refresh.refresh_all(spark, reports, history, out).collect()) == expected
 
     last_year = data_files(f"{out}/impo_by_year/year_no=2023")
     write_report(Path(reports), "202402", [line("202402", num_item=3, pos_ncm="2716.00.00")])
@@ -202,3 +212,18 @@ def test_merging_month_by_month_again_or_after_a_stop_gives_the_same_items(spark
     for period in ("202603", "201809", "202602", "202603"):
         merge_reports(records.where(records.periodo == period), in_steps)
     assert_same_rows(read_item_table(spark, in_steps).collect(), read_item_table(spark, at_once).collect())
+
+
+def test_reports_about_items_are_the_same_on_the_compact_history(spark, awkward_dir, tmp_path):
+    for name in BOOKS:
+        (tmp_path / f"{name}.parquet").symlink_to(f"{awkward_dir}/{name}.parquet")
+    compact = write_compact_history(load_history(spark, awkward_dir), history_path(str(tmp_path)))
+    assert compact.count() < load_history(spark, awkward_dir).count()
+    for name in ("dashboard_extract", "top_importers", "explorer_month_by_year", "unit_price_outliers"):
+        assert_same_rows(QUERIES[name](spark, str(tmp_path)).collect(), QUERIES[name](spark, awkward_dir).collect())
+
+
+def test_a_full_history_is_never_compacted_in_place(spark, reports, history):
+    build_history(spark, reports, history)
+    with pytest.raises(OutputExists, match="taxes would be lost"):
+        write_compact_history(read_history(spark, history), history)

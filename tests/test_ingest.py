@@ -96,7 +96,8 @@ def test_strict_conversion_refuses_whole_files(spark, tmp_path, caplog):
         rows = convert_reports_strictly(spark, str(reports), out, force).rows
         return sorted(rows.select("file_path", "line_no", "divisa").collect())
 
-    write_report(reports / "año", "202401", [line(divisa=""), line(num_item="x") + "'surplus", line().rsplit("'", 1)[0]])
+    wrong_width = [line(num_item="x") + "'surplus", line().rsplit("'", 1)[0]]
+    write_report(reports / "año", "202401", [line(divisa=""), *wrong_width])
     write_report(reports / "b", "202401", [line(), line(num_item="3.0")])
     assert converted() == [("año/impo_202401.lst", 3, "")]
     assert "Refused b/impo_202401.lst: line 4" in caplog.text
@@ -111,13 +112,15 @@ def test_rejected_lines_go_to_quarantine(spark, tmp_path):
     write_report(tmp_path / "reports", "202401", [line(), "torn line"])
     audit = audit_lines(number_lines(scan_reports(spark, str(tmp_path / "reports"))), str(tmp_path))
     assert audit.select("record_count", "rejected_count", "is_complete").collect() == [(1, 1, True)]
-    assert stored_rows(tmp_path / "rejected_lines", "file_path", "line_no", "line_text") == [("impo_202401.lst", 4, "torn line")]
+    quarantine = stored_rows(tmp_path / "rejected_lines", "file_path", "line_no", "line_text")
+    assert quarantine == [("impo_202401.lst", 4, "torn line")]
 
 
 def test_unpacking_goes_on_past_bad_archives_and_skips_what_is_done(spark, tmp_path, caplog):
     archives, reports = tmp_path / "mis archivos", tmp_path / "informes ñ"
     text = "ñandú\n\n𝒵\n"
-    write_archive(archives / "a/202401.zip", {"total_impo_202401.lst": "x", "d/IMPO_2024_01.TXT": text, "impo_202401.lst": "x"})
+    members = {"total_impo_202401.lst": "x", "d/IMPO_2024_01.TXT": text, "impo_202401.lst": "x"}
+    write_archive(archives / "a/202401.zip", members)
     write_archive(archives / "202402.zip", {"impo_agregado_2024_2.lst": "x"})
     write_archive(archives / "202403.zip", {})
     (archives / "202404.zip").write_text("<html>Error</html>" * 100)

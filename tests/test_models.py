@@ -44,7 +44,8 @@ def test_company_model(spark, data_dir, sample_dir):
                is_company
         FROM (SELECT name FROM checks UNION SELECT upper(trim(nombre_importador, ' ')) FROM impo)
         LEFT JOIN (
-            SELECT DISTINCT ON (name) * FROM checks WHERE is_company IS NOT NULL ORDER BY reviewed_at DESC, review_id DESC
+            SELECT DISTINCT ON (name) * FROM checks
+            WHERE is_company IS NOT NULL ORDER BY reviewed_at DESC, review_id DESC
         ) USING (name)
         WHERE name IS NOT NULL
     """
@@ -60,7 +61,8 @@ def test_company_model(spark, data_dir, sample_dir):
 def test_held_out_verdicts_do_not_move_company_scores(spark, sample_dir):
     history, reviews = load_history(spark, sample_dir), load_table(spark, sample_dir, "importer_reviews")
     flipped = reviews.withColumn("is_company", F.col("is_company") != (F.col("reviewed_at") >= HOLDOUT_FROM))
-    assert_same_rows(*(classify_names(history, r).select("importer", "company_score").collect() for r in (reviews, flipped)))
+    scores = (classify_names(history, checks).select("importer", "company_score") for checks in (reviews, flipped))
+    assert_same_rows(*(score.collect() for score in scores))
 
 
 @pytest.mark.parametrize(("verdict", "score"), [(None, 0.5), (True, 1.0), (False, 0.0)])
@@ -90,8 +92,8 @@ def test_held_out_codes_do_not_move_transport_predictions(spark, small_dir):
     modes = load_table(spark, small_dir, "transport_modes")
     codes = [mode.mode_code for mode in modes.collect()]
     histories = [with_recent_changed(spark, small_dir, medio_transporte=F.lit(code)) for code in (max(codes), None)]
-    before, after = ({r.destinacion: r[3:] for r in impute_transport(history, modes).collect()} for history in histories)
-    assert_same_rows([(key, *before[key]) for key in before], [(key, *after[key]) for key in after])
+    predictions = (impute_transport(history, modes).drop("split_name", "known_code") for history in histories)
+    assert_same_rows(*(prediction.collect() for prediction in predictions))
 
 
 def test_value_model(spark, data_dir, sample_dir):
@@ -125,7 +127,8 @@ def test_unseen_goods_get_a_value_unless_nothing_was_learnt(spark):
 def test_segments(spark, data_dir, sample_dir):
     purchases = f"""
         SELECT nombre_importador, coalesce(sector_name, 'Otros'), fob FROM {ITEMS}
-        LEFT JOIN sectors ON TRY_CAST(regexp_extract(pos_ncm, '^[0-9][0-9]') AS INT) BETWEEN first_chapter AND last_chapter
+        LEFT JOIN sectors
+          ON TRY_CAST(regexp_extract(pos_ncm, '^[0-9][0-9]') AS INT) BETWEEN first_chapter AND last_chapter
         WHERE fob > 0 AND nombre_importador IS NOT NULL QUALIFY count(*) OVER (PARTITION BY nombre_importador) >= 5
     """
     bought = grouped((name, (sector, fob)) for name, sector, fob in sql_rows(data_dir, purchases))
@@ -135,7 +138,7 @@ def test_segments(spark, data_dir, sample_dir):
     if not result:
         return
     sectors = sorted({sector for purchase in bought.values() for sector, _ in purchase})
-    profiles = np.array([[sum(f for s, f in bought[r.importer] if s == name) / r.fob_usd for name in sectors] for r in result])
+    profiles = np.array([[sum(grouped(bought[r.importer])[sector]) / r.fob_usd for sector in sectors] for r in result])
     segments = np.array([r.segment_no for r in result])
     distances = {n: np.linalg.norm(profiles - profiles[segments == n].mean(axis=0), axis=1) for n in set(segments)}
     own = np.array([distances[segment][index] for index, segment in enumerate(segments)])
@@ -167,7 +170,7 @@ def test_forecast(spark, data_dir, sample_dir):
 def test_the_backtest_does_not_see_its_own_months(spark, small_dir):
     sectors = load_table(spark, small_dir, "sectors")
     histories = [with_recent_changed(spark, small_dir, fob_unitario_usd=F.col("fob_unitario_usd") * n) for n in (1, 50)]
-    backtests = (forecast_sectors(history, sectors).where("phase = 'backtest'").drop("actual_usd") for history in histories)
+    backtests = (forecast_sectors(h, sectors).where("phase = 'backtest'").drop("actual_usd") for h in histories)
     assert_same_rows(*(backtest.collect() for backtest in backtests))
 
 
@@ -178,6 +181,10 @@ def test_the_forecast_follows_growth_and_each_sectors_own_season(spark):
 
     tariffs = {"Agro": "0101", "Máquinas": "8504"}
     months = [date(year, month, 1) for year in range(2019, 2025) for month in range(1, 13)]
-    rows = [row(f"{m:%Y%m}", f"{m}{t}", pos_ncm=t, fob_unitario_usd=fob(t, m)) for m in months for t in tariffs.values()]
+    rows = [
+        row(f"{month:%Y%m}", f"{month}{tariff}", pos_ncm=tariff, fob_unitario_usd=fob(tariff, month))
+        for month in months
+        for tariff in tariffs.values()
+    ]
     result = forecast_sectors(frame(spark, rows), frame(spark, BOOKS["sectors"], "sectors")).collect()
     assert [r.forecast_usd for r in result] == pytest.approx([fob(tariffs[r.sector], r.month_start) for r in result])

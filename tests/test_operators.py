@@ -62,7 +62,8 @@ def test_trimming(spark, prices, task_rows):
     groups, rows = prices
     expected = [(name, *trimmed_band(values)) for name, values in groups.items()]
     assert max(passes for _, _, _, passes, *_ in expected) >= 3
-    assert_same_rows(trim_outliers(table(spark, rows, "key", "value", "id"), ["key"], "value", 8, task_rows).collect(), expected)
+    result = trim_outliers(table(spark, rows, "key", "value", "id"), ["key"], "value", 8, task_rows)
+    assert_same_rows(result.collect(), expected)
 
 
 def test_equal_values_get_distinct_positions(spark, many_tasks):
@@ -73,7 +74,7 @@ def test_equal_values_get_distinct_positions(spark, many_tasks):
 @pytest.mark.parametrize("block_rows", [1, 7, 1000])
 def test_steps_are_counted_across_blocks_and_files(spark, many_tasks, block_rows):
     chance = random.Random(5)
-    rows = [(file, line, chance.randrange(5)) for file, size in enumerate([1, 90, 12]) for line in range(0, 3 * size, 3)]
+    rows = [(file, 3 * line, chance.randrange(5)) for file, size in enumerate([1, 90, 12]) for line in range(size)]
     descents = grouped((row[0], row[2] < before[2]) for before, row in pairwise([rows[0], *rows]))
     shuffled = table(spark, chance.sample(rows, len(rows)), "file", "line", "value")
     result = count_steps(shuffled, ["file"], "line", F.col("value"), {"down": lambda a, b: b < a}, block_rows)
@@ -109,7 +110,7 @@ def test_one_edit_links_connect_exactly_the_near_texts(spark):
     chance = random.Random(2)
     texts = sorted({"".join(chance.choices("AÑ𝒵B", k=chance.randrange(9))) for _ in range(250)})
     near = [(a, b) for a, b in combinations(texts, 2) if edit_distance(a, b) == 1]
-    links = [tuple(link) for link in one_edit_links(table(spark, zip(texts, texts), "node", "text"), "node", "text").collect()]
+    links = one_edit_links(table(spark, zip(texts, texts), "node", "text"), "node", "text").collect()
     assert all(edit_distance(*link) <= 1 for link in links)
     assert least_reachable(links) == least_reachable(near)
 

@@ -40,7 +40,7 @@ def test_query_matches_its_sql(spark, request, name, tables):
         assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, expected_sql(name))
 
 
-@pytest.mark.parametrize("other", [[("a", 1.0)], [("a", 1.0), ("b", None)], [("a", 1.0), ("b", 2.01)], [("a", 1.0)] * 2])
+@pytest.mark.parametrize("other", [[], [("b", None)], [("b", 2.01)], [("a", 1.0)]])
 def test_the_comparison_notices_a_difference(other):
     with pytest.raises(AssertionError):
-        assert_same_rows([("b", 2.0), ("a", 1.0)], other)
+        assert_same_rows([("b", 2.0), ("a", 1.0)], [("a", 1.0), *other])

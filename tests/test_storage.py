@@ -40,6 +40,13 @@ def test_append_replace_and_overwrite(spark, table):
     assert contents(table) == [("02", 3)]
 
 
+def test_replaced_partitions_are_listed_as_unused(spark, table):
+    assert table.unused_folders() == []
+    table.replace_partitions(values(spark, "('01', 5)"))
+    (unused,) = table.unused_folders()
+    assert spark.read.parquet(unused).collect() == [(1,)]
+
+
 def test_a_reader_keeps_its_version(spark, table):
     earlier = table.read()
     table.overwrite(values(spark, "('09', 9)"))
@@ -107,7 +114,8 @@ def test_scratch_folders_lie_in_the_checkpoint_folder(spark):
 @pytest.mark.parametrize("setting", [None, "hdfs://cluster.example/checkpoints"])
 def test_a_cluster_must_name_its_checkpoint_folder(setting):
     cluster = SimpleNamespace(
-        conf={"spark.checkpoint.dir": setting}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        conf={"spark.checkpoint.dir": setting},
+        sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None),
     )
     if setting:
         assert scratch.checkpoint_root(cluster) == setting

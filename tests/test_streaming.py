@@ -66,7 +66,8 @@ def test_batches_and_a_replay_do_not_change_the_result(spark, awkward_dir, tmp_p
 
 def test_a_later_row_raises_its_item_even_across_a_stop_between_the_two_tables(spark, tmp_path, stop_once):
     def run():
-        return update_monthly_totals(stream_table(spark, str(tmp_path), "impo", files_per_batch=1), str(tmp_path / "out"))
+        rows = stream_table(spark, str(tmp_path), "impo", files_per_batch=1)
+        return update_monthly_totals(rows, str(tmp_path / "out"))
 
     deliver(tmp_path, "impo", [row(fob_unitario_usd=5.0), row("202402", fob_unitario_usd=None)])
     deliver(tmp_path, "impo", [row(fob_unitario_usd=7.0)])
