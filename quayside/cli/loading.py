@@ -8,6 +8,7 @@ from quayside.errors import OutOfOrder
 from quayside.plans.history import maintenance
 from quayside.plans.history.compact import write_compact_history
 from quayside.plans.history.order import history_descents
+from quayside.plans.history.outline import load_outline
 from quayside.plans.history.refresh import refresh_all
 from quayside.plans.history.yearly import split_by_year
 from quayside.plans.ingest.audit import audit_lines
@@ -79,10 +80,11 @@ def watch(spark: SparkSession, args: Namespace) -> None:
 
 
 def verify(spark: SparkSession, args: Namespace) -> list:
-    """Check that the stored history is in order."""
+    """Check that the stored history is in order, and show its months."""
     if descents := history_descents(spark, args.history):
         raise OutOfOrder(f"The history is out of order in {descents} places. Reloading a month sorts it again.")
-    return ["The history is in order."]
+    months = load_outline(read_history(spark, args.history))
+    return [months.orderBy("periodo", ascending=False), "The history is in order."]
 
 
 def unused(spark: SparkSession, args: Namespace) -> list:

@@ -10,7 +10,8 @@ from quayside.operators.items import ITEM, collapse_items
 from quayside.operators.lookups import OTHER, chapter_sectors, with_sector
 from quayside.sources.scratch import materialize
 
-SEED = 1
+# k-means can settle on a poor split, so it starts from several seeds and the tightest result is kept.
+SEEDS = (1, 2, 3)
 MAX_ITERATIONS = 100
 
 
@@ -47,5 +48,6 @@ def _assign(profiles: DataFrame, segments: int) -> DataFrame:
     if profiles.isEmpty():
         return profiles.withColumn("segment_no", F.lit(1))
     points = profiles.withColumn("features", array_to_vector(F.col("shares")))
-    model = KMeans(k=segments, seed=SEED, maxIter=MAX_ITERATIONS).fit(points)
-    return model.transform(points).withColumn("segment_no", F.col("prediction") + 1)
+    models = [KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS).fit(points) for seed in SEEDS]
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return tightest.transform(points).withColumn("segment_no", F.col("prediction") + 1)

@@ -1,7 +1,7 @@
 """Folder operations on any file system that Spark can reach, through Hadoop's ``FileSystem``.
 
-Only an ``OwnedFolder`` can be removed, and the only way to get one is to create it. Whatever an earlier
-run or somebody else wrote is therefore never deleted.
+Removal is offered only for an ``OwnedFolder``, which this run has created under a new, unique name. Whatever an
+earlier run or somebody else wrote is never deleted.
 """
 
 from __future__ import annotations
@@ -25,11 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def visible_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark hides. A missing folder has none."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(_visible(spark, folder))
+
+
+def has_content(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a file, or a folder with something in it that Spark would read."""
+    return any(_visible(spark, path))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -127,6 +128,13 @@ def staging(spark: SparkSession, parent: str) -> Iterator[OwnedFolder]:
         folder.remove()
 
 
+def _visible(spark: SparkSession, path: str) -> Iterator[str]:
+    system, location = _locate(spark, path)
+    statuses = system.listStatus(location) if system.exists(location) else ()
+    names = (status.getPath().getName() for status in statuses)
+    return (name for name in names if not name.startswith(("_", ".")))
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

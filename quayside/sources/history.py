@@ -35,7 +35,7 @@ def history_table(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def has_history(spark: SparkSession, path: str) -> bool:
-    return history_table(spark, path).exists() or bool(files.visible_names(spark, path))
+    return history_table(spark, path).exists() or files.has_content(spark, path)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
@@ -43,7 +43,7 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     table = history_table(spark, path)
     if table.exists():
         return table.read()
-    if not files.visible_names(spark, path):
+    if not files.has_content(spark, path):
         raise MissingInput(f"There is no import history at {path}. Load the monthly reports first.")
     return spark.read.schema(HISTORY_SCHEMA).parquet(path).selectExpr(*HISTORY_COLUMNS)
 

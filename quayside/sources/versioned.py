@@ -58,7 +58,7 @@ class VersionedTable:
         return Version(**json.loads(files.read_text(self.spark, self._manifest(number)))) if number else Version()
 
     def exists(self) -> bool:
-        return bool(files.visible_names(self.spark, f"{self.path}/_versions"))
+        return files.has_content(self.spark, f"{self.path}/_versions")
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The newest version, empty if there is none. Naming partitions spares listing the others."""
@@ -118,7 +118,7 @@ class VersionedTable:
         return [f"{root}/{folder}" for write in written for (folder,) in write.values() if folder not in used]
 
     def _write(self, rows: DataFrame, check: Check | None = None) -> Folders:
-        if files.visible_names(self.spark, self.path):
+        if files.has_content(self.spark, self.path):
             raise OutputExists(f"{self.path} holds other files. Choose a new folder, and adopt these if need be.")
         folder = files.OwnedFolder.create(self.spark, f"{self.path}/_data", "write=")
         try:
