@@ -40,5 +40,5 @@ ARGUMENTS = {
     "--origin": {"help": "code of the country of origin"},
     "--office": {"help": "code of a customs office; may be repeated", **_MANY},
     "--regime": {"help": "regime type such as IC04; may be repeated", **_MANY},
-    "--out": {"help": "also write the whole result as Parquet to this folder"},
+    "--out": {"help": "folder for the whole result as Parquet, and for whatever the query stores"},
 }

@@ -1,5 +1,7 @@
 """Commands that read the history. Each returns what is to be printed, if anything."""
 
+import inspect
+import logging
 from argparse import Namespace
 
 from pyspark.sql import SparkSession
@@ -17,9 +19,11 @@ from quayside.plans.exports.month_table import export_month_table
 from quayside.plans.exports.watchlist import export_code_summary, export_item_detail
 from quayside.sources.history import Source, choose_source
 from quayside.sources.sinks import publish_parquet
-from quayside.sources.tables import history_path, load_history, load_table
+from quayside.sources.tables import history_path, load_history, load_table, register_tables
 from quayside.sources.watchlist import load_watchlist
 
+log = logging.getLogger(__name__)
+
 
 def summary(spark: SparkSession, args: Namespace) -> list:
     """Summarise the newest monthly file of the data folder, or else its history, and rank the importers."""
@@ -30,25 +34,28 @@ def summary(spark: SparkSession, args: Namespace) -> list:
 
 def columns(spark: SparkSession, args: Namespace) -> list:
     """List the columns of the history and their types."""
-    return [summaries.describe_columns(load_history(spark, args.data))]
+    return [summaries.describe_columns(_source(spark, args).rows)]
 
 
 def sql(spark: SparkSession, args: Namespace) -> list:
-    """Run SQL on the history under the name impo."""
-    return [summaries.run_sql(load_history(spark, args.data), args.sql)]
+    """Run SQL on the history under the name impo, and on the other tables under theirs."""
+    register_tables(spark, args.data)
+    return [summaries.run_sql(_source(spark, args).rows, args.sql)]
 
 
 def query(spark: SparkSession, args: Namespace) -> list:
     """Run a ready-made query by its name."""
     if args.name not in QUERIES:
         raise JobError(f"There is no query {args.name}. Choose from: {', '.join(sorted(QUERIES))}")
-    result = QUERIES[args.name](spark, args.data)
+    run = QUERIES[args.name]
+    options = {"out_dir": args.out} if "out_dir" in inspect.signature(run).parameters else {}
+    result = run(spark, args.data, **options)
     return [publish_parquet(result, args.out, f"{args.name}.parquet").rows if args.out else result]
 
 
 def export_importer(spark: SparkSession, args: Namespace) -> list:
     """Export all rows of the importers that match a search, and list the names found."""
-    return [extracts.export_importer(load_history(spark, args.data), args.out, args.search, args.tariff).names]
+    return [extracts.export_importer(_source(spark, args).rows, args.out, args.search, args.tariff).names]
 
 
 def export_tariff(spark: SparkSession, args: Namespace) -> list:
@@ -63,7 +70,7 @@ def month_table(spark: SparkSession, args: Namespace) -> None:
 
 def watchlist(spark: SparkSession, args: Namespace) -> None:
     """Export the items under the watched tariff codes and a summary per code."""
-    history, codes = load_history(spark, args.data), load_watchlist(spark, args.data, args.file)
+    history, codes = _source(spark, args).rows, load_watchlist(spark, args.data, args.file)
     export_item_detail(history, codes, load_table(spark, args.data, "code_labels"), args.out)
     export_code_summary(history, codes, args.out)
 
@@ -87,7 +94,10 @@ def dashboard(spark: SparkSession, args: Namespace) -> list:
 
 
 def _source(spark: SparkSession, args: Namespace) -> Source:
-    return choose_source(spark, args.data, history_path(args.data))
+    source = choose_source(spark, args.data, history_path(args.data))
+    if source.period:
+        log.warning("Reading the monthly file of %s in the data folder instead of the history.", source.period)
+    return source
 
 
 COMMANDS = {

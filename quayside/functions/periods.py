@@ -21,11 +21,14 @@ def check_period(period: str) -> str:
     return period
 
 
+def shift_period(period: str, months: int) -> str:
+    year, month = divmod(_index(period) + months, 12)
+    return f"{year:04d}{month + 1:02d}"
+
+
 def preceding_span(first: str, last: str) -> tuple[str, str]:
     """The first and last of the equally many calendar months just before ``first`` to ``last``."""
-    start, end = (int(period[:4]) * 12 + int(period[4:]) - 1 for period in (first, last))
-    before = (2 * start - end - 1, start - 1)
-    return tuple(f"{index // 12:04d}{index % 12 + 1:02d}" for index in before)
+    return shift_period(first, _index(first) - _index(last) - 1), shift_period(first, -1)
 
 
 def is_real_month(period: Column | str) -> Column:
@@ -77,3 +80,7 @@ def short_month_text(day: Column | str) -> Column:
 
 def _month_name(day: Column | str) -> Column:
     return F.element_at(F.lit(list(SPANISH_MONTHS)), F.month(day))
+
+
+def _index(period: str) -> int:
+    return int(period[:4]) * 12 + int(period[4:]) - 1

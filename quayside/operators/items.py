@@ -32,9 +32,5 @@ def collapse_items(rows: DataFrame, key: Sequence[str], *fields: str, **measures
 
 
 def latest_period(rows: DataFrame) -> Column:
-    """The greatest ``periodo`` as a scalar subquery, which Spark also uses to prune the scan it filters."""
+    """The greatest ``periodo`` as a scalar subquery."""
     return rows.agg(F.max("periodo")).scalar()
-
-
-def latest_month_rows(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("periodo") == latest_period(rows))

@@ -7,7 +7,7 @@ from quayside.plans.analysis import prices, rankings, sketches, summaries, total
 from quayside.sources.history import choose_source, write_monthly_files
 from quayside.sources.reports import file_period, is_record, parse_records
 from quayside.sources.scratch import scratch_folder
-from quayside.sources.tables import history_path, load_history, load_table
+from quayside.sources.tables import history_path, load_history, load_last_months, load_table
 
 BUSIEST_TARIFFS = """
     SELECT pos_ncm, count(*) AS row_count
@@ -44,7 +44,7 @@ def period_range_totals(spark: SparkSession, data_dir: str, first: str = "202301
 
 def trailing_months_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared totals per month, from the same month a year ago to the latest."""
-    return totals.trailing_totals(load_history(spark, data_dir))
+    return totals.totals_by_month(load_last_months(spark, data_dir, 13))
 
 
 def yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def tariff_ranking_year(spark: SparkSession, data_dir: str, year: int = 2024) ->
 
 def origin_rows_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 origins with most rows in the latest month."""
-    return rankings.rank_latest_origins(load_history(spark, data_dir), load_table(spark, data_dir, "code_labels"))
+    return rankings.rank_origins(load_last_months(spark, data_dir), load_table(spark, data_dir, "code_labels"))
 
 
 def tariff_market_leaders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from quayside.functions.codes import ncm6
 from quayside.functions.numbers import cents, whole_dollars
 from quayside.functions.periods import year_of
 from quayside.functions.text import contains_pattern
-from quayside.operators.items import IMPORTER_ITEM, ITEM, MONTH_ITEM, collapse_items, latest_month_rows
+from quayside.operators.items import IMPORTER_ITEM, ITEM, MONTH_ITEM, collapse_items
 from quayside.operators.lookups import decode
 from quayside.operators.ranking import ascending, largest_first, top_per_group, top_ranked
 from quayside.plans.analysis.totals import in_months
@@ -32,9 +32,9 @@ def rank_tariffs(history: DataFrame, year: int, limit: int = 20) -> DataFrame:
     return _rank_by_fob(items, "pos_ncm", limit)
 
 
-def rank_latest_origins(history: DataFrame, code_labels: DataFrame, limit: int = 15) -> DataFrame:
-    """The origins with most rows in the latest month. Codes that share a label merge."""
-    codes = latest_month_rows(history).groupBy("pais_origen").count()
+def rank_origins(history: DataFrame, code_labels: DataFrame, limit: int = 15) -> DataFrame:
+    """The origins with most rows. Codes that share a label merge."""
+    codes = history.groupBy("pais_origen").count()
     origins = decode(codes, code_labels, "country", "pais_origen", "origin").groupBy("origin")
     return top_ranked(origins.agg(F.sum("count").alias("row_count")), largest_first("row_count", "origin"), limit)
 

@@ -19,6 +19,8 @@ SKETCH_BITS = 15
 RANK_ACCURACY = 1_000
 # A frequent-items summary that tracks n names miscounts by less than this many n-ths of all rows.
 MISCOUNT_FACTOR = 3.5
+# Every task sends a summary of some 100 kB. They are merged in this many lanes first, not all by one task.
+MERGE_LANES = 256
 
 
 def store_month_sketches(history: DataFrame, out_dir: str) -> DataFrame:
@@ -28,7 +30,13 @@ def store_month_sketches(history: DataFrame, out_dir: str) -> DataFrame:
         F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), SKETCH_BITS).alias(name)
         for name, column in COUNTED.items()
     )
-    months = history.groupBy("periodo").agg(F.count("*").alias("row_count"), *sketches)
+    months = (
+        _with_lane(history.select("periodo", *COUNTED.values()))
+        .groupBy("periodo", "lane")
+        .agg(F.count("*").alias("row_count"), *sketches)
+        .groupBy("periodo")
+        .agg(F.sum("row_count").alias("row_count"), *(F.hll_union_agg(name).alias(name) for name in COUNTED))
+    )
     return publish_parquet(months, out_dir, MONTH_SKETCHES).rows
 
 
@@ -73,11 +81,19 @@ def heavy_importers(history: DataFrame, min_share: float = 0.01, tolerance: floa
     """
     reported = math.ceil(1 / (min_share - 2 * tolerance))
     tracked = max(reported, math.ceil(MISCOUNT_FACTOR / tolerance))
-    leaders = F.call_function("approx_top_k", F.col("nombre_importador"), F.lit(reported), F.lit(tracked))
+    summary = F.call_function("approx_top_k_accumulate", F.col("nombre_importador"), F.lit(tracked))
+    merged = F.call_function("approx_top_k_combine", F.col("summary"), F.lit(tracked))
     return (
-        history.dropna(subset="nombre_importador")
-        .groupBy(year_of("periodo").alias("year_no"))
-        .agg(leaders.alias("leaders"), F.count("*").alias("year_rows"))
+        _with_lane(history.select(year_of("periodo").alias("year_no"), "nombre_importador").dropna())
+        .groupBy("year_no", "lane")
+        .agg(summary.alias("summary"), F.count("*").alias("year_rows"))
+        .groupBy("year_no")
+        .agg(merged.alias("summary"), F.sum("year_rows").alias("year_rows"))
+        .withColumn("leaders", F.call_function("approx_top_k_estimate", F.col("summary"), F.lit(reported)))
         .select("year_no", F.inline("leaders").alias("importer", "estimated_rows"), "year_rows")
         .where(F.col("estimated_rows") >= F.col("year_rows") * (min_share - tolerance))
     )
+
+
+def _with_lane(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("lane", F.spark_partition_id() % MERGE_LANES)

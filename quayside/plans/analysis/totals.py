@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import percent_change, whole_dollars
-from quayside.functions.periods import check_period, month_index, month_start, period_of, year_of
+from quayside.functions.periods import check_period, month_index, month_start, year_of
 from quayside.operators.items import MONTH_ITEM, collapse_items
 from quayside.operators.ranking import largest_first, top_ranked
 
@@ -52,11 +52,8 @@ def range_totals(history: DataFrame, first: str, last: str) -> DataFrame:
     )
 
 
-def trailing_totals(history: DataFrame) -> DataFrame:
-    """Declared totals of the thirteen months from a year before the latest month up to it."""
-    year_ago = history.agg(period_of(F.add_months(month_start(F.max("periodo")), -12)))
-    recent = history.where(F.col("periodo") >= year_ago.scalar())
-    return recent.groupBy("periodo").agg(F.sum("fob_total_usd").alias("raw_total_usd"))
+def totals_by_month(history: DataFrame) -> DataFrame:
+    return history.groupBy("periodo").agg(F.sum("fob_total_usd").alias("raw_total_usd"))
 
 
 def totals_by_year(history: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.plans.dashboard.measures import recent_by, with_share
+
 NO_SELECTION = {"origin": "Todos los orígenes", "sector": "Todos los rubros"}
 
 
@@ -23,5 +25,13 @@ def selection_label(facts: DataFrame, dimension: str) -> DataFrame:
     return facts.agg(only_member.otherwise(NO_SELECTION[dimension]).alias("selection"))
 
 
+def shares_for_origins(facts: DataFrame, dimension: str, origins: Collection[str]) -> DataFrame:
+    """Recent FOB from the chosen origins by ``dimension``, as a share of a single origin's or else of all imports."""
+    base = select_members(facts, "origin", origins) if len(origins) == 1 else facts
+    is_chosen = F.col("origin").isin(list(origins)) if origins else F.lit(True)
+    shares = with_share(recent_by(base.withColumn("is_chosen", is_chosen), dimension, "is_chosen"))
+    return shares.where("is_chosen").drop("is_chosen")
+
+
 def with_no_selection(facts: DataFrame, dimension: str) -> DataFrame:
     return facts.withColumn(dimension, F.explode(F.array(dimension, F.lit(NO_SELECTION[dimension]))))

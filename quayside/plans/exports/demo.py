@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from quayside.functions.names import is_company
 from quayside.functions.periods import period_span, year_of
-from quayside.operators.items import latest_period
 from quayside.plans.history.order import in_history_order
-from quayside.sources.history import read_history
+from quayside.sources.history import last_period, read_history
 from quayside.sources.scratch import materialize
 from quayside.sources.sinks import Output, publish_parquet
 
@@ -32,10 +31,11 @@ class DemoExtract(Output):
 
 
 def publish_demo(spark: SparkSession, history_path: str, out_dir: str, prefix: str = GLOVES) -> DemoExtract:
-    """Write the companies' recent rows under a tariff prefix as sorted Parquet."""
-    history = read_history(spark, history_path)
-    product_rows = materialize(history.where(F.col("pos_ncm").startswith(prefix)), "demo-rows")
-    rows = in_history_order(recent_company_rows(product_rows, history))
+    """Write the companies' rows under a tariff prefix, of the history's last three calendar years, as Parquet."""
+    product_rows = read_history(spark, history_path).where(F.col("pos_ncm").startswith(prefix))
+    product_rows = materialize(product_rows, "demo-rows")
+    is_recent = year_of("periodo") >= year_of(F.lit(last_period(spark, history_path))) - EARLIER_YEARS
+    rows = in_history_order(product_rows.where(is_recent & is_company()))
     written = publish_parquet(rows, out_dir, DEMO_NAME, row_group_rows=ROW_GROUP_ROWS)
     outline = extract_outline(written.rows).first()
     excluded = [row.importer for row in excluded_importers(product_rows).collect()]
@@ -43,11 +43,6 @@ def publish_demo(spark: SparkSession, history_path: str, out_dir: str, prefix: s
     return DemoExtract(written.path, written.rows, outline, excluded)
 
 
-def recent_company_rows(rows: DataFrame, history: DataFrame) -> DataFrame:
-    """The rows of the history's last year and the two before whose importer is clearly a company."""
-    return rows.where((year_of("periodo") >= year_of(latest_period(history)) - EARLIER_YEARS) & is_company())
-
-
 def extract_outline(rows: DataFrame) -> DataFrame:
     return rows.agg(
         F.count("*").alias("row_count"),

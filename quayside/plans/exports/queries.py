@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.plans.exports import demo, extracts, watchlist
 from quayside.plans.exports.month_table import export_month_table
-from quayside.sources.history import Source
+from quayside.sources.history import Source, last_period
 from quayside.sources.scratch import scratch_folder
 from quayside.sources.tables import history_path, load_history, load_table
 from quayside.sources.watchlist import load_watchlist
@@ -51,6 +51,7 @@ def monthly_item_table(
 ) -> DataFrame:
     """One month of the history, by default the latest, with a row per item and labels in place of codes."""
     source, code_labels = Source(load_history(spark, data_dir)), load_table(spark, data_dir, "code_labels")
+    period = period or last_period(spark, history_path(data_dir))
     return export_month_table(source, code_labels, out_dir or scratch_folder(spark, "export"), period).rows
 
 

@@ -48,6 +48,15 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(HISTORY_SCHEMA).parquet(path).selectExpr(*HISTORY_COLUMNS)
 
 
+def last_period(spark: SparkSession, path: str) -> str | None:
+    """The latest month of a history. The manifest knows the months it wrote; only plain Parquet is scanned."""
+    version = history_table(spark, path).version()
+    periods = list(version.folders)
+    if version.base or not version.number:
+        periods += filter(None, read_history(spark, version.base or path).agg(F.max("periodo")).first())
+    return max(periods, default=None)
+
+
 def monthly_files(spark: SparkSession, folder: str) -> dict[str, str]:
     """The path of each ``impo_YYYYMM`` Parquet file or folder by its month. Other names are passed over."""
     matches = (re.fullmatch(MONTHLY_NAME, name) for name in files.visible_names(spark, folder))

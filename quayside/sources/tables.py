@@ -1,9 +1,12 @@
 """A data folder holds each table as ``<name>.parquet``, a file or a folder. The history is named ``impo``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.errors import JobError
-from quayside.sources.history import history_table, read_history
+from quayside.functions.periods import shift_period
+from quayside.sources import files
+from quayside.sources.history import history_table, last_period, read_history
 from quayside.sources.schema import TABLE_SCHEMAS
 
 
@@ -16,10 +19,23 @@ def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_history(spark, history_path(data_dir))
 
 
+def load_last_months(spark: SparkSession, data_dir: str, months: int = 1) -> DataFrame:
+    """The rows of the history's last calendar months; the files of earlier months are not read."""
+    history, last = load_history(spark, data_dir), last_period(spark, history_path(data_dir))
+    return history.where(F.col("periodo") >= shift_period(last, 1 - months)) if last else history
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def register_tables(spark: SparkSession, data_dir: str) -> None:
+    """Make the tables that lie beside the history known to SQL by their names."""
+    for name in TABLE_SCHEMAS.keys() - {"impo"}:
+        if files.exists(spark, f"{data_dir}/{name}.parquet"):
+            load_table(spark, data_dir, name).createOrReplaceTempView(name)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The plain Parquet files of a table as a stream."""
     if name == "impo" and history_table(spark, history_path(data_dir)).exists():

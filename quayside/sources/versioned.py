@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.errors import OutputExists
+from quayside.errors import JobError, OutputExists
 from quayside.sources import files
 from quayside.sources.sinks import COMPRESSION, partition_folders
 
@@ -101,8 +101,10 @@ class VersionedTable:
         ``batch_id``, so that a batch replayed after a restart is not added again.
         """
         before = self.version()
-        if batch_id is not None and batch_id <= before.batch_id:
+        if batch_id == before.batch_id:
             return []
+        if batch_id is not None and batch_id < before.batch_id:
+            raise JobError(f"{self.path} is ahead of the stream's checkpoint, which must have been lost or replaced.")
         written = self._write(rows, check)
         if written:
             grown = {value: before.folders.get(value, []) + added for value, added in written.items()}

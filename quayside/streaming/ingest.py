@@ -13,7 +13,8 @@ def ingest_new_reports(
 ) -> DataFrame:
     """Load the files not seen by earlier runs, whatever their month, and return the history.
 
-    A file is known by its path, so a corrected report must go through ``reload_months`` instead.
+    Only this job's own runs count, so the folder must not hold reports that were loaded another way. A file is
+    known by its path, so a corrected report must go through ``reload_months`` instead.
     """
     history = history_table(spark, history_path)
 

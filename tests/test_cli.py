@@ -42,6 +42,7 @@ def test_a_month_from_its_archive_to_the_exports(run, tmp_path):
     assert "NORTE S.A." in run(f"summary {data}")
     assert "arancel_monto" in run(f"columns {data}")
     assert "|202603" in run(f"sql {data} 'SELECT max(PERIODO) FROM impo'")
+    assert "Norlandia" in run(f"sql {data} 'FROM impo JOIN countries ON pais_origen = country_code SELECT *'")
     assert "NORTE S.A." in run(f"export-importer {data} {out} norte --tariff 85")
     assert "Choose from" in run(f"query {data} nothing", status=1)
     for command in [
@@ -76,6 +77,7 @@ def test_the_other_ways_to_load_agree(run, spark, tmp_path):
     reports, monthly = tmp_path / "reports", tmp_path / "monthly"
     write_report(reports, "202401", [line(), line(num_item=2)])
     run(f"convert {reports} {monthly} --to 202412")
+    assert "|202401 " in run(f"summary {monthly}")
     run(f"rebuild {monthly} {tmp_path}/a/impo.parquet")
     run(f"load {reports} {tmp_path}/b/impo.parquet --only 202401")
     run(f"watch {reports} {tmp_path}/c/impo.parquet")

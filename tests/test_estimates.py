@@ -1,14 +1,16 @@
 """Estimates stay within their error bounds, and the iterated bands equal brute force."""
 
 import math
+import random
 
 import pytest
+from pyarrow.dataset import write_dataset
 
 from quayside.expected_sql import ITEMS, MONTH, YEAR
 from quayside.plans.analysis import queries, sketches
 from quayside.plans.analysis.expected_sql import UNIT_PRICES
 from tests.brute_force import grouped, trimmed_band
-from tests.builders import row, write_tables
+from tests.builders import arrow_table, row
 from tests.compare import assert_same_rows, sql_rows
 
 
@@ -20,7 +22,11 @@ def varied_dir(tmp_path_factory):
         row(f"20240{n % 3 + 1}", f"D{n}", nombre_importador=name, fob_unitario_usd=n * 7919 % 60_001 + 1.0)
         for n, name in enumerate(names)
     ]
-    return write_tables(tmp_path_factory.mktemp("varied"), impo=rows)
+    folder = tmp_path_factory.mktemp("varied")
+    # Several files make several tasks, whose summaries have to be merged.
+    mixed = arrow_table("impo", random.Random(6).sample(rows, len(rows)))
+    write_dataset(mixed, folder / "impo.parquet", format="parquet", max_rows_per_file=15_000, max_rows_per_group=15_000)
+    return str(folder)
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "varied_dir", "empty_dir"])

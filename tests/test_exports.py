@@ -15,7 +15,7 @@ from quayside.plans.dashboard import sheets
 from quayside.plans.dashboard.dataset import DIMENSION_COLUMNS, MEASURE_COLUMNS, build_dashboard
 from quayside.plans.dashboard.facts import ALL_DIMENSIONS, load_facts
 from quayside.plans.dashboard.queries import dashboard_extract
-from quayside.plans.dashboard.selection import select_members, selection_label
+from quayside.plans.dashboard.selection import select_members, selection_label, shares_for_origins
 from quayside.plans.explorer.filters import Filters, selected_items
 from quayside.plans.explorer.views import cards, export_items
 from quayside.plans.exports import extracts, queries
@@ -166,7 +166,14 @@ def test_a_click_gives_what_was_prepared_for_it(facts):
     selected = select_members(facts, "origin", ["Suria"])
     prepared = sheets.origin_drilldown(facts).where("origin = 'Suria'")
     shown = ["mode_group", "recent_bn", "fob_share"]
-    assert_same_rows(sheets.transport_ranking(selected).select(shown).collect(), prepared.select(shown).collect())
+    assert_same_rows(shares_for_origins(facts, "mode_group", ["Suria"]).collect(), prepared.select(shown).collect())
     assert sheets.kpis(selected).first().variation == pytest.approx(prepared.first().origin_variation)
     assert selection_label(selected, "origin").first().selection == "Suria"
     assert selection_label(select_members(facts, "sector", []), "sector").first().selection == "Todos los rubros"
+
+
+def test_several_chosen_origins_are_measured_against_all_imports(facts):
+    overall = dict(sheets.top_origins(facts).select("origin", "fob_share").collect())
+    for origins, expected in [(["Suria", "Estia"], overall["Suria"] + overall["Estia"]), ([], 1)]:
+        shares = shares_for_origins(facts, "sector", origins).collect()
+        assert sum(sector.fob_share for sector in shares) == pytest.approx(expected)

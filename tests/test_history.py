@@ -24,7 +24,7 @@ from quayside.plans.history.yearly import read_years, split_by_year, year_sizes
 from quayside.plans.ingest import convert
 from quayside.plans.ingest.discovery import MonthChoice
 from quayside.sources import files
-from quayside.sources.history import read_history
+from quayside.sources.history import last_period, read_history
 from quayside.sources.reports import parse_records
 from quayside.sources.schema import HISTORY_COLUMNS, HISTORY_ORDER
 from quayside.sources.tables import history_path, load_history, load_table
@@ -142,6 +142,7 @@ def test_a_reload_replaces_whole_months_of_an_adopted_file(spark, tmp_path, repo
     assert reload_months(spark, reports, history).written == ["202312", "202401"]
     assert items_in(spark, history) == [*LOADED, ("202402", 8)]
     assert history_descents(spark, history) == 0
+    assert last_period(spark, history) == "202402"
     assert single.read_bytes() == original
 
 

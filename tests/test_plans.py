@@ -5,8 +5,6 @@ import re
 import pytest
 
 from quayside.catalog import QUERIES
-from quayside.plans.analysis.rankings import rank_tariffs
-from quayside.plans.analysis.totals import trailing_totals
 from quayside.sources.history import history_table
 from quayside.sources.reports import parse_records
 from quayside.sources.tables import load_history, load_table
@@ -63,10 +61,11 @@ def test_market_leaders_are_cut_before_the_shuffle(spark, small_dir):
 
 
 def test_a_range_of_months_prunes_the_partitions_of_the_stored_history(spark, awkward_dir, tmp_path):
-    table = history_table(spark, str(tmp_path / "impo.parquet"))
-    table.overwrite(load_history(spark, awkward_dir))
-    for result in (rank_tariffs(table.read(), 2024), trailing_totals(table.read())):
-        assert re.search(r"PartitionFilters: \[isnotnull\(periodo#\d+\), \(periodo#\d+ >= ", final_plan(result))
+    (tmp_path / "code_labels.parquet").symlink_to(f"{awkward_dir}/code_labels.parquet")
+    history_table(spark, str(tmp_path / "impo.parquet")).overwrite(load_history(spark, awkward_dir))
+    for name in ("tariff_ranking_year", "trailing_months_totals", "origin_rows_latest", "explorer_rankings"):
+        (scan,) = history_scans(final_plan(QUERIES[name](spark, str(tmp_path))))
+        assert re.search(r"PartitionFilters: \[isnotnull\(periodo#\d+\), \(periodo#\d+ >= ", scan)
 
 
 def test_code_books_are_broadcast_only_while_they_are_small(spark, small_dir, configure):

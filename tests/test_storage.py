@@ -78,6 +78,8 @@ def test_a_replayed_batch_is_appended_once(spark, table):
     for batch_id in (0, 0, 1):
         table.append(values(spark, f"('03', {batch_id})"), batch_id=batch_id)
     assert contents(table)[2:] == [("03", 0), ("03", 1)]
+    with pytest.raises(JobError, match="checkpoint"):
+        table.append(values(spark, "('03', 2)"), batch_id=0)
 
 
 def test_a_table_is_not_started_among_other_files(spark, tmp_path):
