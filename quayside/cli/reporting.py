@@ -55,7 +55,7 @@ def query(spark: SparkSession, args: Namespace) -> list:
 
 def export_importer(spark: SparkSession, args: Namespace) -> list:
     """Export all rows of the importers that match a search, and list the names found."""
-    return [extracts.export_importer(_source(spark, args).rows, args.out, args.search, args.tariff).names]
+    return [extracts.export_importer(_source(spark, args).rows, args.out, args.search, args.tariff).names.rows]
 
 
 def export_tariff(spark: SparkSession, args: Namespace) -> list:

@@ -1,4 +1,4 @@
-"""Turning the links of a web page into full addresses."""
+"""Addresses: the links of a web page, and the files of a scan."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +20,13 @@ def resolve_link(link: Column, site: str) -> Column:
     )
 
 
+def relative_path(uri: Column, folder: str) -> Column:
+    """The part of a file's percent-encoded address below the qualified ``folder``."""
+    decoded = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
+    # The same local file may be addressed as ``file:/`` or as ``file:///``.
+    return F.substr(F.replace(decoded, F.lit(":///"), F.lit(":/")), F.lit(len(folder.rstrip("/")) + 2))
+
+
 def _without_dot_segments(path: Column) -> Column:
     def follow(kept: Column, segment: Column) -> Column:
         parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0)))

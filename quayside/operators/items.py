@@ -29,8 +29,3 @@ def collapse_items(rows: DataFrame, key: Sequence[str], *fields: str, **measures
         *(F.max(field).alias(field) for field in fields),
         *(measure.alias(name) for name, measure in measures.items()),
     )
-
-
-def latest_period(rows: DataFrame) -> Column:
-    """The greatest ``periodo`` as a scalar subquery."""
-    return rows.agg(F.max("periodo")).scalar()

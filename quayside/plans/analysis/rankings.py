@@ -9,8 +9,8 @@ from quayside.functions.periods import year_of
 from quayside.functions.text import contains_pattern
 from quayside.operators.items import IMPORTER_ITEM, ITEM, MONTH_ITEM, collapse_items
 from quayside.operators.lookups import decode
+from quayside.operators.months import in_months
 from quayside.operators.ranking import ascending, largest_first, top_per_group, top_ranked
-from quayside.plans.analysis.totals import in_months
 
 
 def rank_importers(history: DataFrame, limit: int = 20) -> DataFrame:

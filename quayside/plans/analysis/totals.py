@@ -4,8 +4,6 @@
 serves as a checksum; ``fob_usd`` counts each item once.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,16 +13,6 @@ from quayside.operators.items import MONTH_ITEM, collapse_items
 from quayside.operators.ranking import largest_first, top_ranked
 
 
-def in_months(history: DataFrame, first: str, last: str) -> DataFrame:
-    """The rows of a range of months. Comparing ``periodo`` itself lets the scan skip all other months."""
-    return history.where(F.col("periodo").between(check_period(first), check_period(last)))
-
-
-def in_dates(history: DataFrame, first: date, last: date) -> DataFrame:
-    """The rows of the months whose first day lies in a range of dates."""
-    return in_months(history, f"{first:%Y%m}", f"{last:%Y%m}").where(month_start("periodo") >= first)
-
-
 def range_totals(history: DataFrame, first: str, last: str) -> DataFrame:
     """Rows and declared totals of the whole history, of a range of months and of the latest month, in one scan."""
     period = F.col("periodo")

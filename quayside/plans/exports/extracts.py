@@ -20,16 +20,15 @@ SPREADSHEET_ROWS = 1_048_575
 
 @dataclass(frozen=True)
 class ImporterExport(Output):
+    """The exported rows, their number, and the ``matched_names`` that were written beside them."""
+
     row_count: int
+    names: Output
 
     @property
     def fits_spreadsheet(self) -> bool:
         return self.row_count <= SPREADSHEET_ROWS
 
-    @property
-    def names(self) -> DataFrame:
-        return matched_names(self.rows)
-
 
 def importer_rows(history: DataFrame, search: str, tariff_prefix: str | None = None) -> DataFrame:
     """The rows of importers whose name contains ``search``. Both texts may use the wildcards ``_`` and ``%``."""
@@ -44,11 +43,12 @@ def matched_names(rows: DataFrame) -> DataFrame:
 
 
 def export_importer(history: DataFrame, out_dir: str, search: str, tariff_prefix: str | None = None) -> ImporterExport:
-    """Write the rows that a search finds as CSV named after it. The history is scanned once."""
+    """Write the rows and the names that a search finds as CSV named after it. The history is scanned once."""
     rows = materialize(importer_rows(history, search, tariff_prefix), "importer-rows")
     name = f"impo_{file_name_part(search)}" + (f"_ncm{file_name_part(tariff_prefix)}" if tariff_prefix else "")
     path = publish_csv(rows.orderBy(*ascending(*DECLARATION_ORDER)), out_dir, f"{name}.csv").path
-    export = ImporterExport(path, rows, rows.count())
+    names = publish_csv(matched_names(rows), out_dir, f"{name}.names.csv")
+    export = ImporterExport(path, rows, rows.count(), names)
     log.info("Wrote %d rows to %s.", export.row_count, path)
     if not export.fits_spreadsheet:
         log.warning("%d rows are more than the %d that fit in a spreadsheet.", export.row_count, SPREADSHEET_ROWS)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.items import ITEM, MONTH_ITEM, collapse_items
 from quayside.operators.joins import join_nulls_alike
+from quayside.operators.months import periods_in
 from quayside.sources.scratch import materialize
 from quayside.sources.versioned import VersionedTable
 
@@ -43,9 +44,8 @@ def diff_republished(history: DataFrame, records: DataFrame) -> DataFrame:
         return items.withColumn(f"is_{name}", F.lit(True))
 
     reported = materialize(side(records, "new"), "reported-items")
-    # As a literal list, the few months in question prune the scan of the history.
-    stored = history.where(F.col("periodo").isin(_periods(reported)))
-    republished = reported.where(F.col("periodo").isin(_periods(stored)))
+    stored = history.where(F.col("periodo").isin(periods_in(reported)))
+    republished = reported.where(F.col("periodo").isin(periods_in(stored)))
     is_same = F.equal_null("old_fob_usd", "new_fob_usd") & F.equal_null("old_pos_ncm", "new_pos_ncm")
     change = F.when(F.isnull("is_old"), "added").when(F.isnull("is_new"), "withdrawn").when(~is_same, "changed")
     return (
@@ -70,7 +70,3 @@ def _latest_reports(items: DataFrame) -> DataFrame:
     """An item comes here with at most one row for each month, and one from the stored table."""
     precedence = Window.partitionBy(*ITEM).orderBy(F.desc("periodo"), F.desc_nulls_last("is_incoming"))
     return items.withColumn("place", F.row_number().over(precedence)).where(F.col("place") == 1)
-
-
-def _periods(rows: DataFrame) -> list[str]:
-    return [row.periodo for row in rows.select("periodo").distinct().collect()]

@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from quayside.errors import JobError, MissingInput, OutputExists
 from quayside.plans.history.order import in_history_order, require_order_after
@@ -69,12 +69,11 @@ def build_history(
         raise MissingInput(f"There is no report of the requested months in {reports_dir}.")
     monthly_dir = monthly_dir or f"{history_path}/_monthly"
     converted = convert_reports(spark, reports_dir, monthly_dir, periods, force)
-    monthly = {period: path for period, path in monthly_files(spark, monthly_dir).items() if period in periods}
-    history.overwrite(in_history_order(read_monthly_files(spark, monthly)))
+    report = _consolidate(history, read_monthly_files(spark, monthly_dir, periods))
     if not keep_monthly:
         for intermediate in converted.values():
             intermediate.remove()
-    return _report(_month_rows(history), sorted(monthly))
+    return report
 
 
 def update_history(
@@ -116,12 +115,15 @@ def reload_months(
 
 def rebuild_history(spark: SparkSession, monthly_dir: str, history_path: str, *, force: bool = False) -> HistoryReport:
     """Consolidate all monthly files into a new history, whatever the order or presence of their columns."""
-    monthly = monthly_files(spark, monthly_dir)
-    if not monthly:
+    if not monthly_files(spark, monthly_dir):
         raise MissingInput(f"There is no monthly file named impo_YYYYMM in {monthly_dir}.")
-    history = _replaceable_history(spark, history_path, force)
-    history.overwrite(in_history_order(read_monthly_files(spark, monthly)))
-    return _report(_month_rows(history), sorted(monthly))
+    return _consolidate(_replaceable_history(spark, history_path, force), read_monthly_files(spark, monthly_dir))
+
+
+def _consolidate(history: VersionedTable, rows: DataFrame) -> HistoryReport:
+    history.overwrite(in_history_order(rows))
+    month_rows = _month_rows(history)
+    return _report(month_rows, sorted(month_rows))
 
 
 def _replaceable_history(spark: SparkSession, path: str, force: bool) -> VersionedTable:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from quayside.functions.links import resolve_link
 from quayside.functions.periods import check_period, month_of
-from quayside.operators.items import latest_period
 from quayside.sources.archives import find_reports
 
 log = logging.getLogger(__name__)
@@ -60,19 +59,18 @@ def extract_links(pages: DataFrame, site: str) -> DataFrame:
     )
 
 
-def plan_downloads(pages: DataFrame, archive_members: DataFrame, history: DataFrame) -> DataFrame:
-    """A verdict on every month of the newest page that has links.
+def plan_downloads(pages: DataFrame, archive_members: DataFrame, loaded: Collection[str]) -> DataFrame:
+    """A verdict on every month of the newest page that has links, given the months that are ``loaded``.
 
     ``due`` months are what an update appends; a ``backfill`` lies before the end of the history and needs a reload.
     """
     linking = pages.where(F.col("html").rlike(ARCHIVE_LINK))
     newest_page = linking.orderBy(F.desc("fetched_at"), F.desc("page_id")).limit(1)
-    loaded = history.select("periodo").distinct().withColumn("is_loaded", F.lit(True))
     has_report = F.col("member_path").isNotNull()
     verdict = (
-        F.when(F.col("is_loaded"), "loaded")
+        F.when(F.col("periodo").isin(list(loaded)), "loaded")
         .when(F.col("has_aggregated").isNull(), "no_archive")
-        .when(has_report & (F.col("periodo") <= latest_period(history)), "backfill")
+        .when(has_report & (F.col("periodo") <= max(loaded, default="")), "backfill")
         .when(has_report, "due")
         .when(F.col("has_aggregated"), "aggregated_only")
         .otherwise("no_report")
@@ -82,7 +80,6 @@ def plan_downloads(pages: DataFrame, archive_members: DataFrame, history: DataFr
         .select("periodo")
         .distinct()
         .join(find_reports(archive_members, "periodo"), "periodo", "left")
-        .join(loaded, "periodo", "left")
         .select("periodo", "member_path", verdict.alias("verdict"))
     )
 

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.operators.months import periods_in
 from quayside.plans.ingest.audit import arrival_descents, audit_lines
 from quayside.plans.ingest.discovery import extract_links, plan_downloads
-from quayside.sources.history import has_history, history_table
+from quayside.sources.history import has_history
 from quayside.sources.scratch import scratch_folder
 from quayside.sources.tables import history_path, load_history, load_table
 
@@ -16,10 +17,9 @@ def listing_links(spark: SparkSession, data_dir: str, site: str = "https://aduan
 
 def download_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each published month is loaded, due, a gap that can be filled, or unusable."""
-    path = history_path(data_dir)
-    history = load_history(spark, data_dir) if has_history(spark, path) else history_table(spark, path).read()
+    loaded = periods_in(load_history(spark, data_dir)) if has_history(spark, history_path(data_dir)) else []
     pages, members = load_table(spark, data_dir, "listing_pages"), load_table(spark, data_dir, "archive_members")
-    return plan_downloads(pages, members, history)
+    return plan_downloads(pages, members, loaded)
 
 
 def report_line_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

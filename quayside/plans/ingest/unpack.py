@@ -6,9 +6,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.links import relative_path
 from quayside.sources import files
 from quayside.sources.archives import extract_member, find_reports, list_members
-from quayside.sources.reports import relative_path, scan_reports
+from quayside.sources.reports import scan_reports
 from quayside.sources.scratch import materialize
 
 log = logging.getLogger(__name__)

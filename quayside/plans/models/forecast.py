@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quayside.functions.periods import index_start, month_index, period_of
-from quayside.operators.items import latest_period
 from quayside.operators.lookups import with_sector
+from quayside.operators.months import latest_period
 from quayside.plans.dashboard.facts import SECTOR, summarise_items
 from quayside.plans.dashboard.measures import traded
 

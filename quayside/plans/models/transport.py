@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quayside.functions.codes import chapter_code, regime_type
 from quayside.functions.periods import month_index
 from quayside.operators.classifier import tagged_tokens, with_class_chances
-from quayside.operators.items import latest_period
+from quayside.operators.months import latest_period
 from quayside.sources.scratch import materialize
 
 HOLDOUT_MONTHS = 12

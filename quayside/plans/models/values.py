@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from quayside.functions.codes import chapter_code, heading, ncm6
 from quayside.functions.periods import month_index
-from quayside.operators.items import ITEM, collapse_items, latest_period
+from quayside.operators.items import ITEM, collapse_items
+from quayside.operators.months import latest_period
 from quayside.sources.scratch import materialize
 
 SCORED_MONTHS = 12

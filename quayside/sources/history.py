@@ -1,13 +1,14 @@
 """The import history, and the typed monthly files from which it is consolidated."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.errors import MissingInput
+from quayside.functions.links import relative_path
 from quayside.sources import files
 from quayside.sources.files import OwnedFolder
 from quayside.sources.schema import HISTORY_COLUMNS, HISTORY_SCHEMA, REPORT_COLUMNS, REPORT_SCHEMA
@@ -63,10 +64,15 @@ def monthly_files(spark: SparkSession, folder: str) -> dict[str, str]:
     return {match[1]: f"{folder}/{match[0]}" for match in matches if match}
 
 
-def read_monthly_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """Read monthly files in one scan. Columns match by name, missing ones are null, the name gives the month."""
-    period = F.regexp_extract("_metadata.file_path", f"^.*/{MONTHLY_NAME}(?:/|$)", 1)
-    return spark.read.schema(REPORT_SCHEMA).parquet(*paths.values()).select(period.alias("periodo"), *REPORT_COLUMNS)
+def read_monthly_files(spark: SparkSession, folder: str, periods: Collection[str] | None = None) -> DataFrame:
+    """Read the monthly files of ``periods``, by default all, in one scan.
+
+    Columns match by name, missing ones are null, and the month comes from the file's name.
+    """
+    paths = [path for period, path in monthly_files(spark, folder).items() if periods is None or period in periods]
+    name = relative_path(F.col("_metadata.file_path"), files.qualified(spark, folder))
+    period = F.substring(name, len("impo_") + 1, 6)
+    return spark.read.schema(REPORT_SCHEMA).parquet(*paths).select(period.alias("periodo"), *REPORT_COLUMNS)
 
 
 def write_monthly_files(records: DataFrame, folder: str) -> dict[str, OwnedFolder]:
@@ -79,7 +85,7 @@ def choose_source(spark: SparkSession, monthly_dir: str, history_path: str) -> S
     monthly = monthly_files(spark, monthly_dir)
     if monthly:
         newest = max(monthly)
-        return Source(read_monthly_files(spark, {newest: monthly[newest]}), newest)
+        return Source(read_monthly_files(spark, monthly_dir, [newest]), newest)
     if not has_history(spark, history_path):
         raise MissingInput(f"Found neither a monthly file in {monthly_dir} nor a history at {history_path}.")
     return Source(read_history(spark, history_path))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from quayside.errors import MissingInput
+from quayside.functions.links import relative_path
 from quayside.functions.numbers import read_decimal, read_integer, read_rounded_integer
 from quayside.operators.sequence import number_rows
 from quayside.sources import files
@@ -112,6 +113,7 @@ def scanned_records(scanned: DataFrame) -> DataFrame:
     text is then parsed where it lies; otherwise it is numbered first.
     """
     counter = F.col("counter")
+    # Null where the first split has no record; all its lines then count as leading.
     lines_before_records = F.min(F.when(_looks_like_record(), counter)) - F.min(counter)
     doubtful_files = (
         scanned.where(F.col("split_start") == 0)
@@ -125,13 +127,6 @@ def scanned_records(scanned: DataFrame) -> DataFrame:
     return parse_records(number_lines(scanned))
 
 
-def relative_path(uri: Column, folder: str) -> Column:
-    """The part of a file's percent-encoded address below the qualified ``folder``."""
-    decoded = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
-    # The same local file may be addressed as ``file:/`` or as ``file:///``.
-    return F.substr(F.replace(decoded, F.lit(":///"), F.lit(":/")), F.lit(len(folder.rstrip("/")) + 2))
-
-
 def _looks_like_record() -> Column:
     return F.col("line_text").rlike(RECORD)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.periods import month_index, period_of
 from quayside.operators.items import MONTH_ITEM, collapse_items
+from quayside.operators.months import periods_in
 from quayside.sources.reports import file_period, is_record, line_field
 from quayside.sources.scratch import materialize
 from quayside.sources.versioned import VersionedTable
@@ -28,7 +29,7 @@ def update_monthly_totals(rows: DataFrame, folder: str) -> DataFrame:
 
     def update(batch: DataFrame, batch_id: int) -> None:
         items = materialize(collapse_items(batch, MONTH_ITEM, row_count=F.count("*")), "batch-items")
-        is_touched = F.col("periodo").isin([row.periodo for row in items.select("periodo").distinct().collect()])
+        is_touched = F.col("periodo").isin(periods_in(items))
         parts.append(items, batch_id=batch_id)
         renewed = (
             parts.read()

@@ -64,6 +64,7 @@ def test_a_month_from_its_archive_to_the_exports(run, tmp_path):
         "impo_demo.parquet",
         "impo_ncm4015.parquet",
         "impo_norte_ncm85.csv",
+        "impo_norte_ncm85.names.csv",
         "items_202603.parquet",
         "monthly_figures",
         "rejected_lines",

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from quayside.errors import JobError, MissingInput
-from quayside.plans.analysis.totals import in_dates
+from quayside.operators.months import in_dates
 from quayside.plans.dashboard import sheets
 from quayside.plans.dashboard.dataset import DIMENSION_COLUMNS, MEASURE_COLUMNS, build_dashboard
 from quayside.plans.dashboard.facts import ALL_DIMENSIONS, load_facts
@@ -51,7 +51,7 @@ def test_importer_export_is_named_sorted_and_counted(spark, many_tasks, tmp_path
     export = extracts.export_importer(history, str(tmp_path), "norte s%", "8504.")
     assert Path(export.path).name == "impo_norte_s_ncm8504.csv"
     assert [record["num_item"] for record in csv_rows(export.path)] == ["2", "10", ""]
-    assert export.names.collect() == [("NORTE S.A.", 2), ("Norte SA", 1)]
+    assert [tuple(name.values()) for name in csv_rows(export.names.path)] == [("NORTE S.A.", "2"), ("Norte SA", "1")]
     assert export.fits_spreadsheet
 
     monkeypatch.setattr(extracts, "SPREADSHEET_ROWS", 3)
