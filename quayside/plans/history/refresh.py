@@ -1,7 +1,7 @@
 """The monthly routine: update the history, then the yearly files, then the dashboard's figures."""
 
 import json
-from collections.abc import Callable
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from quayside.plans.history.yearly import YEARLY, read_years, renew_years, split
 from quayside.sources import files
 from quayside.sources.history import history_table
 from quayside.sources.sinks import publish_json, publish_parquet
-from quayside.sources.versioned import VersionedTable
+from quayside.sources.versioned import Version, VersionedTable
 
 MONTHLY_FIGURES = "monthly_figures"
 
@@ -25,36 +25,36 @@ def refresh_all(spark: SparkSession, reports_dir: str, history_path: str, out_di
     """
     update_history(spark, reports_dir, history_path)
     history = history_table(spark, history_path)
-    _bring_up_to_date(history, out_dir, YEARLY, _write_yearly_files)
-    _bring_up_to_date(history, out_dir, MONTHLY_FIGURES, _write_monthly_figures)
+    current = history.version()
+    if (shown := _shown_version(spark, out_dir, YEARLY)) != current:
+        _write_yearly_files(history, out_dir, shown, current)
+        _note_version(spark, out_dir, YEARLY, current)
+    if _shown_version(spark, out_dir, MONTHLY_FIGURES) != current:
+        _write_monthly_figures(history, out_dir)
+        _note_version(spark, out_dir, MONTHLY_FIGURES, current)
     return _figures_by_year(spark, out_dir)
 
 
-def _bring_up_to_date(
-    history: VersionedTable, out_dir: str, name: str, write: Callable[[VersionedTable, str, int], None]
-) -> None:
-    spark, note = history.spark, f"_{name}.json"
-    current = {"history": files.qualified(spark, history.path), "version": history.version().number}
-    shown = 0
-    if files.exists(spark, f"{out_dir}/{note}") and files.exists(spark, f"{out_dir}/{name}"):
-        noted = json.loads(files.read_text(spark, f"{out_dir}/{note}"))
-        if noted["history"] == current["history"] and noted["version"] <= current["version"]:
-            shown = noted["version"]
-    if shown != current["version"]:
-        write(history, out_dir, shown)
-        publish_json(spark, current, out_dir, note)
-
-
-def _write_yearly_files(history: VersionedTable, out_dir: str, shown_version: int) -> None:
-    before, now = history.version(shown_version), history.version()
-    if shown_version and before.base == now.base and before.folders.keys() <= now.folders.keys():
-        changed = {period for period, folders in now.folders.items() if folders != before.folders.get(period)}
+def _shown_version(spark: SparkSession, out_dir: str, name: str) -> Version | None:
+    note = f"{out_dir}/_{name}.json"
+    if files.exists(spark, note) and files.exists(spark, f"{out_dir}/{name}"):
+        return Version(**json.loads(files.read_text(spark, note)))
+    return None
+
+
+def _note_version(spark: SparkSession, out_dir: str, name: str, version: Version) -> None:
+    publish_json(spark, asdict(version), out_dir, f"_{name}.json")
+
+
+def _write_yearly_files(history: VersionedTable, out_dir: str, shown: Version | None, current: Version) -> None:
+    if shown and shown.base == current.base and shown.folders.keys() <= current.folders.keys():
+        changed = {period for period, folders in current.folders.items() if folders != shown.folders.get(period)}
         renew_years(history.read(), out_dir, {int(period[:4]) for period in changed})
     else:
         split_by_year(history.spark, history.path, out_dir)
 
 
-def _write_monthly_figures(history: VersionedTable, out_dir: str, shown_version: int) -> None:
+def _write_monthly_figures(history: VersionedTable, out_dir: str) -> None:
     # A new month can take an item over from any earlier month, so all months are worked out again.
     figures = summarise_items(history.read()).select("month_start", "fob_usd", "item_count", "electricity_usd")
     publish_parquet(figures, out_dir, MONTHLY_FIGURES)

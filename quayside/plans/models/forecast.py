@@ -18,6 +18,8 @@ YEAR = 12
 PHASES = {"backtest": YEAR, "future": 0}
 # The level is the median of this many last months, once growth and season are taken out.
 LEVEL_MONTHS = 36
+# A month counts for at most this many times what is usual for its sector and time of year.
+SPIKE_FACTOR = 2
 
 
 def forecast_sectors(history: DataFrame, sectors: DataFrame) -> DataFrame:
@@ -27,12 +29,13 @@ def forecast_sectors(history: DataFrame, sectors: DataFrame) -> DataFrame:
     season, trend = F.col("season"), F.col("trend")
     adjusted = F.when(F.col("ahead") > -LEVEL_MONTHS, F.try_divide("known", trend * season))
     level = F.median(adjusted).over(_within("sector"))
-    return _with_season(_with_trend(series)).withColumn("level", level).where(F.col("ahead") > 0).select(
-        "sector",
-        index_start(F.col("month")).alias("month_start"),
-        "phase",
-        "actual_usd",
-        F.greatest(F.col("level") * trend * season, F.lit(0.0)).alias("forecast_usd"),
+    return (
+        series.transform(_without_spikes)
+        .transform(_with_trend)
+        .transform(_with_season)
+        .withColumn("forecast_usd", F.greatest(level * trend * season, F.lit(0.0)))
+        .where(F.col("ahead") > 0)
+        .select("sector", index_start(F.col("month")).alias("month_start"), "phase", "actual_usd", "forecast_usd")
     )
 
 
@@ -63,6 +66,14 @@ def _series(facts: DataFrame, last_month: Column) -> DataFrame:
     )
 
 
+def _without_spikes(series: DataFrame) -> DataFrame:
+    """Keep one exceptional month from passing for growth or for a season."""
+    known = F.col("known")
+    usual = F.greatest(F.median(known).over(_within("sector", "slot")), F.median(known).over(_within("sector")))
+    ceiling = usual * SPIKE_FACTOR
+    return series.withColumn("known", F.when(known > ceiling, ceiling).otherwise(known))
+
+
 def _with_trend(series: DataFrame) -> DataFrame:
     """Fit growth to the logarithm of whole years' totals, which seasons cannot tilt."""
     year = _within("year")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,12 +50,12 @@ class VersionedTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = partition_by
 
-    def version(self, number: int | None = None) -> Version:
-        """The version with that number, by default the newest."""
-        if number is None:
-            names = files.visible_names(self.spark, f"{self.path}/_versions")
-            number = int(names[-1].removesuffix(".json")) if names else 0
-        return Version(**json.loads(files.read_text(self.spark, self._manifest(number)))) if number else Version()
+    def version(self) -> Version:
+        """The newest version."""
+        names = files.visible_names(self.spark, f"{self.path}/_versions")
+        if not names:
+            return Version()
+        return Version(**json.loads(files.read_text(self.spark, f"{self.path}/_versions/{names[-1]}")))
 
     def exists(self) -> bool:
         return files.has_content(self.spark, f"{self.path}/_versions")
@@ -71,10 +71,10 @@ class VersionedTable:
         own = self._scan({value: version.folders[value] for value in sorted(wanted)})
         if version.base is None:
             return [own]
-        counts = ~F.col(self.partition_by).isin(version.replaced)
+        is_wanted = ~F.col(self.partition_by).isin(version.replaced)
         if partitions is not None:
-            counts &= F.col(self.partition_by).isin(list(partitions))
-        return [own, self.spark.read.schema(self.schema).parquet(version.base).where(counts).select(own.columns)]
+            is_wanted &= F.col(self.partition_by).isin(list(partitions))
+        return [own, self.spark.read.schema(self.schema).parquet(version.base).where(is_wanted).select(own.columns)]
 
     def adopt(self, parquet_path: str) -> None:
         """Start a partitioned table from plain Parquet, which stays where it is and is never written."""
@@ -151,11 +151,8 @@ class VersionedTable:
         return (reader.option("basePath", root) if paths else reader).parquet(*paths).select(self.schema.fieldNames())
 
     def _publish(self, before: Version, **changes: object) -> None:
-        manifest = asdict(before) | changes | {"number": before.number + 1}
+        version = replace(before, number=before.number + 1, **changes)
         with files.staging(self.spark, self.path) as stage:
             draft = f"{stage.path}/manifest.json"
-            files.write_text(self.spark, draft, json.dumps(manifest))
-            files.move(self.spark, draft, self._manifest(manifest["number"]))
-
-    def _manifest(self, number: int) -> str:
-        return f"{self.path}/_versions/{number:010d}.json"
+            files.write_text(self.spark, draft, json.dumps(asdict(version)))
+            files.move(self.spark, draft, f"{self.path}/_versions/{version.number:010d}.json")

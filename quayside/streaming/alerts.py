@@ -49,7 +49,8 @@ def raise_watchlist_alerts(lines: DataFrame, codes: DataFrame, folder: str) -> D
         alerts.append(join_nulls_alike(firsts, alerts.read(), ITEM, "left_anti"), batch_id=batch_id)
 
     matches = watched_rows(parse_records(lines, "received_at", "file_path", "line_no"), codes)
-    run_until_idle(matches.select(*ITEM, record.alias("record")).writeStream.foreachBatch(append_unseen), folder)
+    writer = matches.select(*ITEM, record.alias("record")).writeStream.foreachBatch(append_unseen)
+    run_until_idle(writer, folder, appends_to=alerts)
     return alerts.read()
 
 
@@ -102,5 +103,5 @@ def track_new_products(lines: DataFrame, history: DataFrame, folder: str) -> Dat
 
     records = parse_records(lines, "received_at").select(*pair, "destinacion", "periodo", "received_at")
     named = records.where((F.col("importer") != "") & (F.col("ncm6") != ""))
-    run_until_idle(named.writeStream.foreachBatch(update), folder)
+    run_until_idle(named.writeStream.foreachBatch(update), folder, appends_to=sightings)
     return new_pairs.read()

@@ -21,5 +21,6 @@ def ingest_new_reports(
     def append(scanned: DataFrame, batch_id: int) -> None:
         history.append(in_history_order(scanned_records(scanned)), batch_id=batch_id)
 
-    run_until_idle(watch_reports(spark, reports_dir, files_per_batch).writeStream.foreachBatch(append), history_path)
+    arrivals = watch_reports(spark, reports_dir, files_per_batch)
+    run_until_idle(arrivals.writeStream.foreachBatch(append), history_path, appends_to=history)
     return history.read()

@@ -5,13 +5,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from quayside.errors import MissingInput
 from quayside.sources import files
 from quayside.sources.sinks import publish_parquet
+from quayside.sources.versioned import VersionedTable
 
 
-def run_until_idle(writer: DataStreamWriter, folder: str) -> None:
-    """Process everything that has arrived, in as many batches as the source allows, and stop."""
-    query = writer.option("checkpointLocation", f"{folder}/_checkpoint").trigger(availableNow=True).start()
+def run_until_idle(writer: DataStreamWriter, folder: str, appends_to: VersionedTable | None = None) -> None:
+    """Process everything that has arrived, in as many batches as the source allows, and stop.
+
+    A table that the batches are appended to knows them by number, which means nothing without their checkpoint.
+    """
+    checkpoint = f"{folder}/_checkpoint"
+    if appends_to and appends_to.version().batch_id >= 0 and not files.exists(appends_to.spark, checkpoint):
+        raise MissingInput(f"{appends_to.path} was written by a stream whose checkpoint {checkpoint} is gone.")
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

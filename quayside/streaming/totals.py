@@ -46,7 +46,7 @@ def update_monthly_totals(rows: DataFrame, folder: str) -> DataFrame:
         totals.overwrite(totals.read().where(~is_touched).unionByName(renewed))
 
     # Columns are chosen on the stream, because Spark cannot prune its scan from inside a batch.
-    run_until_idle(rows.select(*MONTH_ITEM, "fob_unitario_usd").writeStream.foreachBatch(update), folder)
+    run_until_idle(rows.select(*MONTH_ITEM, "fob_unitario_usd").writeStream.foreachBatch(update), folder, parts)
     return totals.read()
 
 

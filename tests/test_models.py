@@ -188,3 +188,10 @@ def test_the_forecast_follows_growth_and_each_sectors_own_season(spark):
     ]
     result = forecast_sectors(frame(spark, rows), frame(spark, BOOKS["sectors"], "sectors")).collect()
     assert [r.forecast_usd for r in result] == pytest.approx([fob(tariffs[r.sector], r.month_start) for r in result])
+
+
+def test_one_exceptional_month_hardly_moves_the_forecast(spark):
+    periods = [f"{year}{month:02d}" for year in range(2019, 2026) for month in range(1, 13)]
+    rows = [row(period, period, fob_unitario_usd=5000.0 if period == "202306" else 100.0) for period in periods]
+    result = forecast_sectors(frame(spark, rows), frame(spark, [], "sectors")).collect()
+    assert [r.forecast_usd for r in result] == pytest.approx([100] * 24, rel=0.05)

@@ -8,12 +8,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from quayside.errors import JobError
+from quayside.sources.history import history_table
 from quayside.sources.tables import stream_table
 from quayside.sources.versioned import VersionedTable
 from quayside.streaming import expected_sql, queries
 from quayside.streaming.ingest import ingest_new_reports
 from quayside.streaming.totals import update_monthly_totals
-from tests.builders import arrow_table, line, row, write_report
+from tests.builders import arrow_table, frame, line, row, write_report
 from tests.compare import assert_matches_sql
 
 JOBS = [
@@ -93,3 +95,13 @@ def test_each_report_file_is_ingested_once_however_late(spark, tmp_path, stop_on
     late = write_report(reports / "a", "201809", [line("201809")])
     os.utime(late, (1e9, 1e9))
     assert run() == run() == [("201809", 1), *loaded]
+
+
+def test_a_stream_does_not_start_over_on_a_table_that_it_has_filled(spark, tmp_path):
+    history = str(tmp_path / "impo.parquet")
+    history_table(spark, history).append(frame(spark, [row()]), batch_id=0)
+    write_report(tmp_path / "reports", "202402", [line("202402")])
+    with pytest.raises(JobError, match="checkpoint"):
+        ingest_new_reports(spark, str(tmp_path / "reports"), history)
+    with pytest.raises(JobError, match="cannot be streamed"):
+        stream_table(spark, str(tmp_path), "impo")
