@@ -20,6 +20,15 @@ def join_nulls_alike(left: DataFrame, right: DataFrame, keys: Sequence[str], how
     return packed(left).join(packed(right), "join_key", how).select("join_key.*", "*").drop("join_key")
 
 
+def keys_among(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of a stored ``batch`` that a much larger ``table`` has too.
+
+    An anti join or outer join from the batch would shuffle the whole table. This way round Spark can broadcast the
+    batch, if its size allows, and the table is only scanned.
+    """
+    return join_nulls_alike(table.select(*keys), batch.select(*keys), keys, "left_semi").distinct()
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows with an aggregate that has one row per key.
 

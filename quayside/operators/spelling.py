@@ -1,25 +1,31 @@
-"""Finding texts that are one typing error apart, without comparing texts in pairs."""
+"""Finding texts that are one typing error apart, without comparing texts in pairs.
+
+A cut is what remains of a text around a hole: the part before it and the part after it. Two texts are one edit
+apart exactly if they share a cut whose hole is at most one character wide.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.joins import join_summary
+
+WIDE_HOLES = 4
+
 
 def one_edit_links(texts: DataFrame, node: str, text: str) -> DataFrame:
     """Links that connect all distinct texts that differ by one inserted, deleted or replaced character.
 
-    Each text is cut around each of its characters and at each gap between them. Two texts are one edit apart
-    exactly if they share a cut, the same part before and the same part after. All texts with a cut are linked to
-    the least of them, which connects them with as many links as texts.
-
-    A cut travels as two 64-bit hashes, so the shuffle grows with the length of a text and not with its square.
-    The texts of one cut differ in one character only, so the alphabet bounds their number.
+    All texts with a cut are linked to the least of them, which connects them with as many links as texts. They
+    differ in one character only, so the alphabet bounds their number. A cut travels as two 64-bit hashes, so the
+    shuffle grows with the length of a text and not with its square.
     """
     whole, step = F.col(text), F.col("step")
-    # Even steps cut at a gap and odd steps around a character.
+    # Even steps cut at a gap between characters and odd steps around a character.
     before = F.left(whole, F.shiftright(step, 1))
     after = F.substr(whole, F.shiftright(step + 1, 1) + 1)
     return (
-        texts.withColumn("step", F.explode(F.sequence(F.lit(0), F.length(whole) * 2)))
+        _with_possible_partner(texts, node, text)
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.length(whole) * 2)))
         .select(node, F.concat(before, F.lit("\0"), after).alias("cut"))
         .groupBy(F.xxhash64("cut"), F.xxhash64(F.lit(1), "cut"))
         .agg(F.collect_list(node).alias("nodes"))
@@ -27,3 +33,21 @@ def one_edit_links(texts: DataFrame, node: str, text: str) -> DataFrame:
         .select(F.array_min("nodes").alias("least"), "nodes")
         .select("least", F.explode("nodes").alias("other"))
     )
+
+
+def _with_possible_partner(texts: DataFrame, node: str, text: str) -> DataFrame:
+    """Leave out the texts that do not even share a cut around one of a few wide holes, which most do not.
+
+    The holes divide the length of the shorter text of a pair, and the edit must lie in one of them.
+    """
+    whole, length, hole = F.col(text), F.col("shorter_length"), F.col("hole")
+    start, end = ((length * edge / WIDE_HOLES).cast("int") for edge in (hole, hole + 1))
+    cuts = (
+        texts.withColumn("shorter_length", F.explode(F.array(F.length(whole), F.length(whole) - 1)))
+        .withColumn("hole", F.explode(F.lit(list(range(WIDE_HOLES)))))
+        .select(node, text, F.xxhash64(length, hole, F.left(whole, start), F.right(whole, length - end)).alias("cut"))
+    )
+    shared = cuts.groupBy("cut").count().where(F.col("count") > 1)
+    # Each text is about to expand to many rows, so texts are dealt out by count and not by their size.
+    tasks = texts.sparkSession.sparkContext.defaultParallelism
+    return join_summary(cuts, shared, ["cut"], "left_semi").select(node, text).repartition(tasks, node).distinct()

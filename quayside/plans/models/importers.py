@@ -27,8 +27,6 @@ def name_clusters(history: DataFrame) -> DataFrame:
     names = names.withColumn("form", match_form("importer")).withColumn("node", F.unhex(F.sha1("form")))
     names = materialize(names, "names")
     long_forms = names.where(F.length("form") >= MIN_TYPO_LENGTH).select("node", "form").distinct()
-    # Each form expands to many rows, so the forms are dealt out by count and not by their size.
-    long_forms = long_forms.repartition(history.sparkSession.sparkContext.defaultParallelism, "node")
     components = connected_components(one_edit_links(long_forms, "node", "form"))
     members = names.join(components, "node", "left").withColumn("cluster", F.coalesce("component", "node"))
     clusters = members.groupBy("cluster").agg(

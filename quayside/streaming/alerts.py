@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quayside.functions.codes import ncm6
 from quayside.functions.names import standard_name
 from quayside.operators.items import ITEM
-from quayside.operators.joins import join_nulls_alike
+from quayside.operators.joins import join_nulls_alike, keys_among
 from quayside.operators.quantiles import fences, passes_fence
 from quayside.plans.analysis.prices import PRODUCT, priced, product_quartiles
 from quayside.plans.exports.watchlist import watched_rows
@@ -20,7 +20,9 @@ WATCH_ALERTS_SCHEMA = (
     "received_at timestamp"
 )
 PAIR = ["importer", "ncm6"]
-SIGHTINGS_SCHEMA = "importer string, ncm6 string, destinacion string, periodo string, received_at timestamp"
+SIGHTINGS_SCHEMA = (
+    "importer string, ncm6 string, destinacion string, periodo string, received_at timestamp, new_importer boolean"
+)
 NEW_PAIRS_SCHEMA = (
     "importer string, ncm6 string, first_period string, first_received_at timestamp, "
     "declaration_count bigint, new_importer boolean"
@@ -46,7 +48,9 @@ def raise_watchlist_alerts(lines: DataFrame, codes: DataFrame, folder: str) -> D
 
     def append_unseen(matches: DataFrame, batch_id: int) -> None:
         firsts = matches.groupBy(*ITEM).agg(F.min("record").alias("record")).select(*ITEM, "record.*")
-        alerts.append(join_nulls_alike(firsts, alerts.read(), ITEM, "left_anti"), batch_id=batch_id)
+        firsts = materialize(firsts, "batch-matches")
+        raised = keys_among(alerts.read(), firsts, ITEM)
+        alerts.append(join_nulls_alike(firsts, raised, ITEM, "left_anti"), batch_id=batch_id)
 
     matches = watched_rows(parse_records(lines, "received_at", "file_path", "line_no"), codes)
     writer = matches.select(*ITEM, record.alias("record")).writeStream.foreachBatch(append_unseen)
@@ -87,19 +91,23 @@ def track_new_products(lines: DataFrame, history: DataFrame, folder: str) -> Dat
     spark = lines.sparkSession
     pair = [standard_name().alias("importer"), ncm6().alias("ncm6")]
     known = fixed_input(spark, folder, "known_pairs", lambda: history.select(*pair).distinct())
-    known_importers = known.select("importer").distinct().withColumn("is_known", F.lit(True))
     sightings = VersionedTable(spark, f"{folder}/sightings", SIGHTINGS_SCHEMA)
     new_pairs = VersionedTable(spark, f"{folder}/new_pairs", NEW_PAIRS_SCHEMA)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        sightings.append(batch.distinct().join(known, PAIR, "left_anti"), batch_id=batch_id)
-        summed = sightings.read().groupBy(*PAIR).agg(
-            F.min("periodo").alias("first_period"),
-            F.min("received_at").alias("first_received_at"),
-            F.count_distinct("destinacion").alias("declaration_count"),
+        seen = materialize(batch.distinct(), "batch-pairs")
+        traders = keys_among(known, seen, ["importer"]).withColumn("new_importer", F.lit(False))
+        unknown = seen.join(keys_among(known, seen, PAIR), PAIR, "left_anti").join(traders, "importer", "left")
+        sightings.append(unknown.fillna({"new_importer": True}), batch_id=batch_id)
+        new_pairs.overwrite(
+            sightings.read()
+            .groupBy(*PAIR, "new_importer")
+            .agg(
+                F.min("periodo").alias("first_period"),
+                F.min("received_at").alias("first_received_at"),
+                F.count_distinct("destinacion").alias("declaration_count"),
+            )
         )
-        marked = summed.join(known_importers, "importer", "left").withColumn("new_importer", F.isnull("is_known"))
-        new_pairs.overwrite(marked)
 
     records = parse_records(lines, "received_at").select(*pair, "destinacion", "periodo", "received_at")
     named = records.where((F.col("importer") != "") & (F.col("ncm6") != ""))

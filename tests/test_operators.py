@@ -1,7 +1,7 @@
 """The distributed operators against brute force, with limits set so low that their paths for hot keys run too."""
 
 import random
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pandas as pd
@@ -108,7 +108,13 @@ def test_components_of_a_long_chain_a_hub_and_a_tangle(spark):
 
 def test_one_edit_links_connect_exactly_the_near_texts(spark):
     chance = random.Random(2)
-    texts = sorted({"".join(chance.choices("AÑ𝒵B", k=chance.randrange(9))) for _ in range(250)})
+    crowded = {"".join(chance.choices("AÑ𝒵B", k=chance.randrange(9))) for _ in range(250)}
+    # Lone pairs with an edit at every place, where no third text can keep a missed one in play.
+    lone = set()
+    for length, place, replaced in product((10, 11, 12), range(13), (0, 1)):
+        original = "".join(chance.choices("CDEFGHIJ", k=length))
+        lone |= {original, f"{original[:place]}X{original[place + replaced :]}"}
+    texts = sorted(crowded | lone)
     near = [(a, b) for a, b in combinations(texts, 2) if edit_distance(a, b) == 1]
     links = one_edit_links(table(spark, zip(texts, texts), "node", "text"), "node", "text").collect()
     assert all(edit_distance(*link) <= 1 for link in links)
