@@ -30,10 +30,19 @@ def decode(rows: DataFrame, code_labels: DataFrame, kind: str, column: str, name
     return labelled.withColumn(name, F.coalesce(name, column)).drop("book_code")
 
 
+def with_country(rows: DataFrame, countries: DataFrame) -> DataFrame:
+    """Add the curated ``origin``, ``iso3``, ``map_name``, ``world_region`` and ``origin_group`` of ``origin_code``.
+
+    All are null for a code that is not listed.
+    """
+    book = countries.withColumnsRenamed({"country_code": "origin_code", "country_name": "origin"})
+    return rows.join(book, "origin_code", "left")
+
+
 def with_origin(rows: DataFrame, countries: DataFrame, code_labels: DataFrame) -> DataFrame:
-    """Resolve ``origin_code``: by the curated countries, else as a free zone, else by its official label.
+    """Like ``with_country``, but an unlisted code becomes a free zone or goes by its official label.
 
-    Adds ``origin``, ``iso3``, ``map_name``, ``world_region``, ``origin_group`` and ``resolved_by``.
+    ``resolved_by`` says which of these applied.
     """
     label = F.trim("code_label")
     is_zone = label.rlike(FREE_ZONE_LABEL)
@@ -43,13 +52,13 @@ def with_origin(rows: DataFrame, countries: DataFrame, code_labels: DataFrame) -
         F.when(is_zone, SPECIAL_AREAS).alias("label_area"),
         F.when(is_zone, "zone").otherwise("label").alias("label_kind"),
     )
-    listed = F.when(F.col("country_name").isNotNull(), "listed")
+    listed = F.when(F.col("origin").isNotNull(), "listed")
     return (
-        rows.join(countries.withColumnRenamed("country_code", "origin_code"), "origin_code", "left")
+        with_country(rows, countries)
         .join(labelled, "origin_code", "left")
         .select(
             *rows.columns,
-            F.coalesce("country_name", "label_name", F.lit(NO_ORIGIN)).alias("origin"),
+            F.coalesce("origin", "label_name", F.lit(NO_ORIGIN)).alias("origin"),
             "iso3",
             "map_name",
             F.coalesce("world_region", "label_area", F.lit(OTHER)).alias("world_region"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quayside.functions.codes import chapter_code, is_electricity
 from quayside.functions.periods import month_index, month_start, year_of
 from quayside.operators.items import OFFICE_ITEM, collapse_items
-from quayside.operators.lookups import with_chapter, with_origin, with_sector, with_transport
+from quayside.operators.lookups import with_chapter, with_country, with_origin, with_sector, with_transport
 from quayside.sources.tables import load_history, load_table
 
 # The first year published without gaps. Facts start there, and shares are compared with it.
@@ -37,6 +37,7 @@ class Dimension:
 
 SECTOR = Dimension("chapter_code", "pos_ncm", chapter_code, ("sectors",), with_sector)
 CHAPTER = Dimension("chapter_code", "pos_ncm", chapter_code, ("chapters",), with_chapter)
+COUNTRY = Dimension("origin_code", "pais_origen", F.trim, ("countries",), with_country)
 ORIGIN = Dimension("origin_code", "pais_origen", F.trim, ("countries", "code_labels"), with_origin)
 TRANSPORT = Dimension("transport_code", "medio_transporte", F.trim, ("transport_modes",), with_transport)
 ALL_DIMENSIONS = (SECTOR, CHAPTER, ORIGIN, TRANSPORT)

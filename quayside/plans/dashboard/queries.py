@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.plans.dashboard import sheets
 from quayside.plans.dashboard.dataset import publish_dataset, publish_figures
-from quayside.plans.dashboard.facts import ALL_DIMENSIONS, CHAPTER, ORIGIN, SECTOR, TRANSPORT, load_facts
+from quayside.plans.dashboard.facts import ALL_DIMENSIONS, CHAPTER, COUNTRY, ORIGIN, SECTOR, TRANSPORT, load_facts
 from quayside.sources.scratch import materialize, scratch_folder
 from quayside.sources.tables import load_history, load_table
 
@@ -58,7 +58,7 @@ def dashboard_origin_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_origin_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent FOB and share of every origin that can be drawn on a map."""
-    return sheets.origin_map(load_facts(spark, data_dir, ORIGIN))
+    return sheets.origin_map(load_facts(spark, data_dir, COUNTRY))
 
 
 def dashboard_winners_losers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def dashboard_winners_losers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_partner_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each main trading partner's share of every year's imports."""
-    return sheets.partner_share_by_year(load_facts(spark, data_dir, ORIGIN))
+    return sheets.partner_share_by_year(load_facts(spark, data_dir, COUNTRY))
 
 
 def dashboard_selection_evolution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,21 +4,29 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# These can be set only before a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # A session that serves many reports keeps their generated code, and skips recording call sites of expressions.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply unless the caller or the cluster has set them.
+DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # One importer or tariff code can hold a third of the rows, so a skewed join is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A sorted history takes a few bytes per row, so a megabyte is already worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # A session that serves many reports keeps their generated code, and skips recording call sites of expressions.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master`` it is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("quayside").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("quayside").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key in DEFAULTS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(key, DEFAULTS[key])
+    return spark

@@ -11,9 +11,7 @@ from tests.builders import line, write_report, write_tables
 
 
 @pytest.fixture
-def run(spark, capsys, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
-
+def run(spark, capsys):
     def command(text, status=0):
         assert cli.main(shlex.split(text)) == status
         return "".join(capsys.readouterr())
