@@ -15,6 +15,16 @@ def largest_first(measure: Column | str, *ties: Column | str) -> list[Column]:
     return [F.desc_nulls_last(measure), *ascending(*ties)]
 
 
+def sort_evenly(rows: DataFrame, *columns: str) -> DataFrame:
+    """Sort ascending across the cluster.
+
+    Rows that tie would all meet in one task, however many they are. Breaking ties by the task that a row comes from
+    spreads even exact copies, and gives a repeated task the same result.
+    """
+    marked = rows.withColumn("source_task", F.spark_partition_id())
+    return marked.orderBy(*ascending(*columns), "source_task").drop("source_task")
+
+
 def top_ranked(rows: DataFrame, order: Sequence[Column], limit: int, rank: str = "rank_no") -> DataFrame:
     """The first ``limit`` rows, numbered from 1. Each task sends on only its own first rows."""
     return rows.orderBy(*order).limit(limit).select(F.row_number().over(Window.orderBy(*order)).alias(rank), "*")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.text import contains_pattern, starts_with_pattern
-from quayside.operators.ranking import ascending, largest_first
+from quayside.operators.ranking import largest_first, sort_evenly
 from quayside.sources.schema import DECLARATION_ORDER
 from quayside.sources.scratch import materialize
 from quayside.sources.sinks import Output, file_name_part, publish_csv, publish_parquet
@@ -46,7 +46,7 @@ def export_importer(history: DataFrame, out_dir: str, search: str, tariff_prefix
     """Write the rows and the names that a search finds as CSV named after it. The history is scanned once."""
     rows = materialize(importer_rows(history, search, tariff_prefix), "importer-rows")
     name = f"impo_{file_name_part(search)}" + (f"_ncm{file_name_part(tariff_prefix)}" if tariff_prefix else "")
-    path = publish_csv(rows.orderBy(*ascending(*DECLARATION_ORDER)), out_dir, f"{name}.csv").path
+    path = publish_csv(sort_evenly(rows, *DECLARATION_ORDER), out_dir, f"{name}.csv").path
     names = publish_csv(matched_names(rows), out_dir, f"{name}.names.csv")
     export = ImporterExport(path, rows, rows.count(), names)
     log.info("Wrote %d rows to %s.", export.row_count, path)

@@ -10,6 +10,7 @@ from quayside.functions.codes import regime_type
 from quayside.functions.periods import check_period, month_start
 from quayside.operators.items import OFFICE_ITEM, collapse_items
 from quayside.operators.lookups import decode
+from quayside.operators.ranking import sort_evenly
 from quayside.sources.history import Source
 from quayside.sources.sinks import Output, publish_parquet
 
@@ -22,7 +23,7 @@ def export_month_table(source: Source, code_labels: DataFrame, out_dir: str, per
         raise JobError(f"The source is the monthly file of {source.period}; a month can be chosen only in the history.")
     period = check_period(period) if period else source.period or source.rows.agg(F.max("periodo")).first()[0]
     table = readable_items(source.rows.where(F.col("periodo") == period), code_labels)
-    written = publish_parquet(table.orderBy("declaration"), out_dir, f"items_{period or 'empty'}.parquet")
+    written = publish_parquet(sort_evenly(table, "declaration"), out_dir, f"items_{period or 'empty'}.parquet")
     log.info("Wrote %d items to %s.", written.rows.count(), written.path)
     return written
 

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 
 from quayside.errors import OutputExists
-from quayside.operators.items import MONTH_ITEM
-from quayside.operators.ranking import ascending
+from quayside.plans.history.order import in_history_order
 from quayside.sources.history import history_table
 from quayside.sources.schema import HISTORY_SCHEMA
 
@@ -20,5 +19,5 @@ def write_compact_history(history: DataFrame, path: str) -> DataFrame:
     table = history_table(history.sparkSession, path)
     if not table.read().dropna(how="all", subset=TAX_COLUMNS).isEmpty():
         raise OutputExists(f"{path} holds a full history, whose taxes would be lost. Choose another folder.")
-    table.overwrite(history.drop(*TAX_COLUMNS).distinct().to(HISTORY_SCHEMA).orderBy(*ascending(*MONTH_ITEM)))
+    table.overwrite(in_history_order(history.drop(*TAX_COLUMNS).distinct().to(HISTORY_SCHEMA)))
     return table.read()

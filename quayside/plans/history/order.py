@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.errors import OutOfOrder
-from quayside.operators.ranking import ascending
+from quayside.operators.ranking import sort_evenly
 from quayside.operators.sequence import count_steps
 from quayside.sources.history import history_table, read_history
 from quayside.sources.schema import HISTORY_ORDER
@@ -12,7 +12,7 @@ from quayside.sources.schema import HISTORY_ORDER
 
 def in_history_order(rows: DataFrame) -> DataFrame:
     """Sort by ranges of the whole key, so that a large month is written by many tasks."""
-    return rows.orderBy(*ascending(*HISTORY_ORDER))
+    return sort_evenly(rows, *HISTORY_ORDER)
 
 
 def stored_descents(stored: DataFrame) -> int:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.periods import year_of
-from quayside.operators.ranking import ascending
+from quayside.operators.ranking import sort_evenly
 from quayside.sources import files
 from quayside.sources.history import read_history
 from quayside.sources.schema import HISTORY_ORDER, HISTORY_SCHEMA
@@ -53,4 +53,4 @@ def year_sizes(spark: SparkSession, out_dir: str, warning_bytes: float = WARNING
 
 
 def _by_year(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("year_no", year_of("periodo")).orderBy("year_no", *ascending(*HISTORY_ORDER))
+    return sort_evenly(rows.withColumn("year_no", year_of("periodo")), "year_no", *HISTORY_ORDER)

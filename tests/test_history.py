@@ -71,6 +71,12 @@ def test_the_history_is_sorted_and_compressed_and_a_large_month_spans_files(spar
     assert history_descents(spark, history) == 0
 
 
+def test_copies_of_one_row_are_written_by_many_tasks(spark, many_tasks, tmp_path, history):
+    write_report(tmp_path / "reports", "202401", [line()] * 300)
+    assert build_history(spark, str(tmp_path / "reports"), history).row_count == 300
+    assert max(pq.read_metadata(part).num_rows for part in data_files(history)) < 100
+
+
 def test_a_load_reports_and_replaces_only_when_forced(spark, reports, history):
     report = build_history(spark, reports, history)
     assert "4 rows in 2 months, from 202312 to 202401" in str(report)
