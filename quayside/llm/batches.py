@@ -39,13 +39,17 @@ def map_texts(function: Callable[[list[str]], Sequence], text: Column | str, ret
 
 
 def flat_map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], returns: str) -> DataFrame:
-    """The rows that ``function`` gives for each input row, whose values it takes as arguments."""
+    """The rows that ``function`` gives for each input row. It takes the row's values, integer arrays as NumPy's."""
     row_type = pa.struct(to_arrow_schema(DataType.fromDDL(returns)))
 
+    def values_of(column: pa.Array) -> Sequence:
+        is_numeric = pa.types.is_list(column.type) and pa.types.is_integer(column.type.value_type)
+        return column.to_numpy(zero_copy_only=False) if is_numeric else column.to_pylist()
+
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), OUTPUT_ROWS):
-                columns = (column.to_pylist() for column in batch.slice(start, OUTPUT_ROWS).columns)
+                columns = map(values_of, batch.slice(start, OUTPUT_ROWS).columns)
                 found = [row for values in zip(*columns) for row in function(*values)]
                 yield pa.RecordBatch.from_struct_array(pa.array(found, row_type))
 
@@ -55,3 +59,8 @@ def flat_map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], ret
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All numbers of several ranges, one range after the other."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+
+
+def lists(values: pa.Array | np.ndarray, lengths: Sequence[int]) -> pa.ListArray:
+    """Consecutive values as lists of the given lengths."""
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths]), pa.int32()), values)

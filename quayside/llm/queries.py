@@ -1,9 +1,15 @@
 """Each operator applied to a whole table of a data folder, with its long outputs reduced to counts and digests."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm import decontamination, extraction, language, quality, simhash, urls
+from quayside.llm.passages.dedup import remove_repeated_passages
+from quayside.llm.pieces import codec
+from quayside.llm.pieces.vocabulary import Vocabulary
+from quayside.llm.pii import crf, detection, patterns
+from quayside.llm.pii.examples import invented_examples
+from quayside.llm.suffixes.dedup import remove_repeated_bytes
 
 SITE_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
@@ -12,6 +18,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's count of every fixed format, a digest of those spans, and all spans as ``kind:start:end``."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    model = crf.train(invented_examples(spark))
+    return detection.find_personal_data(read_table(spark, data_dir, "documents"), model).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in patterns.KINDS),
+        F.sha2(_listed(of_kinds(*patterns.KINDS), "kind", "start", "end"), 256).alias("base_sha256"),
+        _listed("spans", "kind", "start", "end").alias("spans"),
+    )
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, whether it breaks a base rule, whether it is kept, and all the rules that it breaks."""
     base_failed = F.arrays_overlap("broken_rules", F.lit([rule.name for rule in quality.BASE_RULES]))
@@ -28,6 +49,11 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.extract_main_text(read_table(spark, data_dir, "pages"))
 
 
+def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's piece ids, their number, and whether decoding them gives the text back."""
+    return codec.encode_and_verify(read_table(spark, data_dir, "documents"), Vocabulary())
+
+
 def url_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's address is allowed, by ``SITE_RULES`` and then by the patterns of unwanted pages."""
     sites, patterns = urls.rule_table(spark, SITE_RULES), urls.rule_table(spark, urls.UNWANTED_PATTERNS)
@@ -56,3 +82,30 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.array_max("matches.containment"), F.lit(0.0)).alias("containment"),
         F.array_join(F.col("matches.item_id").cast("array<string>"), ",").alias("items"),
     )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document the passages that earlier ones have too, their sources, and a digest of what is left."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.size("passages").cast("long").alias("n_passages"),
+        F.sort_array(F.array_distinct("passages.source_doc_id")).alias("source_doc_ids"),
+        _listed("passages", "start", "end").alias("spans"),
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document the bytes and runs that repeated strings of 200 bytes cover, and a digest of the rest."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return remove_repeated_bytes(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def _listed(structs: Column | str, *fields: str) -> Column:
+    return F.array_join(F.transform(structs, lambda one: F.concat_ws(":", *(one[field] for field in fields))), ",")

@@ -24,7 +24,7 @@ from quayside.sources.scratch import materialize
 BITS = 64
 SEED = 42
 SHINGLES_AT_ONCE = 1 << 15
-# A tenth of all fingerprints have the commonest population count, so a bucket of eight tiles' rows rarely overfills one.
+# A tenth of all fingerprints have the commonest population count, so it fits one tile if a bucket has rows for eight.
 TILES_PER_BUCKET = 8
 
 
@@ -106,9 +106,9 @@ def _tile_pairs(tiles: DataFrame, radius: int) -> DataFrame:
     return filled.select("left", "right")
 
 
-def _compare_tiles(left: list[int], right: list[int], radius: int) -> Iterator[tuple[int, int]]:
+def _compare_tiles(left: np.ndarray, right: np.ndarray, radius: int) -> Iterator[tuple[int, int]]:
     """At most one link per fingerprint, which together connect all that the close pairs of two tiles connect."""
-    prints = np.array(left + right, np.int64)
+    prints = np.concatenate((left, right))
     unsigned = prints.view(np.uint64)
     distances = np.bitwise_count(unsigned[: len(left), None] ^ unsigned[None, len(left) :])
     one, other = np.divmod(np.flatnonzero(distances <= radius), len(right))
