@@ -99,22 +99,27 @@ def _seeds(texts: list[str], matching: Matching) -> pa.Array:
 
 
 def _chain(key: int, matches: np.ndarray, matching: Matching) -> Iterator[tuple]:
-    by_source = defaultdict(list)
-    for place, source, source_place in matches.reshape(-1, 3).tolist():
-        by_source[source].append(Match(place >> 32, source_place >> 32, source_place & 0xFFFFFFFF))
-    for source, own in by_source.items():
-        for chain in chains(own):
+    """A short and a long seed that start together are one match, that of the long one."""
+    by_source = defaultdict(dict)
+    for place, source, source_place in sorted(matches.reshape(-1, 3).tolist()):
+        by_source[source][place >> 32, source_place >> 32] = source_place & 0xFFFFFFFF
+    for source, lengths in by_source.items():
+        for chain in chains([Match(*starts, length) for starts, length in lengths.items()]):
             starts, source_starts, _ = zip(*chain)
             high = max(match.source_start + match.length for match in chain) + matching.flank_chars
             yield key, source, starts, source_starts, max(source_starts[0] - matching.flank_chars, 0), high
 
 
 def _remove_passages(doc_id: int | None, text: str, found: list[dict] | None, matching: Matching) -> Iterator[tuple]:
-    passages = sorted(set(_passages(text, found, matching)), key=lambda p: (*p[:2], p[2] or 0, p[3:])) if found else []
-    kept, done = [], 0
-    for start, end, *_ in passages:
-        kept.append(text[done:start])
-        done = max(done, end)
+    """A passage that lies within another from the same source is not listed."""
+    aligned = _passages(text, found, matching) if found else ()
+    passages, kept, done, done_by_source = [], [], 0, {}
+    for passage in sorted(aligned, key=lambda own: (own[0], -own[1], own[2] or 0, own[3:])):
+        start, end, source, *_ = passage
+        if end > done_by_source.get(source, 0):
+            passages.append(passage)
+            kept.append(text[done:start])
+            done, done_by_source[source] = max(done, end), end
     yield doc_id, passages, "".join([*kept, text[done:]])
 
 
