@@ -5,25 +5,28 @@ their number of shingles, and for each partition documents are sketched in windo
 threshold then bounds the chance that a window and an item share a MinHash value, and each partition takes as many
 permutations as it needs to make a miss negligible. Every candidate is verified on the words themselves.
 
-Documents are never shuffled. The items are broadcast in blocks of bounded size, one pass over the text per block.
+The items are broadcast in blocks of bounded size, with one pass over the text for each. As long as they fit one block,
+no document is shuffled.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.batches import map_texts, ranges
 from quayside.llm.columns import or_empty
 from quayside.llm.hashing import Words, mix, window_hashes
+from quayside.llm.storage import stored
+from quayside.operators.joins import join_summary
 
 MATCHES = "array<struct<item_id: long, containment: double>>"
-FILTER_SLOTS_PER_VALUE = 32
+FILTER_SLOTS_PER_VALUE = 16
 
 
 class Search(NamedTuple):
@@ -35,7 +38,7 @@ class Search(NamedTuple):
     shingle_words: int = 5
     threshold: float = 0.8
     miss_rate: float = 1e-6
-    block_chars: int = 8_000_000
+    block_chars: int = 4_000_000
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, search: Search = Search()) -> DataFrame:
@@ -45,20 +48,27 @@ def find_contamination(docs: DataFrame, items: DataFrame, search: Search = Searc
     or one with fewer words than a shingle, has no shingles and matches nothing, on either side. Repeated items count
     once, and every row of ``docs`` is searched on its own, whatever its id.
     """
-    return docs.select("doc_id", _matches(items, search).alias("matches"))
+    return _with_matches(docs.select("doc_id", "text"), items, search).select("row.doc_id", "matches")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, search: Search = Search()) -> DataFrame:
     """The rows in which ``find_contamination`` finds no item."""
-    return docs.where(F.size(_matches(items, search)) == 0)
+    return _with_matches(docs, items, search).where(F.size("matches") == 0).select("row.*")
 
 
-def _matches(items: DataFrame, search: Search) -> Column:
+def _with_matches(docs: DataFrame, items: DataFrame, search: Search) -> DataFrame:
+    """Each ``row`` with its ``matches``. The first block is searched as the rows pass; the others' hits are joined."""
     if not (0 < search.threshold <= 1 and 0 < search.miss_rate < 1):
         raise ValueError("The threshold and the miss rate must lie between 0 and 1.")
     indexes = (ItemIndex(block, search) for block in _blocks(items, search.block_chars))
-    found = [map_texts(partial(ItemIndex.matches, index), or_empty("text"), MATCHES) for index in indexes]
-    return F.sort_array(F.concat(F.array().cast(MATCHES), *found))
+    searches = (map_texts(partial(ItemIndex.matches, index), or_empty("text"), MATCHES) for index in indexes)
+    nothing, digest = F.array().cast(MATCHES), F.sha2(or_empty("text"), 256).alias("digest")
+    rows = docs.select(F.struct("*").alias("row"), digest, next(searches, nothing).alias("matches"))
+    if further := [stored(docs.select(digest, F.explode(found).alias("hit")), "hits") for found in searches]:
+        hits = reduce(DataFrame.union, further).groupBy("digest").agg(F.collect_set("hit").alias("hits"))
+        rows = join_summary(rows, hits, ["digest"], "left")
+        rows = rows.withColumn("matches", F.concat("matches", F.coalesce("hits", nothing)))
+    return rows.select("row", F.sort_array(F.array_distinct("matches")).alias("matches"))
 
 
 def _blocks(items: DataFrame, block_chars: int) -> Iterator[list[tuple[int, str]]]:
