@@ -29,8 +29,8 @@ FURNITURE_WORDS = frozenset(
     """.split()
 )
 CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-# A class that starts with one of these describes the layout or the topic, as in "has-sidebar" or "tag-social".
-DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
+# Classes such as "has-sidebar", "sidebar-layout" or "tag-social" describe the layout or the topic instead.
+DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:(?:has|no|with|without|tag|category)[-_]|\S*layout)\S*")
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Such references name no character, and Python refuses to convert thousands of digits.
