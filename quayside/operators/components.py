@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import join_summary
-from quayside.sources.scratch import materialize
+from quayside.sources.scratch import advance, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = materialize(edges.where(F.col("high") != F.col("low")).distinct(), "edges")
     steps = cycle((_large_star, _small_star))
     while not _are_stars(edges):
-        edges = next(steps)(edges)
+        edges = advance(edges, next(steps), "edges")
     return edges.toDF("node", "component")
 
 
@@ -30,7 +30,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Link every node's greater neighbours to the least of its neighbourhood."""
     least = edges.groupBy("high").agg(F.min("low")).toDF("low", "least")
     linked = join_summary(edges, least, ["low"], "left").select("high", F.coalesce("least", "low").alias("low"))
-    return materialize(linked.distinct(), "edges")
+    return linked.distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     linked = join_summary(edges, least, ["high"]).select(moved, "least").toDF("high", "low")
-    return materialize(linked.distinct(), "edges")
+    return linked.distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

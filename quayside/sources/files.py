@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from pathlib import Path
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -59,6 +60,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_edited_text(spark: SparkSession, path: str) -> str:
+    """Read a small document that a person may have changed, which leaves Hadoop's local checksum of it stale."""
+    location = qualified(spark, path)
+    is_local = location.startswith("file:")
+    return Path(location.removeprefix("file:")).read_text("utf-8-sig") if is_local else read_text(spark, path)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small document to a path that does not exist yet."""
     system, location = _locate(spark, path)
@@ -83,8 +91,21 @@ def set_aside(spark: SparkSession, folder: str, name: str) -> None:
         move(spark, f"{folder}/{name}", f"{folder}/{SUPERSEDED}/{unique_name()}/{name}")
 
 
+def superseded(spark: SparkSession, folder: str) -> list[str]:
+    """The outputs that were set aside in a folder, the oldest first."""
+    turns = (f"{folder}/{SUPERSEDED}/{turn}" for turn in visible_names(spark, f"{folder}/{SUPERSEDED}"))
+    return [f"{turn}/{name}" for turn in turns for name in visible_names(spark, turn)]
+
+
+def last_published(spark: SparkSession, folder: str, name: str) -> str | None:
+    """Where an output is. If a run was stopped in the moment of replacing it, that is where it was set aside."""
+    if exists(spark, f"{folder}/{name}"):
+        return f"{folder}/{name}"
+    return max((path for path in superseded(spark, folder) if path.endswith(f"/{name}")), default=None)
+
+
 def unique_name() -> str:
-    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
 
 
 @dataclass(frozen=True)
@@ -112,6 +133,7 @@ class OwnedFolder:
     def remove(self) -> None:
         system, location = _locate(self.spark, self.path)
         system.delete(location, True)
+        system.cancelDeleteOnExit(location)
 
     def remove_at_exit(self) -> None:
         system, location = _locate(self.spark, self.path)

@@ -1,18 +1,24 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.errors import JobError
 from quayside.sources.files import OwnedFolder
 
+_made_in_block: ContextVar[list[OwnedFolder]] = ContextVar("made_in_block")
+_folder_of: WeakKeyDictionary[DataFrame, OwnedFolder] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under ``spark.checkpoint.dir``, removed when the application ends."""
-    folder = OwnedFolder.create(spark, checkpoint_root(spark), f"{purpose}-")
-    folder.remove_at_exit()
-    return folder.path
+    """A new folder under ``spark.checkpoint.dir``, removed when the application or ``temporary_scratch`` ends."""
+    return _new_folder(spark, purpose).path
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -21,18 +27,52 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage, fixes generated ids for good, and gives the planner the real size of the rows,
     which it checks before it broadcasts them.
     """
-    path = f"{scratch_folder(rows.sparkSession, purpose)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, _new_folder(rows.sparkSession, purpose))
+
+
+def advance(table: DataFrame, step: Callable[[DataFrame], DataFrame], purpose: str) -> DataFrame:
+    """One turn of a loop: store what ``step`` makes of a scratch table, and release that table and the step's own."""
+    folder = _new_folder(table.sparkSession, purpose)
+    with temporary_scratch():
+        following = _store(step(table), folder)
+    _folder_of.pop(table).remove()
+    return following
+
+
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """Release the scratch folders made within the block as it ends. Nothing read from them may be used after."""
+    made = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The folder that the session names. Only on a single machine may a temporary one stand in for it."""
+    """The folder that the session names. Only on a single machine may the temporary one stand in for it."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.split("[")[0] != "local":
         raise JobError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="quayside-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> OwnedFolder:
+    folder = OwnedFolder.create(spark, checkpoint_root(spark), f"quayside-{purpose}-")
+    folder.remove_at_exit()
+    _made_in_block.get([]).append(folder)
+    return folder
+
+
+def _store(rows: DataFrame, folder: OwnedFolder) -> DataFrame:
+    path = f"{folder.path}/rows"
+    rows.write.parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _folder_of[table] = folder
+    return table

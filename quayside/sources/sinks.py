@@ -87,8 +87,12 @@ def publish_csv(rows: DataFrame, folder: str, name: str, *, byte_order_mark: boo
 
 
 def publish_json(spark: SparkSession, document: Mapping, folder: str, name: str) -> str:
-    """Publish one small JSON document and return its path."""
+    return publish_text(spark, json.dumps(document, ensure_ascii=False, indent=2) + "\n", folder, name)
+
+
+def publish_text(spark: SparkSession, text: str, folder: str, name: str) -> str:
+    """Publish one small document and return its path."""
     with files.staging(spark, folder) as stage:
         written = stage.child(name)
-        files.write_text(spark, written.path, json.dumps(document, ensure_ascii=False, indent=2) + "\n")
+        files.write_text(spark, written.path, text)
         return written.publish(folder, name).path
