@@ -1,11 +1,12 @@
 """Exact quartiles and outlier fences per group, for groups of any size.
 
-Spark's ``percentile`` holds all values of a group in one task. It is used only for groups that were counted and
-found small. Larger ones are sorted across the cluster and numbered, and their quartiles are read at the right
-positions. Inputs are read several times and should be stored; keys and values must not be null.
+Groups that were counted and found small are sorted in one task. Larger ones are sorted across the cluster and
+numbered. Both read the same positions and interpolate by the same formula, so they agree to the last bit.
+Inputs are read several times and should be stored; keys and values must not be null.
 """
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ TASK_GROUP_ROWS = 50_000
 QUARTILES = {"q1": 0.25, "q3": 0.75}
 
 # Fences lie this many interquartile ranges outside the quartiles.
-FENCE_RANGES = 1.5
+FENCE_RANGES = Decimal("1.5")
 # A price must pass a fence by this fraction of itself, so that rounding in a division makes no outlier.
 FENCE_TOLERANCE = 1e-6
 
@@ -34,16 +35,36 @@ def passes_fence(price: Column, low: Column, high: Column) -> Column:
     return (low - price > margin) | (price - high > margin)
 
 
+def amount_is_outside(amount: Column, q1: Column, q3: Column) -> Column:
+    """Whether an amount of money lies strictly beyond a fence, decided in decimals so that one on it never does.
+
+    Amounts too large for decimals have no fractions left to get wrong, and are compared as they are.
+    """
+    exact, *quartiles = (value.try_cast("decimal(30, 6)") for value in (amount, q1, q3))
+    return ~F.coalesce(exact.between(*fences(*quartiles)), amount.between(*fences(q1, q3)))
+
+
 def interpolate(below: Column, above: Column, position: Column) -> Column:
     """The value at a fractional position, from the values at the whole positions around it."""
     return below + (above - below) * (position - F.floor(position))
 
 
+def array_quantile(values: str, first: Column, size: Column, fraction: float) -> Column:
+    """A quantile of ``size`` sorted values of an array, from position ``first`` on."""
+    position = first + (size - 1) * fraction
+    below, above = (F.get(values, whole(position).cast("int")) for whole in (F.floor, F.ceil))
+    return interpolate(below, above, position)
+
+
 def exact_quartiles(rows: DataFrame, group: Sequence[str], value: str, task_rows: int = TASK_GROUP_ROWS) -> DataFrame:
     """Per group, ``group_size`` and the linearly interpolated quartiles ``q1`` and ``q3``."""
     small, large = split_by_group_size(rows, group, task_rows)
-    both = F.percentile(value, list(QUARTILES.values()))
-    quartiles = small.groupBy(*group).agg(F.count("*").alias("group_size"), both[0].alias("q1"), both[1].alias("q3"))
+    gathered = small.groupBy(*group).agg(
+        F.count("*").alias("group_size"), F.sort_array(F.collect_list(value)).alias("values")
+    )
+    quartiles = gathered.withColumns(
+        {name: array_quantile("values", F.lit(0), F.col("group_size"), share) for name, share in QUARTILES.items()}
+    ).drop("values")
     if large is None:
         return quartiles
     numbered = sorted_positions(large, group, value)

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from quayside.operators.quantiles import (
     QUARTILES,
     TASK_GROUP_ROWS,
+    array_quantile,
     fences,
-    interpolate,
     passes_fence,
     quantiles_between,
     sorted_positions,
     split_by_group_size,
 )
-from quayside.sources.scratch import materialize
+from quayside.sources.scratch import advance, materialize
 
 BAND = {"lowest": 0.0, "median": 0.5, "highest": 1.0}
 
@@ -41,7 +41,7 @@ def _trim_arrays(rows: DataFrame, group: Sequence[str], value: str, min_size: in
     """Run all passes of a small group in one expression over its sorted ``values``."""
 
     def state(first: Column, size: Column, pass_count: Column) -> Column:
-        low, high = fences(*(_array_quantile(first, size, fraction) for fraction in QUARTILES.values()))
+        low, high = fences(*(array_quantile("values", first, size, fraction) for fraction in QUARTILES.values()))
         ends = (F.get("values", first), F.get("values", first + size - 1))
         is_open = (size >= min_size) & (passes_fence(ends[0], low, high) | passes_fence(ends[1], low, high))
         fields = {"first": first, "size": size, "pass_count": pass_count, "low": low, "high": high, "is_open": is_open}
@@ -68,17 +68,11 @@ def _trim_arrays(rows: DataFrame, group: Sequence[str], value: str, min_size: in
             "group_size",
             size.cast("bigint").alias("kept_count"),
             "trimmed.pass_count",
-            *(_array_quantile(first, size, fraction).alias(name) for name, fraction in BAND.items()),
+            *(array_quantile("values", first, size, fraction).alias(name) for name, fraction in BAND.items()),
         )
     )
 
 
-def _array_quantile(first: Column, size: Column, fraction: float) -> Column:
-    position = first + (size - 1) * fraction
-    below, above = (F.get("values", whole(position).cast("int")) for whole in (F.floor, F.ceil))
-    return interpolate(below, above, position)
-
-
 def _trim_ranges(rows: DataFrame, group: Sequence[str], value: str, min_size: int) -> DataFrame:
     """Run the passes of all large groups together. The state is one stored row per group."""
     numbered = sorted_positions(rows, group, value)
@@ -92,10 +86,14 @@ def _trim_ranges(rows: DataFrame, group: Sequence[str], value: str, min_size: in
         F.lit(0).alias("pass_count"),
         (F.col("group_size") >= min_size).alias("is_open"),
     )
+
+    def one_pass(before: DataFrame) -> DataFrame:
+        narrowed = _narrow(values, before.where("is_open"), group, value, min_size)
+        return before.where(~F.col("is_open")).unionByName(narrowed)
+
     ranges = materialize(ranges, "kept-ranges")
     while not ranges.where("is_open").isEmpty():
-        narrowed = _narrow(values, ranges.where("is_open"), group, value, min_size)
-        ranges = materialize(ranges.where(~F.col("is_open")).unionByName(narrowed), "kept-ranges")
+        ranges = advance(ranges, one_pass, "kept-ranges")
     final = values.join(ranges, list(group)).withColumn("kept_count", last - first + 1)
     return quantiles_between(final, [*group, "group_size", "kept_count", "pass_count"], value, first, last, BAND)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.items import ITEM, collapse_items
 from quayside.operators.joins import join_summary
-from quayside.operators.quantiles import exact_quartiles, fences, passes_fence
+from quayside.operators.quantiles import amount_is_outside, exact_quartiles, fences, passes_fence
 from quayside.operators.ranking import largest_first
 from quayside.operators.trimming import trim_outliers
 from quayside.sources.scratch import materialize
@@ -35,7 +35,7 @@ def value_outliers(history: DataFrame, prefix: str, limit: int = 20) -> DataFram
     quartiles = exact_quartiles(items, ["prefix"], "fob_usd")
     return (
         items.join(F.broadcast(quartiles), "prefix")
-        .where(~F.col("fob_usd").between(*fences(F.col("q1"), F.col("q3"))))
+        .where(amount_is_outside(F.col("fob_usd"), F.col("q1"), F.col("q3")))
         .select(*ITEM, "pos_ncm", "fob_usd", F.col("q1").alias("q1_usd"), F.col("q3").alias("q3_usd"))
         .orderBy(*largest_first("fob_usd", *ITEM))
         .limit(limit)

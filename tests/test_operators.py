@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quayside.operators.components import connected_components
 from quayside.operators.items import IMPORTER_ITEM, ITEM, MONTH_ITEM, OFFICE_ITEM, collapse_items
 from quayside.operators.joins import join_nulls_alike, salted_join
-from quayside.operators.quantiles import exact_quartiles, sorted_positions
+from quayside.operators.quantiles import amount_is_outside, exact_quartiles, sorted_positions
 from quayside.operators.sequence import count_steps
 from quayside.operators.similarity import similar_sets
 from quayside.operators.spelling import one_edit_links
@@ -57,6 +57,24 @@ def test_exact_quartiles(spark, many_tasks, prices, task_rows):
     assert_same_rows(result.collect(), expected)
 
 
+def test_both_quartile_paths_agree_exactly_and_a_value_on_a_fence_is_inside(spark):
+    chance = random.Random(6)
+    groups = [[264, 488, 1048, 2032, 3120]] + [sorted(chance.sample(range(8, 10**9, 8), 5)) for _ in range(300)]
+    rows, expected = [], []
+    for key, (_, b, c, d, e) in enumerate(groups):
+        q1, q3 = (3 * b + c) // 4, (d + 3 * e) // 4
+        low, high = (5 * q1 - 3 * q3) // 2, (5 * q3 - 3 * q1) // 2
+        for place, cents in enumerate([*groups[key], high + key % 2]):
+            rows.append((key, cents / 100, place))
+            expected += [] if low <= cents <= high else [(key, place)]
+    assert rows[5] == (0, 61.78, 5)
+    amounts = table(spark, rows, "key", "value", "id")
+    small, large = (exact_quartiles(amounts, ["key"], "value", task_rows) for task_rows in (6, 0))
+    assert sorted(small.collect()) == sorted(large.collect())
+    outside = amounts.join(small, "key").where(amount_is_outside(F.col("value"), F.col("q1"), F.col("q3")))
+    assert sorted(outside.select("key", "id").collect()) == expected
+
+
 @pytest.mark.parametrize("task_rows", [0, 35, 10_000])
 def test_trimming(spark, prices, task_rows):
     groups, rows = prices
