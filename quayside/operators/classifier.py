@@ -8,9 +8,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.fitting import fit_to_convergence
 from quayside.sources.scratch import materialize
 
-MAX_ITERATIONS = 25
 # The weight of the ridge penalty, in examples: it rules small training sets and fades in large ones.
 PENALTY_EXAMPLES = 2.0
 
@@ -32,13 +32,9 @@ def with_class_chances(rows: DataFrame, examples: DataFrame, hash_size: int) ->
     if len(sizes) < 2:
         return rows.withColumn("chances", F.when(F.size(labels) == 1, F.map_from_arrays(labels, F.lit([1.0]))))
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=hash_size, binary=True)
-    regression = LogisticRegression(
-        weightCol="count",
-        regParam=PENALTY_EXAMPLES / sum(sizes.values()),
-        standardization=False,
-        maxIter=MAX_ITERATIONS,
-    )
+    penalty = PENALTY_EXAMPLES / sum(sizes.values())
+    regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False)
     numbered = weighted.withColumn("label", F.array_position(labels, F.col("label")) - 1)
-    model = regression.fit(hashing.transform(numbered))
+    model = fit_to_convergence(regression, hashing.transform(numbered))
     chances = F.map_from_arrays(labels, vector_to_array(F.col("probability")))
     return model.transform(hashing.transform(rows)).select(*rows.columns, chances.alias("chances"))

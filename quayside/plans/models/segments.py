@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.codes import chapter_code
+from quayside.operators.fitting import fit_to_convergence
 from quayside.operators.items import ITEM, collapse_items
 from quayside.operators.lookups import OTHER, chapter_sectors, with_sector
 from quayside.sources.scratch import materialize
 
 # k-means can settle on a poor split, so it starts from several seeds and the tightest result is kept.
 SEEDS = (1, 2, 3)
-MAX_ITERATIONS = 100
 
 
 def segment_importers(history: DataFrame, sectors: DataFrame, segments: int = 8, min_items: int = 5) -> DataFrame:
@@ -48,6 +48,6 @@ def _assign(profiles: DataFrame, segments: int) -> DataFrame:
     if profiles.isEmpty():
         return profiles.withColumn("segment_no", F.lit(1))
     points = profiles.withColumn("features", array_to_vector(F.col("shares")))
-    models = [KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS).fit(points) for seed in SEEDS]
+    models = [fit_to_convergence(KMeans(k=segments, seed=seed), points) for seed in SEEDS]
     tightest = min(models, key=lambda model: model.summary.trainingCost)
     return tightest.transform(points).withColumn("segment_no", F.col("prediction") + 1)

@@ -7,7 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.errors import JobError
 from quayside.expected_sql import ITEMS, LAST_MONTH, MONTH, items
+from quayside.operators import fitting
 from quayside.plans.dashboard.expected_sql import DASHBOARD_SELECTION_EVOLUTION
 from quayside.plans.models import queries
 from quayside.plans.models.companies import HOLDOUT_FROM, classify_names
@@ -195,3 +197,10 @@ def test_one_exceptional_month_hardly_moves_the_forecast(spark):
     rows = [row(period, period, fob_unitario_usd=5000.0 if period == "202306" else 100.0) for period in periods]
     result = forecast_sectors(frame(spark, rows), frame(spark, [], "sectors")).collect()
     assert [r.forecast_usd for r in result] == pytest.approx([100] * 24, rel=0.05)
+
+
+@pytest.mark.parametrize("query", [queries.company_name_model, queries.transport_imputation, queries.importer_segments])
+def test_a_fit_that_ends_on_its_limit_is_refused(spark, small_dir, monkeypatch, query):
+    monkeypatch.setattr(fitting, "RUNAWAY_ITERATIONS", 1)
+    with pytest.raises(JobError, match="did not converge"):
+        query(spark, small_dir)
