@@ -9,6 +9,7 @@ COMPANY_PATTERN = (
     r"|(^|\s)(SACI|SAIC|SACIF|SAICF|SACIFIA|SAICA|SAICYF|SRL|SA|SAU|SAS)\b"
     r"|SOCIEDAD|COOPERATIVA|ASOCIACION|FUNDACION|MUTUAL|LTDA|\bINC\.?$|\bLLC\b|\bCORP|\bLIMITED\b|\bGMBH\b"
 )
+LOST_ENYE = r"\?(?<=[A-Za-z]\?)(?=[A-Za-z])"
 
 
 def standard_name(name: Column | str = "nombre_importador") -> Column:
@@ -18,7 +19,7 @@ def standard_name(name: Column | str = "nombre_importador") -> Column:
 
 def repair_enye(name: Column) -> Column:
     """Restore the ``Ñ`` that the reports print as ``?``. Names without a ``?`` skip the regex."""
-    repaired = F.regexp_replace(name, r"\?(?<=[A-Za-z]\?)(?=[A-Za-z])", "Ñ")
+    repaired = F.regexp_replace(name, LOST_ENYE, "Ñ")
     return F.when(name.contains("?"), repaired).otherwise(name)
 
 

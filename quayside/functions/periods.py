@@ -1,6 +1,8 @@
 """Months written as ``YYYYMM`` text, which sorts in calendar order."""
 
 import re
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +33,21 @@ def preceding_span(first: str, last: str) -> tuple[str, str]:
     return shift_period(first, _index(first) - _index(last) - 1), shift_period(first, -1)
 
 
+def first_period_from(start: str | date) -> str:
+    """A month as it is, or the first month that begins on or after a date."""
+    return shift_period(f"{start:%Y%m}", start.day > 1) if isinstance(start, date) else check_period(start)
+
+
+def last_period_to(end: str | date) -> str:
+    """A month as it is, or the last month that begins on or before a date."""
+    return f"{end:%Y%m}" if isinstance(end, date) else check_period(end)
+
+
+def month_glob(periods: Collection[str] | None = None) -> str:
+    """The part of a file pattern that fits these months, by default any."""
+    return "[0-9]" * 6 if periods is None else "{" + ",".join(periods) + "}"
+
+
 def is_real_month(period: Column | str) -> Column:
     return F.regexp_like(period, F.lit(rf"^{REAL_MONTH}\z"))
 

@@ -6,7 +6,11 @@ from pyspark.sql import functions as F
 
 def contains_pattern(text: Column | str, search: str) -> Column:
     """Search ignoring case. ``_`` stands for one character and ``%`` for any run; all else is literal."""
-    return F.like(F.upper(text), F.upper(F.lit(f"%{_literal_backslashes(search)}%")))
+    return F.like(F.upper(text), F.upper(F.lit(search_pattern(search))))
+
+
+def search_pattern(search: str) -> str:
+    return f"%{_literal_backslashes(search)}%"
 
 
 def starts_with_pattern(text: Column | str, prefix: str) -> Column:
@@ -25,5 +29,10 @@ def dotted_thousands(number: Column | str) -> Column:
     return F.translate(F.format_number(number, 0), ",", ".")
 
 
+def sql_literal(text: str) -> str:
+    """Text as a literal of Spark SQL in which no quote, backslash or ``${variable}`` has any effect."""
+    return "'" + _literal_backslashes(text).replace("'", r"\'").replace("${", r"$\u007B") + "'"
+
+
 def _literal_backslashes(pattern: str) -> str:
     return pattern.replace("\\", "\\\\")

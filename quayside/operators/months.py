@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.periods import check_period, month_start
+from quayside.functions.periods import check_period, first_period_from, last_period_to
 
 
 def periods_in(rows: DataFrame) -> list[str]:
@@ -25,4 +25,4 @@ def in_months(history: DataFrame, first: str, last: str) -> DataFrame:
 
 def in_dates(history: DataFrame, first: date, last: date) -> DataFrame:
     """The rows of the months whose first day lies in a range of dates."""
-    return in_months(history, f"{first:%Y%m}", f"{last:%Y%m}").where(month_start("periodo") >= first)
+    return in_months(history, first_period_from(first), last_period_to(last))

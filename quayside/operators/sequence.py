@@ -13,6 +13,11 @@ BLOCK_ROWS = 100_000
 StepTest = Callable[[Column, Column], Column]
 
 
+def with_counter(rows: DataFrame) -> DataFrame:
+    """Note the present order for ``number_rows``, so that the rows may pass through a join before it."""
+    return rows if "counter" in rows.columns else rows.withColumn("counter", F.monotonically_increasing_id())
+
+
 def number_rows(rows: DataFrame, group: Sequence[str], piece: str) -> DataFrame:
     """Add each row's ``position`` in its group, from 0, and the ``group_size``, without sorting the rows.
 
@@ -20,7 +25,7 @@ def number_rows(rows: DataFrame, group: Sequence[str], piece: str) -> DataFrame:
     splits of a text file or the partitions of a sort are. Tasks count their own rows, and only one row per piece
     goes through a window. The counters are stored first, because a later job may cut the pieces differently.
     """
-    counted = materialize(rows.withColumn("counter", F.monotonically_increasing_id()), "counted-rows")
+    counted = materialize(with_counter(rows), "counted-rows")
     whole_group = Window.partitionBy(*group)
     rows_before = F.sum("size").over(whole_group.orderBy(piece)) - F.col("size")
     pieces = (
@@ -46,12 +51,15 @@ def number_in_order(rows: DataFrame, group: Sequence[str], order: Sequence[Colum
     return number_rows(pieces, group, "piece").drop("piece")
 
 
-def first_rows(rows: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:
-    """The first rows in an order, for a large ``limit``. Spark's own sends that many from every task to one."""
+def first_rows(rows: DataFrame, order: Sequence[Column], limit: int) -> tuple[DataFrame, int]:
+    """The first rows in an order, and how many are left out.
+
+    This suits a large ``limit``, where Spark's own sends that many rows from every task to one.
+    """
     stored = materialize(rows, "rows")
-    if stored.count() <= limit:
-        return stored
-    return number_in_order(stored, [], order).where(F.col("position") < limit).select(rows.columns)
+    if (left_out := stored.count() - limit) <= 0:
+        return stored, 0
+    return number_in_order(stored, [], order).where(F.col("position") < limit).select(rows.columns), left_out
 
 
 def count_steps(

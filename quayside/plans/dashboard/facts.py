@@ -9,14 +9,15 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.codes import chapter_code, is_electricity
 from quayside.functions.periods import month_index, month_start, year_of
 from quayside.operators.items import OFFICE_ITEM, collapse_items
 from quayside.operators.lookups import with_chapter, with_country, with_origin, with_sector, with_transport
-from quayside.sources.tables import load_history, load_table
+from quayside.sources.history import history_table, last_period, read_history
+from quayside.sources.tables import history_path, load_table
 
 # The first year published without gaps. Facts start there, and shares are compared with it.
 BASE_YEAR = 2019
@@ -43,19 +44,28 @@ TRANSPORT = Dimension("transport_code", "medio_transporte", F.trim, ("transport_
 ALL_DIMENSIONS = (SECTOR, CHAPTER, ORIGIN, TRANSPORT)
 
 
-def load_facts(spark: SparkSession, data_dir: str, *dimensions: Dimension) -> DataFrame:
-    """The facts of a data folder with the names of ``dimensions``. Only the columns they need are read."""
-    facts = summarise_items(load_history(spark, data_dir), *dimensions)
+def load_facts(spark: SparkSession, data_dir: str, *dimensions: Dimension, source: str | None = None) -> DataFrame:
+    """The facts of a data folder with the names of ``dimensions``. Only the columns they need are read.
+
+    ``source`` is a history to read instead of the folder's own, such as a compact one.
+    """
+    facts = summarise_stored(spark, source or history_path(data_dir), *dimensions)
     for dimension in dimensions:
         facts = dimension.add_names(facts, *(load_table(spark, data_dir, table) for table in dimension.tables))
     return facts
 
 
-def summarise_items(history: DataFrame, *dimensions: Dimension) -> DataFrame:
+def summarise_stored(spark: SparkSession, path: str, *dimensions: Dimension) -> DataFrame:
+    """``summarise_items`` of a stored history. A maintained one knows its last month without a scan."""
+    last = last_period(spark, path) if history_table(spark, path).exists() else None
+    return summarise_items(read_history(spark, path), *dimensions, last=last)
+
+
+def summarise_items(history: DataFrame, *dimensions: Dimension, last: str | None = None) -> DataFrame:
     """The measures of the items that have a value, by ``month_start`` and the codes of ``dimensions``.
 
     Electricity goes to ``electricity_usd`` and ``electricity_items``. All else gives ``fob_usd`` and ``item_count``,
-    and ``fob_usd`` again in the column of its span: the twelve months up to the end of the history, the twelve
+    and ``fob_usd`` again in the column of its span: the twelve months up to the history's ``last``, the twelve
     before, or the base year. A measure without items is null.
     """
     rows = history.where(F.col("periodo") >= FIRST_PERIOD).withColumn("month", F.col("periodo").cast("int"))
@@ -73,25 +83,13 @@ def summarise_items(history: DataFrame, *dimensions: Dimension) -> DataFrame:
             F.sum(F.when(electricity, 1)).alias("electricity_items"),
         )
     )
-    spans = {
+    period = F.col("month").cast("string")
+    end = month_index(F.lit(last)) if last else rows.agg(month_index(F.max("month").cast("string"))).scalar()
+    windows_back = F.floor((end - month_index(period)) / WINDOW_MONTHS)
+    dated = {
+        "month_start": month_start(period),
         "fob_recent_usd": F.when(F.col("windows_back") == 0, fob),
         "fob_previous_usd": F.when(F.col("windows_back") == 1, fob),
-        "fob_2019_usd": F.when(F.col("year_no") == BASE_YEAR, fob),
+        "fob_2019_usd": F.when(year_of(period) == BASE_YEAR, fob),
     }
-    # One row per calendar month bounds the broadcast.
-    return sums.join(F.broadcast(_months(rows)), "month").withColumns(spans).drop("month", "year_no", "windows_back")
-
-
-def _months(rows: DataFrame) -> DataFrame:
-    """Each month present, with how many whole windows it lies before the last one."""
-    index = month_index("periodo")
-    return (
-        rows.select("periodo")
-        .distinct()
-        .select(
-            F.col("periodo").cast("int").alias("month"),
-            month_start("periodo").alias("month_start"),
-            year_of("periodo").alias("year_no"),
-            F.floor((F.max(index).over(Window.partitionBy()) - index) / WINDOW_MONTHS).alias("windows_back"),
-        )
-    )
+    return sums.withColumn("windows_back", windows_back).withColumns(dated).drop("month", "windows_back")

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from quayside.errors import OutputExists
+from quayside.errors import MissingInput, OutputExists
 from quayside.plans.history.order import in_history_order
 from quayside.sources.history import history_table
-from quayside.sources.schema import HISTORY_SCHEMA
+from quayside.sources.schema import HISTORY_COLUMNS, HISTORY_SCHEMA
 
+COMPACT = "impo_compact"
 TAX_COLUMNS = ("arancel_concepto", "arancel_monto")
 
 
@@ -19,5 +20,17 @@ def write_compact_history(history: DataFrame, path: str) -> DataFrame:
     table = history_table(history.sparkSession, path)
     if not table.read().dropna(how="all", subset=TAX_COLUMNS).isEmpty():
         raise OutputExists(f"{path} holds a full history, whose taxes would be lost. Choose another folder.")
-    table.overwrite(in_history_order(history.drop(*TAX_COLUMNS).distinct().to(HISTORY_SCHEMA)))
+    table.overwrite(_without_taxes(history))
     return table.read()
+
+
+def renew_compact_months(months: DataFrame, path: str) -> None:
+    """Replace or add whole months of a compact history from their rows, and leave the files of all others alone."""
+    table = history_table(months.sparkSession, path)
+    if not table.exists():
+        raise MissingInput(f"There is no compact history at {path} to renew.")
+    table.replace_partitions(_without_taxes(months))
+
+
+def _without_taxes(rows: DataFrame) -> DataFrame:
+    return in_history_order(rows.select(*HISTORY_COLUMNS).drop(*TAX_COLUMNS).distinct().to(HISTORY_SCHEMA))

@@ -32,6 +32,10 @@ def merge_reports(records: DataFrame, path: str) -> None:
     table.replace_partitions(_latest_reports(table.read(years).unionByName(incoming, allowMissingColumns=True)))
 
 
+def has_item_table(spark: SparkSession, path: str) -> bool:
+    return _item_table(spark, path).exists()
+
+
 def read_item_table(spark: SparkSession, path: str) -> DataFrame:
     return _item_table(spark, path).read().drop("declaration_year")
 

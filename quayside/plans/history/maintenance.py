@@ -1,17 +1,20 @@
 """Load, update, reload and rebuild the history. Each job publishes all of its change at once or nothing."""
 
+import json
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from quayside.errors import JobError, MissingInput, OutputExists
 from quayside.plans.history.order import in_history_order, require_order_after
-from quayside.plans.ingest.convert import convert_reports
+from quayside.plans.ingest.convert import month_batches, replace_monthly_files
 from quayside.plans.ingest.discovery import ALL_MONTHS, MonthChoice
+from quayside.sources import files
 from quayside.sources.history import has_history, history_table, monthly_files, read_monthly_files
 from quayside.sources.reports import report_periods, scan_reports, scanned_records
-from quayside.sources.versioned import VersionedTable
+from quayside.sources.sinks import publish_json
+from quayside.sources.versioned import Folders, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -59,21 +62,34 @@ def build_history(
     monthly_dir: str | None = None,
     keep_monthly: bool = False,
 ) -> HistoryReport:
-    """Build the history from text reports by way of monthly files, which let a restart skip finished months.
+    """Build the history from text reports, and publish it once it is complete.
 
-    Once the history is published, the monthly files written by this run are removed unless ``keep_monthly``.
+    Months go straight into the history's own folders, some at a time, and the load notes each that it finishes. A
+    restart, forced or not, takes those up, so nothing is converted twice and no intermediate copy is left behind.
+    Unless forced, months that have a file in ``monthly_dir`` are taken from it; ``keep_monthly`` writes the others.
     """
     history = _replaceable_history(spark, history_path, force)
     periods = months.among(report_periods(spark, reports_dir))
     if not periods:
         raise MissingInput(f"There is no report of the requested months in {reports_dir}.")
     monthly_dir = monthly_dir or f"{history_path}/_monthly"
-    converted = convert_reports(spark, reports_dir, monthly_dir, periods, force)
-    report = _consolidate(history, read_monthly_files(spark, monthly_dir, periods))
-    if not keep_monthly:
-        for intermediate in converted.values():
-            intermediate.remove()
-    return report
+    # Notes count for the version that they were to replace, so those of a completed load are never taken up.
+    notes_dir = f"{history_path}/_loads/{history.version().number}"
+    finished = _finished_months(history, notes_dir)
+    pending = set(periods) - finished.keys()
+    converted = set() if force else pending & monthly_files(spark, monthly_dir).keys()
+    for batch in (*month_batches(converted), *month_batches(pending - converted)):
+        if converted.issuperset(batch):
+            written = history.write(in_history_order(read_monthly_files(spark, monthly_dir, batch)))
+        else:
+            written = history.write(in_history_order(scanned_records(scan_reports(spark, reports_dir, batch))))
+            if keep_monthly:
+                replace_monthly_files(history.scan(written), monthly_dir, batch)
+        note = {period: written.get(period, []) for period in batch}
+        publish_json(spark, note, notes_dir, f"{files.unique_name()}.json")
+        finished |= note
+    history.overwrite_with({period: finished[period] for period in periods if finished[period]})
+    return _report_all(history)
 
 
 def update_history(
@@ -88,6 +104,8 @@ def update_history(
     history = history_table(spark, history_path)
     if not history.exists():
         return build_history(spark, reports_dir, history_path, months)
+    if history.version().batch_id >= 0:
+        raise JobError(f"A stream keeps {history_path} and would load the same reports again. Watch instead.")
     month_rows = _month_rows(history)
     last = max(month_rows, default="")
     due = [period for period in months.among(report_periods(spark, reports_dir)) if period > last]
@@ -117,11 +135,20 @@ def rebuild_history(spark: SparkSession, monthly_dir: str, history_path: str, *,
     """Consolidate all monthly files into a new history, whatever the order or presence of their columns."""
     if not monthly_files(spark, monthly_dir):
         raise MissingInput(f"There is no monthly file named impo_YYYYMM in {monthly_dir}.")
-    return _consolidate(_replaceable_history(spark, history_path, force), read_monthly_files(spark, monthly_dir))
+    history = _replaceable_history(spark, history_path, force)
+    history.overwrite(in_history_order(read_monthly_files(spark, monthly_dir)))
+    return _report_all(history)
+
+
+def _finished_months(history: VersionedTable, notes_dir: str) -> Folders:
+    """What a stopped load has written, as far as it is still there. A month without records has no folder."""
+    finished = {}
+    for name in files.visible_names(history.spark, notes_dir):
+        finished |= json.loads(files.read_text(history.spark, f"{notes_dir}/{name}"))
+    return {period: folders for period, folders in finished.items() if all(map(history.holds, folders))}
 
 
-def _consolidate(history: VersionedTable, rows: DataFrame) -> HistoryReport:
-    history.overwrite(in_history_order(rows))
+def _report_all(history: VersionedTable) -> HistoryReport:
     month_rows = _month_rows(history)
     return _report(month_rows, sorted(month_rows))
 

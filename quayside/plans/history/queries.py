@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from quayside.functions.periods import period_span
 from quayside.plans.history.compact import TAX_COLUMNS, write_compact_history
-from quayside.plans.history.item_table import diff_republished, merge_reports, read_item_table, write_item_table
+from quayside.plans.history.item_table import (
+    diff_republished,
+    has_item_table,
+    merge_reports,
+    read_item_table,
+    write_item_table,
+)
 from quayside.plans.history.yearly import read_years, split_by_year
 from quayside.sources.reports import parse_records
 from quayside.sources.scratch import scratch_folder
@@ -38,9 +44,10 @@ def compact_history(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def item_table_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store one row per item from the history and merge the reports into it, the latest report winning."""
+    """Merge the reports into a table of items, the latest winning. The first run builds it from the history."""
     path = f"{out_dir or scratch_folder(spark, 'item-table')}/items"
-    write_item_table(load_history(spark, data_dir), path)
+    if not has_item_table(spark, path):
+        write_item_table(load_history(spark, data_dir), path)
     merge_reports(parse_records(load_table(spark, data_dir, "report_lines")), path)
     return read_item_table(spark, path)
 

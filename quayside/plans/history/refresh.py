@@ -1,4 +1,4 @@
-"""The monthly routine: update the history, then the yearly files, then the dashboard's figures."""
+"""The monthly routine: update the history, then its yearly files and compact copy, then the dashboard's figures."""
 
 import json
 from dataclasses import asdict
@@ -6,7 +6,8 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.plans.dashboard.facts import summarise_items
+from quayside.plans.dashboard.facts import summarise_stored
+from quayside.plans.history.compact import COMPACT, renew_compact_months, write_compact_history
 from quayside.plans.history.maintenance import update_history
 from quayside.plans.history.yearly import YEARLY, read_years, renew_years, split_by_year
 from quayside.sources import files
@@ -18,20 +19,19 @@ MONTHLY_FIGURES = "monthly_figures"
 
 
 def refresh_all(spark: SparkSession, reports_dir: str, history_path: str, out_dir: str) -> DataFrame:
-    """Run the three stages and return their figures by year. An error in one stage stops the later ones.
+    """Run the stages and return their figures by year. An error in one stage stops the later ones.
 
     Each output notes the version of the history that it shows. A restart, or a run with nothing new, skips the
-    outputs that are current, and an ordinary month rewrites only the files of its own year.
+    outputs that are current, and an ordinary month rewrites only its own year and its own month of the copies.
     """
     update_history(spark, reports_dir, history_path)
     history = history_table(spark, history_path)
     current = history.version()
-    if (shown := _shown_version(spark, out_dir, YEARLY)) != current:
-        _write_yearly_files(history, out_dir, shown, current)
-        _note_version(spark, out_dir, YEARLY, current)
-    if _shown_version(spark, out_dir, MONTHLY_FIGURES) != current:
-        _write_monthly_figures(history, out_dir)
-        _note_version(spark, out_dir, MONTHLY_FIGURES, current)
+    outputs = {YEARLY: _renew_yearly_files, COMPACT: _renew_compact_history, MONTHLY_FIGURES: _renew_monthly_figures}
+    for name, renew in outputs.items():
+        if (shown := _shown_version(spark, out_dir, name)) != current:
+            renew(history, out_dir, current.changed_since(shown))
+            _note_version(spark, out_dir, name, current)
     return _figures_by_year(spark, out_dir)
 
 
@@ -46,18 +46,24 @@ def _note_version(spark: SparkSession, out_dir: str, name: str, version: Version
     publish_json(spark, asdict(version), out_dir, f"_{name}.json")
 
 
-def _write_yearly_files(history: VersionedTable, out_dir: str, shown: Version | None, current: Version) -> None:
-    if shown and shown.base == current.base and shown.folders.keys() <= current.folders.keys():
-        changed = {period for period, folders in current.folders.items() if folders != shown.folders.get(period)}
+def _renew_yearly_files(history: VersionedTable, out_dir: str, changed: list[str] | None) -> None:
+    if changed is None:
+        split_by_year(history.spark, history.path, out_dir)
+    else:
         renew_years(history.read(), out_dir, {int(period[:4]) for period in changed})
+
+
+def _renew_compact_history(history: VersionedTable, out_dir: str, changed: list[str] | None) -> None:
+    if changed is None:
+        write_compact_history(history.read(), f"{out_dir}/{COMPACT}")
     else:
-        split_by_year(history.spark, history.path, out_dir)
+        renew_compact_months(history.read(changed), f"{out_dir}/{COMPACT}")
 
 
-def _write_monthly_figures(history: VersionedTable, out_dir: str) -> None:
-    # A new month can take an item over from any earlier month, so all months are worked out again.
-    figures = summarise_items(history.read()).select("month_start", "fob_usd", "item_count", "electricity_usd")
-    publish_parquet(figures, out_dir, MONTHLY_FIGURES)
+def _renew_monthly_figures(history: VersionedTable, out_dir: str, _: list[str] | None) -> None:
+    """A new month can take an item over from any earlier month, so all are added up again, but from no tax rows."""
+    facts = summarise_stored(history.spark, f"{out_dir}/{COMPACT}")
+    publish_parquet(facts.select("month_start", "fob_usd", "item_count", "electricity_usd"), out_dir, MONTHLY_FIGURES)
 
 
 def _figures_by_year(spark: SparkSession, out_dir: str) -> DataFrame:

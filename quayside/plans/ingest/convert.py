@@ -1,20 +1,32 @@
 """Convert text reports to typed Parquet, tolerantly by month or strictly by file."""
 
 import logging
-from collections.abc import Collection
+import posixpath
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from quayside.operators.months import periods_in
 from quayside.sources import files
-from quayside.sources.files import OwnedFolder
 from quayside.sources.history import monthly_files, write_monthly_files
-from quayside.sources.reports import number_lines, parse_strictly, report_periods, scan_reports, scanned_records
+from quayside.sources.reports import (
+    after_header,
+    file_period,
+    lines_of,
+    number_lines,
+    parse_strictly,
+    report_files,
+    report_periods,
+    scan_reports,
+    scanned_records,
+)
 from quayside.sources.schema import REPORT_SCHEMA
 from quayside.sources.scratch import materialize
-from quayside.sources.sinks import partition_folders, publish_partitions
+from quayside.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -32,40 +44,63 @@ class StrictConversion:
     refused: DataFrame
 
 
+def month_batches(periods: Collection[str]) -> Iterator[tuple[str, ...]]:
+    return batched(sorted(periods), MONTHS_PER_JOB)
+
+
 def convert_reports(
     spark: SparkSession, reports_dir: str, monthly_dir: str, periods: Collection[str] | None = None, force: bool = False
-) -> dict[str, OwnedFolder]:
-    """Write a monthly file for each of ``periods``, by default all, and return those that were written.
+) -> list[str]:
+    """Write a monthly file for each of ``periods``, by default all, and return the months that were written.
 
     Months that have a monthly file are not read again unless ``force`` is set.
     """
     wanted = set(report_periods(spark, reports_dir) if periods is None else periods)
-    pending = sorted(wanted if force else wanted - monthly_files(spark, monthly_dir).keys())
-    written = {}
-    for start in range(0, len(pending), MONTHS_PER_JOB):
-        records = scanned_records(scan_reports(spark, reports_dir, pending[start : start + MONTHS_PER_JOB]))
-        written |= write_monthly_files(records, monthly_dir)
+    pending = wanted if force else wanted - monthly_files(spark, monthly_dir).keys()
+    written = []
+    for batch in month_batches(pending):
+        written += replace_monthly_files(scanned_records(scan_reports(spark, reports_dir, batch)), monthly_dir, batch)
     log.info("Converted %d months and skipped %d converted before.", len(written), len(wanted) - len(pending))
     return written
 
 
+def replace_monthly_files(records: DataFrame, monthly_dir: str, periods: Collection[str]) -> list[str]:
+    """Make the records the only monthly files of ``periods``, so that a month without records is left with none."""
+    spark = records.sparkSession
+    earlier = monthly_files(spark, monthly_dir)
+    written = write_monthly_files(records, monthly_dir)
+    for period in earlier.keys() & set(periods):
+        if period not in written or written[period].path != earlier[period]:
+            files.set_aside(spark, monthly_dir, posixpath.basename(earlier[period]))
+    return list(written)
+
+
+def strict_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The rows of all files that were converted strictly, with their ``file_path`` and ``line_no``."""
+    return VersionedTable(spark, path, STRICT_SCHEMA)
+
+
 def convert_reports_strictly(
     spark: SparkSession, reports_dir: str, out_dir: str, force: bool = False
 ) -> StrictConversion:
-    """Write each report file to its own Parquet folder, dropping lines of the wrong width.
+    """Add the report files to a table of typed rows in one step, dropping lines of the wrong width.
 
     One malformed number casts doubt on its whole file, so that file is named in a warning and not published.
-    Files that are converted already are not read again unless ``force`` is set.
+    Files that the table has are skipped unless ``force`` is set, and months without another file are not opened.
+    The text is read and parsed once, and files are chosen by joins, so there may be any number of them.
     """
-    converted = partition_folders(spark, out_dir, "file_path")
-    pending = scan_reports(spark, reports_dir).where(~F.col("file_path").isin([] if force else list(converted)))
-    parsed = parse_strictly(number_lines(pending))
+    table, listed = strict_table(spark, out_dir), report_files(spark, reports_dir)
+    finished = table.read().select("file_path").distinct()
+    pending = materialize(listed if force else listed.join(finished, "file_path", "left_anti"), "pending-files")
+    scanned = scan_reports(spark, reports_dir, periods_in(pending.withColumn("periodo", file_period())))
+    parsed = number_lines(parse_strictly(lines_of(scanned, pending))).where(F.col("is_accepted") & after_header())
     malformed = parsed.where("is_malformed").groupBy("file_path").agg(F.min("line_no").alias("first_bad_line"))
     refused = materialize(malformed, "refused-files")
     for file_path, line_no in refused.toLocalIterator():
         log.warning("Refused %s: line %d holds a malformed number.", file_path, line_no)
-        if file_path in converted:
-            files.set_aside(spark, out_dir, converted[file_path])
-    publish_partitions(parsed.join(refused, "file_path", "left_anti").drop("is_malformed"), out_dir, "file_path")
-    rows = spark.read.schema(STRICT_SCHEMA).parquet(out_dir).select(STRICT_SCHEMA.fieldNames())
-    return StrictConversion(rows, refused)
+    accepted = parsed.join(refused, "file_path", "left_anti").select(STRICT_SCHEMA.fieldNames())
+    if force:
+        table.overwrite(table.read().join(pending, "file_path", "left_anti").unionByName(accepted))
+    elif not accepted.isEmpty():
+        table.append(accepted)
+    return StrictConversion(table.read(), refused)

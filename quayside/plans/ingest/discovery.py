@@ -59,13 +59,17 @@ def extract_links(pages: DataFrame, site: str) -> DataFrame:
     )
 
 
+def published_months(pages: DataFrame) -> DataFrame:
+    """Each ``periodo``, real month or not, on the newest page that has links."""
+    linking = pages.where(F.col("html").rlike(ARCHIVE_LINK))
+    return _links(linking.orderBy(F.desc("fetched_at"), F.desc("page_id")).limit(1)).select("periodo").distinct()
+
+
 def plan_downloads(pages: DataFrame, archive_members: DataFrame, loaded: Collection[str]) -> DataFrame:
     """A verdict on every month of the newest page that has links, given the months that are ``loaded``.
 
     ``due`` months are what an update appends; a ``backfill`` lies before the end of the history and needs a reload.
     """
-    linking = pages.where(F.col("html").rlike(ARCHIVE_LINK))
-    newest_page = linking.orderBy(F.desc("fetched_at"), F.desc("page_id")).limit(1)
     has_report = F.col("member_path").isNotNull()
     verdict = (
         F.when(F.col("periodo").isin(list(loaded)), "loaded")
@@ -76,9 +80,7 @@ def plan_downloads(pages: DataFrame, archive_members: DataFrame, loaded: Collect
         .otherwise("no_report")
     )
     return (
-        _links(newest_page)
-        .select("periodo")
-        .distinct()
+        published_months(pages)
         .join(find_reports(archive_members, "periodo"), "periodo", "left")
         .select("periodo", "member_path", verdict.alias("verdict"))
     )

@@ -1,12 +1,14 @@
 """Extract the import report from each downloaded archive."""
 
 import logging
+from collections.abc import Collection
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.links import relative_path
+from quayside.functions.periods import month_glob
 from quayside.sources import files
 from quayside.sources.archives import extract_member, find_reports, list_members
 from quayside.sources.reports import scan_reports
@@ -21,8 +23,10 @@ WARNINGS = {
 }
 
 
-def unpack_archives(spark: SparkSession, archive_dir: str, reports_dir: str) -> DataFrame:
-    """Extract the report of every ``<folder>/YYYYMM.zip`` to ``<folder>/YYYYMM/impo_YYYYMM.lst``.
+def unpack_archives(
+    spark: SparkSession, archive_dir: str, reports_dir: str, periods: Collection[str] | None = None
+) -> DataFrame:
+    """Extract the report of each ``<folder>/YYYYMM.zip`` of ``periods`` to ``<folder>/YYYYMM/impo_YYYYMM.lst``.
 
     Returns one row per ``archive`` with its ``periodo``, ``member_path``, the ``report`` below ``reports_dir``,
     the report's ``line_count`` and ``char_count``, and the ``outcome``: ``extracted``, ``skipped`` when the report
@@ -31,7 +35,7 @@ def unpack_archives(spark: SparkSession, archive_dir: str, reports_dir: str) ->
     source, target = files.qualified(spark, archive_dir), files.qualified(spark, reports_dir)
     files.make_folder(spark, target)
     archives = (
-        _list_files(spark, source, f"{'[0-9]' * 6}.zip", "archive")
+        _list_files(spark, source, f"{month_glob(periods)}.zip", "archive")
         .withColumn("periodo", F.substring("archive", -len("YYYYMM.zip"), 6))
         .withColumn("archive_path", F.concat(F.lit(f"{source}/"), "archive"))
     )

@@ -15,9 +15,11 @@ from pyspark.sql.streaming import DataStreamReader
 from quayside.errors import MissingInput
 from quayside.functions.links import relative_path
 from quayside.functions.numbers import read_decimal, read_integer, read_rounded_integer
-from quayside.operators.sequence import number_rows
+from quayside.functions.periods import month_glob
+from quayside.operators.sequence import number_rows, with_counter
 from quayside.sources import files
 from quayside.sources.schema import REPORT_COLUMNS, REPORT_SCHEMA
+from quayside.sources.scratch import materialize
 
 SEPARATOR = "'"
 HEADER_LINES = 2
@@ -64,8 +66,11 @@ def parse_records(lines: DataFrame, *keep: str) -> DataFrame:
     return _tolerant_fields(lines.where(is_record()), *keep)
 
 
-def parse_strictly(lines: DataFrame) -> DataFrame:
-    """The records with exactly 16 fields. Text stays as it is, and ``is_malformed`` marks a bad number."""
+def parse_strictly(scanned: DataFrame) -> DataFrame:
+    """Every line's fields in place of its text, so that the lines can still be numbered. Text stays as it is.
+
+    ``is_accepted`` marks what looks like a record with exactly 16 fields, and ``is_malformed`` a bad number.
+    """
     fields = F.col("fields")
     typed = _typed(fields, STRICT_READERS)
     unreadable = [
@@ -73,8 +78,18 @@ def parse_strictly(lines: DataFrame) -> DataFrame:
         for index, field in enumerate(REPORT_SCHEMA)
         if field.dataType.typeName() != "string"
     ]
-    accepted = _with_fields(lines.where(is_record() & (field_count() == FIELD_COUNT)))
-    return accepted.select("file_path", "line_no", *typed, F.greatest(*unreadable).alias("is_malformed"))
+    is_accepted = _looks_like_record() & (F.size(fields) == FIELD_COUNT)
+    marks = is_accepted.alias("is_accepted"), F.greatest(*unreadable).alias("is_malformed")
+    return _with_fields(scanned).select("*", *typed, *marks).drop("line_text", "fields")
+
+
+def report_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_path`` of each report under ``folder`` that is not empty. No file is opened."""
+    _require(spark, folder)
+    listed = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"impo_{month_glob()}.lst")
+    # A listed path is not percent-encoded, unlike that of a scan.
+    path = F.replace("path", F.lit("%"), F.lit("%25"))
+    return listed.select(relative_path(path, files.qualified(spark, folder)).alias("file_path"))
 
 
 def report_periods(spark: SparkSession, folder: str) -> list[str]:
@@ -100,6 +115,11 @@ def watch_reports(spark: SparkSession, folder: str, files_per_batch: int | None
     return _scan(spark, reader, folder)
 
 
+def lines_of(scanned: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The scanned lines of each ``file_path`` in a table, for ``number_lines``."""
+    return with_counter(scanned).join(chosen, "file_path", "left_semi")
+
+
 def number_lines(scanned: DataFrame) -> DataFrame:
     """Add ``line_no``, from 1 within each file, to scanned lines. Only whole files may have been filtered out."""
     numbered = number_rows(scanned, ["file_path"], piece="split_start")
@@ -110,7 +130,7 @@ def scanned_records(scanned: DataFrame) -> DataFrame:
     """``parse_records`` for scanned lines.
 
     Line numbers matter here only if a header line looks like a record. One light pass rules that out, and the
-    text is then parsed where it lies; otherwise it is numbered first.
+    text is then parsed where it lies; only the files that are in doubt are numbered first.
     """
     counter = F.col("counter")
     # Null where the first split has no record; all its lines then count as leading.
@@ -124,7 +144,9 @@ def scanned_records(scanned: DataFrame) -> DataFrame:
     )
     if doubtful_files.isEmpty():
         return _tolerant_fields(scanned.where(_looks_like_record()))
-    return parse_records(number_lines(scanned))
+    doubtful_files = materialize(doubtful_files, "doubtful-files")
+    plain = scanned.join(doubtful_files, "file_path", "left_anti").where(_looks_like_record())
+    return _tolerant_fields(plain).unionByName(parse_records(number_lines(lines_of(scanned, doubtful_files))))
 
 
 def _looks_like_record() -> Column:
@@ -150,12 +172,15 @@ def _typed(fields: Column, readers: FieldReaders) -> list[Column]:
 def _scan(
     spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str, periods: Collection[str] | None = None
 ) -> DataFrame:
-    if not files.exists(spark, folder):
-        raise MissingInput(f"The report folder {folder} does not exist.")
-    months = "[0-9]" * 6 if periods is None else "{" + ",".join(periods) + "}"
-    text = reader.text(folder, recursiveFileLookup=True, pathGlobFilter=f"impo_{months}.lst")
+    _require(spark, folder)
+    text = reader.text(folder, recursiveFileLookup=True, pathGlobFilter=f"impo_{month_glob(periods)}.lst")
     return text.select(
         relative_path(F.col("_metadata.file_path"), files.qualified(spark, folder)).alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
     )
+
+
+def _require(spark: SparkSession, folder: str) -> None:
+    if not files.exists(spark, folder):
+        raise MissingInput(f"The report folder {folder} does not exist.")

@@ -39,8 +39,9 @@ def register_tables(spark: SparkSession, data_dir: str) -> None:
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The plain Parquet files of a table as a stream."""
     if name == "impo" and history_table(spark, history_path(data_dir)).exists():
-        raise JobError("A maintained history replaces whole months, so it cannot be streamed. Stream the reports.")
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+        raise JobError("A maintained history replaces whole months, so its rows cannot be streamed; its versions can.")
+    # By default Spark passes over files that are a week older than the newest; no row is too late here.
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream needs a folder or a pattern. Written as a pattern, the name also finds a single file.

@@ -31,7 +31,7 @@ class Version:
     """One state of a table. Number 0 stands for a table that does not exist yet.
 
     ``folders`` lists the folders of each partition value. ``base`` is plain Parquet that was adopted in place
-    and ``replaced`` its partitions that no longer count. ``batch_id`` is the last stream batch appended.
+    and ``replaced`` the partitions that were written anew since. ``batch_id`` is the last stream batch taken in.
     """
 
     number: int = 0
@@ -40,6 +40,12 @@ class Version:
     replaced: list[str] = field(default_factory=list)
     batch_id: int = -1
 
+    def changed_since(self, earlier: Version | None) -> list[str] | None:
+        """The partitions that were added or written since an earlier version, or None if that is not all."""
+        if not earlier or earlier.base != self.base or earlier.folders.keys() - self.folders.keys():
+            return None
+        return sorted(value for value, folders in self.folders.items() if folders != earlier.folders.get(value))
+
 
 class VersionedTable:
     """A table with a fixed schema and at most one partition column, which holds text and no nulls."""
@@ -50,13 +56,17 @@ class VersionedTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = partition_by
 
-    def version(self) -> Version:
-        """The newest version."""
-        names = files.visible_names(self.spark, f"{self.path}/_versions")
+    def version(self, number: int | None = None) -> Version:
+        """The version of that number, by default the newest."""
+        names = [f"{number:010d}.json"] if number else files.visible_names(self.spark, f"{self.path}/_versions")
         if not names:
             return Version()
         return Version(**json.loads(files.read_text(self.spark, f"{self.path}/_versions/{names[-1]}")))
 
+    def watch_versions(self) -> DataFrame:
+        """A stream with a row for each version as it is published."""
+        return self.spark.readStream.text(f"{self.path}/_versions/*.json")
+
     def exists(self) -> bool:
         return files.has_content(self.spark, f"{self.path}/_versions")
 
@@ -68,7 +78,7 @@ class VersionedTable:
         """The Parquet scans behind ``read``: that of the table's own files, then that of an adopted base."""
         version = self.version()
         wanted = version.folders.keys() if partitions is None else version.folders.keys() & set(partitions)
-        own = self._scan({value: version.folders[value] for value in sorted(wanted)})
+        own = self.scan({value: version.folders[value] for value in sorted(wanted)})
         if version.base is None:
             return [own]
         is_wanted = ~F.col(self.partition_by).isin(version.replaced)
@@ -84,16 +94,26 @@ class VersionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._publish(self.version(), folders=self._write(rows), base=None, replaced=[])
+        self.overwrite_with(self.write(rows))
+
+    def overwrite_with(self, written: Folders) -> None:
+        """Make folders from earlier calls of ``write`` the whole table."""
+        self._publish(self.version(), folders=written, base=None, replaced=[], batch_id=-1)
 
     def replace_partitions(self, rows: DataFrame) -> list[str]:
         """Replace the partitions that occur in ``rows``, keep all others, and return the former."""
         before = self.version()
-        written = self._write(rows)
+        written = self.write(rows)
         if written:
             self._publish(before, folders=before.folders | written, replaced=sorted({*before.replaced, *written}))
         return sorted(written)
 
+    def merge_batch(self, merged: DataFrame, batch_id: int) -> None:
+        """Replace partitions by their rows ``merged`` with a stream's batch, unless that batch is in already."""
+        before = self.version()
+        if not self._has_batch(before, batch_id) and (written := self.write(merged)):
+            self._publish(before, folders=before.folders | written, batch_id=batch_id)
+
     def append(self, rows: DataFrame, *, check: Check | None = None, batch_id: int | None = None) -> list[str]:
         """Add rows and return the partitions they went to.
 
@@ -101,11 +121,9 @@ class VersionedTable:
         ``batch_id``, so that a batch replayed after a restart is not added again.
         """
         before = self.version()
-        if batch_id == before.batch_id:
+        if batch_id is not None and self._has_batch(before, batch_id):
             return []
-        if batch_id is not None and batch_id < before.batch_id:
-            raise JobError(f"{self.path} is ahead of the stream's checkpoint, which must have been lost or replaced.")
-        written = self._write(rows, check)
+        written = self.write(rows, check)
         if written:
             grown = {value: before.folders.get(value, []) + added for value, added in written.items()}
             last_batch = before.batch_id if batch_id is None else batch_id
@@ -119,7 +137,8 @@ class VersionedTable:
         written = (self._folders_in(f"{root}/{write}") for write in files.visible_names(self.spark, root))
         return [f"{root}/{folder}" for write in written for (folder,) in write.values() if folder not in used]
 
-    def _write(self, rows: DataFrame, check: Check | None = None) -> Folders:
+    def write(self, rows: DataFrame, check: Check | None = None) -> Folders:
+        """Store rows in new folders, which no reader sees until a version names them."""
         if files.has_content(self.spark, self.path):
             raise OutputExists(f"{self.path} holds other files. Choose a new folder, and adopt these if need be.")
         folder = files.OwnedFolder.create(self.spark, f"{self.path}/_data", "write=")
@@ -129,7 +148,7 @@ class VersionedTable:
             )
             written = self._folders_in(folder.path)
             if check:
-                check(self._scan(written))
+                check(self.scan(written))
         except Exception:
             folder.remove()
             raise
@@ -137,6 +156,15 @@ class VersionedTable:
             folder.remove()
         return written
 
+    def scan(self, folders: Folders) -> DataFrame:
+        root = f"{self.path}/_data"
+        paths = [f"{root}/{folder}" for group in folders.values() for folder in group]
+        reader = self.spark.read.schema(self.schema)
+        return (reader.option("basePath", root) if paths else reader).parquet(*paths).select(self.schema.fieldNames())
+
+    def holds(self, folder: str) -> bool:
+        return files.exists(self.spark, f"{self.path}/_data/{folder}")
+
     def _folders_in(self, path: str) -> Folders:
         write = path.rsplit("/", 1)[1]
         if self.partition_by is None:
@@ -144,11 +172,10 @@ class VersionedTable:
         names = partition_folders(self.spark, path, self.partition_by)
         return {value: [f"{write}/{name}"] for value, name in names.items()}
 
-    def _scan(self, folders: Folders) -> DataFrame:
-        root = f"{self.path}/_data"
-        paths = [f"{root}/{folder}" for group in folders.values() for folder in group]
-        reader = self.spark.read.schema(self.schema)
-        return (reader.option("basePath", root) if paths else reader).parquet(*paths).select(self.schema.fieldNames())
+    def _has_batch(self, version: Version, batch_id: int) -> bool:
+        if batch_id < version.batch_id:
+            raise JobError(f"{self.path} is ahead of the stream's checkpoint, which must have been lost or replaced.")
+        return batch_id == version.batch_id
 
     def _publish(self, before: Version, **changes: object) -> None:
         version = replace(before, number=before.number + 1, **changes)

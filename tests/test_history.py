@@ -2,6 +2,7 @@
 
 import logging
 import random
+import zipfile
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ import pytest
 
 from quayside.catalog import QUERIES
 from quayside.errors import JobError, MissingInput, OutOfOrder, OutputExists
-from quayside.plans.history import maintenance, refresh
+from quayside.plans.history import maintenance, outline, refresh, unattended
 from quayside.plans.history.compact import write_compact_history
 from quayside.plans.history.item_table import merge_reports, read_item_table, write_item_table
 from quayside.plans.history.maintenance import (
@@ -24,13 +25,13 @@ from quayside.plans.history.yearly import read_years, split_by_year, year_sizes
 from quayside.plans.ingest import convert
 from quayside.plans.ingest.discovery import MonthChoice
 from quayside.sources import files
-from quayside.sources.history import last_period, read_history
+from quayside.sources.history import last_period, monthly_files, read_history
 from quayside.sources.reports import parse_records
 from quayside.sources.schema import HISTORY_COLUMNS, HISTORY_ORDER
 from quayside.sources.tables import history_path, load_history, load_table
 from quayside.sources.versioned import VersionedTable
-from tests.awkward_tables import BOOKS
-from tests.builders import arrow_table, frame, line, row, stored_rows, write_report
+from tests.awkward_tables import BOOKS, LINK
+from tests.builders import arrow_table, frame, line, moment, row, stored_rows, write_report
 from tests.compare import assert_same_rows, sql_rows
 
 
@@ -96,11 +97,89 @@ def test_a_stopped_load_publishes_nothing_and_converts_nothing_twice(spark, repo
         build_history(spark, reports, history)
     with pytest.raises(MissingInput, match="no import history"):
         read_history(spark, history)
-    monkeypatch.delattr(convert, "scan_reports")
+    monkeypatch.delattr(maintenance, "scan_reports")
     build_history(spark, reports, history)
     assert items_in(spark, history) == LOADED
 
 
+def test_a_restarted_load_leaves_no_file_but_the_history(spark, reports, history, stop_once, monkeypatch):
+    monkeypatch.setattr(convert, "MONTHS_PER_JOB", 1)
+    with stop_once(maintenance, "publish_json", after=True):
+        build_history(spark, reports, history)
+    first_month = data_files(history)
+    build_history(spark, reports, history)
+    assert first_month and first_month.items() < data_files(history).items()
+    assert len(data_files(history)) == len(read_history(spark, history).inputFiles())
+    assert items_in(spark, history) == LOADED
+
+
+def test_a_forced_load_converts_everything_but_nothing_twice(spark, reports, history, stop_once, monkeypatch):
+    build_history(spark, reports, history, keep_monthly=True)
+    write_report(Path(reports, "a"), "202312", [line("202312", num_item=7)])
+    with stop_once(VersionedTable, "_publish"):
+        build_history(spark, reports, history, force=True)
+    assert items_in(spark, history) == LOADED
+    monkeypatch.delattr(maintenance, "scan_reports")
+    build_history(spark, reports, history, force=True)
+    assert items_in(spark, history) == [("202312", 7), *LOADED[1:]]
+
+
+def test_a_month_that_has_lost_its_records_leaves_no_rows(spark, tmp_path, reports, history):
+    monthly = str(tmp_path / "monthly")
+    convert.convert_reports(spark, reports, monthly)
+    write_report(Path(reports, "a"), "202312", [])
+    assert build_history(spark, reports, history, monthly_dir=monthly).row_count == len(LOADED)
+    build_history(spark, reports, history, monthly_dir=monthly, force=True)
+    assert items_in(spark, history) == LOADED[1:]
+    convert.convert_reports(spark, reports, monthly, force=True)
+    assert list(monthly_files(spark, monthly)) == ["202401"]
+
+
+def test_outlines(spark):
+    kept = [row("202401", "B", arancel_monto=1.5), row("202401", "A", arancel_monto=2.0), row("202401", None)]
+    before = frame(spark, [*kept, row("202402"), row("202402")])
+    after = frame(spark, [*kept, row("202402", "C", arancel_monto=None), row("202403", "D"), row("202403", "D")])
+    assert sorted(outline.load_outline(after).collect()) == [
+        ("202401", 3, 2, 8.5, "A", "B"),
+        ("202402", 1, 1, None, "C", "C"),
+        ("202403", 2, 1, 10, "D", "D"),
+    ]
+    assert sorted(outline.update_outline(after, ["202403"]).collect()) == [
+        ("202401", False, 3, 2, 8.5),
+        ("202402", False, 1, 1, None),
+        ("202403", True, 2, 1, 10),
+    ]
+    assert sorted(outline.reload_outline(before, after, ["202402", "202403"]).collect()) == [
+        ("202401", "kept", 3, 3, 8.5),
+        ("202402", "replaced", 2, 1, None),
+        ("202403", "added", 0, 2, 10),
+    ]
+
+
+def test_an_unattended_update_skips_bad_months_and_resumes(spark, tmp_path, history, stop_once, monkeypatch, caplog):
+    periods = [f"20240{month}" for month in range(1, 6)]
+    links = "".join(f'<a href="{LINK.format(period)}">' for period in periods[:4])
+    pages = frame(spark, [(1, moment(2024, 6, 1), "page", links)], "listing_pages")
+    for period in ("202401", "202403", "202404", "202405"):
+        with zipfile.ZipFile(tmp_path / f"{period}.zip", "w") as archive:
+            archive.write(write_report(tmp_path / "text", period, [line(period)] * 2), f"impo_{period}.lst")
+    (tmp_path / "text/202403.zip").write_text("a damaged second archive, made up for the test")
+
+    def run():
+        return sorted(unattended.update_from_archives(pages, str(tmp_path), history).collect())
+
+    monkeypatch.setattr(convert, "MONTHS_PER_JOB", 3)
+    with stop_once(unattended, "update_history", after=True):
+        run()
+    first_month = data_files(history)
+    loaded = [("202401", "old", 2, 1), ("202402", "no_archive", 0, 0), ("202403", "no_report", 0, 0)]
+    assert run() == [*loaded, ("202404", "loaded", 2, 1)]
+    assert "202402 is published, but its archive is missing" in caplog.text
+    everything = data_files(history)
+    assert first_month.items() < everything.items()
+    assert {outcome for _, outcome, *_ in run()} == {"old"} and data_files(history) == everything
+
+
 def test_an_update_appends_later_months_only_and_rewrites_nothing(spark, reports, history, stop_once):
     assert update_history(spark, reports, history).written == ["202312", "202401"]
     stored = data_files(history)
@@ -194,12 +273,14 @@ def test_a_refresh_resumes_after_a_stop_and_rewrites_only_changed_years(spark, t
     assert sorted(refresh.refresh_all(spark, reports, history, out).collect()) == expected
 
     last_year = data_files(f"{out}/impo_by_year/year_no=2023")
+    compact = data_files(f"{out}/impo_compact")
     write_report(Path(reports), "202402", [line("202402", num_item=3, pos_ncm="2716.00.00")])
-    with stop_once(refresh, "summarise_items"):
+    with stop_once(refresh, "summarise_stored"):
         refresh.refresh_all(spark, reports, history, out)
     expected = [(2023, 1, None, 0, None), (2024, 4, 200, 2, 100)]
     assert sorted(refresh.refresh_all(spark, reports, history, out).collect()) == expected
     assert data_files(f"{out}/impo_by_year/year_no=2023") == last_year
+    assert {path.parent.name for path in data_files(f"{out}/impo_compact").keys() - compact} == {"periodo=202402"}
 
     outputs = data_files(out)
     assert sorted(refresh.refresh_all(spark, reports, history, out).collect()) == expected

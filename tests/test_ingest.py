@@ -11,6 +11,7 @@ from quayside.plans.ingest.audit import audit_lines
 from quayside.plans.ingest.convert import convert_reports, convert_reports_strictly
 from quayside.plans.ingest.discovery import MonthChoice
 from quayside.plans.ingest.unpack import unpack_archives
+from quayside.sources import files
 from quayside.sources.history import choose_source, monthly_files
 from quayside.sources.reports import number_lines, scan_reports, scanned_records
 from tests.builders import HEADER, frame, line, row, stored_rows, write_report
@@ -62,8 +63,9 @@ def test_tolerant_reading(spark, tmp_path):
 @pytest.mark.parametrize("header", [HEADER, [line(), HEADER[1]], [HEADER[0], line()], ["x" * 5000, line()], ["", ""]])
 def test_exactly_two_header_lines_are_skipped_whatever_they_hold(spark, many_tasks, tmp_path, header):
     write_report(tmp_path, "202401", [line(num_item=number) for number in range(100, 160)], header)
+    write_report(tmp_path, "202402", [line(num_item=160)])
     records = scanned_records(scan_reports(spark, str(tmp_path)))
-    assert sorted(record.num_item for record in records.collect()) == list(range(100, 160))
+    assert sorted(record.num_item for record in records.collect()) == list(range(100, 161))
 
 
 def test_converted_months_are_skipped_unless_forced(spark, tmp_path):
@@ -108,6 +110,22 @@ def test_strict_conversion_refuses_whole_files(spark, tmp_path, caplog):
     assert converted(force=True) == [("b/impo_202401.lst", 3, "DOL")]
 
 
+def test_strict_conversion_of_hundreds_of_files_takes_one_step(spark, tmp_path, monkeypatch):
+    reports, out = tmp_path / "reports 1%", str(tmp_path / "out")
+    names = [f"año {number}%20+" for number in range(300)]
+    for name in names[:200]:
+        write_report(reports / name, "202401", [line()], header=[line(num_item="x")] * 2)
+    convert_reports_strictly(spark, str(reports), out)
+    for name in names:
+        write_report(reports / name, "202401", ["", line()])
+
+    moves, move = [], files.move
+    monkeypatch.setattr(files, "move", lambda *arguments: moves.append(move(*arguments)))
+    rows = convert_reports_strictly(spark, str(reports), out).rows.select("file_path", "line_no").collect()
+    assert_same_rows(rows, [(f"{name}/impo_202401.lst", 3 + (place >= 200)) for place, name in enumerate(names)])
+    assert len(moves) == 1
+
+
 def test_rejected_lines_go_to_quarantine(spark, tmp_path):
     write_report(tmp_path / "reports", "202401", [line(), "torn line"])
     audit = audit_lines(number_lines(scan_reports(spark, str(tmp_path / "reports"))), str(tmp_path))
