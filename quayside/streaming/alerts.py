@@ -1,12 +1,14 @@
 """Alerts on a stream of report lines: watched goods, unusual prices, and importers that take up a product."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.codes import ncm6
 from quayside.functions.names import standard_name
 from quayside.operators.items import ITEM
-from quayside.operators.joins import join_nulls_alike, keys_among
+from quayside.operators.joins import join_nulls_alike, join_summary, keys_among
 from quayside.operators.quantiles import fences, passes_fence
 from quayside.plans.analysis.prices import PRODUCT, priced, product_quartiles
 from quayside.plans.exports.watchlist import watched_rows
@@ -19,49 +21,50 @@ WATCH_ALERTS_SCHEMA = (
     "destinacion string, num_item int, ncm6 string, periodo string, importer string, fob_usd double, "
     "received_at timestamp"
 )
+PRICE_ALERTS_SCHEMA = (
+    "destinacion string, num_item int, pos_ncm string, unidad_medida string, unit_price double, "
+    "low_fence double, high_fence double"
+)
 PAIR = ["importer", "ncm6"]
+# Pairs are stored in this many partitions by their hash, so that a small batch leaves most of them alone.
+PAIR_SHARDS = 32
 SIGHTINGS_SCHEMA = (
-    "importer string, ncm6 string, destinacion string, periodo string, received_at timestamp, new_importer boolean"
+    "importer string, ncm6 string, destinacion string, periodo string, received_at timestamp, new_importer boolean, "
+    "shard string"
 )
 NEW_PAIRS_SCHEMA = (
     "importer string, ncm6 string, first_period string, first_received_at timestamp, "
-    "declaration_count bigint, new_importer boolean"
+    "declaration_count bigint, new_importer boolean, shard string"
 )
 
 
 def raise_watchlist_alerts(lines: DataFrame, codes: DataFrame, folder: str) -> DataFrame:
     """Append one alert per item on a watched code, from its first matching record, and return all alerts.
 
-    The stored alerts are the memory of what was raised, so an item stays silent however much later it returns.
-    Files must reach the stream in the order in which they were received.
+    The batches of a backlog need not follow the order of arrival, so each only notes its matches, and the alerts are
+    raised once the backlog is through. The stored alerts keep an item silent however much later it returns.
     """
-    alerts = VersionedTable(lines.sparkSession, f"{folder}/watchlist_alerts", WATCH_ALERTS_SCHEMA)
-    record = F.struct(
-        "received_at",
-        "file_path",
-        "line_no",
-        "ncm6",
-        "periodo",
-        F.col("nombre_importador").alias("importer"),
-        F.col("fob_unitario_usd").alias("fob_usd"),
-    )
-
-    def append_unseen(matches: DataFrame, batch_id: int) -> None:
-        firsts = matches.groupBy(*ITEM).agg(F.min("record").alias("record")).select(*ITEM, "record.*")
-        firsts = materialize(firsts, "batch-matches")
-        raised = keys_among(alerts.read(), firsts, ITEM)
-        alerts.append(join_nulls_alike(firsts, raised, ITEM, "left_anti"), batch_id=batch_id)
-
-    matches = watched_rows(parse_records(lines, "received_at", "file_path", "line_no"), codes)
-    writer = matches.select(*ITEM, record.alias("record")).writeStream.foreachBatch(append_unseen)
-    run_until_idle(writer, folder, appends_to=alerts)
+    spark = lines.sparkSession
+    noted = VersionedTable(spark, f"{folder}/noted_matches", WATCH_ALERTS_SCHEMA + ", file_path string, line_no bigint")
+    alerts = VersionedTable(spark, f"{folder}/watchlist_alerts", WATCH_ALERTS_SCHEMA)
+
+    def firsts(matches: DataFrame) -> DataFrame:
+        record = F.struct("received_at", "file_path", "line_no", "ncm6", "periodo", "importer", "fob_usd")
+        return matches.groupBy(*ITEM).agg(F.min(record).alias("record")).select(*ITEM, "record.*")
+
+    records = watched_rows(parse_records(lines, "received_at", "file_path", "line_no"), codes)
+    named = records.withColumnsRenamed({"nombre_importador": "importer", "fob_unitario_usd": "fob_usd"})
+    run_until_idle(named.select(noted.schema.fieldNames()), lambda batch, _: noted.append(firsts(batch)), folder)
+    if noted.version().folders:
+        _append_unseen(alerts, firsts(noted.read()), ITEM)
+        noted.overwrite_with({})
     return alerts.read()
 
 
 def raise_price_alerts(lines: DataFrame, history: DataFrame, folder: str) -> DataFrame:
     """Append each reported price beyond the fences that the history gives its product, and return all alerts.
 
-    Repeats are dropped after the test, so the state holds only the alerts.
+    The stored alerts are the memory of what was raised, so the stream itself has no state.
     """
     spark, fob = lines.sparkSession, F.col("fob_unitario_usd")
 
@@ -70,46 +73,57 @@ def raise_price_alerts(lines: DataFrame, history: DataFrame, folder: str) -> Dat
         quartiles = product_quartiles(materialize(priced(history, fob).distinct(), "unit-prices"))
         return quartiles.select(*PRODUCT, low.alias("low_fence"), high.alias("high_fence"))
 
-    prices = priced(parse_records(lines), fob)
-    alerts = (
-        prices.join(fixed_input(spark, folder, "price_fences", product_fences), PRODUCT)
-        .where(passes_fence(F.col("unit_price"), F.col("low_fence"), F.col("high_fence")))
-        .select(*prices.columns, "low_fence", "high_fence")
-        .dropDuplicates(prices.columns)
-    )
-    path = f"{folder}/price_alerts"
-    run_until_idle(alerts.writeStream.format("parquet").option("path", path), folder)
-    return spark.read.schema(alerts.schema).parquet(path)
+    limits = fixed_input(spark, folder, "price_fences", product_fences)
+    alerts = VersionedTable(spark, f"{folder}/price_alerts", PRICE_ALERTS_SCHEMA)
+
+    def check(prices: DataFrame, _: int) -> None:
+        # As a join of the batch session, this one is adaptive and splits a hot product.
+        is_unusual = passes_fence(F.col("unit_price"), F.col("low_fence"), F.col("high_fence"))
+        _append_unseen(alerts, limits.join(prices, PRODUCT).where(is_unusual).distinct(), prices.columns)
+
+    run_until_idle(priced(parse_records(lines), fob), check, folder)
+    return alerts.read()
 
 
 def track_new_products(lines: DataFrame, history: DataFrame, folder: str) -> DataFrame:
     """Keep the pairs of importer and product that the history never had current, and return them.
 
-    Each batch logs the declarations in which it saw a new pair, and the pairs are summed up from that log, so a
-    declaration that spans batches counts once.
+    Each batch logs the declarations in which it saw a new pair, and only those pairs are summed up again from the
+    log, so a declaration that spans batches counts once.
     """
     spark = lines.sparkSession
     pair = [standard_name().alias("importer"), ncm6().alias("ncm6")]
     known = fixed_input(spark, folder, "known_pairs", lambda: history.select(*pair).distinct())
-    sightings = VersionedTable(spark, f"{folder}/sightings", SIGHTINGS_SCHEMA)
-    new_pairs = VersionedTable(spark, f"{folder}/new_pairs", NEW_PAIRS_SCHEMA)
+    sightings = VersionedTable(spark, f"{folder}/sightings", SIGHTINGS_SCHEMA, partition_by="shard")
+    new_pairs = VersionedTable(spark, f"{folder}/new_pairs", NEW_PAIRS_SCHEMA, partition_by="shard")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        seen = materialize(batch.distinct(), "batch-pairs")
-        traders = keys_among(known, seen, ["importer"]).withColumn("new_importer", F.lit(False))
-        unknown = seen.join(keys_among(known, seen, PAIR), PAIR, "left_anti").join(traders, "importer", "left")
-        sightings.append(unknown.fillna({"new_importer": True}), batch_id=batch_id)
-        new_pairs.overwrite(
-            sightings.read()
-            .groupBy(*PAIR, "new_importer")
-            .agg(
-                F.min("periodo").alias("first_period"),
-                F.min("received_at").alias("first_received_at"),
-                F.count_distinct("destinacion").alias("declaration_count"),
-            )
+        unknown = materialize(_unknown_pairs(materialize(batch.distinct(), "batch-pairs"), known), "batch-sightings")
+        shards = [row.shard for row in unknown.select("shard").distinct().collect()]
+        sightings.append(unknown.hint("rebalance", "shard"), batch_id=batch_id)
+        touched = sightings.read(shards).join(unknown, PAIR, "left_semi").groupBy(*PAIR, "new_importer", "shard")
+        renewed = touched.agg(
+            F.min("periodo").alias("first_period"),
+            F.min("received_at").alias("first_received_at"),
+            F.count_distinct("destinacion").alias("declaration_count"),
         )
+        others = new_pairs.read(shards).join(unknown, PAIR, "left_anti")
+        new_pairs.replace_partitions(others.unionByName(renewed).hint("rebalance", "shard"))
 
     records = parse_records(lines, "received_at").select(*pair, "destinacion", "periodo", "received_at")
-    named = records.where((F.col("importer") != "") & (F.col("ncm6") != ""))
-    run_until_idle(named.writeStream.foreachBatch(update), folder, appends_to=sightings)
-    return new_pairs.read()
+    run_until_idle(records.where((F.col("importer") != "") & (F.col("ncm6") != "")), update, folder, sightings)
+    return new_pairs.read().drop("shard")
+
+
+def _unknown_pairs(seen: DataFrame, known: DataFrame) -> DataFrame:
+    traders = keys_among(known, seen, ["importer"]).withColumn("new_importer", F.lit(False))
+    unknown = join_summary(seen, keys_among(known, seen, PAIR), PAIR, "left_anti")
+    shard = F.pmod(F.xxhash64(*PAIR), F.lit(PAIR_SHARDS)).cast("string")
+    return join_summary(unknown, traders, ["importer"], "left").fillna(True).withColumn("shard", shard)
+
+
+def _append_unseen(alerts: VersionedTable, found: DataFrame, key: Sequence[str]) -> None:
+    """Append the rows whose key has no alert yet, which makes a replay harmless."""
+    found = materialize(found, "batch-alerts")
+    if not found.isEmpty():
+        alerts.append(join_nulls_alike(found, keys_among(alerts.read(), found, key), key, "left_anti"))

@@ -1,26 +1,39 @@
-"""Append each report file that appears in a folder to the history, exactly once."""
+"""Add each report file that appears in a folder to the history, exactly once."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quayside.errors import OutputExists
+from quayside.operators.months import periods_in
 from quayside.plans.history.order import in_history_order
 from quayside.sources.history import history_table
-from quayside.sources.reports import scanned_records, watch_reports
-from quayside.streaming.runner import run_until_idle
+from quayside.sources.reports import scan_reports, scanned_records, watch_reports
+from quayside.sources.scratch import materialize
+from quayside.streaming.runner import FILES_PER_BATCH, run_until_idle
 
 
 def ingest_new_reports(
-    spark: SparkSession, reports_dir: str, history_path: str, files_per_batch: int | None = None
+    spark: SparkSession, reports_dir: str, history_path: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Load the files not seen by earlier runs, whatever their month, and return the history.
 
-    Only this job's own runs count, so the folder must not hold reports that were loaded another way. A file is
-    known by its path, so a corrected report must go through ``reload_months`` instead.
+    The months that a batch touches are sorted again with it, and no others are written. The stream knows only its
+    own runs, so it refuses a history that was loaded another way. A file is known by its path, so a corrected report
+    must go through ``reload_months``. That may take in files that the stream has yet to see, which is why a further
+    file of a reloaded month reloads the month again instead of being added.
     """
     history = history_table(spark, history_path)
+    if history.exists() and history.version().batch_id < 0:
+        raise OutputExists(f"{history_path} was not loaded by watching, which would load its reports again. Update it.")
 
-    def append(scanned: DataFrame, batch_id: int) -> None:
-        history.append(in_history_order(scanned_records(scanned)), batch_id=batch_id)
+    def merge(scanned: DataFrame, batch_id: int) -> None:
+        records = materialize(scanned_records(scanned), "batch-records")
+        touched = set(periods_in(records))
+        reloaded = touched & set(history.version().replaced)
+        merged = history.read(touched - reloaded).unionByName(records.where(~F.col("periodo").isin(list(reloaded))))
+        if reloaded:
+            merged = merged.unionByName(scanned_records(scan_reports(spark, reports_dir, reloaded)))
+        history.merge_batch(in_history_order(merged), batch_id)
 
-    arrivals = watch_reports(spark, reports_dir, files_per_batch)
-    run_until_idle(arrivals.writeStream.foreachBatch(append), history_path, appends_to=history)
+    run_until_idle(watch_reports(spark, reports_dir, files_per_batch), merge, history_path, history)
     return history.read()

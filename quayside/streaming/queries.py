@@ -2,37 +2,52 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.sources.history import history_table
 from quayside.sources.scratch import scratch_folder
-from quayside.sources.tables import load_history, stream_table
+from quayside.sources.tables import history_path, load_history, stream_table
 from quayside.sources.watchlist import load_watchlist
 from quayside.streaming.alerts import raise_price_alerts, raise_watchlist_alerts, track_new_products
-from quayside.streaming.totals import update_delivery_windows, update_monthly_totals
+from quayside.streaming.runner import FILES_PER_BATCH
+from quayside.streaming.totals import follow_monthly_totals, update_delivery_windows, update_monthly_totals
 
 
-def stream_monthly_item_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Monthly FOB totals kept current while tax rows stream in, each item counted once."""
-    return update_monthly_totals(stream_table(spark, data_dir, "impo"), out_dir or scratch_folder(spark, "stream"))
+def stream_monthly_item_totals(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Monthly FOB totals kept current while tax rows stream in or months are loaded, each item counted once."""
+    maintained, out_dir = history_table(spark, history_path(data_dir)), out_dir or scratch_folder(spark, "stream")
+    if maintained.exists():
+        return follow_monthly_totals(maintained, out_dir)
+    return update_monthly_totals(stream_table(spark, data_dir, "impo", files_per_batch), out_dir)
 
 
-def stream_delivery_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_delivery_windows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """How many records arrive each day, for which month, and how late."""
-    lines = stream_table(spark, data_dir, "report_lines")
+    lines = stream_table(spark, data_dir, "report_lines", files_per_batch)
     return update_delivery_windows(lines, out_dir or scratch_folder(spark, "stream"))
 
 
-def stream_watchlist_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_watchlist_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """One alert per arriving item on a watched tariff code."""
-    lines = stream_table(spark, data_dir, "report_lines")
+    lines = stream_table(spark, data_dir, "report_lines", files_per_batch)
     return raise_watchlist_alerts(lines, load_watchlist(spark, data_dir), out_dir or scratch_folder(spark, "stream"))
 
 
-def stream_price_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_price_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Arriving items whose unit price lies outside the range that the history shows for their product."""
-    lines = stream_table(spark, data_dir, "report_lines")
+    lines = stream_table(spark, data_dir, "report_lines", files_per_batch)
     return raise_price_alerts(lines, load_history(spark, data_dir), out_dir or scratch_folder(spark, "stream"))
 
 
-def stream_new_importer_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_new_importer_products(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Each importer that starts buying a product it never had in the history."""
-    lines = stream_table(spark, data_dir, "report_lines")
+    lines = stream_table(spark, data_dir, "report_lines", files_per_batch)
     return track_new_products(lines, load_history(spark, data_dir), out_dir or scratch_folder(spark, "stream"))

@@ -3,22 +3,33 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.errors import MissingInput
 from quayside.sources import files
+from quayside.sources.scratch import temporary_scratch
 from quayside.sources.sinks import publish_parquet
 from quayside.sources.versioned import VersionedTable
 
+# A stop loses the work on this many files at most, however long the backlog.
+FILES_PER_BATCH = 256
 
-def run_until_idle(writer: DataStreamWriter, folder: str, appends_to: VersionedTable | None = None) -> None:
+
+def run_until_idle(
+    arrivals: DataFrame,
+    process: Callable[[DataFrame, int], None],
+    folder: str,
+    writes_to: VersionedTable | None = None,
+    output_mode: str = "append",
+) -> None:
     """Process everything that has arrived, in as many batches as the source allows, and stop.
 
-    A table that the batches are appended to knows them by number, which means nothing without their checkpoint.
+    The scratch tables of a batch are released when it ends. A table that takes in the batches knows them by number,
+    which means nothing without their checkpoint.
     """
     checkpoint = f"{folder}/_checkpoint"
-    if appends_to and appends_to.version().batch_id >= 0 and not files.exists(appends_to.spark, checkpoint):
-        raise MissingInput(f"{appends_to.path} was written by a stream whose checkpoint {checkpoint} is gone.")
+    if writes_to and writes_to.version().batch_id >= 0 and not files.exists(writes_to.spark, checkpoint):
+        raise MissingInput(f"{writes_to.path} was written by a stream whose checkpoint {checkpoint} is gone.")
+    writer = arrivals.writeStream.outputMode(output_mode).foreachBatch(temporary_scratch()(process))
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -34,4 +45,5 @@ def fixed_input(spark: SparkSession, folder: str, name: str, build: Callable[[],
     """
     if files.exists(spark, f"{folder}/{name}"):
         return spark.read.parquet(f"{folder}/{name}")
-    return publish_parquet(build(), folder, name).rows
+    with temporary_scratch():
+        return publish_parquet(build(), folder, name).rows

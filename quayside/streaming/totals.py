@@ -11,7 +11,7 @@ from quayside.sources.scratch import materialize
 from quayside.sources.versioned import VersionedTable
 from quayside.streaming.runner import run_until_idle
 
-ITEM_PARTS_SCHEMA = "periodo string, destinacion string, num_item int, fob_usd double, row_count bigint"
+ITEMS_SCHEMA = "periodo string, destinacion string, num_item int, fob_usd double, row_count bigint"
 MONTH_TOTALS_SCHEMA = "periodo string, row_count bigint, item_count bigint, fob_usd double"
 DAY_SECONDS = 86_400
 
@@ -20,36 +20,43 @@ def update_monthly_totals(rows: DataFrame, folder: str) -> DataFrame:
     """Keep rows, items and FOB per month current from a stream of history rows, and return them.
 
     A later row can raise the value of any earlier item, so no item may ever be forgotten. That is too much for
-    the state store. Each batch's items are logged to a table instead, and only the months that a batch touches
-    are added up again, from the files that hold those months.
+    the state store. The items are kept in a table by month instead, and a batch reads, merges and adds up again
+    only the months that it touches.
     """
     spark = rows.sparkSession
-    parts = VersionedTable(spark, f"{folder}/item_parts", ITEM_PARTS_SCHEMA)
+    items = VersionedTable(spark, f"{folder}/items", ITEMS_SCHEMA, partition_by="periodo")
     totals = VersionedTable(spark, f"{folder}/monthly_totals", MONTH_TOTALS_SCHEMA)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        items = materialize(collapse_items(batch, MONTH_ITEM, row_count=F.count("*")), "batch-items")
-        is_touched = F.col("periodo").isin(periods_in(items))
-        parts.append(items, batch_id=batch_id)
-        renewed = (
-            parts.read()
-            .where(is_touched)
-            .groupBy(*MONTH_ITEM)
-            .agg(F.sum("row_count").alias("row_count"), F.max("fob_usd").alias("fob_usd"))
-            .groupBy("periodo")
-            .agg(
-                F.sum("row_count").alias("row_count"),
-                F.count("*").alias("item_count"),
-                F.sum("fob_usd").alias("fob_usd"),
-            )
-        )
-        totals.overwrite(totals.read().where(~is_touched).unionByName(renewed))
+        arrived = materialize(_counted_items(batch), "batch-items")
+        touched = periods_in(arrived)
+        parts = items.read(touched).unionByName(arrived).groupBy(*MONTH_ITEM)
+        merged = parts.agg(F.sum("row_count").alias("row_count"), F.max("fob_usd").alias("fob_usd"))
+        items.merge_batch(merged.hint("rebalance", "periodo"), batch_id)
+        totals.overwrite(_other_months(totals, touched).unionByName(_month_totals(items.read(touched))))
 
     # Columns are chosen on the stream, because Spark cannot prune its scan from inside a batch.
-    run_until_idle(rows.select(*MONTH_ITEM, "fob_unitario_usd").writeStream.foreachBatch(update), folder, parts)
+    run_until_idle(rows.select(*MONTH_ITEM, "fob_unitario_usd"), update, folder, items)
     return totals.read()
 
 
+def follow_monthly_totals(history: VersionedTable, folder: str) -> DataFrame:
+    """The same totals for a maintained history, whose months may also be replaced.
+
+    What streams in is the history's versions, and each batch adds up the months that differ from the version shown.
+    """
+    totals = VersionedTable(history.spark, f"{folder}/monthly_totals", f"{MONTH_TOTALS_SCHEMA}, version int")
+
+    def update(*_: object) -> None:
+        current, shown = history.version(), totals.read().agg(F.max("version")).first()[0]
+        changed = current.changed_since(history.version(shown) if shown else None)
+        renewed = _month_totals(_counted_items(history.read(changed))).withColumn("version", F.lit(current.number))
+        totals.overwrite(renewed if changed is None else _other_months(totals, changed).unionByName(renewed))
+
+    run_until_idle(history.watch_versions(), update, folder)
+    return totals.read().drop("version")
+
+
 def update_delivery_windows(lines: DataFrame, folder: str) -> DataFrame:
     """Count a stream of report lines per UTC day of arrival and month reported, and return the windows.
 
@@ -71,6 +78,19 @@ def update_delivery_windows(lines: DataFrame, folder: str) -> DataFrame:
         )
     )
     table = VersionedTable(lines.sparkSession, f"{folder}/delivery_windows", windows.schema)
-    writer = windows.writeStream.outputMode("complete").foreachBatch(lambda batch, _: table.overwrite(batch))
-    run_until_idle(writer, folder)
+    run_until_idle(windows, lambda batch, _: table.overwrite(batch), folder, output_mode="complete")
     return table.read()
+
+
+def _counted_items(rows: DataFrame) -> DataFrame:
+    return collapse_items(rows, MONTH_ITEM, row_count=F.count("*"))
+
+
+def _month_totals(items: DataFrame) -> DataFrame:
+    return items.groupBy("periodo").agg(
+        F.sum("row_count").alias("row_count"), F.count("*").alias("item_count"), F.sum("fob_usd").alias("fob_usd")
+    )
+
+
+def _other_months(totals: VersionedTable, periods: list[str]) -> DataFrame:
+    return totals.read().where(~F.col("periodo").isin(periods))

@@ -9,13 +9,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from quayside.errors import JobError
+from quayside.plans.history.maintenance import reload_months, update_history
+from quayside.plans.history.order import history_descents
+from quayside.sources import files
 from quayside.sources.history import history_table
+from quayside.sources.scratch import checkpoint_root
 from quayside.sources.tables import stream_table
 from quayside.sources.versioned import VersionedTable
 from quayside.streaming import expected_sql, queries
 from quayside.streaming.ingest import ingest_new_reports
 from quayside.streaming.totals import update_monthly_totals
-from tests.builders import arrow_table, frame, line, row, write_report
+from tests.builders import arrow_table, file_lines, frame, line, moment, row, write_report
 from tests.compare import assert_matches_sql
 
 JOBS = [
@@ -43,6 +47,10 @@ def three_waves(job, rows: list[dict]) -> list[list[dict]]:
     return [first, second, [r for lines in rest for r in lines]]
 
 
+def stored_files(folder: Path) -> set[Path]:
+    return set(folder.rglob("part-*"))
+
+
 def forget_last_commit(folder: Path) -> None:
     """Leave the checkpoint as a stop would, after a batch was written but before Spark noted it."""
     last = max(folder.glob("_checkpoint/commits/[0-9]*"))
@@ -64,6 +72,7 @@ def test_batches_and_a_replay_do_not_change_the_result(spark, awkward_dir, tmp_p
             forget_last_commit(out)
     assert not result.isEmpty()
     assert_matches_sql(result, str(data_dir), sql)
+    assert (out / "_checkpoint/state").exists() == (job is queries.stream_delivery_windows)
 
 
 def test_a_later_row_raises_its_item_even_across_a_stop_between_the_two_tables(spark, tmp_path, stop_once):
@@ -87,7 +96,7 @@ def test_each_report_file_is_ingested_once_however_late(spark, tmp_path, stop_on
 
     write_report(reports / "a", "202401", [line(), line()])
     write_report(reports / "b", "202401", [line(num_item=2)], header=[line(num_item=99)] * 2)
-    with stop_once(VersionedTable, "append", after=True):
+    with stop_once(VersionedTable, "merge_batch", after=True):
         run()
     loaded = [("202401", 1), ("202401", 1), ("202401", 2)]
     assert run() == loaded
@@ -97,6 +106,63 @@ def test_each_report_file_is_ingested_once_however_late(spark, tmp_path, stop_on
     assert run() == run() == [("201809", 1), *loaded]
 
 
+def test_watching_keeps_the_order_and_never_doubles_what_other_jobs_load(spark, tmp_path):
+    reports, watched, loaded = tmp_path / "reports", str(tmp_path / "watched"), str(tmp_path / "loaded")
+    for declaration in "BA":
+        write_report(reports / declaration, "202401", [line("202401", declaration)])
+        ingest_new_reports(spark, str(reports), watched)
+    assert history_descents(spark, watched) == 0
+    with pytest.raises(JobError, match="Watch instead"):
+        update_history(spark, str(reports), watched)
+    write_report(reports / "C", "202401", [line("202401", "C")])
+    reload_months(spark, str(reports), watched)
+    assert ingest_new_reports(spark, str(reports), watched).count() == 3
+
+    update_history(spark, str(reports), loaded)
+    with pytest.raises(JobError, match="not loaded by watching"):
+        ingest_new_reports(spark, str(reports), loaded)
+
+
+def test_monthly_totals_follow_a_maintained_history(spark, tmp_path):
+    def run():
+        return sorted(queries.stream_monthly_item_totals(spark, str(tmp_path), str(tmp_path / "out")).collect())
+
+    history = history_table(spark, str(tmp_path / "impo.parquet"))
+    history.overwrite(frame(spark, [row(), row(), row("202402")]))
+    assert run() == [("202401", 2, 1, 100), ("202402", 1, 1, 100)]
+    history.replace_partitions(frame(spark, [row(fob_unitario_usd=5.0), row("202403")]))
+    assert run() == [("202401", 1, 1, 5), ("202402", 1, 1, 100), ("202403", 1, 1, 100)]
+    history.overwrite(frame(spark, [row("202404")]))
+    assert run() == [("202404", 1, 1, 100)]
+
+
+def test_a_small_late_batch_rewrites_only_what_it_touches_and_leaves_no_scratch(spark, tmp_path):
+    def run(periods, importers):
+        deliver(tmp_path, "impo", [row(period) for period in periods])
+        lines = [line(nombre_importador=f"IMPORTER {number}") for number in importers]
+        deliver(tmp_path, "report_lines", file_lines("a/impo_202401.lst", moment(2024, 2, 1), lines))
+        queries.stream_monthly_item_totals(spark, str(tmp_path), str(tmp_path / "totals"))
+        assert queries.stream_new_importer_products(spark, str(tmp_path), str(tmp_path / "pairs")).count() == 6
+        return stored_files(tmp_path / "totals/items"), stored_files(tmp_path / "pairs/new_pairs")
+
+    scratch = files.visible_names(spark, checkpoint_root(spark))
+    items, pairs = run(["202401", "202402", "202403"], range(6))
+    more_items, more_pairs = run(["202401"], [0])
+    assert [path.parent.name for path in more_items - items] == ["periodo=202401"]
+    assert len(more_pairs - pairs) == 1 < len(pairs)
+    assert files.visible_names(spark, checkpoint_root(spark)) == scratch
+
+
+def test_the_batches_of_a_backlog_may_come_out_of_order(spark, tmp_path):
+    for day in (3, 1, 2):
+        lines = file_lines(f"{day}/impo_202401.lst", moment(2024, 2, day), [line(fob_unitario_usd=day)])
+        deliver(tmp_path, "report_lines", lines)
+    deliver(tmp_path, "watchlist_lines", [(1, "850440")])
+    alerts = queries.stream_watchlist_alerts(spark, str(tmp_path), str(tmp_path / "out"), files_per_batch=1)
+    assert [alert.fob_usd for alert in alerts.collect()] == [1]
+    assert len(list(tmp_path.glob("out/_checkpoint/commits/[0-9]*"))) == 3
+
+
 def test_a_stream_does_not_start_over_on_a_table_that_it_has_filled(spark, tmp_path):
     history = str(tmp_path / "impo.parquet")
     history_table(spark, history).append(frame(spark, [row()]), batch_id=0)
