@@ -32,6 +32,12 @@ def dollars(value: str) -> str:
     return rounded(rounded(value, 2), 0)
 
 
+def with_enye(name: str) -> str:
+    """Applied twice, because one match uses up the letter that the next one starts with."""
+    arguments = r"'([A-Za-z])\?([A-Za-z])', '\1Ñ\2', 'g'"
+    return f"regexp_replace(regexp_replace({name}, {arguments}), {arguments})"
+
+
 def _number(field: int) -> str:
     text = f"trim(f[{field}], ' ')"
     number = f"TRY_CAST({text} AS DOUBLE)"

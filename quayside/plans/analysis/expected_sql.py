@@ -12,6 +12,7 @@ from quayside.expected_sql import (
     items,
     label,
     rounded,
+    with_enye,
 )
 
 
@@ -167,7 +168,7 @@ ITEM_VALUE_OUTLIERS = f"""
     SELECT destinacion, num_item, pos_ncm, fob AS fob_usd,
            quantile_cont(fob, 0.25) OVER () AS q1_usd, quantile_cont(fob, 0.75) OVER () AS q3_usd
     FROM {items("destinacion, num_item", where="starts_with(pos_ncm, '8504') AND fob_unitario_usd IS NOT NULL")}
-    QUALIFY fob > q3_usd + 1.5 * (q3_usd - q1_usd) OR fob < q1_usd - 1.5 * (q3_usd - q1_usd)
+    QUALIFY round(greatest(fob - q3_usd, q1_usd - fob) - 1.5 * (q3_usd - q1_usd), 6) > 0
     ORDER BY fob DESC, destinacion, num_item LIMIT 20
 """
 
@@ -185,3 +186,71 @@ UNIT_PRICE_OUTLIERS = f"""
     FROM ({UNIT_PRICES}) WINDOW product AS (PARTITION BY pos_ncm, unidad_medida)
     QUALIFY count(*) OVER product >= 8 AND side IS NOT NULL
 """
+
+IMPORT_PRICE_INDEX = f"""
+    WITH RECURSIVE products AS (
+        SELECT coalesce(sector_name, 'Otros') AS sector, pos_ncm, unidad_medida, {YEAR} AS year_no,
+               sum(fob) AS usd, sum(cant_unidad_medida) AS quantity, usd / quantity AS price
+        FROM {items("adu, destinacion, num_item", where="periodo >= '201901'")}
+        LEFT JOIN sectors
+          ON TRY_CAST(regexp_extract(pos_ncm, '^[0-9][0-9]') AS INTEGER) BETWEEN first_chapter AND last_chapter
+        WHERE fob > 0 AND cant_unidad_medida > 0 AND unidad_medida IS NOT NULL AND NOT starts_with(pos_ncm, '2716')
+        GROUP BY 1, 2, 3, 4
+    ),
+    years AS (
+        SELECT n.sector, n.year_no, count(o.usd) AS matched_count,
+               coalesce(sum(n.usd) FILTER (o.usd IS NOT NULL), 0) / sum(n.usd) AS coverage,
+               sqrt(sum(n.price * o.quantity) / sum(o.usd)
+                    * sum(n.usd) FILTER (o.usd IS NOT NULL) / sum(o.price * n.quantity)) AS price_ratio,
+               sum(n.usd) FILTER (o.usd IS NOT NULL) / sum(o.usd) / price_ratio AS volume_ratio
+        FROM products n LEFT JOIN products o
+          ON n.pos_ncm = o.pos_ncm AND n.unidad_medida = o.unidad_medida AND n.year_no = o.year_no + 1
+        GROUP BY 1, 2
+    ),
+    chained AS (
+        SELECT *, CAST(100 AS DOUBLE) AS price_index FROM years WHERE matched_count = 0
+        UNION ALL
+        SELECT y.*, c.price_index * y.price_ratio
+        FROM years y JOIN chained c ON y.sector = c.sector AND y.year_no = c.year_no + 1 AND y.matched_count > 0
+    )
+    FROM chained
+"""
+
+ORIGIN_SWITCHES = f"""
+    WITH bought AS (
+        SELECT nombre_importador AS importer, {NCM6} AS ncm6, {YEAR} AS year_no, trim(pais_origen, ' ') AS origin,
+               sum(fob) AS usd
+        FROM {ITEMS} WHERE fob > 0 AND importer IS NOT NULL AND pos_ncm IS NOT NULL AND origin <> '' GROUP BY ALL
+    ),
+    main AS (
+        SELECT *, sum(usd) OVER (PARTITION BY importer, ncm6, year_no) AS total FROM bought
+        QUALIFY row_number() OVER (PARTITION BY importer, ncm6, year_no ORDER BY {rounded("usd", 2)} DESC, origin) = 1
+    )
+    SELECT n.importer, n.ncm6, n.year_no, o.year_no AS previous_year, o.origin AS old_origin, n.origin AS new_origin,
+           n.total AS fob_usd, o.usd / o.total AS old_share, n.usd / n.total AS new_share,
+           NOT EXISTS (
+               FROM bought b
+               WHERE b.importer = n.importer AND b.ncm6 = n.ncm6 AND b.origin = n.origin AND b.year_no < n.year_no
+           ) AS first_time
+    FROM main n ASOF JOIN main o ON n.importer = o.importer AND n.ncm6 = o.ncm6 AND n.year_no > o.year_no
+    WHERE n.origin <> o.origin
+"""
+
+IMPORTER_COHORTS = f"""
+    WITH active AS (
+        SELECT {with_enye("upper(trim(nombre_importador, ' '))")} AS importer, {YEAR} AS year_no, sum(fob) AS usd
+        FROM {MONTH_ITEMS} WHERE importer <> '' GROUP BY ALL
+    ),
+    calendar AS (
+        SELECT *, CAST(unnest(generate_series(cohort_year, (SELECT max({YEAR}) FROM impo))) AS INTEGER) AS year_no
+        FROM (SELECT importer, min(year_no) AS cohort_year FROM active GROUP BY importer)
+    )
+    SELECT cohort_year, c.year_no, count(*) AS cohort_size, count(n.year_no) AS active_count,
+           count(n.year_no) FILTER (o.year_no IS NULL AND c.year_no > cohort_year) AS returned_count,
+           count(o.year_no) FILTER (n.year_no IS NULL) AS lost_count, active_count / cohort_size AS retention,
+           sum(n.usd) AS fob_usd
+    FROM calendar c
+    LEFT JOIN active n ON n.importer = c.importer AND n.year_no = c.year_no
+    LEFT JOIN active o ON o.importer = c.importer AND o.year_no = c.year_no - 1
+    GROUP BY 1, 2
+"""

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.plans.analysis import prices, rankings, sketches, summaries, totals, trade
+from quayside.functions.periods import check_period
+from quayside.plans.analysis import prices, rankings, sketches, summaries, totals, trade, trends
 from quayside.sources.history import choose_source, write_monthly_files
 from quayside.sources.reports import file_period, is_record, parse_records
 from quayside.sources.scratch import scratch_folder
@@ -131,3 +132,19 @@ def approx_tariff_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_importers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The importers that hold at least a hundredth of a year's rows."""
     return sketches.heavy_importers(load_history(spark, data_dir))
+
+
+def import_price_index(spark: SparkSession, data_dir: str, first_period: str = "201901") -> DataFrame:
+    """Each sector's yearly change in imports split into price and volume, with a chained price index."""
+    sectors = load_table(spark, data_dir, "sectors")
+    return trends.price_index(load_history(spark, data_dir), sectors, check_period(first_period))
+
+
+def origin_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every importer that moved a product to another main country of origin, and whether that source was new to it."""
+    return trends.switched_origins(load_history(spark, data_dir))
+
+
+def importer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's new importers through the later years: how many stay, leave and return, and what they import."""
+    return trends.cohorts(load_history(spark, data_dir))
