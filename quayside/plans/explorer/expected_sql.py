@@ -1,17 +1,8 @@
 """What the explorer's views must show for their example filters, in DuckDB's SQL."""
 
-from quayside.expected_sql import MONTH, YEAR, items, rounded
+from quayside.expected_sql import MONTH, YEAR, items, rounded, with_enye
 
-# Applied twice, because one match uses up the letter that the next one starts with.
-_REPAIRED = r"""(
-    SELECT * REPLACE (
-        regexp_replace(
-            regexp_replace(nombre_importador, '([A-Za-z])\?([A-Za-z])', '\1Ñ\2', 'g'),
-            '([A-Za-z])\?([A-Za-z])', '\1Ñ\2', 'g'
-        ) AS nombre_importador
-    )
-    FROM impo
-)"""
+_REPAIRED = f"(SELECT * REPLACE ({with_enye('nombre_importador')} AS nombre_importador) FROM impo)"
 _VOLUME = "count(DISTINCT destinacion) AS declaration_count, count(*) AS item_count, sum(fob) AS fob_usd"
 _FIGURES = f"count(DISTINCT nombre_importador) AS importer_count, {_VOLUME}"
 
@@ -80,3 +71,17 @@ EXPLORER_SUMMARIES = f"""
     UNION ALL SELECT 'importer', NULL, NULL, nombre_importador, {_VOLUME} FROM chosen GROUP BY 4
     UNION ALL SELECT 'year_importer', NULL, {YEAR}, nombre_importador, {_VOLUME} FROM chosen GROUP BY 3, 4
 """
+
+_CHAPTER_85_BY_DATE = f"""
+    {MONTH} BETWEEN DATE '2022-03-15' AND DATE '2025-11-01' AND starts_with(pos_ncm, '85')
+    AND substr(destinacion, 6, 4) IN ('IC01', 'IC06')
+"""
+EXPLORER_SESSION = f"""
+    SELECT view_name, CAST(date_trunc(grain, {MONTH}) AS DATE) AS bucket_start,
+           CASE WHEN contains(view_name, 'importer') THEN nombre_importador END AS importer, {_FIGURES}
+    FROM {_items(_CHAPTER_85_BY_DATE)}, (
+        VALUES ('total', NULL), ('month', 'month'), ('quarter', 'quarter'), ('year', 'year'), ('importer', NULL),
+               ('year_importer', 'year')
+    ) AS views(view_name, grain)
+    GROUP BY ALL
+"""

@@ -1,50 +1,63 @@
-"""The explorer's filters, and the items that pass them."""
+"""The explorer's filters, the items that pass them, and the same selection as SQL that a user can edit."""
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.codes import regime_type
-from quayside.functions.names import repair_enye
-from quayside.functions.periods import check_period
-from quayside.functions.text import contains_pattern
+from quayside.functions.names import LOST_ENYE, repair_enye
+from quayside.functions.periods import first_period_from, last_period_to
+from quayside.functions.text import search_pattern, sql_literal
 from quayside.operators.items import MONTH_ITEM, collapse_items
 
+SELECTION_SQL = """\
+SELECT periodo, destinacion, num_item, max(fob_unitario_usd) AS fob_usd,
+       max(importer) AS importer, max(adu) AS adu, max(pos_ncm) AS pos_ncm
+FROM (SELECT *, regexp_replace(nombre_importador, {lost_enye}, 'Ñ') AS importer FROM impo)
+WHERE {condition}
+GROUP BY periodo, destinacion, num_item
+"""
+
 
 @dataclass(frozen=True)
 class Filters:
-    """A row must pass every filter that is set. One left empty keeps all rows, also those with a null."""
+    """A row must pass every filter that is set. One left empty keeps all rows, also those with a null.
+
+    An end of the range may be given as a date; the range then holds the months whose first day lies in it.
+    """
 
     importer: str | None = None
     tariff_prefix: str | None = None
     origin: str | None = None
     offices: Collection[str] = ()
     regime_types: Collection[str] = ()
-    first_period: str | None = None
-    last_period: str | None = None
+    first_period: str | date | None = None
+    last_period: str | date | None = None
 
     def __post_init__(self) -> None:
-        for period in filter(None, (self.first_period, self.last_period)):
-            check_period(period)
-
-    def condition(self) -> Column:
-        """One predicate on history rows with an ``importer`` column. The cheap tests come first."""
-        tests = [
-            (self.first_period, lambda first: F.col("periodo") >= first),
-            (self.last_period, lambda last: F.col("periodo") <= last),
-            (self.origin, lambda origin: F.col("pais_origen") == origin),
-            (self.tariff_prefix, lambda prefix: F.col("pos_ncm").startswith(prefix)),
-            (self.offices, lambda offices: F.col("adu").isin(list(offices))),
-            (self.regime_types, lambda types: regime_type().isin(list(types))),
-            (self.importer, lambda search: contains_pattern("importer", search)),
-        ]
-        condition = F.lit(True)
-        for setting, test in tests:
-            if setting:
-                condition &= test(setting)
-        return condition
+        for name, to_period in (("first_period", first_period_from), ("last_period", last_period_to)):
+            if given := getattr(self, name):
+                object.__setattr__(self, name, to_period(given))
+
+    def condition(self) -> str:
+        """One SQL predicate on history rows with an ``importer`` column. The cheap tests come first."""
+        tests = {
+            "periodo >= {}": self.first_period,
+            "periodo <= {}": self.last_period,
+            "pais_origen = {}": self.origin,
+            "startswith(pos_ncm, {})": self.tariff_prefix,
+            "adu IN ({})": self.offices,
+            "substr(destinacion, 6, 4) IN ({})": self.regime_types,
+            "upper(importer) LIKE upper({})": self.importer and search_pattern(self.importer),
+        }
+        values = {test: [given] if isinstance(given, str) else given for test, given in tests.items() if given}
+        return "\n  AND ".join(test.format(", ".join(map(sql_literal, values[test]))) for test in values) or "true"
+
+    def sql(self) -> str:
+        """A query on the relation ``impo`` that gives the same rows as ``selected_items``."""
+        return SELECTION_SQL.format(lost_enye=sql_literal(LOST_ENYE), condition=self.condition())
 
 
 NO_FILTERS = Filters()

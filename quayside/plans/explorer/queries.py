@@ -1,9 +1,14 @@
 """The explorer's views on a data folder. The default filters are worked examples."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.plans.explorer import views
 from quayside.plans.explorer.filters import NO_FILTERS, Filters, selected_items
+from quayside.plans.explorer.session import Session
+from quayside.plans.history.yearly import read_years
 from quayside.sources.scratch import scratch_folder
 from quayside.sources.tables import load_history
 
@@ -19,6 +24,25 @@ ELECTRICAL_GOODS = Filters(
     first_period="201901",
     last_period="202512",
 )
+CHAPTER_85_BY_DATE = Filters(
+    tariff_prefix="85", regime_types=("IC01", "IC06"), first_period=date(2022, 3, 15), last_period=date(2025, 11, 1)
+)
+
+
+def explorer_session(
+    spark: SparkSession,
+    data_dir: str,
+    filters: Filters = CHAPTER_85_BY_DATE,
+    view: str = "overview",
+    years: Collection[int] = (),
+    edited_sql: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Any view of one selection, whose SQL is written out for editing. ``years`` chooses the folder's yearly files."""
+    history = read_years(spark, data_dir, years) if years else load_history(spark, data_dir)
+    session = Session(history, filters, edited_sql)
+    session.publish_sql(out_dir or scratch_folder(spark, "explorer"))
+    return session.view(view)
 
 
 def explorer_filtered_export(

@@ -1,6 +1,7 @@
 """What the explorer shows. Except for the cards, each view takes the result of ``selected_items``."""
 
-from dataclasses import replace
+import logging
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,33 +14,49 @@ from quayside.operators.sequence import first_rows
 from quayside.plans.explorer.filters import Filters, selected_items
 from quayside.sources.sinks import Output, publish_csv
 
+log = logging.getLogger(__name__)
+
 EXPORT_ROWS = 200_000
 EXPORT_NAME = "explorer_items.csv"
-GRAINS = ("month", "quarter", "year")
+GRAINS = {"month": 1, "quarter": 3, "year": 12}
+
+
+@dataclass(frozen=True)
+class ItemExport(Output):
+    """An export, and the number of items that were ``left_out`` because of its limit."""
 
+    left_out: int
 
-def export_items(items: DataFrame, out_dir: str, limit: int = EXPORT_ROWS) -> Output:
-    """Write the first ``limit`` items in the order of the history as CSV."""
+
+def export_items(items: DataFrame, out_dir: str, limit: int = EXPORT_ROWS) -> ItemExport:
+    """Write the first ``limit`` items in the order of the history as CSV, with a warning if there are more."""
     listed = items.select(*MONTH_ITEM, "importer", "adu", "pos_ncm", "fob_usd")
     order = ascending(*MONTH_ITEM)
-    first = first_rows(listed, order, limit)
-    return Output(publish_csv(first.orderBy(*order), out_dir, EXPORT_NAME).path, first)
+    first, left_out = first_rows(listed, order, limit)
+    if left_out:
+        log.warning("The export holds the first %d items and leaves out %d. Narrow the filters.", limit, left_out)
+    return ItemExport(publish_csv(first.orderBy(*order), out_dir, EXPORT_NAME).path, first, left_out)
 
 
 def cards(history: DataFrame, filters: Filters) -> DataFrame:
-    """One row of headline figures, with the change against the equally many months just before.
+    """One row of headline figures, with the change against the equally many months just before."""
+    return compare_spans(items_of_both_spans(history, filters), filters.first_period)
 
-    Both spans are read in one scan. An open end of the range stands for that end of the history.
-    """
+
+def items_of_both_spans(history: DataFrame, filters: Filters) -> DataFrame:
+    """The selected items and those of the span before, in one scan. An open end stands for that of the history."""
     first, last = filters.first_period, filters.last_period
     if first and not last:
         last = max(first, history.agg(F.max("periodo")).first()[0] or first)
-    both_spans = replace(filters, first_period=preceding_span(first, last)[0]) if first else filters
+    return selected_items(history, replace(filters, first_period=preceding_span(first, last)[0]) if first else filters)
+
+
+def compare_spans(items: DataFrame, first: str | None) -> DataFrame:
+    """The cards of the items from the ``first`` month on, against those before it."""
     is_current = F.col("periodo") >= (first or "")
     current = {name: F.when(is_current, F.col(name)) for name in ("periodo", "importer", "destinacion", "fob_usd")}
     return (
-        selected_items(history, both_spans)
-        .withColumns({**current, "previous_usd": F.when(~is_current, F.col("fob_usd"))})
+        items.withColumns({**current, "previous_usd": F.when(~is_current, F.col("fob_usd"))})
         .agg(*_figures(), F.sum("previous_usd").alias("previous_usd"))
         .withColumn("change_pct", percent_change("fob_usd", "previous_usd"))
     )
@@ -48,17 +65,35 @@ def cards(history: DataFrame, filters: Filters) -> DataFrame:
 def evolution(items: DataFrame) -> DataFrame:
     """Monthly, quarterly and yearly figures, each with its change from the point before.
 
-    Distinct counts do not add up across months, so every grain needs its own. Items are summed per declaration
-    before they are copied for that.
+    Distinct counts do not add up across months. Instead of counting each grain anew, every importer and declaration
+    is reduced once to the months of a year in which it occurs, as bits. The at most 4,095 patterns of a year then
+    tell the counts of all its buckets.
     """
-    declarations = items.groupBy("periodo", "destinacion", "importer").agg(*_volume())
-    buckets = [F.struct(F.lit(grain).alias("grain"), F.trunc("month", grain).alias("bucket_start")) for grain in GRAINS]
+    members = ("importer", "destinacion", "periodo")
+    is_month = F.col("periodo").isNotNull()
+    patterns = (
+        items.withColumns({"year_no": year_of("periodo"), "bit": F.pow(2, month_of("periodo") - 1).cast("int")})
+        .groupingSets([["year_no", member] for member in members], "year_no", *members)
+        .agg(F.bit_or("bit").alias("months"), F.count("*").alias("item_count"), F.sum("fob_usd").alias("fob_usd"))
+        .groupBy("year_no", "months")
+        .agg(
+            F.count("importer").alias("importer_count"),
+            F.count("destinacion").alias("declaration_count"),
+            *(F.sum(F.when(is_month, F.col(name))).alias(name) for name in ("item_count", "fob_usd")),
+        )
+    )
+    buckets = ", ".join(
+        f"named_struct('grain', '{grain}', 'month_no', {first + 1}, 'bits', {(1 << length) - 1 << first})"
+        for grain, length in GRAINS.items()
+        for first in range(0, 12, length)
+    )
     before = F.lag("fob_usd").over(Window.partitionBy("grain").orderBy("bucket_start"))
     return (
-        declarations.withColumn("month", month_start("periodo"))
-        .select(F.inline(F.array(*buckets)), "*")
-        .groupBy("grain", "bucket_start")
-        .agg(*_distinct_counts(), *_summed_volume())
+        patterns.selectExpr("*", f"inline(array({buckets}))")
+        .where(F.col("months").bitwiseAND(F.col("bits")) != 0)
+        .repartition("grain")
+        .groupBy("grain", F.make_date("year_no", "month_no", F.lit(1)).alias("bucket_start"))
+        .agg(*(F.sum(name).alias(name) for name in ("importer_count", "declaration_count")), *_summed_volume())
         .withColumn("change_pct", percent_change("fob_usd", before))
     )
 
@@ -103,6 +138,30 @@ def summaries(items: DataFrame) -> DataFrame:
     )
 
 
+def overview(items: DataFrame) -> DataFrame:
+    """The total, the three series and the importer tables in one, told apart by ``view_name``."""
+    month, importer = month_start("periodo"), F.col("importer")
+    no_bucket, no_importer = F.lit(None).cast("date"), F.lit(None).cast("string")
+    keys = {
+        "total": (no_bucket, no_importer),
+        **{grain: (F.trunc(month, grain), no_importer) for grain in GRAINS},
+        "importer": (no_bucket, importer),
+        "year_importer": (F.trunc(month, "year"), importer),
+    }
+    groups = [
+        F.struct(F.lit(name).alias("view_name"), bucket.alias("bucket_start"), member.alias("member"))
+        for name, (bucket, member) in keys.items()
+    ]
+    return (
+        items.groupBy("periodo", "destinacion", "importer")
+        .agg(*_volume())
+        .select(F.inline(F.array(*groups)), "*")
+        .groupBy("view_name", "bucket_start", "member")
+        .agg(*_distinct_counts(), *_summed_volume())
+        .withColumnRenamed("member", "importer")
+    )
+
+
 def _figures() -> list[Column]:
     return [*_distinct_counts(), *_volume()]
 

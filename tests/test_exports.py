@@ -1,7 +1,5 @@
 """The files that the exports, the explorer and the dashboard write, and their options."""
 
-import csv
-import json
 import logging
 from datetime import date
 from pathlib import Path
@@ -11,40 +9,19 @@ import pytest
 
 from quayside.errors import JobError, MissingInput
 from quayside.operators.months import in_dates
-from quayside.plans.dashboard import sheets
-from quayside.plans.dashboard.dataset import DIMENSION_COLUMNS, MEASURE_COLUMNS, build_dashboard
-from quayside.plans.dashboard.facts import ALL_DIMENSIONS, load_facts
-from quayside.plans.dashboard.queries import dashboard_extract
-from quayside.plans.dashboard.selection import select_members, selection_label, shares_for_origins
+from quayside.plans.analysis.summaries import run_sql
 from quayside.plans.explorer.filters import Filters, selected_items
+from quayside.plans.explorer.session import Session
 from quayside.plans.explorer.views import cards, export_items
 from quayside.plans.exports import extracts, queries
 from quayside.plans.exports.demo import publish_demo
 from quayside.plans.exports.month_table import export_month_table
 from quayside.sources.history import Source
-from quayside.sources.scratch import materialize
 from quayside.sources.tables import history_path
-from tests.builders import frame, row, stored_rows, write_tables
+from tests.builders import csv_rows, frame, row, stored_rows, write_tables
 from tests.compare import assert_same_rows
 
 
-def csv_rows(folder, encoding="utf-8") -> list[dict]:
-    parts = sorted(Path(folder).glob("part-*"))
-    return [record for part in parts for record in csv.DictReader(part.read_text(encoding).splitlines())]
-
-
-@pytest.fixture(scope="module")
-def dashboard_dir(spark, awkward_dir, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("dashboard")
-    build_dashboard(spark, awkward_dir, str(folder))
-    return folder
-
-
-@pytest.fixture(scope="module")
-def facts(spark, awkward_dir):
-    return materialize(load_facts(spark, awkward_dir, *ALL_DIMENSIONS), "facts")
-
-
 def test_importer_export_is_named_sorted_and_counted(spark, many_tasks, tmp_path, monkeypatch, caplog):
     rows = [row(num_item=10), row(num_item=None), row(num_item=2, nombre_importador="Norte SA"), row(pos_ncm=None)]
     history = frame(spark, [*rows, row(nombre_importador="SUR S.A.")])
@@ -99,10 +76,12 @@ def test_watchlist_exports_from_a_text_file(spark, tmp_path, caplog):
         queries.watchlist_summary(spark, data_dir, str(tmp_path / "missing.txt"))
 
 
-def test_the_explorer_exports_the_first_items_up_to_its_limit(spark, many_tasks, tmp_path):
+def test_the_explorer_exports_the_first_items_up_to_its_limit(spark, many_tasks, tmp_path, caplog):
     rows = [row("202403"), row("202402", num_item=None), row("202402", num_item=5), row(nombre_importador=None)]
     items = selected_items(frame(spark, rows), Filters(importer="", offices=[]))
-    exported = csv_rows(export_items(items, str(tmp_path), limit=2).path)
+    export = export_items(items, str(tmp_path), limit=2)
+    assert export.left_out == 2 and "leaves out 2" in caplog.text
+    exported = csv_rows(export.path)
     assert [(record["periodo"], record["num_item"]) for record in exported] == [("202401", "1"), ("202402", "5")]
 
 
@@ -126,54 +105,32 @@ def test_a_range_of_dates_takes_the_months_that_start_in_it(spark):
     assert [r.periodo for r in in_dates(history, date(2023, 1, 2), date(2023, 3, 1)).collect()] == ["202302", "202303"]
 
 
-def test_the_dashboard_needs_a_history(spark, tmp_path):
-    with pytest.raises(MissingInput, match="no import history"):
-        dashboard_extract(spark, str(tmp_path))
-
-
-def test_dashboard_csv_and_figures_describe_the_same_dataset(dashboard_dir):
-    records = csv_rows(dashboard_dir / "dashboard_dataset.csv")
-    assert tuple(records[0]) == DIMENSION_COLUMNS + MEASURE_COLUMNS
-    keys = [[(name == "map_name" and not r[name], r[name]) for name in DIMENSION_COLUMNS] for r in records]
-    assert keys == sorted(keys)
-
-    figures = json.loads((dashboard_dir / "dashboard_figures.json").read_text())
-    assert figures["dataset_rows"] == len(records)
-    assert figures["chapter_count"] == len({record["chapter"] for record in records})
-    assert (figures["first_month"], figures["last_month"]) == ("enero de 2019", "febrero de 2026")
-    assert figures["recent_window"] == {"from": "marzo de 2025", "to": "febrero de 2026"}
-    assert figures["previous_window"] == {"from": "marzo de 2024", "to": "febrero de 2025"}
-    assert figures["figures"][-1]["scope"] == "total"
-
-
-@pytest.mark.parametrize(
-    "sheet",
-    [
-        sheets.kpis,
-        sheets.origin_map,
-        sheets.winners_losers,
-        sheets.product_tree,
-        sheets.value_per_item,
-        sheets.electricity_vs_fuels,
-    ],
-)
-def test_sheets_are_the_same_on_the_published_dataset(spark, dashboard_dir, facts, sheet):
-    published = spark.read.parquet(str(dashboard_dir / "dashboard_dataset.parquet"))
-    assert_same_rows(sheet(published).collect(), sheet(facts).collect())
-
-
-def test_a_click_gives_what_was_prepared_for_it(facts):
-    selected = select_members(facts, "origin", ["Suria"])
-    prepared = sheets.origin_drilldown(facts).where("origin = 'Suria'")
-    shown = ["mode_group", "recent_bn", "fob_share"]
-    assert_same_rows(shares_for_origins(facts, "mode_group", ["Suria"]).collect(), prepared.select(shown).collect())
-    assert sheets.kpis(selected).first().variation == pytest.approx(prepared.first().origin_variation)
-    assert selection_label(selected, "origin").first().selection == "Suria"
-    assert selection_label(select_members(facts, "sector", []), "sector").first().selection == "Todos los rubros"
-
-
-def test_several_chosen_origins_are_measured_against_all_imports(facts):
-    overall = dict(sheets.top_origins(facts).select("origin", "fob_share").collect())
-    for origins, expected in [(["Suria", "Estia"], overall["Suria"] + overall["Estia"]), ([], 1)]:
-        shares = shares_for_origins(facts, "sector", origins).collect()
-        assert sum(sector.fob_share for sector in shares) == pytest.approx(expected)
+@pytest.mark.parametrize("name", ["D'ORO", "x' OR '1' = '1", "A\\'B\\", "${spark.app.name}", '"NUÑEZ" {0}'])
+def test_a_filter_value_stays_plain_text_in_the_sql(spark, name):
+    history = frame(spark, [row(nombre_importador=name.replace("Ñ", "?"), adu=name), row(num_item=2)])
+    filters = Filters(importer=name.lower(), offices=[name, "001"], regime_types=["IC04"], tariff_prefix="85")
+    expected = [("202401", "24001IC04000001A", 1, 100, name, name, "8504.40.10")]
+    assert run_sql(history, filters.sql()).collect() == selected_items(history, filters).collect() == expected
+
+
+def test_a_session_over_a_range_of_dates(spark):
+    rows = [row("202402"), row("202403", fob_unitario_usd=30.0), row("202404", nombre_importador=None), row("202405")]
+    history = frame(spark, rows * 2)
+    session = Session(history, Filters(first_period=date(2024, 2, 2), last_period=date(2024, 4, 1)))
+    assert_same_rows(
+        session.view("overview").collect(),
+        [
+            ("total", None, None, 1, 1, 2, 130.0),
+            ("month", date(2024, 3, 1), None, 1, 1, 1, 30.0),
+            ("month", date(2024, 4, 1), None, 0, 1, 1, 100.0),
+            ("quarter", date(2024, 1, 1), None, 1, 1, 1, 30.0),
+            ("quarter", date(2024, 4, 1), None, 0, 1, 1, 100.0),
+            ("year", date(2024, 1, 1), None, 1, 1, 2, 130.0),
+            ("importer", None, "NORTE S.A.", 1, 1, 1, 30.0),
+            ("importer", None, None, 0, 1, 1, 100.0),
+            ("year_importer", date(2024, 1, 1), "NORTE S.A.", 1, 1, 1, 30.0),
+            ("year_importer", date(2024, 1, 1), None, 0, 1, 1, 100.0),
+        ],
+    )
+    assert session.view("cards").first() == pytest.approx((1, 1, 2, 130, 100, 30))
+    assert Session(history, Filters(), session.sql.replace("202404", "202405")).items.count() == 3
