@@ -19,5 +19,5 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: query
     for module in (ingest, history, analysis, exports, explorer, dashboard, quality, models, streaming)
     for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__
+    if query.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -1,16 +1,21 @@
 """Publish the dashboard's dataset and the figures that document it."""
 
+import json
 import logging
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.errors import MissingInput
 from quayside.functions.numbers import MILLION, cents
-from quayside.functions.periods import month_start, month_text, year_of
+from quayside.functions.periods import month_start, month_text, short_month_text, year_of
+from quayside.functions.text import dotted_thousands
 from quayside.operators.lookups import SPECIAL_AREAS
 from quayside.operators.ranking import ascending
 from quayside.plans.dashboard.facts import ALL_DIMENSIONS, FIRST_PERIOD, WINDOW_MONTHS, load_facts
+from quayside.sources import files
 from quayside.sources.scratch import materialize
 from quayside.sources.sinks import Output, publish_csv, publish_json, publish_parquet
 from quayside.sources.tables import load_history
@@ -27,6 +32,8 @@ DIMENSION_COLUMNS = (
     "map_name", "world_region", "origin_group", "mode_name", "mode_group",
 )
 MEASURE_COLUMNS = ("fob_usd", "item_count", "fob_recent_usd", "fob_previous_usd", "fob_2019_usd", "electricity_usd")
+_TYPES = dict.fromkeys(MEASURE_COLUMNS, "double") | {"month_start": "date", "item_count": "bigint"}
+DATASET_SCHEMA = ", ".join(f"{name} {_TYPES.get(name, 'string')}" for name in DIMENSION_COLUMNS + MEASURE_COLUMNS)
 
 
 def build_dashboard(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -43,6 +50,15 @@ def publish_dataset(facts: DataFrame, out_dir: str) -> Output:
     return table
 
 
+def read_dataset(spark: SparkSession, stored_dir: str) -> DataFrame:
+    """The dataset that a build has published in a folder."""
+    return spark.read.schema(DATASET_SCHEMA).parquet(_published(spark, stored_dir, f"{DATASET}.parquet"))
+
+
+def read_figures(spark: SparkSession, stored_dir: str) -> dict:
+    return json.loads(files.read_text(spark, _published(spark, stored_dir, FIGURES)))
+
+
 def to_dataset(facts: DataFrame) -> DataFrame:
     """One row per combination of names, so codes that share their names merge. Money is rounded to cents."""
     return (
@@ -55,11 +71,13 @@ def to_dataset(facts: DataFrame) -> DataFrame:
 def publish_figures(facts: DataFrame, history: DataFrame, out_dir: str) -> Output:
     """Write the figures of a build as one JSON document. ``facts`` are read twice and should be stored."""
     months = materialize(history.groupBy("periodo").agg(F.count("*").alias("source_rows")), "month-rows")
-    figures = run_figures(facts, months)
+    figures = materialize(run_figures(facts, months), "figures")
+    outline = _dataset_outline(facts)
     document = {
         "generated": date.today().isoformat(),
-        **_dataset_outline(facts),
-        **_window_bounds(months),
+        **outline,
+        **_windows(months, lambda first, last: F.struct(month_text(first).alias("from"), month_text(last).alias("to"))),
+        "captions": _windows(months, span_text) | _method_captions(figures, outline["dataset_rows"]),
         "figures": sorted((row.asDict() for row in figures.collect()), key=lambda row: row["scope"]),
     }
     path = publish_json(facts.sparkSession, document, out_dir, FIGURES)
@@ -97,6 +115,23 @@ def run_figures(facts: DataFrame, months: DataFrame) -> DataFrame:
     )
 
 
+def span_text(first: Column, last: Column) -> Column:
+    """A caption such as ``sep 2025 a ago 2026``."""
+    return F.concat(short_month_text(first), F.lit(" a "), short_month_text(last))
+
+
+def _published(spark: SparkSession, stored_dir: str, name: str) -> str:
+    if path := files.last_published(spark, stored_dir, name):
+        return path
+    raise MissingInput(f"There is no {name} in {stored_dir}. Build the dashboard there first.")
+
+
+def _method_captions(figures: DataFrame, dataset_rows: int) -> dict:
+    total = figures.where(F.col("scope") == TOTAL).withColumn("dataset_rows", F.lit(dataset_rows))
+    names = ("source_rows", "item_count", "dataset_rows", "fob_musd", "electricity_items", "electricity_musd")
+    return total.select(*(dotted_thousands(name).alias(name) for name in names)).first().asDict()
+
+
 def _dataset_outline(facts: DataFrame) -> dict:
     outline = to_dataset(facts).agg(
         month_text(F.min("month_start")).alias("first_month"),
@@ -107,11 +142,11 @@ def _dataset_outline(facts: DataFrame) -> dict:
     return outline.first().asDict()
 
 
-def _window_bounds(months: DataFrame) -> dict:
+def _windows(months: DataFrame, describe: Callable[[Column, Column], Column]) -> dict:
     last = month_start(F.max("periodo"))
 
     def bounds(windows_back: int) -> Column:
         end = F.add_months(last, -windows_back * WINDOW_MONTHS)
-        return F.struct(month_text(F.add_months(end, 1 - WINDOW_MONTHS)).alias("from"), month_text(end).alias("to"))
+        return describe(F.add_months(end, 1 - WINDOW_MONTHS), end)
 
     return months.agg(bounds(0).alias("recent_window"), bounds(1).alias("previous_window")).first().asDict(True)

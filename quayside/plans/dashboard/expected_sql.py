@@ -1,6 +1,6 @@
 """What the dashboard's outputs and sheets must hold, in DuckDB's SQL."""
 
-from quayside.expected_sql import LAST_MONTH, MONTH, ORIGIN_NAMES, ORIGINS, YEAR, items, rounded
+from quayside.expected_sql import LAST_MONTH, MONTH, ORIGIN_NAMES, ORIGINS, RECORDS, YEAR, items, rounded
 
 # ``named`` has every item with a value, and ``goods`` those that are not electricity.
 _ITEMS = f"""
@@ -194,3 +194,58 @@ DASHBOARD_ELECTRICITY_VS_FUELS = f"""{_ITEMS}
            CASE WHEN electricity_bn > fuels_bn THEN electricity_bn END AS above_bn
     FROM named GROUP BY year_no
 """
+
+
+def _short_month(day: str) -> str:
+    return f"string_split('ene feb mar abr may jun jul ago sep oct nov dic', ' ')[month({day})] || ' ' || year({day})"
+
+
+DASHBOARD_PUBLISH = f"""{_ITEMS},
+    shown AS (
+        SELECT 'overview' AS page_name, CAST(month_start AS VARCHAR) AS member, fob, month_start FROM goods
+        UNION ALL SELECT 'origins', map_name, fob, month_start FROM goods WHERE map_name IS NOT NULL
+        UNION ALL SELECT 'products', sector, fob, month_start FROM goods WHERE recent IS NOT NULL
+        UNION ALL SELECT 'logistics', year_no || mode_group, fob, month_start FROM goods
+        UNION ALL SELECT 'method', CAST(year_no AS VARCHAR), fob, month_start FROM named WHERE is_electricity
+    )
+    SELECT page_name, count(DISTINCT member) AS group_count, sum(fob) AS fob_usd,
+           replace(format('{{:,}}', count(fob)), ',', '.') AS items_text,
+           {_short_month("min(month_start)")} || ' a ' || {_short_month("max(month_start)")} AS span_text
+    FROM unnest(['overview', 'origins', 'products', 'logistics', 'method']) AS pages(page_name)
+    LEFT JOIN shown USING (page_name) GROUP BY page_name
+"""
+
+DASHBOARD_CROSS_FILTER = f"""{_ITEMS},
+    chosen AS (FROM goods WHERE origin IN ('Melxalia', 'Zitavia')),
+    members AS (
+        SELECT sheet_name, member_name, sum(recent) AS usd, count(DISTINCT origin) AS origins, min(origin) AS sole
+        FROM (
+            SELECT 'transport' AS sheet_name, mode_group AS member_name, * FROM chosen
+            UNION ALL SELECT 'sector', sector, * FROM chosen SEMI JOIN {_ranked("sector", 7)} USING (sector)
+        )
+        GROUP BY ALL HAVING usd IS NOT NULL
+    )
+    SELECT 'month' AS sheet_name, strftime(month_start, '%Y%m') AS member_name, sum(fob) / 1e9 AS fob_bn,
+           avg(sum(fob) / 1e9) OVER (ORDER BY month_start ROWS 11 PRECEDING) AS moving_avg_bn, NULL AS fob_share
+    FROM chosen GROUP BY month_start
+    UNION ALL
+    SELECT sheet_name, member_name, usd / 1e9, NULL,
+           usd / nullif((SELECT sum(recent) FROM goods WHERE origins > 1 OR origin = sole), 0)
+    FROM members
+"""
+
+_RESTATED = f"""(
+    SELECT * EXCLUDE (file_path, line_no, received_at) FROM {RECORDS}
+    UNION ALL FROM impo WHERE periodo NOT IN (SELECT periodo FROM {RECORDS})
+)"""
+DASHBOARD_RESTATEMENT = f"""
+    WITH restated AS {_RESTATED}
+    SELECT periodo, coalesce(left(pos_ncm, 2), '') AS chapter_code, sum(fob) FILTER (NOT is_new) AS old_fob_usd,
+           sum(fob) FILTER (is_new) AS fob_usd, nullif(count(*) FILTER (is_new), 0) AS item_count,
+           sum(fob) FILTER (is_new AND datediff('month', {MONTH}, last_month) < 12) AS fob_recent_usd
+    FROM (
+        SELECT false AS is_new, * FROM {items("adu, destinacion, num_item", "impo", "periodo >= '201901'")}
+        UNION ALL SELECT true, * FROM {items("adu, destinacion, num_item", "restated", "periodo >= '201901'")}
+    ), (SELECT max({MONTH}) AS last_month FROM restated)
+    WHERE fob IS NOT NULL AND NOT coalesce(starts_with(pos_ncm, '2716'), false) GROUP BY 1, 2
+"""

@@ -1,13 +1,36 @@
-"""The dashboard's outputs and sheets, worked out from the history of a data folder."""
+"""The dashboard's outputs and sheets.
+
+A sheet is worked out from the history of the data folder, or, given the ``stored_dir`` in which a build has published
+the dataset, from that alone.
+"""
+
+import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.errors import JobError
 from quayside.plans.dashboard import sheets
-from quayside.plans.dashboard.dataset import publish_dataset, publish_figures
-from quayside.plans.dashboard.facts import ALL_DIMENSIONS, CHAPTER, COUNTRY, ORIGIN, SECTOR, TRANSPORT, load_facts
+from quayside.plans.dashboard.dataset import build_dashboard, publish_dataset, publish_figures, read_dataset
+from quayside.plans.dashboard.facts import (
+    ALL_DIMENSIONS,
+    CHAPTER,
+    COUNTRY,
+    ORIGIN,
+    SECTOR,
+    TRANSPORT,
+    Dimension,
+    load_facts,
+)
+from quayside.plans.dashboard.pages import publish_pages
+from quayside.plans.dashboard.restatement import compare_datasets, make_restatable, restate
+from quayside.plans.dashboard.selection import NO_SELECTION, filtered_sheets, selection_cards
+from quayside.sources.reports import parse_records
 from quayside.sources.scratch import materialize, scratch_folder
 from quayside.sources.tables import load_history, load_table
 
+log = logging.getLogger(__name__)
+
 
 def dashboard_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the dashboard's dataset: FOB and items by month, chapter, origin and transport."""
@@ -21,96 +44,137 @@ def dashboard_run_figures(spark: SparkSession, data_dir: str, out_dir: str | Non
     return publish_figures(facts, load_history(spark, data_dir), out_dir or scratch_folder(spark, "dashboard")).rows
 
 
-def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_publish(
+    spark: SparkSession, data_dir: str, stored_dir: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Build the dataset once, unless it is stored, publish every sheet from it, and return a control row per page."""
+    out_dir = out_dir or scratch_folder(spark, "dashboard")
+    if not stored_dir:
+        build_dashboard(spark, data_dir, out_dir)
+    return publish_pages(stored_dir or out_dir, load_table(spark, data_dir, "milestones"), out_dir)
+
+
+def dashboard_restatement(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Carry the reported months into the dataset, which the first run builds, and show the figures before and after."""
+    out_dir = out_dir or scratch_folder(spark, "dashboard")
+    make_restatable(spark, data_dir, out_dir)
+    old = materialize(read_dataset(spark, out_dir), "old-dataset")
+    return compare_datasets(old, restate(parse_records(load_table(spark, data_dir, "report_lines")), data_dir, out_dir))
+
+
+def dashboard_cross_filter(
+    spark: SparkSession,
+    data_dir: str,
+    stored_dir: str | None = None,
+    dimension: str = "origin",
+    members: Collection[str] = ("Melxalia", "Zitavia"),
+) -> DataFrame:
+    """The monthly, transport and sector sheets for any number of selected origins or sectors; none selects all."""
+    if dimension not in NO_SELECTION:
+        raise JobError(f"A selection is made by {' or by '.join(NO_SELECTION)}, not by {dimension}.")
+    facts = _facts(spark, data_dir, stored_dir, ORIGIN, SECTOR, TRANSPORT)
+    facts = facts if stored_dir else materialize(facts, "dashboard-facts")
+    cards = selection_cards(facts, dimension, members).first()
+    log.info("%s: %s billion dollars in the last twelve months, a relative change of %s.", *cards)
+    return filtered_sheets(facts, dimension, members)
+
+
+def dashboard_kpis(spark: SparkSession, data_dir: str, stored_dir: str | None = None) -> DataFrame:
     """Recent imports, their change, the main origin and the main sector."""
-    return sheets.kpis(load_facts(spark, data_dir, ORIGIN, SECTOR))
+    return sheets.kpis(_facts(spark, data_dir, stored_dir, ORIGIN, SECTOR))
 
 
-def dashboard_monthly_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_monthly_evolution(spark: SparkSession, data_dir: str, stored_dir: str | None = None) -> DataFrame:
     """Monthly imports with their moving average, item coverage and changes of trade rules."""
-    return sheets.monthly_evolution(load_facts(spark, data_dir), load_table(spark, data_dir, "milestones"))
+    return sheets.monthly_evolution(_facts(spark, data_dir, stored_dir), load_table(spark, data_dir, "milestones"))
 
 
-def dashboard_origin_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_origin_evolution(spark: SparkSession, data_dir: str, stored_dir: str | None = None) -> DataFrame:
     """Monthly imports with their moving average for every origin that can be clicked."""
-    return sheets.origin_evolution(load_facts(spark, data_dir, ORIGIN))
+    return sheets.origin_evolution(_facts(spark, data_dir, stored_dir, ORIGIN))
 
 
-def dashboard_top_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_top_origins(spark: SparkSession, data_dir: str, stored_dir: str | None = None) -> DataFrame:
     """The twelve main origins of the last twelve months."""
-    return sheets.top_origins(load_facts(spark, data_dir, ORIGIN))
+    return sheets.top_origins(_facts(spark, data_dir, stored_dir, ORIGIN))
 
 
-def dashboard_top_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_top_sectors(spark: SparkSession, data_dir: str, stored_dir: str | None = None) -> DataFrame:
     """The seven main sectors and their share, in total and within every origin."""
-    return sheets.top_sectors(load_facts(spark, data_dir, ORIGIN, SECTOR))
+    return sheets.top_sectors(_facts(spark, data_dir, stored_dir, ORIGIN, SECTOR))
 
 
-def dashboard_transport_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_transport_ranking(spark: SparkSession, data_dir: str, stored_dir: str | None = None) -> DataFrame:
     """The transport groups ranked by their share of the last twelve months."""
-    return sheets.transport_ranking(load_facts(spark, data_dir, TRANSPORT))
+    return sheets.transport_ranking(_facts(spark, data_dir, stored_dir, TRANSPORT))
 
 
-def dashboard_origin_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_origin_drilldown(spark: SparkSession, data_dir: str, stored_dir: str | None = None) -> DataFrame:
     """The overview cards and transport mix for every origin that can be clicked."""
-    return sheets.origin_drilldown(load_facts(spark, data_dir, ORIGIN, TRANSPORT))
+    return sheets.origin_drilldown(_facts(spark, data_dir, stored_dir, ORIGIN, TRANSPORT))
 
 
-def dashboard_origin_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_origin_map(spark: SparkSession, data_dir: str, stored_dir: str | None = None) -> DataFrame:
     """Recent FOB and share of every origin that can be drawn on a map."""
-    return sheets.origin_map(load_facts(spark, data_dir, COUNTRY))
+    return sheets.origin_map(_facts(spark, data_dir, stored_dir, COUNTRY))
 
 
-def dashboard_winners_losers(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_winners_losers(spark: SparkSession, data_dir: str, stored_dir: str | None = None) -> DataFrame:
     """The 14 origins whose share changed most since 2019."""
-    return sheets.winners_losers(load_facts(spark, data_dir, ORIGIN))
+    return sheets.winners_losers(_facts(spark, data_dir, stored_dir, ORIGIN))
 
 
-def dashboard_partner_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_partner_share_by_year(spark: SparkSession, data_dir: str, stored_dir: str | None = None) -> DataFrame:
     """Each main trading partner's share of every year's imports."""
-    return sheets.partner_share_by_year(load_facts(spark, data_dir, COUNTRY))
+    return sheets.partner_share_by_year(_facts(spark, data_dir, stored_dir, COUNTRY))
 
 
-def dashboard_selection_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_selection_evolution(spark: SparkSession, data_dir: str, stored_dir: str | None = None) -> DataFrame:
     """Monthly FOB of every origin and every sector that can be selected."""
-    return sheets.selection_evolution(load_facts(spark, data_dir, ORIGIN, SECTOR))
+    return sheets.selection_evolution(_facts(spark, data_dir, stored_dir, ORIGIN, SECTOR))
 
 
-def dashboard_product_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_product_tree(spark: SparkSession, data_dir: str, stored_dir: str | None = None) -> DataFrame:
     """Recent FOB and share of every sector and chapter."""
-    return sheets.product_tree(load_facts(spark, data_dir, SECTOR, CHAPTER))
+    return sheets.product_tree(_facts(spark, data_dir, stored_dir, SECTOR, CHAPTER))
 
 
-def dashboard_sector_by_partner(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_sector_by_partner(spark: SparkSession, data_dir: str, stored_dir: str | None = None) -> DataFrame:
     """The share that each partner group supplies of the ten main sectors."""
-    return sheets.sector_by_partner(load_facts(spark, data_dir, ORIGIN, SECTOR))
+    return sheets.sector_by_partner(_facts(spark, data_dir, stored_dir, ORIGIN, SECTOR))
 
 
-def dashboard_chapter_changes(spark: SparkSession, data_dir: str, min_share: float = 0.015) -> DataFrame:
+def dashboard_chapter_changes(
+    spark: SparkSession, data_dir: str, stored_dir: str | None = None, min_share: float = sheets.LARGE_CHAPTER_SHARE
+) -> DataFrame:
     """Which large chapters rose or fell against the twelve months before."""
-    return sheets.chapter_changes(load_facts(spark, data_dir, CHAPTER), min_share=min_share)
+    return sheets.chapter_changes(_facts(spark, data_dir, stored_dir, CHAPTER), min_share=min_share)
 
 
-def dashboard_transport_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_transport_by_year(spark: SparkSession, data_dir: str, stored_dir: str | None = None) -> DataFrame:
     """Each transport group's share of every year's imports."""
-    return sheets.transport_by_year(load_facts(spark, data_dir, TRANSPORT))
+    return sheets.transport_by_year(_facts(spark, data_dir, stored_dir, TRANSPORT))
 
 
-def dashboard_region_by_transport(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_region_by_transport(spark: SparkSession, data_dir: str, stored_dir: str | None = None) -> DataFrame:
     """How the goods of each world region arrive."""
-    return sheets.region_by_transport(load_facts(spark, data_dir, ORIGIN, TRANSPORT))
+    return sheets.region_by_transport(_facts(spark, data_dir, stored_dir, ORIGIN, TRANSPORT))
 
 
-def dashboard_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_calendar(spark: SparkSession, data_dir: str, stored_dir: str | None = None) -> DataFrame:
     """A seasonality table with one row per year and one column per month."""
-    return sheets.calendar(load_facts(spark, data_dir))
+    return sheets.calendar(_facts(spark, data_dir, stored_dir))
 
 
-def dashboard_value_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_value_per_item(spark: SparkSession, data_dir: str, stored_dir: str | None = None) -> DataFrame:
     """Mean FOB per recent item for each transport group other than ducts."""
-    return sheets.value_per_item(load_facts(spark, data_dir, TRANSPORT))
+    return sheets.value_per_item(_facts(spark, data_dir, stored_dir, TRANSPORT))
 
 
-def dashboard_electricity_vs_fuels(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_electricity_vs_fuels(spark: SparkSession, data_dir: str, stored_dir: str | None = None) -> DataFrame:
     """Declared electricity against all other fuels per year, which shows why it is left out."""
-    return sheets.electricity_vs_fuels(load_facts(spark, data_dir, SECTOR))
+    return sheets.electricity_vs_fuels(_facts(spark, data_dir, stored_dir, SECTOR))
+
+
+def _facts(spark: SparkSession, data_dir: str, stored_dir: str | None, *dimensions: Dimension) -> DataFrame:
+    return read_dataset(spark, stored_dir) if stored_dir else load_facts(spark, data_dir, *dimensions)

@@ -9,7 +9,10 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.plans.dashboard.measures import recent_by, with_share
+from quayside.functions.numbers import cents, variation
+from quayside.functions.periods import period_of
+from quayside.operators.ranking import largest_first
+from quayside.plans.dashboard.measures import billions, moving_average, recent_by, traded
 
 NO_SELECTION = {"origin": "Todos los orígenes", "sector": "Todos los rubros"}
 
@@ -19,18 +22,48 @@ def select_members(facts: DataFrame, dimension: str, members: Collection[str]) -
     return facts.where(F.col(dimension).isin(list(members))) if members else facts
 
 
-def selection_label(facts: DataFrame, dimension: str) -> DataFrame:
-    """One row with the title of a selection: its name if it has a single member, else that of no selection."""
+def selection_cards(facts: DataFrame, dimension: str, members: Collection[str]) -> DataFrame:
+    """One row: the ``selection``'s only member or else the name of no selection, its recent FOB and the change."""
     only_member = F.when(F.min(dimension) == F.max(dimension), F.min(dimension))
-    return facts.agg(only_member.otherwise(NO_SELECTION[dimension]).alias("selection"))
+    return select_members(facts, dimension, members).agg(
+        only_member.otherwise(NO_SELECTION[dimension]).alias("selection"),
+        billions("fob_recent_usd").alias("recent_bn"),
+        variation(F.sum("fob_recent_usd"), F.sum("fob_previous_usd")).alias("variation"),
+    )
 
 
-def shares_for_origins(facts: DataFrame, dimension: str, origins: Collection[str]) -> DataFrame:
-    """Recent FOB from the chosen origins by ``dimension``, as a share of a single origin's or else of all imports."""
-    base = select_members(facts, "origin", origins) if len(origins) == 1 else facts
-    is_chosen = F.col("origin").isin(list(origins)) if origins else F.lit(True)
-    shares = with_share(recent_by(base.withColumn("is_chosen", is_chosen), dimension, "is_chosen"))
-    return shares.where("is_chosen").drop("is_chosen")
+def filtered_sheets(facts: DataFrame, dimension: str, members: Collection[str], top_sectors: int = 7) -> DataFrame:
+    """The sheets ``month``, ``transport`` and ``sector`` redrawn for a selection. ``facts`` should be stored.
+
+    The sectors shown are the main ones before selecting. A share is of all recent FOB, or of one origin's if all
+    that is selected of the member comes from it.
+    """
+    selected = select_members(traded(facts), dimension, members)
+    months = (
+        selected.groupBy("month_start")
+        .agg(billions("fob_usd").alias("fob_bn"))
+        .select(
+            F.lit("month").alias("sheet_name"),
+            period_of("month_start").alias("member_name"),
+            "fob_bn",
+            moving_average().alias("moving_avg_bn"),
+        )
+    )
+    sectors = facts.groupBy("sector").agg(cents(F.sum("fob_recent_usd")).alias("recent_usd"))
+    main = sectors.orderBy(*largest_first("recent_usd", "sector")).limit(top_sectors).agg(F.collect_list("sector"))
+    only_origin = F.when(F.min("origin") == F.max("origin"), F.min("origin"))
+    divisor = F.coalesce("recent_bn", facts.agg(billions("fob_recent_usd")).scalar())
+    rankings = (
+        selected.withColumnRenamed("mode_group", "transport")
+        .unpivot(["origin", "fob_recent_usd"], ["transport", "sector"], "sheet_name", "member_name")
+        .where((F.col("sheet_name") != "sector") | F.array_contains(main.scalar(), F.col("member_name")))
+        .groupBy("sheet_name", "member_name")
+        .agg(billions("fob_recent_usd").alias("fob_bn"), only_origin.alias("origin"))
+        .dropna(subset="fob_bn")
+        .join(recent_by(facts, "origin"), "origin", "left")
+        .select("sheet_name", "member_name", "fob_bn", F.try_divide("fob_bn", divisor).alias("fob_share"))
+    )
+    return months.unionByName(rankings, allowMissingColumns=True)
 
 
 def with_no_selection(facts: DataFrame, dimension: str) -> DataFrame:

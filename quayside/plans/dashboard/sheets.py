@@ -24,6 +24,7 @@ from quayside.plans.dashboard.selection import NO_SELECTION, with_no_selection
 
 FUELS = "Combustibles"
 DUCTS = "Ductos"
+LARGE_CHAPTER_SHARE = 0.015
 MODE_GROUP_ORDER = ("Acuática", "Terrestre", "Aérea", DUCTS, OTHER_MODES)
 CALENDAR_COLUMNS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 

@@ -51,6 +51,9 @@ EXPECTED_SQL = {
     analysis.origin_shipment_flows: analysis_sql.ORIGIN_SHIPMENT_FLOWS,
     analysis.item_value_outliers: analysis_sql.ITEM_VALUE_OUTLIERS,
     analysis.unit_price_outliers: analysis_sql.UNIT_PRICE_OUTLIERS,
+    analysis.import_price_index: analysis_sql.IMPORT_PRICE_INDEX,
+    analysis.origin_switches: analysis_sql.ORIGIN_SWITCHES,
+    analysis.importer_cohorts: analysis_sql.IMPORTER_COHORTS,
     exports.importer_export: exports_sql.IMPORTER_EXPORT,
     exports.importer_matches: exports_sql.IMPORTER_MATCHES,
     exports.tariff_prefix_export: exports_sql.TARIFF_PREFIX_EXPORT,
@@ -67,7 +70,11 @@ EXPECTED_SQL = {
     explorer.explorer_month_by_year: explorer_sql.EXPLORER_MONTH_BY_YEAR,
     explorer.explorer_rankings: explorer_sql.EXPLORER_RANKINGS,
     explorer.explorer_summaries: explorer_sql.EXPLORER_SUMMARIES,
+    explorer.explorer_session: explorer_sql.EXPLORER_SESSION,
     dashboard.dashboard_extract: dashboard_sql.DASHBOARD_EXTRACT,
+    dashboard.dashboard_publish: dashboard_sql.DASHBOARD_PUBLISH,
+    dashboard.dashboard_restatement: dashboard_sql.DASHBOARD_RESTATEMENT,
+    dashboard.dashboard_cross_filter: dashboard_sql.DASHBOARD_CROSS_FILTER,
     dashboard.dashboard_run_figures: dashboard_sql.DASHBOARD_RUN_FIGURES,
     dashboard.dashboard_kpis: dashboard_sql.DASHBOARD_KPIS,
     dashboard.dashboard_monthly_evolution: dashboard_sql.DASHBOARD_MONTHLY_EVOLUTION,
