@@ -1,8 +1,11 @@
 """The arguments that commands choose from, so that each means the same everywhere."""
 
 from argparse import ArgumentTypeError
+from datetime import date
 
 from quayside.functions.periods import check_period
+from quayside.plans.explorer.session import VIEW_NAMES
+from quayside.streaming.runner import FILES_PER_BATCH
 
 
 def _month(text: str) -> str:
@@ -13,6 +16,7 @@ def _month(text: str) -> str:
 
 
 _MONTH = {"type": _month, "metavar": "YYYYMM"}
+_DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _MANY = {"action": "append", "default": []}
 
 ARGUMENTS = {
@@ -21,6 +25,8 @@ ARGUMENTS = {
     "archives": {"help": "folder with the YYYYMM.zip archives"},
     "reports": {"help": "folder with the impo_YYYYMM.lst reports"},
     "monthly": {"help": "folder with the impo_YYYYMM monthly files"},
+    "folder": {"help": "a history, or a folder of outputs"},
+    "items": {"help": "path of the table of items"},
     "parquet": {"help": "a history in plain Parquet"},
     "out": {"help": "folder to write to"},
     "name": {"help": "name of the query, such as top_importers"},
@@ -29,11 +35,14 @@ ARGUMENTS = {
     "prefix": {"help": "start of a tariff code"},
     "--from": {"dest": "first", "help": "first month", **_MONTH},
     "--to": {"dest": "last", "help": "last month", **_MONTH},
+    "--from-date": {"dest": "first", "help": "take the months that begin on or after this day", **_DATE},
+    "--to-date": {"dest": "last", "help": "take the months that begin on or before this day", **_DATE},
     "--only": {"help": "just this month; may be repeated", **_MONTH, **_MANY},
     "--month": {"help": "the month, by default the latest", **_MONTH},
     "--force": {"action": "store_true", "help": "replace what is there already"},
     "--monthly-dir": {"help": "folder for the monthly files"},
     "--keep-monthly": {"action": "store_true", "help": "keep the monthly files once the history is published"},
+    "--keep-reports": {"metavar": "FOLDER", "help": "keep the unpacked reports there"},
     "--file": {"help": "watchlist text file, by default the table watchlist_lines"},
     "--importer": {"help": "part of an importer's name"},
     "--tariff": {"help": "start of a tariff code"},
@@ -41,4 +50,10 @@ ARGUMENTS = {
     "--office": {"help": "code of a customs office; may be repeated", **_MANY},
     "--regime": {"help": "regime type such as IC04; may be repeated", **_MANY},
     "--out": {"help": "folder for the whole result as Parquet, and for whatever the query stores"},
+    "--set": {"dest": "settings", "metavar": "NAME=VALUE", "help": "a query's parameter; may be repeated", **_MANY},
+    "--view": {"choices": VIEW_NAMES, "help": "a view to show, by default all; may be repeated", **_MANY},
+    "--year": {"type": int, "help": "read this yearly file of the data folder; may be repeated", **_MANY},
+    "--sql-file": {"help": "an edited selection to run instead of the filters"},
+    "--stored": {"help": "folder with a dataset built before, to be used instead of the history"},
+    "--files-per-batch": {"type": int, "default": FILES_PER_BATCH, "help": "the most files in one batch"},
 }

@@ -1,24 +1,28 @@
 """Commands that bring reports into the history. Each returns what is to be printed, if anything."""
 
 from argparse import Namespace
+from itertools import chain
 
 from pyspark.sql import SparkSession
 
 from quayside.errors import OutOfOrder
 from quayside.plans.history import maintenance
-from quayside.plans.history.compact import write_compact_history
+from quayside.plans.history.compact import COMPACT, write_compact_history
+from quayside.plans.history.item_table import merge_reports
 from quayside.plans.history.order import history_descents
 from quayside.plans.history.outline import load_outline
 from quayside.plans.history.refresh import refresh_all
-from quayside.plans.history.yearly import split_by_year
+from quayside.plans.history.unattended import update_from_archives
+from quayside.plans.history.yearly import YEARLY, split_by_year
 from quayside.plans.ingest.audit import audit_lines
 from quayside.plans.ingest.convert import convert_reports, convert_reports_strictly
 from quayside.plans.ingest.discovery import MonthChoice
 from quayside.plans.ingest.queries import download_plan
 from quayside.plans.ingest.unpack import unpack_archives
+from quayside.sources import files
 from quayside.sources.history import history_table, read_history
-from quayside.sources.reports import number_lines, report_periods, scan_reports
-from quayside.sources.tables import history_path
+from quayside.sources.reports import number_lines, report_periods, scan_reports, scanned_records
+from quayside.sources.tables import history_path, load_table
 from quayside.streaming.ingest import ingest_new_reports
 
 
@@ -64,6 +68,13 @@ def update(spark: SparkSession, args: Namespace) -> None:
     maintenance.update_history(spark, args.reports, args.history, _months(args), force=args.force)
 
 
+def catch_up(spark: SparkSession, args: Namespace) -> list:
+    """Unpack and append every published month that the data folder's history does not reach yet."""
+    pages = load_table(spark, args.data, "listing_pages")
+    outcomes = update_from_archives(pages, args.archives, history_path(args.data), args.keep_reports)
+    return [outcomes.orderBy("periodo", ascending=False)]
+
+
 def reload(spark: SparkSession, args: Namespace) -> None:
     """Replace or add months that were published again or late."""
     maintenance.reload_months(spark, args.reports, args.history, _months(args))
@@ -76,7 +87,7 @@ def rebuild(spark: SparkSession, args: Namespace) -> None:
 
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Append every report file that earlier runs of this command have not seen."""
-    ingest_new_reports(spark, args.reports, args.history)
+    ingest_new_reports(spark, args.reports, args.history, args.files_per_batch)
 
 
 def verify(spark: SparkSession, args: Namespace) -> list:
@@ -88,8 +99,16 @@ def verify(spark: SparkSession, args: Namespace) -> list:
 
 
 def unused(spark: SparkSession, args: Namespace) -> list:
-    """List the folders that the history no longer uses. Nothing is deleted."""
-    return history_table(spark, args.history).unused_folders()
+    """List what a history no longer uses, or the outputs in a folder that reruns replaced. Nothing is deleted."""
+    histories = (history_table(spark, path) for path in (args.folder, f"{args.folder}/{COMPACT}"))
+    replaced = (files.superseded(spark, folder) for folder in (args.folder, f"{args.folder}/{YEARLY}"))
+    return [*chain(*(history.unused_folders() for history in histories), *replaced)]
+
+
+def merge_items(spark: SparkSession, args: Namespace) -> None:
+    """Merge reports into a stored table of items, the latest report winning."""
+    periods = _months(args).among(report_periods(spark, args.reports))
+    merge_reports(scanned_records(scan_reports(spark, args.reports, periods)), args.items)
 
 
 def split(spark: SparkSession, args: Namespace) -> None:
@@ -103,7 +122,7 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def refresh(spark: SparkSession, args: Namespace) -> list:
-    """Update the history, then its yearly files, then the dashboard's monthly figures."""
+    """Update the history, then its yearly files and compact copy, then the dashboard's monthly figures."""
     return [refresh_all(spark, args.reports, args.history, args.out).orderBy("year_no")]
 
 
@@ -122,11 +141,13 @@ COMMANDS = {
     load: ("reports", "history", *_MONTHS, "--force", "--monthly-dir", "--keep-monthly"),
     adopt: ("parquet", "history"),
     update: ("reports", "history", *_MONTHS, "--force"),
+    catch_up: ("data", "archives", "--keep-reports"),
     reload: ("reports", "history", *_MONTHS),
     rebuild: ("monthly", "history", "--force"),
-    watch: ("reports", "history"),
+    watch: ("reports", "history", "--files-per-batch"),
     verify: ("history",),
-    unused: ("history",),
+    unused: ("folder",),
+    merge_items: ("reports", "items", *_MONTHS),
     split: ("history", "out"),
     compact: ("history", "out"),
     refresh: ("reports", "history", "out"),

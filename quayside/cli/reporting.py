@@ -7,16 +7,20 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from quayside.catalog import QUERIES
+from quayside.cli.parameters import read_settings
 from quayside.errors import JobError
 from quayside.plans.analysis import summaries
 from quayside.plans.analysis.rankings import rank_importers
-from quayside.plans.dashboard.dataset import build_dashboard
+from quayside.plans.dashboard.queries import dashboard_publish
 from quayside.plans.explorer import views
-from quayside.plans.explorer.filters import Filters, selected_items
+from quayside.plans.explorer.filters import Filters
+from quayside.plans.explorer.session import VIEW_NAMES, Session
 from quayside.plans.exports import extracts
 from quayside.plans.exports.demo import publish_demo
 from quayside.plans.exports.month_table import export_month_table
 from quayside.plans.exports.watchlist import export_code_summary, export_item_detail
+from quayside.plans.history.yearly import read_years
+from quayside.sources import files
 from quayside.sources.history import Source, choose_source
 from quayside.sources.sinks import publish_parquet
 from quayside.sources.tables import history_path, load_history, load_table, register_tables
@@ -44,12 +48,12 @@ def sql(spark: SparkSession, args: Namespace) -> list:
 
 
 def query(spark: SparkSession, args: Namespace) -> list:
-    """Run a ready-made query by its name."""
+    """Run a ready-made query by its name, with its example's parameters or your own."""
     if args.name not in QUERIES:
         raise JobError(f"There is no query {args.name}. Choose from: {', '.join(sorted(QUERIES))}")
     run = QUERIES[args.name]
     options = {"out_dir": args.out} if "out_dir" in inspect.signature(run).parameters else {}
-    result = run(spark, args.data, **options)
+    result = run(spark, args.data, **(options | read_settings(run, args.settings)))
     return [publish_parquet(result, args.out, f"{args.name}.parquet").rows if args.out else result]
 
 
@@ -81,16 +85,17 @@ def demo(spark: SparkSession, args: Namespace) -> None:
 
 
 def explore(spark: SparkSession, args: Namespace) -> list:
-    """Export the items that pass some filters, and show their headline figures and rankings."""
-    history = load_history(spark, args.data)
+    """Show the views of the items that pass some filters, export those items, and write the selection as SQL."""
+    history = read_years(spark, args.data, args.year) if args.year else load_history(spark, args.data)
     filters = Filters(args.importer, args.tariff, args.origin, args.office, args.regime, args.first, args.last)
-    items = selected_items(history, filters)
-    return [views.cards(history, filters), views.rankings(items), views.export_items(items, args.out).path]
+    session = Session(history, filters, args.sql_file and files.read_edited_text(spark, args.sql_file))
+    shown = [part for name in args.view or VIEW_NAMES for part in (name, session.view(name))]
+    return [*shown, views.export_items(session.items, args.out).path, session.publish_sql(args.out)]
 
 
 def dashboard(spark: SparkSession, args: Namespace) -> list:
-    """Publish the dashboard's dataset and the figures that document it."""
-    return [build_dashboard(spark, args.data, args.out).orderBy("scope")]
+    """Publish the dashboard's dataset, the figures that document it, and every sheet of its pages."""
+    return [dashboard_publish(spark, args.data, args.stored, args.out)]
 
 
 def _source(spark: SparkSession, args: Namespace) -> Source:
@@ -100,16 +105,19 @@ def _source(spark: SparkSession, args: Namespace) -> Source:
     return source
 
 
+_RANGE = ("--from", "--to", "--from-date", "--to-date")
+_SESSION = ("--year", "--view", "--sql-file")
+
 COMMANDS = {
     summary: ("data",),
     columns: ("data",),
     sql: ("data", "sql"),
-    query: ("data", "name", "--out"),
+    query: ("data", "name", "--set", "--out"),
     export_importer: ("data", "out", "search", "--tariff"),
     export_tariff: ("data", "out", "prefix"),
     month_table: ("data", "out", "--month"),
     watchlist: ("data", "out", "--file"),
     demo: ("history", "out"),
-    explore: ("data", "out", "--importer", "--tariff", "--origin", "--office", "--regime", "--from", "--to"),
-    dashboard: ("data", "out"),
+    explore: ("data", "out", "--importer", "--tariff", "--origin", "--office", "--regime", *_RANGE, *_SESSION),
+    dashboard: ("data", "out", "--stored"),
 }

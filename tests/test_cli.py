@@ -6,6 +6,10 @@ import zipfile
 import pytest
 
 from quayside import cli
+from quayside.catalog import QUERIES
+from quayside.cli.parameters import read_settings
+from quayside.errors import JobError
+from quayside.plans.explorer.filters import Filters
 from tests.awkward_tables import BOOKS
 from tests.builders import line, write_report, write_tables
 
@@ -43,26 +47,37 @@ def test_a_month_from_its_archive_to_the_exports(run, tmp_path):
     assert "Norlandia" in run(f"sql {data} 'FROM impo JOIN countries ON pais_origen = country_code SELECT *'")
     assert "NORTE S.A." in run(f"export-importer {data} {out} norte --tariff 85")
     assert "Choose from" in run(f"query {data} nothing", status=1)
+    assert "NORTE S.A." in run(f"query {data} importer_search --set search=norte")
+    assert "these names: year" in run(f"query {data} tariff_ranking_year --set month=3", status=1)
     for command in [
         f"query {data} yearly_totals --out {out}",
         f"export-tariff {data} {out} 4015",
         f"month-table {data} {out} --month 202603",
         f"watchlist {data} {out}",
         f"demo {history} {out}",
-        f"explore {data} {out} --office 001 --office 002 --regime IC04 --from 202601",
+        f"explore {data} {out} --office 001 --office 002 --regime IC04 --tariff 85 --from-date 2026-01-15",
         f"dashboard {data} {out}",
+        f"merge-items {reports} {out}/items",
     ]:
         run(command)
+    selection = out / "explorer_selection.sql"
+    selection.write_text(selection.read_text().replace("'85'", "'40'"))
+    assert "4015.12.00" in run(f"explore {out} {out} --year 2026 --sql-file {selection} --view items")
+    assert "explorer_items.csv" in run(f"unused {out}")
     assert {path.name for path in out.glob("[!_.]*")} == {
         "dashboard_dataset.csv",
         "dashboard_dataset.parquet",
         "dashboard_figures.json",
+        "dashboard_pages",
         "explorer_items.csv",
+        "explorer_selection.sql",
         "impo_by_year",
+        "impo_compact",
         "impo_demo.parquet",
         "impo_ncm4015.parquet",
         "impo_norte_ncm85.csv",
         "impo_norte_ncm85.names.csv",
+        "items",
         "items_202603.parquet",
         "monthly_figures",
         "rejected_lines",
@@ -89,3 +104,16 @@ def test_a_month_argument_is_checked_before_spark_starts(capsys):
     with pytest.raises(SystemExit):
         cli.main(["reload", "reports", "history", "--only", "202413"])
     assert "YYYYMM" in capsys.readouterr().err
+
+
+def test_settings_are_read_by_the_types_of_a_query():
+    settings = ["years=2024,2025", "offices=001,002", "first_period=2024-12-15", "last_period=202506", "view=cards"]
+    assert read_settings(QUERIES["explorer_session"], settings) == {
+        "years": (2024, 2025),
+        "view": "cards",
+        "filters": Filters(offices=("001", "002"), first_period="202501", last_period="202506"),
+    }
+    assert read_settings(QUERIES["dashboard_cross_filter"], ["members="]) == {"members": ()}
+    assert all(read_settings(query, []) == {} for query in QUERIES.values())
+    with pytest.raises(JobError, match="not valid"):
+        read_settings(QUERIES["tariff_ranking_year"], ["year=last"])
