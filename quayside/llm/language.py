@@ -105,9 +105,9 @@ def identify_languages(pages: DataFrame, model: TextModel) -> DataFrame:
     for level, below in (("suffix", "domain_votes"), ("domain", "host_votes"), ("host", "votes")):
         prior = _smoothed(level, below, prior)
     given_declared = _smoothed("declared", "votes", _tilted(overall, F.col("declared"), DECLARED_ODDS, languages))
-    declared_likelihood = F.zip_with(_opened(given_declared, languages), _opened(overall, languages), lambda a, b: a / b)
+    declared_odds = F.zip_with(_opened(given_declared, languages), _opened(overall, languages), lambda a, b: a / b)
     rows = rows.withColumn("prior", _opened(prior, languages))
-    rows = rows.withColumn("posterior", _normalized(_times(_times(F.col("prior"), declared_likelihood), F.col("text"))))
+    rows = rows.withColumn("posterior", _normalized(_times(_times(F.col("prior"), declared_odds), F.col("text"))))
     return rows.select(
         "page_id",
         _likeliest("posterior", languages).alias("language"),
