@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
+Batches = Iterator[pa.RecordBatch]
+
 # Arrays with one entry per character of this much text stay in the processor's cache.
 CHUNK_BYTES = 1 << 18
 OUTPUT_ROWS = 256
@@ -17,9 +19,13 @@ OUTPUT_ROWS = 256
 
 def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive ranges of rows, each with at most ``max_bytes`` besides its last text."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1
+    return chunks_by_size(pc.binary_length(texts).fill_null(0), max_bytes)
+
+
+def chunks_by_size(row_bytes: pa.Array, max_bytes: int) -> Iterator[slice]:
+    sizes = row_bytes.to_numpy().astype(np.int64) + 1
     starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // max_bytes, prepend=-1)).tolist()
-    return map(slice, starts, [*starts[1:], len(texts)])
+    return map(slice, starts, [*starts[1:], len(sizes)])
 
 
 def strings(texts: pa.Array) -> list[str]:
@@ -46,7 +52,7 @@ def flat_map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], ret
         is_numeric = pa.types.is_list(column.type) and pa.types.is_integer(column.type.value_type)
         return column.to_numpy(zero_copy_only=False) if is_numeric else column.to_pylist()
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def apply(batches: Batches) -> Batches:
         for batch in batches:
             for start in range(0, len(batch), OUTPUT_ROWS):
                 columns = map(values_of, batch.slice(start, OUTPUT_ROWS).columns)
@@ -61,6 +67,6 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
 
 
-def lists(values: pa.Array | np.ndarray, lengths: Sequence[int]) -> pa.ListArray:
+def lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     """Consecutive values as lists of the given lengths."""
-    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths]), pa.int32()), values)
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), values)

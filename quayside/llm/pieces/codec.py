@@ -4,8 +4,8 @@ Every distinct word of the corpus passes through the lattice once. The commonest
 with their ids. The rest reach the texts that use them by a join, in which no word can be hot since none is common.
 """
 
-from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import chunks, lists, map_texts, strings
+from quayside.llm.batches import Batches, chunks, chunks_by_size, map_texts, strings
 from quayside.llm.columns import or_empty
 from quayside.llm.pieces.lattice import segment_words
 from quayside.llm.pieces.vocabulary import Vocabulary
@@ -23,33 +23,35 @@ from quayside.llm.storage import stored
 
 # The fold is quadratic in a word's length. Longer words, such as encoded files, are left to the model's own encoder.
 MAX_LATTICE_BYTES = 96
+# A word becomes dozens of edges, which for this many words still fit a task's memory.
+WORDS_PER_TASK = 25_000
 # Each chunk looks up its distinct words once, which pays more the larger it is.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
+ENCODED = "doc_id long, n_tokens long, token_ids array<int>, round_trip boolean"
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, common_words: int = 250_000) -> DataFrame:
-    """Per row ``doc_id``, the ``token_ids`` that the model itself would give, and the text's XXH64 as ``checksum``.
+    """Per row ``doc_id``, ``n_tokens``, the ``token_ids`` that the model itself would give, and ``round_trip``.
 
-    A null or empty text has no ids. Every row is encoded whole, whatever its id. ``common_words`` bounds the
-    broadcast and does not change the result.
+    The last tells whether decoding the ids gave the text back. A null or empty text has no ids. Every row is encoded
+    whole, whatever its id. ``common_words`` bounds the broadcast and does not change the result.
     """
-    spark = docs.sparkSession
-    rows = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-    rows = rows.withColumn("checksum", F.xxhash64("text"))
+    text = F.make_valid_utf8(or_empty("text"))
+    rows = docs.select(F.xxhash64(text).alias("route"), text.alias("text"), F.col("doc_id").cast("long"))
 
     counted = rows.select("text").mapInArrow(partial(_count_words, vocabulary), "word string, uses long")
     counts = stored(counted.groupBy("word").agg(F.sum("uses").alias("uses")), "word-counts")
-    # A word becomes dozens of edges, so the partitions must not be merged for being small now.
-    words = counts.select("word").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "word")
+    words = counts.select("word").repartition(1 + counts.count() // WORDS_PER_TASK, "word")
     lexicon = stored(segment_words(words, vocabulary), "lexicon")
-    commonest = counts.orderBy(F.desc("uses"), "word").limit(common_words)
-    common = spark.sparkContext.broadcast(lexicon.join(commonest, "word", "left_semi").toArrow().combine_chunks())
+    commonest = lexicon.join(_commonest(counts, common_words), "word", "left_semi")
+    common = docs.sparkSession.sparkContext.broadcast(commonest.toArrow().combine_chunks())
 
-    asked = rows.drop("doc_id").mapInArrow(partial(_rare_words, vocabulary, common), "checksum long, word string")
-    answered = asked.join(lexicon, "word").repartition("checksum").groupBy("checksum")
-    rare = stored(answered.agg(F.collect_set(F.struct("word", "ids")).alias("rare")), "rare-words")
-    packed = rows.withColumn("text", map_texts(_compress, "text", "binary")).join(rare, "checksum", "left")
-    return packed.mapInArrow(partial(_assemble, vocabulary, common), "doc_id long, token_ids array<int>, checksum long")
+    asked = rows.drop("doc_id").mapInArrow(partial(_rare_words, vocabulary, common), "route long, word string")
+    # A word's ids spell it, so they alone need to travel on.
+    answered = asked.join(lexicon, "word").repartition("route").groupBy("route").agg(F.collect_set("ids").alias("rare"))
+    packed = rows.withColumns({"size": F.octet_length("text"), "text": map_texts(_compress, "text", "binary")})
+    joined = packed.join(stored(answered, "rare-words"), "route", "left")
+    return joined.mapInArrow(partial(_assemble, vocabulary, common), ENCODED)
 
 
 def decoded(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -58,36 +60,27 @@ def decoded(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     Control ids leave nothing, null and foreign ones the unknown piece's mark, and stray bytes U+FFFD. This undoes
     ``encode``, except that U+2581, which the model writes for a space, comes back as one.
     """
-    surfaces, unknown = pa.array(vocabulary.surfaces()), vocabulary.processor().unk_id()
 
     def decode(batch: pa.Array) -> pa.Array:
-        texts = []
-        for start in range(0, len(batch), 256):
-            rows = batch.slice(start, 256)
-            ids = rows.flatten().fill_null(unknown).to_numpy()
-            pieces = surfaces.take(np.where((ids >= 0) & (ids < len(surfaces)), ids, unknown))
-            joined = pc.binary_join(lists(pieces, rows.value_lengths().fill_null(0).to_numpy()), b"")
-            texts.append(pa.array([text.removeprefix(" ") for text in strings(joined)]))
-        return pa.chunked_array(texts, pa.string()).combine_chunks()
+        parts = chunks_by_size(batch.value_lengths().fill_null(0), CHUNK_BYTES)
+        return pa.array([text for rows in parts for text in vocabulary.decode(batch[rows])], pa.string())
 
     return F.arrow_udf(decode, "string")(token_ids)
 
 
-def encode_and_verify(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Per row ``doc_id``, ``n_tokens``, the ``token_ids``, and ``round_trip`` if decoding them gives the text back."""
-    return encode(docs, vocabulary).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "token_ids",
-        (F.xxhash64(decoded("token_ids", vocabulary)) == F.col("checksum")).alias("round_trip"),
-    )
+def _commonest(counts: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` words, all commoner than the others. A histogram spares sorting them in one task."""
+    level = F.floor(16 * F.log2("uses"))
+    histogram = sorted(counts.groupBy(level).count().collect(), reverse=True)
+    totals = accumulate(words for _, words in histogram)
+    return counts.where(level > next((own for (own, _), total in zip(histogram, totals) if total > limit), -1))
 
 
 def _fits_lattice(words: pa.Array) -> pa.Array:
     return pc.less_equal(pc.binary_length(words), MAX_LATTICE_BYTES)
 
 
-def _count_words(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(vocabulary: Vocabulary, batches: Batches) -> Batches:
     for batch in batches:
         for rows in chunks(batch["text"], CHUNK_BYTES):
             words, _ = vocabulary.split(strings(batch["text"][rows]))
@@ -95,16 +88,17 @@ def _count_words(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> I
             yield counts.filter(_fits_lattice(words.dictionary))
 
 
-def _rare_words(vocabulary: Vocabulary, common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _rare_words(vocabulary: Vocabulary, common: Broadcast, batches: Batches) -> Batches:
     for batch in batches:
         for rows in chunks(batch["text"], CHUNK_BYTES):
             words, lengths = vocabulary.split(strings(batch["text"][rows]))
-            is_rare = pc.and_not(_fits_lattice(words.dictionary), pc.is_in(words.dictionary, common.value["word"]))
+            is_rare = _places(words.dictionary, common.value["word"]) < 0
+            is_rare &= _fits_lattice(words.dictionary).to_numpy(zero_copy_only=False)
             codes = words.indices.to_numpy()
             uses = np.repeat(np.arange(len(lengths)) << 32, lengths) | codes
-            uses = np.unique(uses[is_rare.to_numpy(zero_copy_only=False)[codes]])
-            checksums = batch["checksum"][rows].take(uses >> 32)
-            yield pa.record_batch({"checksum": checksums, "word": words.dictionary.take(uses & 0xFFFFFFFF)})
+            uses = np.unique(uses[is_rare[codes]])
+            routes = batch["route"][rows].take(uses >> 32)
+            yield pa.record_batch({"route": routes, "word": words.dictionary.take(uses & 0xFFFFFFFF)})
 
 
 def _compress(texts: list[str]) -> list[bytes]:
@@ -113,26 +107,34 @@ def _compress(texts: list[str]) -> list[bytes]:
     return [compressor.compress(text.encode()) for text in texts]
 
 
-def _assemble(vocabulary: Vocabulary, common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _assemble(vocabulary: Vocabulary, common: Broadcast, batches: Batches) -> Batches:
     decompressor = zstandard.ZstdDecompressor()
     for batch in batches:
-        texts = pa.array(map(decompressor.decompress, batch["text"].to_pylist()), pa.large_binary())
-        for rows in chunks(texts, CHUNK_BYTES):
-            words, lengths = vocabulary.split(strings(texts[rows]))
-            rare = pa.Table.from_struct_array(batch["rare"][rows].flatten())
-            ids = _look_up(words.dictionary, [common.value, rare], vocabulary).take(words.indices)
+        for rows in chunks_by_size(batch["size"], CHUNK_BYTES):
+            texts = [decompressor.decompress(packed).decode() for packed in batch["text"][rows].to_pylist()]
+            words, lengths = vocabulary.split(texts)
+            known = _look_up(words.dictionary, common.value, batch["rare"][rows].flatten(), vocabulary)
+            ids = known.take(words.indices)
             token_ids = pa.ListArray.from_arrays(ids.offsets.take(np.cumsum([0, *lengths])), ids.values)
-            yield batch[rows].select(["doc_id", "checksum"]).add_column(1, "token_ids", token_ids)
-
-
-def _look_up(words: pa.Array, lexicons: list[pa.Table], vocabulary: Vocabulary) -> pa.ListArray:
-    """The ids of each word from the lexicons, which between them have all that fit the lattice."""
-    schema = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
-    tables = [lexicon.cast(schema) for lexicon in lexicons]
-    if long_words := words.filter(pc.invert(_fits_lattice(words))).to_pylist():
-        tables.append(pa.table([long_words, vocabulary.encode_words(long_words)], schema=schema))
-    known = pa.concat_tables(tables)
-    places = pc.index_in(words, known["word"].combine_chunks())
-    if places.null_count:
+            is_same = [back == text for back, text in zip(vocabulary.decode(token_ids), texts)]
+            columns = [batch["doc_id"][rows], token_ids.value_lengths().cast(pa.int64()), token_ids, pa.array(is_same)]
+            yield pa.record_batch(columns, names=["doc_id", "n_tokens", "token_ids", "round_trip"])
+
+
+def _look_up(words: pa.Array, common: pa.Table, rare: pa.ListArray, vocabulary: Vocabulary) -> pa.ListArray:
+    """The ids of each word. Those that fit the lattice are all among the common and the rare ones."""
+    long_words = words.filter(pc.invert(_fits_lattice(words)))
+    long_ids = pa.array(vocabulary.encode_words(long_words.to_pylist()) if len(long_words) else [])
+    known = pa.concat_arrays([*common["word"].chunks, vocabulary.spell(rare).cast(pa.string()), long_words])
+    ids = pa.concat_arrays([part.cast(pa.list_(pa.int32())) for part in (*common["ids"].chunks, rare, long_ids)])
+    places = _places(words, known)
+    if (places < 0).any():
         raise RuntimeError("The documents changed while they were being encoded.")
-    return known["ids"].combine_chunks().take(places)
+    return ids.take(places)
+
+
+def _places(words: pa.Array, known: pa.Array) -> np.ndarray:
+    """Where each of the distinct words is among many known ones, or -1. The hash table is built of the fewer."""
+    places = np.full(len(words) + 1, -1)
+    places[pc.index_in(known, words).fill_null(-1).to_numpy()] = np.arange(len(known))
+    return places[:-1]

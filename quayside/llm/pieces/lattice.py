@@ -9,51 +9,73 @@ is all that Viterbi needs. A path's score is therefore its sorted merges, and th
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.pieces.vocabulary import Vocabulary
-
-PATH = "struct<merges: array<long>, ids: array<int>>"
+from quayside.llm.columns import let
+from quayside.llm.pieces.vocabulary import PLACES, Vocabulary
 
 
 def segment_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each of the distinct, non-empty ``word`` values with its piece ``ids``.
+    """Each of the distinct ``word`` values, of 1 to ``PLACES - 1`` characters, with its piece ``ids``.
 
     If the words come partitioned by ``word``, their edges are never shuffled.
     """
-    edges = _edges(words, vocabulary)
-    lattices = edges.groupBy("word").agg(F.collect_list(F.struct("start", "end", "merges", "ids")).alias("edges"))
-    return lattices.select("word", _viterbi(F.col("edges"), F.length("word")).alias("ids"))
+    lattices = (
+        _edges(words, vocabulary)
+        .groupBy("word")
+        .agg(
+            F.collect_list(F.when(F.size("merges") > 0, F.struct("start", "end", "merges"))).alias("merging"),
+            F.collect_list(F.when(F.col("id").isNotNull(), _span(F.col("start"), F.col("end")))).alias("spans"),
+            F.collect_list("id").alias("span_ids"),
+        )
+    )
+    borders = _viterbi(F.col("merging"), F.length("word"))
+    return lattices.select("word", let(borders, lambda best: _ids_between(best, vocabulary)).alias("ids"))
 
 
 def _edges(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """An edge for every substring that is a piece. A character that is none is spelled in bytes."""
+    """An edge for every substring that is a piece, and one without an ``id`` for every character that is none."""
     table = vocabulary.piece_table()
     longest = max(map(len, table["piece"].to_pylist()))
     start, end = F.col("start"), F.col("end")
-    substrings = (
+    return (
         words.select("word", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("end"))
         .withColumn("start", F.explode(F.sequence(F.greatest(end - longest, F.lit(0)), end - 1)))
         .withColumn("piece", F.col("word").substr(start + 1, end - start))
-    )
-    matched = substrings.join(F.broadcast(words.sparkSession.createDataFrame(table)), "piece", "left")
-    octets = F.regexp_extract_all(F.hex("piece"), F.lit(".."), 0)
-    spelled = F.transform(octets, lambda octet: F.lit(vocabulary.byte_ids)[F.conv(octet, 16, 10).cast("int")])
-    return matched.where(F.col("id").isNotNull() | (end - start == 1)).select(
-        *("word", "start", "end"),
-        F.coalesce("merges", F.array().cast("array<long>")).alias("merges"),
-        F.when(F.col("id").isNull(), spelled).otherwise(F.array("id")).alias("ids"),
+        .join(F.broadcast(words.sparkSession.createDataFrame(table)), "piece", "left")
+        .where(F.col("id").isNotNull() | (end - start == 1))
     )
 
 
 def _viterbi(edges: Column, length: Column) -> Column:
-    """Fold over the word's places, keeping the best path to each."""
+    """The borders that the best path leaves standing. The fold keeps the best path to each place of the word.
 
-    def followed(path: Column, edge: Column) -> Column:
-        merges = F.concat(path["merges"], F.transform(edge["merges"], lambda priority: priority - edge["start"]))
-        return F.struct(F.sort_array(merges, asc=False).alias("merges"), F.concat(path["ids"], edge["ids"]).alias("ids"))
+    A single character adds no merge, so its edge just carries on the path to the place before.
+    """
 
     def advance(paths: Column, place: Column) -> Column:
+        def followed(edge: Column) -> Column:
+            placed = F.transform(edge["merges"], lambda merge: merge - edge["start"] * (PLACES + 1))
+            return F.sort_array(F.concat(paths[edge["start"]], placed), asc=False)
+
         arriving = F.filter(edges, lambda edge: edge["end"] == place)
-        return F.concat(paths, F.array(F.array_max(F.transform(arriving, lambda e: followed(paths[e["start"]], e)))))
+        best = F.aggregate(arriving, paths[place - 1], lambda so_far, edge: F.greatest(so_far, followed(edge)))
+        return F.concat(paths, F.array(best))
+
+    paths = F.aggregate(F.sequence(F.lit(1), length), F.array(F.array()).cast("array<array<long>>"), advance)
+    removed = F.transform(paths[length], lambda merge: F.pmod(-merge, F.lit(PLACES)).cast("int"))
+    return F.array_except(F.sequence(F.lit(0), length), removed)
+
+
+def _ids_between(borders: Column, vocabulary: Vocabulary) -> Column:
+    """The id of each edge from one border to the next. A character that is no piece is spelled in bytes."""
+
+    def ids(end: Column, number: Column) -> Column:
+        edge = F.array_position("spans", _span(borders[number], end)).cast("int")
+        octets = F.regexp_extract_all(F.hex(F.col("word").substr(end, F.lit(1))), F.lit(".."), 0)
+        spelled = F.transform(octets, lambda octet: F.lit(vocabulary.byte_ids)[F.conv(octet, 16, 10).cast("int")])
+        return let(edge, lambda found: F.when(found > 0, F.array(F.element_at("span_ids", found))).otherwise(spelled))
+
+    return F.flatten(F.transform(F.slice(borders, 2, PLACES), ids))
+
 
-    origin = F.array(F.struct(F.array(), F.array())).cast(f"array<{PATH}>")
-    return F.aggregate(F.sequence(F.lit(1), length), origin, advance, lambda paths: F.element_at(paths, -1)["ids"])
+def _span(start: Column, end: Column) -> Column:
+    return start * PLACES + end

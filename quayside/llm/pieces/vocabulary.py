@@ -6,12 +6,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
+from quayside.llm.batches import lists, strings
+
 SPACE, NO_CHARACTER = "▁", "\U0010ffff"
 DEFAULT_MODEL = "piece_bpe_32k.model"
-# A merge's priority leaves this much room for the place where it ends.
-PLACES = 1 << 16
+# A word in the lattice has fewer characters than this.
+PLACES = 1 << 8
 MAX_PIECES = 1_000_000
 
 
@@ -29,7 +32,8 @@ class Vocabulary:
             raise ValueError("Only byte-pair models with byte fallback and without normalisation are supported.")
         if len(processor) > MAX_PIECES:
             raise ValueError(f"A model may have at most {MAX_PIECES} pieces, since they are broadcast.")
-        self._may_join = self._pairs_within_pieces()
+        self._unknown = processor.unk_id()
+        self._may_join, self._spellings = self._pairs_within_pieces(), self._spell_ids()
 
     def processor(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self.model)
@@ -42,9 +46,10 @@ class Vocabulary:
                 yield model.IdToPiece(n), n, model.GetScore(n)
 
     def piece_table(self) -> pa.Table:
-        """Each ``piece`` that merging can arrive at, with its ``id`` and the priorities of those ``merges``.
+        """Each ``piece`` that merging can arrive at, with its ``id`` and those ``merges``.
 
-        The higher a priority, the sooner the merge is made: by the score of its result, and then from the left.
+        A merge is the number ``(rank * PLACES - end) * PLACES - border``, from the rank of its result's score, the
+        place where that ends and the border that it removes. The greater it is, the sooner the model makes it.
         """
         pieces = list(self.pieces())
         ranks = {score: rank for rank, score in enumerate(sorted({score for _, _, score in pieces}), 1)}
@@ -53,13 +58,14 @@ class Vocabulary:
         schema = pa.schema({"piece": pa.string(), "id": pa.int32(), "merges": pa.list_(pa.int64())})
         return pa.Table.from_pylist([row for row in rows if len(row["merges"]) == len(row["piece"]) - 1], schema)
 
-    def surfaces(self) -> list[bytes]:
-        """What each id stands for in decoded text."""
-        model = self.processor()
-        texts = {number: piece.replace(SPACE, " ").encode() for piece, number, _ in self.pieces()}
-        texts |= {number: bytes([byte]) for byte, number in enumerate(self.byte_ids)}
-        texts[model.unk_id()] = model.decode([model.unk_id()]).encode()
-        return [texts.get(number, b"") for number in range(len(model))]
+    def spell(self, rows: pa.ListArray) -> pa.BinaryArray:
+        """The bytes that each list of ids stands for, with the marks of spaces still in them."""
+        ids = rows.flatten().fill_null(self._unknown).to_numpy()
+        pieces = self._spellings.take(np.where((ids >= 0) & (ids < len(self._spellings)), ids, self._unknown))
+        return pc.binary_join(lists(pieces, rows.value_lengths().fill_null(0).to_numpy()), b"")
+
+    def decode(self, rows: pa.ListArray) -> list[str]:
+        return [text.removeprefix(SPACE).replace(SPACE, " ") for text in strings(self.spell(rows))]
 
     def split(self, texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The words of the texts, and how many each has.
@@ -81,6 +87,13 @@ class Vocabulary:
         shield, *shielded = self.processor().encode([NO_CHARACTER + word for word in ["", *words]], num_threads=1)
         return [ids[len(shield) :] for ids in shielded]
 
+    def _spell_ids(self) -> pa.BinaryArray:
+        model = self.processor()
+        texts = {number: piece.encode() for piece, number, _ in self.pieces()}
+        texts |= {number: bytes([byte]) for byte, number in enumerate(self.byte_ids)}
+        texts[self._unknown] = model.decode([self._unknown]).encode()
+        return pa.array([texts.get(number, b"") for number in range(len(model))])
+
     def _pairs_within_pieces(self) -> np.ndarray:
         may_join = np.zeros((256, 256), bool)
         # These bytes continue a character, and 0xFF occurs in none.
@@ -98,11 +111,10 @@ def _merges(piece: str, priorities: dict[str, int]) -> list[int]:
     """The merges that byte-pair encoding makes in the piece's own text."""
     borders, merges = list(range(len(piece) + 1)), []
     while choices := [
-        (priorities[piece[start:end]] - end, middle)
+        (priorities[piece[start:end]] - end) * PLACES - middle
         for start, middle, end in zip(borders, borders[1:], borders[2:])
         if piece[start:end] in priorities
     ]:
-        priority, middle = max(choices)
-        merges.append(priority)
-        borders.remove(middle)
+        merges.append(max(choices))
+        borders.remove(-merges[-1] % PLACES)
     return merges

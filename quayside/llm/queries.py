@@ -51,7 +51,7 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's piece ids, their number, and whether decoding them gives the text back."""
-    return codec.encode_and_verify(read_table(spark, data_dir, "documents"), Vocabulary())
+    return codec.encode(read_table(spark, data_dir, "documents"), Vocabulary())
 
 
 def url_filters(spark: SparkSession, data_dir: str) -> DataFrame:
