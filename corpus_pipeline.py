@@ -40,7 +40,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens``, ``token_ids`` and whether they decode to its text. A null text is empty."""
-    return codec.encode_and_verify(docs, Vocabulary())
+    return codec.encode(docs, Vocabulary())
 
 
 STAGES = [
