@@ -13,12 +13,12 @@ from quayside.operators.ranking import share_within, total_within
 def tax_burden(history: DataFrame, code_labels: DataFrame) -> DataFrame:
     """Each tax by year and chapter, as a rate on the FOB of all the chapter's items, taxed or not.
 
-    Rows are merged per item and tax before the window, which therefore sees at most one row for each kind of tax.
-    One of those rows carries the item's FOB, so that taxes and their base come from the same scan.
+    Merging by item and tax hardly shrinks the rows, so they are partitioned by item once, for that merge and for the
+    window after it. One merged row carries the item's FOB, so that taxes and their base come from the same scan.
     """
-    item = Window.partitionBy(*MONTH_ITEM)
+    item, by_item = Window.partitionBy(*MONTH_ITEM), history.repartition(*MONTH_ITEM)
     payments = collapse_items(
-        history, (*MONTH_ITEM, "arancel_concepto"), chapter_code=F.max(chapter_code()), paid=F.max("arancel_monto")
+        by_item, (*MONTH_ITEM, "arancel_concepto"), chapter_code=F.max(chapter_code()), paid=F.max("arancel_monto")
     ).select(
         year_of("periodo").alias("year_no"),
         F.max("chapter_code").over(item).alias("chapter_code"),

@@ -8,6 +8,8 @@ from quayside.catalog import QUERIES
 from quayside.sources.history import history_table
 from quayside.sources.reports import parse_records
 from quayside.sources.tables import load_history, load_table
+from tests.awkward_tables import BOOKS
+from tests.builders import frame, row, write_tables
 from tests.compare import assert_same_rows
 
 
@@ -48,6 +50,12 @@ def test_values_are_scanned_once_without_cross_joins_or_python(spark, small_dir,
     assert not re.search("Cartesian|NestedLoop|Python", plan)
 
 
+@pytest.mark.parametrize(("name", "exchanges"), [("tax_burden_by_chapter", 1), ("explorer_evolution", 2)])
+def test_few_exchanges_grow_with_the_history(spark, small_dir, name, exchanges):
+    plan = final_plan(QUERIES[name](spark, small_dir))
+    assert len(re.findall("Exchange hashpartitioning.*(?:destinacion|importer)", plan)) == exchanges
+
+
 def test_a_ranking_prunes_columns_pushes_its_filter_and_never_sorts_everything(spark, small_dir):
     plan = final_plan(QUERIES["importers_in_tariff"](spark, small_dir))
     (scan,) = history_scans(plan)
@@ -68,6 +76,15 @@ def test_a_range_of_months_prunes_the_partitions_of_the_stored_history(spark, aw
         assert re.search(r"PartitionFilters: \[isnotnull\(periodo#\d+\), \(periodo#\d+ >= ", scan)
 
 
+def test_a_sheet_scans_a_maintained_history_once_and_with_a_stored_dataset_never(spark, tmp_path):
+    folder = write_tables(tmp_path, **BOOKS)
+    (tmp_path / "impo.parquet").unlink()
+    history_table(spark, f"{folder}/impo.parquet").overwrite(frame(spark, [row()]))
+    assert len(history_scans(final_plan(QUERIES["dashboard_kpis"](spark, folder)))) == 1
+    QUERIES["dashboard_extract"](spark, folder, out_dir=folder)
+    assert not history_scans(final_plan(QUERIES["dashboard_kpis"](spark, folder, stored_dir=folder)))
+
+
 def test_code_books_are_broadcast_only_while_they_are_small(spark, small_dir, configure):
     small = QUERIES["dashboard_top_origins"](spark, small_dir)
     assert re.search(r"BroadcastHashJoin \[origin_code", final_plan(small))
