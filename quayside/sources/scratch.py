@@ -30,12 +30,17 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return _store(rows, _new_folder(rows.sparkSession, purpose))
 
 
+def release(table: DataFrame) -> None:
+    """Remove a table that ``materialize`` returned and that nothing reads any more."""
+    _folder_of.pop(table).remove()
+
+
 def advance(table: DataFrame, step: Callable[[DataFrame], DataFrame], purpose: str) -> DataFrame:
     """One turn of a loop: store what ``step`` makes of a scratch table, and release that table and the step's own."""
     folder = _new_folder(table.sparkSession, purpose)
     with temporary_scratch():
         following = _store(step(table), folder)
-    _folder_of.pop(table).remove()
+    release(table)
     return following
 
 
