@@ -18,9 +18,9 @@ from quayside.llm.markup import HEADINGS, PARAGRAPHS, Element, Page
 
 # Element names, and words in classes, ids and roles, that mark what surrounds an article or the article itself.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_WORDS = frozenset(
+ADVERT_WORDS = frozenset("ad ads adsbygoogle advert adverts advertisement advertising promo sponsor sponsored".split())
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
     """
-    ad ads adsbygoogle advert adverts advertisement advertising promo sponsor sponsored
     alert banner consent cookie cookies dialog disclaimer gdpr modal newsletter notice popup signup subscribe
     breadcrumb breadcrumbs menu menubar nav navbar navigation pager pagination search toolbar topbar
     comment comments discussion disqus replies reply respond
@@ -163,11 +163,14 @@ def _is_furniture(element: Element) -> bool:
     attributes = element.attributes
     if element.tag in FURNITURE_TAGS or "hidden" in attributes or HIDDEN_STYLE.search(attributes.get("style") or ""):
         return True
-    # Inside a sentence, or as a heading's anchor, such words tell the subject rather than the purpose.
-    is_wording = element.tag in HEADINGS or (element.block is not element and element.block.tag in PARAGRAPHS)
-    return bool(attributes) and not is_wording and not FURNITURE_WORDS.isdisjoint(_name_words(element))
+    # Inside a sentence, a name such as "comment" or "related" tells the subject rather than the purpose.
+    is_in_sentence = element.block is not element and element.block.tag in PARAGRAPHS
+    telling = ADVERT_WORDS if is_in_sentence else FURNITURE_WORDS
+    return bool(attributes) and not telling.isdisjoint(_name_words(element))
 
 
 def _name_words(element: Element) -> list[str]:
-    names = " ".join(filter(None, map(element.attributes.get, ("class", "id", "role"))))
+    """A heading's id is left out, since it repeats the heading's own words."""
+    naming = ("class", "role") if element.tag in HEADINGS else ("class", "id", "role")
+    names = " ".join(filter(None, map(element.attributes.get, naming)))
     return [word.lower() for word in NAME_WORD.findall(DESCRIBING_CLASS.sub("", names))] if names else []

@@ -21,7 +21,8 @@ LAYOUTS = {
     "unnamed": f"<div><ul>{LINKS}</ul></div><div><div>{STORY}</div><div>We use cookies.</div></div><div>© Us</div>",
     "comments": f"<div>{STORY}</div><div id=userComments>{f'<article><p>{OTHER}</article>' * 9}</div>",
     "inner furniture": (
-        f"<main><p>{A}<div class='ad-slot'>Buy</div><p>{B}<aside>{OTHER}</aside><form>Mail <input></form>"
+        f"<main><p>{A}<div class='ad-slot'>Buy</div><p>{B}<b class=ad>Buy</b><aside>{OTHER}</aside>"
+        "<form>Mail <input></form><h2 class=share-title>Share</h2>"
         f"<p hidden>x<p>{C}<script>s = '<p>x</p>'</script><style>p {{}}</style><!-- x --><ul>{LINKS}</ul></main>"
     ),
     "split": f"<div class=part><p>{A}<p>{B}</div><div class=promo>{OTHER}</div><div class=part><p>{C}</div>",
@@ -41,7 +42,8 @@ def test_the_article_alone_is_kept(layout):
 
 
 def test_all_of_an_article_is_kept_as_a_browser_shows_it():
-    page = """<article><header><h1>A&nbsp;title</h1></header><p><b>Un<i>broken</i> &amp;amp; &#233;&lt;p&gt;<br>line
+    page = """<article><header><h1 id=search>A&nbsp;title</h1></header>
+        <p><b>Un<i class=comment>broken</i> &amp;amp; &#233;&lt;p&gt;<br>line
         <p><a href=/>Source</a><ul><li>one<li>two</ul>loose<pre>a\t b</pre><table><tr><td>1<td>2</table></article>"""
     assert main_text(page) == "A title Unbroken &amp; é<p> line Source one two loose a b 1 2"
 
