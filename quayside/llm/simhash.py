@@ -2,13 +2,13 @@
 
 Distinct fingerprints are packed into tiles of one population count. Two fingerprints within the radius have counts
 within the radius, so all other pairs of tiles are skipped; the rest meet in NumPy as an exclusive-or and a bit count.
-They also agree on one of ``radius + 1`` blocks of bits, so tiles are formed per block within buckets of that block's
+They also agree on one of a few blocks of bits, so tiles are formed per block within buckets of that block's
 value. The buckets grow in number with the corpus, which keeps the work per fingerprint level and loses no link.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched, islice, repeat
+from itertools import batched, combinations, islice, repeat
 
 import numpy as np
 import xxhash
@@ -62,6 +62,17 @@ def fingerprint(text: str, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(words) - width + 1).tobytes(), signed=True)
 
 
+def bucket_masks(radius: int, buckets: int) -> list[int]:
+    """Sets of bits, on one of which any two fingerprints within the radius agree.
+
+    Of ``radius + n`` blocks, n are untouched. One is enough until there are more buckets than a block has values.
+    """
+    untouched = 1 if buckets <= 1 << (BITS - 1) // (radius + 1) else 2
+    count = radius + untouched
+    blocks = [sum(1 << bit for bit in range(first, BITS - 1, count)) for first in range(count)]
+    return list(map(sum, combinations(blocks, untouched)))
+
+
 def _identity() -> Column:
     """What tells rows apart when ids are null or repeated, in the order in which they are preferred."""
     digest = F.unhex(F.md5(or_empty("text")))
@@ -83,8 +94,7 @@ def _members(docs: DataFrame, shingle_words: int, radius: int, tile_rows: int) -
 
 def _tiles(prints: DataFrame, radius: int, buckets: int, tile_rows: int) -> DataFrame:
     """The ``prints`` of each ``tile``. A crowded population count of a bucket is dealt into several."""
-    width = min(BITS // (radius + 1), BITS - 1)
-    blocks = [F.shiftrightunsigned("fingerprint", n * width).bitwiseAND((1 << width) - 1) for n in range(radius + 1)]
+    blocks = [F.col("fingerprint").bitwiseAND(mask) for mask in bucket_masks(radius, buckets)]
     placed = prints.select("fingerprint", F.posexplode(F.array(*blocks)).alias("block", "bits")).select(
         "fingerprint",
         (F.col("block").cast("long") * buckets + F.pmod(F.xxhash64("bits"), F.lit(buckets))).alias("bucket"),

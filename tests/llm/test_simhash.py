@@ -42,6 +42,13 @@ def test_a_very_long_text_votes_with_all_its_shingles():
     assert simhash.fingerprint(text, 3) % 2**64 == plain_fingerprint(text)
 
 
+@pytest.mark.parametrize("buckets", [1, 10**7])
+def test_no_three_bits_touch_every_mask(buckets):
+    masks = simhash.bucket_masks(3, buckets)
+    assert all(2 ** mask.bit_count() >= buckets for mask in masks)
+    assert not any(all(mask & (1 << a | 1 << b | 1 << c) for mask in masks) for a, b, c in combinations(range(64), 3))
+
+
 def test_tiles_of_distant_population_counts_never_meet(spark):
     rows = [((0, ones, 0), [ones]) for ones in (10, 13, 14)]
     tiles = spark.createDataFrame(rows, "tile struct<bucket: long, ones: int, slice: long>, prints array<long>")
