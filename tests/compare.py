@@ -7,8 +7,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from quayside.sources.schema import TABLE_SCHEMAS
-
 SPARK_TYPES = {
     "VARCHAR": "string",
     "INTEGER": "int",
@@ -23,10 +21,8 @@ SPARK_TYPES = {
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for each table of the folder."""
     connection = duckdb.connect()
-    for name in TABLE_SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
