@@ -18,12 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.batches import flat_map_rows
-from quayside.llm.columns import or_empty
+from quayside.llm.columns import let, or_empty
 from quayside.llm.hashing import minimizers, window_hashes
 from quayside.llm.storage import stored
 from quayside.llm.suffixes.induction import MAX_PREFIX, Limits
 from quayside.llm.suffixes.shard import shard_repeats
 
+SEGMENT = "text binary, offset long, anchor long, content binary"
 RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -49,59 +50,81 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, sharding: Sharding
         raise ValueError(f"The length must lie between 1 and {MAX_PREFIX - 1}.")
     rows = docs.select("doc_id", or_empty("text").cast("binary").alias("content")).withColumn("key", _key())
     texts = rows.select("key", "content").where(F.length("content") >= length)
-    sizes = texts.groupBy("key").agg(F.max(F.length("content")).alias("size"), F.count("*").alias("copies"))
+    sizes = texts.groupBy("key", _size()).agg(F.count("*").alias("copies"))
     anchor_lengths = sorted({(length + 1) // 2, length - length // 20, length})
     found = _of_copies(sizes).unionByName(_repeats(texts, length, anchor_lengths, sharding))
-    by_text = stored(found.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("r")), "spans")
-    joined = rows.join(by_text, "key", "left").select("doc_id", "content", "r.start", "r.end")
-    return flat_map_rows(joined, _cut, RESULT)
+    by_text = found.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges"))
+    joined = rows.join(stored(by_text, "ranges"), "key", "left")
+    return flat_map_rows(joined.select("doc_id", "content", "ranges.start", "ranges.end"), _cut, RESULT)
 
 
 def _repeats(texts: DataFrame, length: int, anchor_lengths: list[int], sharding: Sharding) -> DataFrame:
-    """Ranges (``key``, ``start``, ``end``) that cover the repeats among different texts and within each."""
+    """Ranges (``key``, ``start``, ``end``) that cover the repeats among different texts and within each.
+
+    Segments are counted by their digests. Only those that a suffix array must compare fetch their bytes.
+    """
     anchor_length, *longer = anchor_lengths
-    cuts = stored(_shared_segments(texts, length, anchor_length), "segment-places")
-    distinct = cuts.groupBy("anchor", "key").agg(F.first("content").alias("content"), F.count("*").alias("copies"))
-    segments = stored(distinct.withColumn("size", F.length("content")), "segments")
+    doubtful = _texts_with_shared_anchors(texts, length, anchor_length)
+    cut = flat_map_rows(doubtful, partial(_cut_segments, length=length, anchor_length=anchor_length), SEGMENT)
+    places = stored(cut.select("text", "offset", "anchor", _key().alias("key"), _size()), "segment-places")
+    first_place = F.min(F.struct("text", "offset")).alias("at")
+    distinct = places.groupBy("anchor", "key", "size").agg(F.count("*").alias("copies"), first_place)
+    segments = stored(distinct, "segments")
     totals = segments.groupBy("anchor").agg(F.count("*").alias("segments"), F.sum("size").alias("bytes"))
-    anchors = stored(totals.where(F.col("segments") > 1), "anchors")
     is_crowded = (F.col("segments") > sharding.anchor_segments) & F.lit(bool(longer))
-    volumes = dict(anchors.groupBy(is_crowded).sum("bytes").collect())
+    anchors = stored(totals.where(F.col("segments") > 1).withColumn("is_crowded", is_crowded), "anchors")
+    volumes = dict(anchors.groupBy("is_crowded").sum("bytes").collect())
 
-    shards = 1 + volumes.get(False, 0) // sharding.shard_bytes
-    sharded = segments.join(anchors.where(~is_crowded), "anchor", "left_semi").repartition(shards, F.xxhash64("anchor"))
-    search = partial(shard_repeats, length=length, limits=sharding.limits)
-    found = stored(sharded.select("key", "content").mapInArrow(search, "key binary, start long, end long"), "repeats")
+    rivals = stored(_fetch_bytes(segments.join(anchors, "anchor"), doubtful), "segment-bytes")
+    found = _search_shards(rivals.where(~F.col("is_crowded")), volumes.get(False, 0), length, sharding)
     if volumes.get(True):
-        crowded = stored(segments.join(anchors.where(is_crowded), "anchor", "left_semi"), "crowded")
-        found = found.unionByName(_repeats(crowded.select("key", "content"), length, longer, sharding))
-    placed = cuts.join(stored(found.unionByName(_of_copies(segments)), "repeats"), "key")
-    return placed.select(F.col("text").alias("key"), *((F.col(end) + F.col("offset")).alias(end) for end in ("start", "end")))
+        found = found.unionByName(_repeats(rivals.where("is_crowded"), length, longer, sharding))
+    placed = places.join(stored(found.unionByName(_of_copies(segments)), "repeats"), "key")
+    return placed.selectExpr("text AS key", "start + offset AS start", "end + offset AS end")
+
+
+def _fetch_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
+    """Cut each text's segments in one go, since Spark copies the whole text for every row that reads it."""
+    by_text = segments.groupBy(F.col("at.text").alias("key")).agg(
+        F.collect_list(F.struct("anchor", "is_crowded", "key", "size", "at.offset")).alias("wanted")
+    )
+
+    def cut(text: Column) -> Column:
+        return F.transform("wanted", lambda one: one.withField("content", text.substr(one["offset"] + 1, one["size"])))
 
+    return texts.join(by_text, "key").select(F.inline(let(F.col("content"), cut)))
 
-def _shared_segments(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
-    """The segments whose anchor is chosen more than once: ``text``, ``offset``, ``anchor``, ``content``, ``key``.
+
+def _search_shards(segments: DataFrame, volume: int, length: int, sharding: Sharding) -> DataFrame:
+    sharded = segments.repartition(1 + volume // sharding.shard_bytes, "anchor").select("key", "content")
+    search = partial(shard_repeats, length=length, limits=sharding.limits)
+    return sharded.mapInArrow(search, "key binary, start long, end long")
+
+
+def _texts_with_shared_anchors(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
+    """Each distinct text in which some anchor is chosen elsewhere too, with those of its segments that are ``unique``.
 
     What goes back to the texts is the unique anchors, since those are found by counting alone and are never hot.
     """
-    shape = {"length": length, "anchor_length": anchor_length}
     routed = texts.select(F.xxhash64("content").alias("route"), "key", "content")
-    listed = flat_map_rows(
-        routed.drop("key"), partial(_list_anchors, **shape), "route long, anchor array<long>, windows array<long>"
+    list_anchors = partial(_list_anchors, length=length, anchor_length=anchor_length)
+    listed = flat_map_rows(routed.drop("key"), list_anchors, "route long, anchor array<long>, windows array<long>")
+    unique = (
+        listed.select("route", F.inline(F.arrays_zip("anchor", "windows")))
+        .groupBy("anchor")
+        .agg(F.count("*").alias("uses"), F.min("route").alias("route"), F.min("windows").alias("windows"))
+        .where(F.col("uses") == 1)
+        .repartition("route")
+        .groupBy("route")
+        .agg(F.collect_list("windows").alias("unique"), F.sum(F.col("windows").bitwiseAND(0xFFFF)).alias("covered"))
     )
-    chosen = listed.select("route", F.inline(F.arrays_zip("anchor", "windows"))).groupBy("anchor")
-    counted = chosen.agg(F.count("*").alias("uses"), F.min("route").alias("route"), F.min("windows").alias("windows"))
-    unique = counted.where(F.col("uses") == 1).repartition("route").groupBy("route").agg(
-        F.collect_list(F.shiftright("windows", 16)).alias("unique_offsets"),
-        F.sum(F.col("windows").bitwiseAND(0xFFFF)).alias("unique_windows"),
-    )
-    is_unique = F.col("unique_windows").eqNullSafe(F.length("content") - length + 1)
-    doubtful = routed.join(stored(unique, "unique-anchors"), "route", "left").where(~is_unique).dropDuplicates(["key"])
-    return flat_map_rows(
-        doubtful.select("key", "content", "unique_offsets"),
-        partial(_cut_segments, **shape),
-        "text binary, offset long, anchor long, content binary",
-    ).withColumn("key", _key())
+    is_unique = F.col("covered").eqNullSafe(F.length("content") - length + 1)
+    doubtful = routed.join(stored(unique, "unique-anchors"), "route", "left").where(~is_unique)
+    return stored(doubtful.select("key", "content", "unique").dropDuplicates(["key"]), "doubtful-texts")
+
+
+def _size() -> Column:
+    return F.length("content").cast("long").alias("size")
 
 
 def _key() -> Column:
@@ -111,7 +134,7 @@ def _key() -> Column:
 def _of_copies(counted: DataFrame) -> DataFrame:
     """What occurs twice is covered from end to end."""
     copies = counted.where(F.col("copies") > 1)
-    return copies.select("key", F.lit(0).cast("long").alias("start"), F.col("size").cast("long").alias("end"))
+    return copies.select("key", F.lit(0).cast("long").alias("start"), F.col("size").alias("end"))
 
 
 def _segments(content: bytes, length: int, anchor_length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -127,12 +150,10 @@ def _list_anchors(route: int, content: bytes, length: int, anchor_length: int) -
     yield route, anchors, offsets << 16 | windows
 
 
-def _cut_segments(
-    key: bytes, content: bytes, unique_offsets: np.ndarray | None, length: int, anchor_length: int
-) -> Iterator[tuple]:
-    unique = set() if unique_offsets is None else set(unique_offsets.tolist())
+def _cut_segments(key: bytes, content: bytes, unique: np.ndarray | None, length: int, anchor_length: int) -> Iterator:
+    skipped = set() if unique is None else set(unique.tolist())
     for anchor, offset, windows in zip(*(column.tolist() for column in _segments(content, length, anchor_length))):
-        if offset not in unique:
+        if offset << 16 | windows not in skipped:
             yield key, offset, anchor, content[offset : offset + windows + length - 1]
 
 
