@@ -35,7 +35,7 @@ class Sharding(NamedTuple):
     """
 
     shard_bytes: int = 1 << 22
-    anchor_segments: int = 1000
+    anchor_segments: int = 250
     limits: Limits = Limits()
 
 
