@@ -40,7 +40,7 @@ def build_dashboard(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
     """Publish the dataset and its figures from one pass over the items, and return the figures."""
     facts = materialize(load_facts(spark, data_dir, *ALL_DIMENSIONS), "dashboard-facts")
     publish_dataset(facts, out_dir)
-    return publish_figures(facts, load_history(spark, data_dir), out_dir).rows
+    return publish_figures(facts, rows_by_month(load_history(spark, data_dir)), out_dir).rows
 
 
 def publish_dataset(facts: DataFrame, out_dir: str) -> Output:
@@ -68,9 +68,13 @@ def to_dataset(facts: DataFrame) -> DataFrame:
     )
 
 
-def publish_figures(facts: DataFrame, history: DataFrame, out_dir: str) -> Output:
+def rows_by_month(history: DataFrame) -> DataFrame:
+    return history.groupBy("periodo").agg(F.count("*").alias("source_rows"))
+
+
+def publish_figures(facts: DataFrame, month_rows: DataFrame, out_dir: str) -> Output:
     """Write the figures of a build as one JSON document. ``facts`` are read twice and should be stored."""
-    months = materialize(history.groupBy("periodo").agg(F.count("*").alias("source_rows")), "month-rows")
+    months = materialize(month_rows, "month-rows")
     figures = materialize(run_figures(facts, months), "figures")
     outline = _dataset_outline(facts)
     document = {
@@ -78,6 +82,7 @@ def publish_figures(facts: DataFrame, history: DataFrame, out_dir: str) -> Outpu
         **outline,
         **_windows(months, lambda first, last: F.struct(month_text(first).alias("from"), month_text(last).alias("to"))),
         "captions": _windows(months, span_text) | _method_captions(figures, outline["dataset_rows"]),
+        "month_rows": dict(sorted(months.collect())),
         "figures": sorted((row.asDict() for row in figures.collect()), key=lambda row: row["scope"]),
     }
     path = publish_json(facts.sparkSession, document, out_dir, FIGURES)

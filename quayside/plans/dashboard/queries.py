@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.errors import JobError
 from quayside.plans.dashboard import sheets
-from quayside.plans.dashboard.dataset import build_dashboard, publish_dataset, publish_figures, read_dataset
+from quayside.plans.dashboard.dataset import (
+    build_dashboard,
+    publish_dataset,
+    publish_figures,
+    read_dataset,
+    rows_by_month,
+)
 from quayside.plans.dashboard.facts import (
     ALL_DIMENSIONS,
     CHAPTER,
@@ -41,7 +47,8 @@ def dashboard_extract(spark: SparkSession, data_dir: str, out_dir: str | None =
 def dashboard_run_figures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the figures that document a dashboard build, for each year and in total."""
     facts = materialize(load_facts(spark, data_dir, *ALL_DIMENSIONS), "dashboard-facts")
-    return publish_figures(facts, load_history(spark, data_dir), out_dir or scratch_folder(spark, "dashboard")).rows
+    month_rows = rows_by_month(load_history(spark, data_dir))
+    return publish_figures(facts, month_rows, out_dir or scratch_folder(spark, "dashboard")).rows
 
 
 def dashboard_publish(

@@ -9,12 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.periods import period_of
-from quayside.plans.dashboard.dataset import DATASET, publish_dataset
+from quayside.plans.dashboard.dataset import (
+    DATASET,
+    FIGURES,
+    publish_dataset,
+    publish_figures,
+    read_figures,
+    rows_by_month,
+)
 from quayside.plans.dashboard.facts import ALL_DIMENSIONS, load_facts
 from quayside.plans.dashboard.measures import traded
 from quayside.plans.history.compact import COMPACT, renew_compact_months, write_compact_history
 from quayside.sources import files
 from quayside.sources.history import has_history
+from quayside.sources.scratch import materialize
 from quayside.sources.tables import load_history
 
 
@@ -30,11 +38,17 @@ def make_restatable(spark: SparkSession, data_dir: str, stored_dir: str) -> None
 def restate(months: DataFrame, data_dir: str, stored_dir: str) -> DataFrame:
     """Replace or add whole months of records, and return the dataset that a full build would now give.
 
-    Months may come in any order or again, and a stopped run is completed by repeating it.
+    Months may come in any order or again, and a stopped run is completed by repeating it. Where a build has left its
+    figures beside the dataset, they are brought up to date too, so that the pages can be published anew.
     """
-    compact = f"{stored_dir}/{COMPACT}"
+    spark, compact = months.sparkSession, f"{stored_dir}/{COMPACT}"
     renew_compact_months(months, compact)
-    return publish_dataset(load_facts(months.sparkSession, data_dir, *ALL_DIMENSIONS, source=compact), stored_dir).rows
+    facts = load_facts(spark, data_dir, *ALL_DIMENSIONS, source=compact)
+    if files.last_published(spark, stored_dir, FIGURES):
+        facts, changed = materialize(facts, "dashboard-facts"), rows_by_month(months)
+        month_rows = read_figures(spark, stored_dir)["month_rows"] | dict(changed.collect())
+        publish_figures(facts, spark.createDataFrame(month_rows.items(), changed.schema), stored_dir)
+    return publish_dataset(facts, stored_dir).rows
 
 
 def compare_datasets(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -73,8 +73,8 @@ def build_history(
     if not periods:
         raise MissingInput(f"There is no report of the requested months in {reports_dir}.")
     monthly_dir = monthly_dir or f"{history_path}/_monthly"
-    # Notes count for the version that they were to replace, so those of a completed load are never taken up.
-    notes_dir = f"{history_path}/_loads/{history.version().number}"
+    # Notes count only for the same kind of load on the same version, so those of a completed one are never taken up.
+    notes_dir = f"{history_path}/_loads/{history.version().number}{'-forced' if force else ''}"
     finished = _finished_months(history, notes_dir)
     pending = set(periods) - finished.keys()
     converted = set() if force else pending & monthly_files(spark, monthly_dir).keys()

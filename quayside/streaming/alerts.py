@@ -77,7 +77,7 @@ def raise_price_alerts(lines: DataFrame, history: DataFrame, folder: str) -> Dat
     alerts = VersionedTable(spark, f"{folder}/price_alerts", PRICE_ALERTS_SCHEMA)
 
     def check(prices: DataFrame, _: int) -> None:
-        # As a join of the batch session, this one is adaptive and splits a hot product.
+        # Joined per batch rather than on the stream, so that adaptive execution can split a hot product.
         is_unusual = passes_fence(F.col("unit_price"), F.col("low_fence"), F.col("high_fence"))
         _append_unseen(alerts, limits.join(prices, PRODUCT).where(is_unusual).distinct(), prices.columns)
 

@@ -13,7 +13,7 @@ from quayside.plans.dashboard.dataset import (
     MEASURE_COLUMNS,
     build_dashboard,
     read_dataset,
-    to_dataset,
+    read_figures,
 )
 from quayside.plans.dashboard.facts import ALL_DIMENSIONS, load_facts
 from quayside.plans.dashboard.queries import dashboard_cross_filter, dashboard_extract, dashboard_publish
@@ -151,15 +151,19 @@ def test_restating_month_by_month_and_through_a_stop_equals_a_full_build(spark,
     # The item of B falls back to its earlier month, that of C moves on, and both windows shift.
     republished, new = [row("202402", "D")], [row("202502", "C", pais_origen="203")]
     data_dir, out = write_tables(tmp_path / "old", impo=[*unchanged, row("202402", "B")], **BOOKS), str(tmp_path)
+    build_dashboard(spark, data_dir, out)
     make_restatable(spark, data_dir, out)
     (tmp_path / "old/impo.parquet").unlink()
     before = read_dataset(spark, out).collect()
     with stop_once(files, "set_aside", after=True):
         restate(frame(spark, new), data_dir, out)
+    # The worst moment for a stop is between setting the dataset aside and moving the new one in.
+    files.set_aside(spark, out, "dashboard_dataset.parquet")
     assert_same_rows(read_dataset(spark, out).collect(), before)
 
     for month in (republished, new):
         restate(frame(spark, month), data_dir, out)
     rebuilt = write_tables(tmp_path / "new", impo=unchanged + republished + new, **BOOKS)
-    expected = to_dataset(load_facts(spark, rebuilt, *ALL_DIMENSIONS))
-    assert_same_rows(read_dataset(spark, out).collect(), expected.collect())
+    build_dashboard(spark, rebuilt, rebuilt)
+    assert_same_rows(read_dataset(spark, out).collect(), read_dataset(spark, rebuilt).collect())
+    assert read_figures(spark, out) | {"generated": ""} == read_figures(spark, rebuilt) | {"generated": ""}
