@@ -5,6 +5,7 @@ import unicodedata
 import numpy as np
 
 MULTIPLIER = 0x9E3779B97F4A7C15
+INVERSE = pow(MULTIPLIER, -1, 1 << 64)
 LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
@@ -79,7 +80,7 @@ class Words:
 
     def hash_between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Polynomial hashes of ranges of characters, scaled so that they do not depend on where the range lies."""
-        scale = self._powers[-starts] * np.uint64(pow(MULTIPLIER, -len(self._powers), 1 << 64))
+        scale = self._powers[-starts] * np.uint64(pow(INVERSE, len(self._powers), 1 << 64))
         return mix((self._sums[ends - 1] - self._sums[starts - 1]) * scale)
 
     def of_text(self, text: int) -> slice:

@@ -2,7 +2,7 @@
 
 Each document offers a winnowed sample of its word k-mers as seeds. A seed is joined to its first occurrence in the
 corpus only, so a passage that n documents share makes n matches rather than n squared. The matches between two
-documents are chained, each chain fetches just the stretch of its source that it spans, and is aligned there.
+documents are chained, the chains fetch just the stretches of the source that they span, and are aligned there.
 """
 
 from collections import defaultdict
@@ -22,8 +22,9 @@ from quayside.llm.passages.alignment import align
 from quayside.llm.passages.chaining import Match, chains
 from quayside.llm.storage import stored
 
+GRAM = 3
 PASSAGE = "struct<start: int, end: int, source_doc_id: long, source_start: int, source_end: int, identity: double>"
-CHAINS = "key long, source long, starts array<int>, source_starts array<int>, low int, high int"
+STRETCHES = "key long, source long, low int, high int, chains array<array<array<int>>>"
 
 
 class Matching(NamedTuple):
@@ -39,6 +40,11 @@ class Matching(NamedTuple):
     seed_shapes: tuple[tuple[int, int], ...] = ((6, 12), (32, 19))
     flank_chars: int = 1000
 
+    @property
+    def min_shared_grams(self) -> int:
+        """No passage shares fewer with its source, since an edit spoils ``GRAM`` at most (Ukkonen, 1992)."""
+        return int(self.min_words * (1 - GRAM * (1 - self.min_identity))) - GRAM + 1
+
 
 def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Per row ``doc_id``, the ``passages`` that it shares with earlier documents, and its ``text`` without them.
@@ -49,13 +55,13 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
     """
     text = F.make_valid_utf8(or_empty("text"))
     rows = docs.select(F.xxhash64("doc_id", text).alias("key"), "doc_id", text.alias("text"))
-    found = stored(flat_map_rows(_matches(rows, matching), partial(_chain, matching=matching), CHAINS), "chains")
+    found = stored(flat_map_rows(_matches(rows, matching), partial(_chain, matching=matching), STRETCHES), "chains")
     wanted = found.select(F.col("source").alias("key")).distinct()
     sources = stored(rows.join(stored(wanted, "sources"), "key", "left_semi").dropDuplicates(["key"]), "sources")
     excerpt = F.col("text").substr(F.col("low") + 1, F.col("high") - F.col("low"))
-    chain = F.struct("doc_id", "low", excerpt.alias("excerpt"), "starts", "source_starts")
-    fetched = found.join(sources.withColumnRenamed("key", "source"), "source").select("key", chain.alias("chain"))
-    by_document = stored(fetched.groupBy("key").agg(F.collect_list("chain").alias("chains")), "excerpts")
+    stretch = F.struct("doc_id", "low", excerpt.alias("excerpt"), "chains").alias("stretch")
+    fetched = found.join(sources.withColumnRenamed("key", "source"), "source").select("key", stretch)
+    by_document = stored(fetched.groupBy("key").agg(F.collect_list("stretch").alias("stretches")), "excerpts")
     return flat_map_rows(
         rows.join(by_document, "key", "left").drop("key"),
         partial(_remove_passages, matching=matching),
@@ -87,8 +93,8 @@ def _seeds(texts: list[str], matching: Matching) -> pa.Array:
         places = np.concatenate([own.start + minimizers(hashes[own], window)[0] for own in parts])
         owners = words.text_of(places)
         # In a text that repeats itself nearly every k-mer is chosen. Twice per passage length is enough for each.
-        stretches = (places - words.first[owners]) // (matching.min_words // 2 + 1) + words.first[owners]
-        kept = np.unique(hashes[places] + stretches.astype(np.uint64), return_index=True)[1]
+        sections = (places - words.first[owners]) // (matching.min_words // 2 + 1) + words.first[owners]
+        kept = np.unique(hashes[places] + sections.astype(np.uint64), return_index=True)[1]
         places, owners = places[kept], owners[kept]
         starts, lengths = words.starts[places], words.ends[places + width - 1] - words.starts[places]
         columns.append((owners, hashes[places].view(np.int64), (starts - words.text_starts[owners]) << 32 | lengths))
@@ -99,15 +105,23 @@ def _seeds(texts: list[str], matching: Matching) -> pa.Array:
 
 
 def _chain(key: int, matches: np.ndarray, matching: Matching) -> Iterator[tuple]:
-    """A short and a long seed that start together are one match, that of the long one."""
+    """The stretches of each source that a document's chains span, with the starts of their matches in both texts.
+
+    A short and a long seed that start together are one match, that of the long one.
+    """
     by_source = defaultdict(dict)
     for place, source, source_place in sorted(matches.reshape(-1, 3).tolist()):
         by_source[source][place >> 32, source_place >> 32] = source_place & 0xFFFFFFFF
     for source, lengths in by_source.items():
-        for chain in chains([Match(*starts, length) for starts, length in lengths.items()]):
-            starts, source_starts, _ = zip(*chain)
+        stretches = []
+        found = chains([Match(*starts, length) for starts, length in lengths.items()])
+        for chain in sorted(found, key=lambda own: own[0].source_start):
+            low = max(chain[0].source_start - matching.flank_chars, 0)
             high = max(match.source_start + match.length for match in chain) + matching.flank_chars
-            yield key, source, starts, source_starts, max(source_starts[0] - matching.flank_chars, 0), high
+            low, reached, members = stretches.pop() if stretches and low <= stretches[-1][1] else (low, high, [])
+            members.append(list(zip(*chain))[:2])
+            stretches.append((low, max(reached, high), members))
+        yield from ((key, source, *stretch) for stretch in stretches)
 
 
 def _remove_passages(doc_id: int | None, text: str, found: list[dict] | None, matching: Matching) -> Iterator[tuple]:
@@ -124,13 +138,28 @@ def _remove_passages(doc_id: int | None, text: str, found: list[dict] | None, ma
 
 
 def _passages(text: str, found: list[dict], matching: Matching) -> Iterator[tuple]:
-    words = Words([text])
-    hashes, (starts, ends) = words.hashes.tolist(), words.offsets(0)
-    for chain in found if len(hashes) >= matching.min_words else ():
-        source = Words([chain["excerpt"]])
-        source_starts, source_ends = (offsets + chain["low"] for offsets in source.offsets(0))
-        places = starts.searchsorted(chain["starts"]), source_starts.searchsorted(chain["source_starts"])
-        for part in align(hashes, source.hashes.tolist(), np.column_stack(places).tolist(), matching.min_identity):
-            if part.end - part.start >= matching.min_words:
-                in_source = int(source_starts[part.source_start]), int(source_ends[part.source_end - 1])
-                yield int(starts[part.start]), int(ends[part.end - 1]), chain["doc_id"], *in_source, part.identity
+    words = Words([text, *(stretch["excerpt"] for stretch in found)])
+    promising = np.flatnonzero(_shared_grams(words) >= matching.min_shared_grams).tolist()
+    hashes, (starts, ends) = words.hashes[words.of_text(0)].tolist() if promising else [], words.offsets(0)
+    aligned_with = np.full(len(hashes), -1)
+    for number in promising:
+        stretch, source = found[number], words.hashes[words.of_text(number + 1)].tolist()
+        source_starts, source_ends = (offsets + stretch["low"] for offsets in words.offsets(number + 1))
+        for own, other in stretch["chains"]:
+            places, source_places = starts.searchsorted(own).tolist(), source_starts.searchsorted(other).tolist()
+            # Deep within a passage of this stretch, a further chain could only find the same words again.
+            if (aligned_with[max(places[0] - matching.min_words, 0) : places[-1] + matching.min_words] == number).all():
+                continue
+            for part in align(hashes, source, zip(places, source_places), matching.min_identity):
+                if part.end - part.start >= matching.min_words:
+                    aligned_with[part.start : part.end] = number
+                    in_source = int(source_starts[part.source_start]), int(source_ends[part.source_end - 1])
+                    yield int(starts[part.start]), int(ends[part.end - 1]), stretch["doc_id"], *in_source, part.identity
+
+
+def _shared_grams(words: Words) -> np.ndarray:
+    """For each text after the first, at how many of its words a gram starts that the first text has too."""
+    grams = window_hashes(np.append(words.hashes, np.zeros(GRAM, np.uint64)), GRAM)
+    own, others = np.sort(grams[: words.first[1]]), grams[words.first[1] :]
+    totals = np.append(0, np.cumsum(own.take(own.searchsorted(others), mode="clip") == others))
+    return np.diff(totals[words.first[1:] - words.first[1]])

@@ -45,7 +45,7 @@ def test_planted_passages_go_and_all_else_stays(spark, many_tasks):
     cases = [(1, prose(2, 30)), (2, " ".join(other.split()[20:])), *((3, text) for text in ODD_TEXTS)]
     cases += [(10, f"{passage} {long}"), (10, f"{passage} {long}"), (11, other), (None, f"¡{other}!", other)]
     cases += [(12, f"{prose(4, 60)} " * 3), (13, prose(1, 49))]
-    cases += [(14, "la " * 500), (15, "la " * 79 + "la", "la " * 79 + "la")]
+    cases += [(14, "la " * 20_000), (15, "la " * 30_000 + "la", "la " * 30_000 + "la")]
     interrupted = " ".join([*passage.split()[:40], prose(5, 10), *passage.split()[40:80]])
     for number, copy in enumerate([other, passage.upper(), edited(passage, 15), interrupted, edited(long, 40)] * 2):
         cases.append((20 + number, f"𝒵 {prose(100 + number, 31)}: {copy}. {prose(200 + number, 30)}", copy))
