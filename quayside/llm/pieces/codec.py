@@ -15,11 +15,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import Batches, chunks, chunks_by_size, map_texts, strings
+from quayside.llm.batches import Batches, chunks, chunks_by_size, lists, map_texts, strings
 from quayside.llm.columns import or_empty
 from quayside.llm.pieces.lattice import segment_words
 from quayside.llm.pieces.vocabulary import Vocabulary
 from quayside.llm.storage import stored
+from quayside.sources.scratch import release
 
 # The fold is quadratic in a word's length. Longer words, such as encoded files, are left to the model's own encoder.
 MAX_LATTICE_BYTES = 96
@@ -27,6 +28,7 @@ MAX_LATTICE_BYTES = 96
 WORDS_PER_TASK = 25_000
 # Each chunk looks up its distinct words once, which pays more the larger it is.
 CHUNK_BYTES = 1 << 20
+WORD_END = -1
 ENCODED = "doc_id long, n_tokens long, token_ids array<int>, round_trip boolean"
 
 
@@ -45,13 +47,16 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, common_words: int = 250_000)
     lexicon = stored(segment_words(words, vocabulary), "lexicon")
     commonest = lexicon.join(_commonest(counts, common_words), "word", "left_semi")
     common = docs.sparkSession.sparkContext.broadcast(commonest.toArrow().combine_chunks())
+    release(counts)
 
     asked = rows.drop("doc_id").mapInArrow(partial(_rare_words, vocabulary, common), "route long, word string")
-    # A word's ids spell it, so they alone need to travel on.
-    answered = asked.join(lexicon, "word").repartition("route").groupBy("route").agg(F.collect_set("ids").alias("rare"))
+    # A word's ids spell it, so they alone need to travel on, in one array per text.
+    answered = asked.join(lexicon, "word").repartition("route").groupBy("route")
+    rare = stored(answered.agg(F.flatten(F.collect_set(F.array_append("ids", WORD_END))).alias("rare")), "rare-words")
+    release(lexicon)
+
     packed = rows.withColumns({"size": F.octet_length("text"), "text": map_texts(_compress, "text", "binary")})
-    joined = packed.join(stored(answered, "rare-words"), "route", "left")
-    return joined.mapInArrow(partial(_assemble, vocabulary, common), ENCODED)
+    return packed.join(rare, "route", "left").mapInArrow(partial(_assemble, vocabulary, common), ENCODED)
 
 
 def decoded(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -113,7 +118,7 @@ def _assemble(vocabulary: Vocabulary, common: Broadcast, batches: Batches) -> Ba
         for rows in chunks_by_size(batch["size"], CHUNK_BYTES):
             texts = [decompressor.decompress(packed).decode() for packed in batch["text"][rows].to_pylist()]
             words, lengths = vocabulary.split(texts)
-            known = _look_up(words.dictionary, common.value, batch["rare"][rows].flatten(), vocabulary)
+            known = _look_up(words.dictionary, common.value, _by_word(batch["rare"][rows]), vocabulary)
             ids = known.take(words.indices)
             token_ids = pa.ListArray.from_arrays(ids.offsets.take(np.cumsum([0, *lengths])), ids.values)
             is_same = [back == text for back, text in zip(vocabulary.decode(token_ids), texts)]
@@ -121,6 +126,11 @@ def _assemble(vocabulary: Vocabulary, common: Broadcast, batches: Batches) -> Ba
             yield pa.record_batch(columns, names=["doc_id", "n_tokens", "token_ids", "round_trip"])
 
 
+def _by_word(rare: pa.ListArray) -> pa.ListArray:
+    ids = rare.flatten().to_numpy()
+    return lists(ids[ids != WORD_END], np.diff(np.flatnonzero(ids == WORD_END), prepend=-1) - 1)
+
+
 def _look_up(words: pa.Array, common: pa.Table, rare: pa.ListArray, vocabulary: Vocabulary) -> pa.ListArray:
     """The ids of each word. Those that fit the lattice are all among the common and the rare ones."""
     long_words = words.filter(pc.invert(_fits_lattice(words)))
