@@ -1,6 +1,7 @@
 """Arrow batches cut into pieces of bounded size, so that a task's memory does not depend on Spark's batch size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ Batches = Iterator[pa.RecordBatch]
 
 # Arrays with one entry per character of this much text stay in the processor's cache.
 CHUNK_BYTES = 1 << 18
-OUTPUT_ROWS = 256
+INPUT_ROWS, OUTPUT_ROWS = 256, 16_384
 
 
 def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
@@ -54,10 +55,10 @@ def flat_map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], ret
 
     def apply(batches: Batches) -> Batches:
         for batch in batches:
-            for start in range(0, len(batch), OUTPUT_ROWS):
-                columns = map(values_of, batch.slice(start, OUTPUT_ROWS).columns)
-                found = [row for values in zip(*columns) for row in function(*values)]
-                yield pa.RecordBatch.from_struct_array(pa.array(found, row_type))
+            for start in range(0, len(batch), INPUT_ROWS):
+                columns = map(values_of, batch.slice(start, INPUT_ROWS).columns)
+                for found in batched(chain.from_iterable(map(function, *columns)), OUTPUT_ROWS):
+                    yield pa.RecordBatch.from_struct_array(pa.array(found, row_type))
 
     return rows.mapInArrow(apply, returns)
 
