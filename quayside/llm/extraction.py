@@ -6,6 +6,7 @@ together with those of its siblings that read like more of it.
 """
 
 import re
+from collections import defaultdict
 from itertools import groupby
 from operator import attrgetter
 from typing import NamedTuple
@@ -21,7 +22,8 @@ FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 ADVERT_WORDS = frozenset("ad ads adsbygoogle advert adverts advertisement advertising promo sponsor sponsored".split())
 FURNITURE_WORDS = ADVERT_WORDS | frozenset(
     """
-    alert banner consent cookie cookies dialog disclaimer gdpr modal newsletter notice popup signup subscribe
+    alert alertdialog banner consent cookie cookies dialog disclaimer gdpr modal notice popup
+    newsletter signup subscribe
     breadcrumb breadcrumbs menu menubar nav navbar navigation pager pagination search toolbar topbar
     comment comments discussion disqus replies reply respond
     complementary contentinfo copyright foot footer header masthead
@@ -30,7 +32,21 @@ FURNITURE_WORDS = ADVERT_WORDS | frozenset(
 )
 CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 # Classes such as "has-sidebar", "sidebar-layout" or "tag-social" describe the layout or the topic instead.
-DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:(?:has|no|with|without|tag|category)[-_]|\S*layout)\S*")
+DESCRIBING_CLASS = re.compile(
+    r"(?<!\S)(?:(?:has|no|with|without|tag|category)[-_]|\S*layout|comments[-_](?:open|closed))\S*"
+)
+# Classes such as "sidebar-right" or "nav-open" are found on furniture, but also on what wraps a whole page.
+AMBIGUOUS_CLASS = re.compile(
+    r"(?<!\S)(?:\S+[-_](?:left|right|open|closed|fixed|sticky)|(?:left|right|fixed|sticky)[-_]\S+)(?!\S)"
+)
+# What stands above reader comments in English, German, French and Spanish, apart from their number.
+COMMENT_HEADINGS = {
+    *("comment", "comments", "reader comments", "leave a comment", "leave a reply", "replies"),
+    *("kommentar", "kommentare", "leserkommentare"),
+    *("commentaire", "commentaires", "laisser un commentaire"),
+    *("comentario", "comentarios", "deja un comentario"),
+}
+LETTERS = re.compile(r"[^\W\d_]+")
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Such references name no character, and Python refuses to convert thousands of digits.
@@ -62,7 +78,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     page = Page(OVERLONG_REFERENCE.sub("�", html))
-    paragraphs = _paragraphs(page)
+    paragraphs = _paragraphs(page, _furniture(page, _wrappers(page)))
+    if sum(len(paragraph.text) - paragraph.link_chars for paragraph in paragraphs) < FULL_PARAGRAPH_CHARS:
+        paragraphs = _paragraphs(page, _furniture(page, _wrappers(page) | _possible_wrappers(page)))
     if not paragraphs:
         return ""
     scores = TreeScores(page.elements, paragraphs)
@@ -116,8 +134,7 @@ class TreeScores:
         return self.link_chars[element.number] / max(self.chars[element.number], 1)
 
     def _score(self, element: Element) -> float:
-        is_marked = element.tag in ("article", "main") or not CONTENT_WORDS.isdisjoint(_name_words(element))
-        return (self.points[element.number] + CONTENT_BONUS * is_marked) * (1 - self._link_density(element))
+        return (self.points[element.number] + CONTENT_BONUS * _is_content(element)) * (1 - self._link_density(element))
 
     def _continues(self, sibling: Element, best: Element, needed: float) -> bool:
         if self._link_density(sibling) > PROSE_LINK_DENSITY or (best.tag == "article" != sibling.tag):
@@ -127,9 +144,8 @@ class TreeScores:
         return is_twin or sibling.tag in PARAGRAPHS or self._score(sibling) >= needed
 
 
-def _paragraphs(page: Page) -> list[Paragraph]:
+def _paragraphs(page: Page, furniture: set[Element]) -> list[Paragraph]:
     """The page's blocks of text, without those of its furniture."""
-    furniture = _furniture(page)
     paragraphs = []
     for _, run in groupby((text for text in page.texts if text.element not in furniture), attrgetter("run")):
         pieces = list(run)
@@ -139,38 +155,90 @@ def _paragraphs(page: Page) -> list[Paragraph]:
     return paragraphs
 
 
-def _furniture(page: Page) -> set[Element]:
-    """The elements in menus, adverts, comments and the like. What wraps the main content is none, whatever its name."""
-    wrappers = set()
-    for element in page.elements:
-        if element.tag == "main" or (element.tag == "h1" and element.article):
-            ancestor = element.article or element
-            while ancestor and ancestor not in wrappers:
-                wrappers.add(ancestor)
-                ancestor = ancestor.parent
-    furniture = set()
+def _furniture(page: Page, wrappers: set[Element]) -> set[Element]:
+    """The elements in menus, adverts, comments and the like. The ``wrappers`` are none, whatever their names."""
+    furniture, comments_from = set(), _comment_headings(page)
     for element in page.elements[1:]:
         is_headline = element.tag in HEADINGS and element.parent.tag == "header" and element.article
         if is_headline and element.parent.parent not in furniture:
             continue
         is_wrapper = element in wrappers and element.tag != "aside"
-        if element.parent in furniture or (not is_wrapper and _is_furniture(element)):
+        is_comment = element.parent in comments_from and element.number >= comments_from[element.parent].number
+        if element.parent in furniture or (not is_wrapper and (is_comment or _is_furniture(element))):
             furniture.add(element)
     return furniture
 
 
+def _wrappers(page: Page) -> set[Element]:
+    """What the page itself declares to be its main content, and all that lies around that."""
+
+    def is_main(element: Element) -> bool:
+        declared = element.attributes.get("role") == "main" or element.attributes.get("itemprop") == "articleBody"
+        return declared or element.tag == "main" or (element.tag == "h1" and element.article is not None)
+
+    return _with_ancestors([element.article or element for element in page.elements if is_main(element)])
+
+
+def _possible_wrappers(page: Page) -> set[Element]:
+    """The forms and ambiguously named elements around any content. They are read if the page has no other prose."""
+    around = _with_ancestors([element for element in page.elements if _is_content(element)])
+    boxes = (element for element in around if element.tag in ("div", "form", "section") and not _is_hidden(element))
+    return {box for box in boxes if FURNITURE_WORDS.isdisjoint(_words(AMBIGUOUS_CLASS.sub("", _names(box))))}
+
+
+def _with_ancestors(elements: list[Element]) -> set[Element]:
+    found = set()
+    for element in elements:
+        while element and element not in found:
+            found.add(element)
+            element = element.parent
+    return found
+
+
+def _comment_headings(page: Page) -> dict[Element, Element]:
+    """For each element that ends with reader comments, the heading that announces them.
+
+    A section of such a title that another section follows is part of the article.
+    """
+    titles = defaultdict(list)
+    for text in page.texts:
+        if text.element.block.tag in HEADINGS:
+            titles[text.element.block].append(text.content)
+    found = {}
+    for heading, pieces in titles.items():
+        if heading.tag != "h1" and " ".join(LETTERS.findall("".join(pieces).lower())) in COMMENT_HEADINGS:
+            found.setdefault(heading.parent, heading)
+        elif heading.parent in found and heading.tag <= found[heading.parent].tag:
+            del found[heading.parent]
+    return found
+
+
 def _is_furniture(element: Element) -> bool:
-    attributes = element.attributes
-    if element.tag in FURNITURE_TAGS or "hidden" in attributes or HIDDEN_STYLE.search(attributes.get("style") or ""):
+    if element.tag in FURNITURE_TAGS or _is_hidden(element):
         return True
     # Inside a sentence, a name such as "comment" or "related" tells the subject rather than the purpose.
     is_in_sentence = element.block is not element and element.block.tag in PARAGRAPHS
     telling = ADVERT_WORDS if is_in_sentence else FURNITURE_WORDS
-    return bool(attributes) and not telling.isdisjoint(_name_words(element))
+    # A label is free text, so it tells only as a whole.
+    label = (element.attributes.get("aria-label") or "").lower()
+    return label in telling or not telling.isdisjoint(_words(_names(element)))
+
+
+def _is_hidden(element: Element) -> bool:
+    return "hidden" in element.attributes or bool(HIDDEN_STYLE.search(element.attributes.get("style") or ""))
 
 
-def _name_words(element: Element) -> list[str]:
+def _is_content(element: Element) -> bool:
+    return element.tag in ("article", "main") or not CONTENT_WORDS.isdisjoint(_words(_names(element)))
+
+
+def _names(element: Element) -> str:
     """A heading's id is left out, since it repeats the heading's own words."""
-    naming = ("class", "role") if element.tag in HEADINGS else ("class", "id", "role")
-    names = " ".join(filter(None, map(element.attributes.get, naming)))
-    return [word.lower() for word in NAME_WORD.findall(DESCRIBING_CLASS.sub("", names))] if names else []
+    if not element.attributes:
+        return ""
+    naming = ("class", "role") if element.tag in HEADINGS else ("class", "id", "role", "itemprop")
+    return DESCRIBING_CLASS.sub("", " ".join(filter(None, map(element.attributes.get, naming))))
+
+
+def _words(names: str) -> list[str]:
+    return [word.lower() for word in NAME_WORD.findall(names)]

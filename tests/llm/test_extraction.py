@@ -33,6 +33,17 @@ LAYOUTS = {
     "wrapped in a form": f"<form><div class='has-sidebar'><main>{STORY}</main></div></form>",
     "wrapped in a layout": f"<div class='sidebar-layout'><div class=post>{STORY}</div><div id=sidebar>x</div></div>",
     "teasers": f"<article>{STORY}</article><article><h2><a href=/>Next</a></h2><p>Read on.</article>",
+    "a form around all": f"<a href=#c>Skip</a><form><nav>Home</nav><div id=content>{STORY}</div><footer>x</form>",
+    "named for its sidebar": f"<div class='page sidebar-right'><div class=post>{STORY}</div><div id=sidebar>{OTHER}",
+    "named for its header": f"<div class=fixed-header><article>{STORY}</article></div>",
+    "a long sidebar": f"<div>{STORY}</div><div class=sidebar-right><div class=text>{f'<p>{OTHER}' * 9}</div></div>",
+    "declared by role": f"<div class=navPusher><div role=main>{STORY}</div></div>",
+    "open for comments": f"<div class='post comments-open'>{STORY}</div>",
+    "unnamed comments": f"<div>{STORY}</div><div><h3>12 Comments</h3>{f'<h4>Ana</h4><p>{OTHER}' * 12}</div>",
+    "inner comments": f"<article>{STORY}<h2>Kommentare <b>(2)</b></h2><div>{OTHER}</div><p>{OTHER}</article>",
+    "declared comments": f"<div>{STORY}</div><div itemprop=comment>{f'<p>{OTHER}' * 9}</div>",
+    "labelled": f"<div aria-label='A social history'>{STORY}<div aria-label=Advertisement>{OTHER}</div></div>",
+    "a long notice": f"<div>{STORY}</div><div role=alertdialog>{f'<p>{OTHER}' * 9}</div>",
 }
 
 
@@ -48,6 +59,16 @@ def test_all_of_an_article_is_kept_as_a_browser_shows_it():
     assert main_text(page) == "A title Unbroken &amp; é<p> line Source one two loose a b 1 2"
 
 
+def test_a_section_about_comments_is_part_of_the_article():
+    page = f"<article><h1>Comments</h1><p>{A}<h2>Comments</h2><p>{B}<h2>Strings</h2><p>{C}</article>"
+    assert main_text(page) == f"Comments {A} Comments {B} Strings {C}"
+
+
+@pytest.mark.parametrize("box", ["div class=sidebar", "div class=cookie-banner", "form id=newsletter", "form hidden"])
+def test_a_page_of_furniture_alone_stays_empty(box):
+    assert main_text(f"<{box}><div class=content>{STORY}") == ""
+
+
 PIECES = [*"<>&\"'=/ a", "<p>", "</p>", "<li>", "<td>", "<a>", "</div>", "<div", "<![x", "<!--", "<?", "&#", "<svg/>"]
 
 
