@@ -55,9 +55,12 @@ LOOK_ALIKES = (
     "the {thing} {name} {name}",
     "{THING}",
     "{THING}!! {THING}!!",
-    *("{thing} " * times + "{word}" for times in (2, 4, 8)),
+    *("{thing} " * times + "{word}" for times in (2, 4, 8, 24)),
+    *["{mixed_case}"] * 2,
+    *["{word}. {mixed_case}"] * 2,
     "{THING} {name} {thing}",
     "Version {small}.{small}",
+    "{part} {small} {name}",
     "in {year}",
     "{small}",
     "order {number}",
@@ -66,6 +69,7 @@ LOOK_ALIKES = (
     "{word} = {small}",
 )
 SETTINGS = ("token", "token", "api_key", "secret", "password", "passwd", "access_token")
+PARTS = ("Chapter", "Section", "Figure", "Table", "Page", "Kapitel", "Chapitre", "Capítulo")
 FUNCTION_WORDS = sorted(STOP_WORDS)
 ENTITY = re.compile("<([a-z]+):([^>]*)>")
 
@@ -116,6 +120,8 @@ def _fillings(random: Random) -> dict[str, object]:
         "first": random.choice((random.choice(GIVEN_NAMES), _word(random).capitalize())),
         "name": _word(random).capitalize(),
         "word": _word(random),
+        "mixed_case": _mixed_case(random),
+        "part": random.choice(PARTS),
         "letter": random.choice(ascii_uppercase),
         "small": drawn(digits, 1, 3),
         "year": random.randint(1900, 2030),
@@ -127,5 +133,12 @@ def _fillings(random: Random) -> dict[str, object]:
     }
 
 
+def _mixed_case(random: Random) -> str:
+    """A word shaped like PDFs, iPad or GmbH, which is no key for all its capitals."""
+    word = _word(random)[: random.randint(3, 8)]
+    shapes = (word[:2].upper() + word[2:], word[0] + word[1:].capitalize(), word[:-1].capitalize() + word[-1].upper())
+    return random.choice(shapes)
+
+
 def _word(random: Random) -> str:
     return "".join(random.choice("bcdfghklmnprstvz") + random.choice("aeiou") for _ in range(random.randint(2, 4)))

@@ -90,8 +90,10 @@ class Graph:
         return sum(self.words.characters[place].astype(np.int64) << 21 * n for n, place in enumerate(places))
 
     def _chain_edges(self) -> tuple[np.ndarray, np.ndarray]:
+        """Equal neighbours have skip edges alone; with both kinds, a run of one word would talk itself into a label."""
         ends, starts = self.words.ends[self.nodes[:-1]], self.words.starts[self.nodes[1:]]
-        left = np.flatnonzero((starts == ends + 1) & np.isin(self.words.characters[ends], JOINERS))
+        differ = np.diff(self.words.hashes[self.nodes]) != 0
+        left = np.flatnonzero((starts == ends + 1) & np.isin(self.words.characters[ends], JOINERS) & differ)
         return left, left + 1
 
     def _skip_edges(self) -> tuple[np.ndarray, np.ndarray]:

@@ -73,6 +73,19 @@ def test_skip_edges_carry_a_name_to_its_distant_mentions(model):
     assert crf.tag(model, ["we met Dr. Quilbor", "then Quilbor left"], [[], []])[1] == []
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "The European Central Bank raised rates. PhDs use iPhones and PDFs at Example GmbH.",
+        "see below. Chapter 12 Introduction",
+        "Bargain " * 200,
+    ],
+    ids=["mixed case", "numbered heading", "one word over and over"],
+)
+def test_look_alikes_are_left_alone(model, text):
+    assert entities(model, text) == []
+
+
 def test_held_out_examples(spark, model):
     held_out = invented_examples(spark, 300, first_seed=10**6).collect()
     found = crf.tag(model, [row.text for row in held_out], [[]] * len(held_out))
