@@ -29,6 +29,12 @@ def test_awkward_texts_with_few_common_words(spark, vocabulary):
     assert_same_rows([row.values() for row in result.to_pylist()], expected)
 
 
+@pytest.mark.parametrize("rows", [[], [(None, None), (1, "")]], ids=["no rows", "no words"])
+def test_nothing_to_encode(spark, vocabulary, rows):
+    result = encode(documents(spark, rows), vocabulary).collect()
+    assert_same_rows(result, [(doc_id, 0, [], True) for doc_id, _ in rows])
+
+
 def test_the_lattice_is_built_in_functions_without_a_shuffle_of_edges(spark, vocabulary):
     words = spark.range(3).selectExpr("concat('▁a', id) AS word").repartition(2, "word")
     plan = plan_of(segment_words(words, vocabulary))
