@@ -44,9 +44,10 @@ class Search(NamedTuple):
 def find_contamination(docs: DataFrame, items: DataFrame, search: Search = Search()) -> DataFrame:
     """Per row ``doc_id`` and its ``matches``: ``item_id`` and ``containment`` of each item in it, ordered by id.
 
-    ``items`` has an integer ``item_id`` and ``text``. Words are runs of letters and digits, in any case. A null text,
-    or one with fewer words than a shingle, has no shingles and matches nothing, on either side. Repeated items count
-    once, and every row of ``docs`` is searched on its own, whatever its id.
+    ``items`` has an integer ``item_id`` and ``text``. Words are runs of letters and digits, in any case, or single
+    Chinese and Japanese characters. A null text, or one with fewer words than a shingle, has no shingles and matches
+    nothing, on either side. Repeated items count once, and every row of ``docs`` is searched on its own, whatever
+    its id.
     """
     return _with_matches(docs.select("doc_id", "text"), items, search).select("row.doc_id", "matches")
 

@@ -71,9 +71,10 @@ URL_FILTERS = rf"""
 
 
 def _shingles(table: str, key: str) -> str:
+    spaced = r"regexp_replace(lower(text), '[\x{3040}-\x{9FFF}]', ' \0 ', 'g')"
     return rf"""(
         SELECT DISTINCT {key}, unnest([words[start:start + 4] FOR start IN range(1, len(words) - 3)]) AS shingle
-        FROM (SELECT {key}, regexp_extract_all(lower(text), '[\pL\pN\pM]+') AS words FROM {table})
+        FROM (SELECT {key}, regexp_extract_all({spaced}, '[\pL\pN\pM]+') AS words FROM {table})
     )"""
 
 

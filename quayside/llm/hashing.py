@@ -7,6 +7,8 @@ import numpy as np
 MULTIPLIER = 0x9E3779B97F4A7C15
 INVERSE = pow(MULTIPLIER, -1, 1 << 64)
 LOW_HALF = np.uint64(0xFFFFFFFF)
+# The code points from the kana to the unified ideographs, which are written without spaces between words.
+FIRST_UNSPACED, LAST_UNSPACED = 0x3040, 0x9FFF
 
 
 def _fold(character: str) -> int:
@@ -64,6 +66,7 @@ def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 class Words:
     """The words of several texts: runs of letters and digits of the basic plane, hashed without regard to case.
 
+    Each Chinese or Japanese character is a word of its own, since a run of them is a whole clause.
     ``starts`` and ``ends`` point into ``characters``. The words of text ``i`` are ``first[i]`` to ``first[i + 1]``.
     """
 
@@ -71,8 +74,9 @@ class Words:
         self.characters, self.text_starts = code_points(texts)
         self.folded = FOLDED.take(self.characters, mode="clip")
         in_word = self.folded != 0
-        borders = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
-        self.starts, self.ends = borders[0::2], borders[1::2]
+        may_join = in_word & ((self.folded < FIRST_UNSPACED) | (self.folded > LAST_UNSPACED))
+        is_border = ~(may_join[:-1] & may_join[1:])
+        self.starts, self.ends = (np.flatnonzero(side & is_border) + 1 for side in (in_word[1:], in_word[:-1]))
         self.first = np.searchsorted(self.starts, self.text_starts)
         self._powers = np.cumprod(np.full(len(self.folded), MULTIPLIER, np.uint64))
         self._sums = np.cumsum(self._powers * self.folded)

@@ -50,8 +50,9 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
     """Per row ``doc_id``, the ``passages`` that it shares with earlier documents, and its ``text`` without them.
 
     The first copy stays: that in the least id, with null ids last and a hash of the text deciding between equal ids.
-    Places are code points, end excluded. Words are runs of letters and digits, in any case. A null text is empty.
-    Repeats within one document are left alone, and rows with the same id and text are one document.
+    Places are code points, end excluded. Words are runs of letters and digits, in any case, or single Chinese and
+    Japanese characters. A null text is empty. Repeats within one document are left alone, and rows with the same id
+    and text are one document.
     """
     text = F.make_valid_utf8(or_empty("text"))
     rows = docs.select(F.xxhash64("doc_id", text).alias("key"), "doc_id", text.alias("text"))

@@ -22,6 +22,11 @@ def prose(seed: int, words: int) -> str:
     return " ".join(chance.choice(("the", "of", "and")) if at % 4 == 1 else word for at, word in enumerate(made_up))
 
 
+def ideographs(seed: int, count: int) -> str:
+    """Text without any space."""
+    return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x5E00), k=count)))
+
+
 def edited(text: str, every: int) -> str:
     """The text with one word in so many replaced, dropped or doubled, in turn."""
     words = text.split()

@@ -7,7 +7,7 @@ import pytest
 from quayside.llm import queries
 from quayside.llm.decontamination import ItemIndex, Search, drop_contaminated, find_contamination
 from tests.compare import assert_same_rows
-from tests.llm.corpus import documents, edited, prose, sample, table, with_odd_rows
+from tests.llm.corpus import documents, edited, ideographs, prose, sample, table, with_odd_rows
 
 
 def shingles(text: str | None) -> set[tuple]:
@@ -46,6 +46,12 @@ def test_no_item_at_the_threshold_is_missed():
     assert found == [[(item_id, 0.8)] for item_id, _ in items[2:]]
 
 
+def test_an_item_is_found_in_text_without_spaces():
+    item, before, after = (ideographs(seed, 24) for seed in range(3))
+    texts = [before + item + after, before + item[:20] + after, before + item[:19] + after]
+    assert ItemIndex([(1, item)], Search()).matches(texts) == [[(1, 1.0)], [(1, 0.8)], []]
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     clean = with_odd_rows([prose(1000, 60)])
     docs, benchmark = documents(spark, [*clean, (0, prose(30, 30))]), table(spark, ITEMS, "item_id", "text")

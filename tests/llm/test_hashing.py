@@ -29,11 +29,11 @@ def test_a_window_chooses_its_leftmost_least_hash(values, width):
     assert list(zip(places, windows)) == [(place, chosen.index(place)) for place in sorted(set(chosen))]
 
 
-@given(st.lists(st.text("aAéÉ1 .\n😀", max_size=15), min_size=1, max_size=4))
+@given(st.lists(st.text("aAéÉ1 .\n😀梦の。", max_size=15), min_size=1, max_size=4))
 @settings(deadline=None, database=None)
 def test_words_ignore_case_and_their_neighbours(texts):
     words = Words(texts)
-    expected = [re.findall(r"\w+", text.lower()) for text in texts]
+    expected = [re.findall(r"[梦の]|[^\W梦の]+", text.lower()) for text in texts]
     assert first_places(words.hashes.tolist()) == first_places([word for own in expected for word in own])
     for number, text in enumerate(texts):
         assert [text[start:end].lower() for start, end in zip(*words.offsets(number))] == expected[number]

@@ -13,7 +13,7 @@ from quayside.llm.passages.chaining import GAP_COST, Match, chain_scores, chains
 from quayside.llm.passages.dedup import remove_repeated_passages
 from tests.brute_force import edit_distance
 from tests.compare import assert_same_rows
-from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, sample
+from tests.llm.corpus import ODD_TEXTS, documents, edited, ideographs, prose, sample
 
 PLACES = st.integers(0, 12).map(lambda place: place * 101)
 
@@ -50,6 +50,8 @@ def test_planted_passages_go_and_all_else_stays(spark, many_tasks):
     for number, copy in enumerate([other, passage.upper(), edited(passage, 15), interrupted, edited(long, 40)] * 2):
         cases.append((20 + number, f"𝒵 {prose(100 + number, 31)}: {copy}. {prose(200 + number, 30)}", copy))
     cases.append((40, f"{other} | {passage}", other, passage))
+    unspaced = ideographs(1, 80)
+    cases += [(50, unspaced), (51, ideographs(2, 30) + unspaced + ideographs(3, 30), unspaced)]
 
     result = remove_repeated_passages(documents(spark, [case[:2] for case in cases])).collect()
     expected = [(doc_id, re.sub("|".join(gone) or "^$", "", text or "")) for doc_id, text, *gone in cases]
