@@ -4,6 +4,7 @@ from contextlib import contextmanager
 import pytest
 
 from quayside import build_session
+from quayside.sources.scratch import scratch_folder
 from tests.awkward_tables import write_awkward_tables
 from tests.builders import write_tables
 
@@ -49,6 +50,14 @@ def many_tasks(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxPartitionBytes": "2000"})
 
 
+@pytest.fixture
+def own_scratch(spark, monkeypatch):
+    """An empty folder for one test's scratch tables, since other applications may share the session's."""
+    root = scratch_folder(spark, "test")
+    monkeypatch.setattr("quayside.sources.scratch.checkpoint_root", lambda _: root)
+    return root
+
+
 @pytest.fixture
 def stop_once(monkeypatch):
     """A block in which a job is stopped as it reaches a function, or just ``after`` it, and must fail."""

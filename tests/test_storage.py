@@ -126,10 +126,9 @@ def test_a_cluster_must_name_its_checkpoint_folder(setting):
             scratch.checkpoint_root(cluster)
 
 
-def test_a_loop_keeps_only_its_last_scratch_table(spark):
-    before = files.visible_names(spark, scratch.checkpoint_root(spark))
+def test_a_loop_keeps_only_its_last_scratch_table(spark, own_scratch):
     rows = scratch.materialize(values(spark, "('01', 1)"), "test")
     for _ in range(2):
         rows = scratch.advance(rows, lambda last: scratch.materialize(last, "test").union(last), "test")
     assert rows.count() == 4
-    assert len(files.visible_names(spark, scratch.checkpoint_root(spark))) == len(before) + 1
+    assert len(files.visible_names(spark, own_scratch)) == 1

@@ -13,7 +13,6 @@ from quayside.plans.history.maintenance import reload_months, update_history
 from quayside.plans.history.order import history_descents
 from quayside.sources import files
 from quayside.sources.history import history_table
-from quayside.sources.scratch import checkpoint_root
 from quayside.sources.tables import stream_table
 from quayside.sources.versioned import VersionedTable
 from quayside.streaming import expected_sql, queries
@@ -136,7 +135,7 @@ def test_monthly_totals_follow_a_maintained_history(spark, tmp_path):
     assert run() == [("202404", 1, 1, 100)]
 
 
-def test_a_small_late_batch_rewrites_only_what_it_touches_and_leaves_no_scratch(spark, tmp_path):
+def test_a_small_late_batch_rewrites_only_what_it_touches_and_leaves_no_scratch(spark, tmp_path, own_scratch):
     def run(periods, importers):
         deliver(tmp_path, "impo", [row(period) for period in periods])
         lines = [line(nombre_importador=f"IMPORTER {number}") for number in importers]
@@ -145,12 +144,12 @@ def test_a_small_late_batch_rewrites_only_what_it_touches_and_leaves_no_scratch(
         assert queries.stream_new_importer_products(spark, str(tmp_path), str(tmp_path / "pairs")).count() == 6
         return stored_files(tmp_path / "totals/items"), stored_files(tmp_path / "pairs/new_pairs")
 
-    scratch = files.visible_names(spark, checkpoint_root(spark))
+    scratch = files.visible_names(spark, own_scratch)
     items, pairs = run(["202401", "202402", "202403"], range(6))
     more_items, more_pairs = run(["202401"], [0])
     assert [path.parent.name for path in more_items - items] == ["periodo=202401"]
     assert len(more_pairs - pairs) == 1 < len(pairs)
-    assert files.visible_names(spark, checkpoint_root(spark)) == scratch
+    assert files.visible_names(spark, own_scratch) == scratch
 
 
 def test_the_batches_of_a_backlog_may_come_out_of_order(spark, tmp_path):
