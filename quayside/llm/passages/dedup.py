@@ -1,8 +1,9 @@
 """Finding and removing fuzzy passages across a corpus.
 
-Each document offers a winnowed sample of its word k-mers as seeds. A seed is joined to its first occurrence in the
-corpus only, so a passage that n documents share makes n matches rather than n squared. The matches between two
-documents are chained, the chains fetch just the stretches of the source that they span, and are aligned there.
+Each document offers a winnowed sample of its word k-mers as seeds, and every run of words as long as a passage. A seed
+is joined to its first occurrence in the corpus, so a passage that n documents share makes n matches rather than n
+squared. The matches between two documents are chained, the chains fetch just the stretches of the source that they
+span, and are aligned there.
 """
 
 from collections import defaultdict
@@ -30,8 +31,8 @@ STRETCHES = "key long, source long, low int, high int, chains array<array<array<
 class Matching(NamedTuple):
     """A passage has ``min_words`` and, by edit distance in words, ``min_identity`` with its source.
 
-    Each seed shape (k, w) keeps the least of every w consecutive k-mers, so k + w - 1 equal words share a seed. The
-    short seeds find changed passages. The long ones find the source of a passage whose every phrase is older.
+    Each seed shape (k, w) keeps the least of every w consecutive k-mers, so k + w - 1 equal words share a seed.
+    Every ``min_words`` words in a row are a seed too, which no older fragment of a passage can hold.
     An alignment may reach ``flank_chars`` beyond the seeds of its chain.
     """
 
@@ -88,7 +89,7 @@ def _seeds(texts: list[str], matching: Matching) -> pa.Array:
     """The seeds of each text. Start and length travel as one number, since this is the largest shuffle by rows."""
     words = Words(texts)
     columns = []
-    for width, window in matching.seed_shapes:
+    for width, window in (*matching.seed_shapes, (matching.min_words, 1)):
         hashes = window_hashes(words.hashes, width)
         parts = (slice(start, max(start, stop - width + 1)) for start, stop in zip(words.first, words.first[1:]))
         places = np.concatenate([own.start + minimizers(hashes[own], window)[0] for own in parts])
@@ -108,11 +109,14 @@ def _seeds(texts: list[str], matching: Matching) -> pa.Array:
 def _chain(key: int, matches: np.ndarray, matching: Matching) -> Iterator[tuple]:
     """The stretches of each source that a document's chains span, with the starts of their matches in both texts.
 
-    A short and a long seed that start together are one match, that of the long one.
+    Seeds that overlap at the same distance in both texts are one match.
     """
-    by_source = defaultdict(dict)
+    by_source, latest = defaultdict(dict), {}
     for place, source, source_place in sorted(matches.reshape(-1, 3).tolist()):
-        by_source[source][place >> 32, source_place >> 32] = source_place & 0xFFFFFFFF
+        start, shift = place >> 32, (source_place >> 32) - (place >> 32)
+        first, end = latest.get((source, shift), (0, 0))
+        first, end = first if start < end else start, max(end, start + (source_place & 0xFFFFFFFF))
+        latest[source, shift], by_source[source][first, first + shift] = (first, end), end - first
     for source, lengths in by_source.items():
         stretches = []
         found = chains([Match(*starts, length) for starts, length in lengths.items()])

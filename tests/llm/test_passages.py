@@ -60,6 +60,22 @@ def test_planted_passages_go_and_all_else_stays(spark, many_tasks):
     assert [found[2:] for found in both[:2]] == [(11, 0, len(other), 1.0), (10, 0, len(passage), 1.0)]
 
 
+def test_older_fragments_do_not_hide_an_exact_repeat(spark):
+    texts = []
+    for seed in range(40):
+        words = prose(seed, 50 + seed % 2 * 10).split()
+        texts += [" ".join([*words[:45], prose(100 + seed, 30)]), " ".join([prose(200 + seed, 30), *words[-45:]])]
+        texts += [" ".join([f"before{copy}", *words, f"after{copy}"]) for copy in range(2)]
+    expected, seen = [], set()
+    for doc_id, words in enumerate(map(str.split, texts)):
+        windows = [tuple(words[at : at + 50]) for at in range(len(words) - 49)]
+        gone = {at + step for at, window in enumerate(windows) if window in seen for step in range(50)}
+        expected.append((doc_id, [word for at, word in enumerate(words) if at not in gone]))
+        seen.update(windows)
+    result = remove_repeated_passages(documents(spark, list(enumerate(texts)))).collect()
+    assert sorted((row.doc_id, row.text.split()) for row in result) == expected
+
+
 def test_no_documents(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
 
