@@ -3,6 +3,8 @@
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
+
 # An extension gives up once its score has fallen by the cost of this many edits.
 DROP_EDITS = 5
 # Two alignments of one chain become one across at most this many words that differ.
@@ -49,6 +51,42 @@ def align(
         yield done
 
 
+def spanning(
+    words: Sequence, source: Sequence, runs: Iterable[tuple[int, int, int]], min_words: int, min_identity: float
+) -> Iterator[Alignment]:
+    """The longest passages from one run of equal words (start, source start, length) of a chain to a later one.
+
+    These may cross crowded edits that stop a greedy extension, if the passage as a whole keeps the identity.
+    """
+    openings, longest, end, source_end, edits = [], {}, 0, 0, 0
+    for start, source_start, length in runs:
+        overlap = max(end - start, source_end - source_start, 0)
+        if overlap >= length:
+            continue
+        start, source_start, length = start + overlap, source_start + overlap, length - overlap
+        gap = _edit_distance(words[end:start], source[source_end:source_start]) if openings else 0
+        if gap > MAX_GAP_WORDS:
+            openings = []
+        end, source_end, edits = start + length, source_start + length, edits + gap
+        openings.append((start, source_start, edits))
+        for first, source_first, earlier_edits in openings:
+            found = Alignment(first, end, source_first, source_end, edits - earlier_edits)
+            if end - first >= min_words and found.identity >= min_identity:
+                longest[first] = found
+                break
+    yield from longest.values()
+
+
+def _edit_distance(words: Sequence, source: Sequence) -> int:
+    """Row by row, with the insertions of a row as a running minimum."""
+    row = steps = np.arange(len(source) + 1)
+    others = np.array(source, object)
+    for word in words:
+        row = np.append(row[0] + 1, np.minimum(row[1:] + 1, row[:-1] + (others != word)))
+        row = np.minimum.accumulate(row - steps) + steps
+    return int(row[-1])
+
+
 def _extend(words: Sequence, source: Sequence, own: range, other: range, min_identity: float) -> tuple[int, int, int]:
     """How far the best-scoring alignment goes along two ranges of places, and with how many edits.
 

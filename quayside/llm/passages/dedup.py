@@ -4,11 +4,15 @@ Each document offers a winnowed sample of its word k-mers as seeds, and every ru
 is joined to its first occurrence in the corpus, so a passage that n documents share makes n matches rather than n
 squared. The matches between two documents are chained, the chains fetch just the stretches of the source that they
 span, and are aligned there.
+
+That settles every verbatim repeat and the large groups of copies. What is left of each text is then aligned with all
+its ``candidates``, whose seeds are neither sampled nor confined to their first holder.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -19,11 +23,13 @@ from pyspark.sql import functions as F
 from quayside.llm.batches import flat_map_rows, lists, map_texts
 from quayside.llm.columns import or_empty
 from quayside.llm.hashing import Words, minimizers, window_hashes
-from quayside.llm.passages.alignment import align
+from quayside.llm.passages.alignment import align, spanning
+from quayside.llm.passages.candidates import Seeding, candidate_stretches, maximal_matches
 from quayside.llm.passages.chaining import Match, chains
 from quayside.llm.storage import stored
 
 GRAM = 3
+STRETCHES_AT_ONCE = 512
 PASSAGE = "struct<start: int, end: int, source_doc_id: long, source_start: int, source_end: int, identity: double>"
 STRETCHES = "key long, source long, low int, high int, chains array<array<array<int>>>"
 
@@ -33,13 +39,18 @@ class Matching(NamedTuple):
 
     Each seed shape (k, w) keeps the least of every w consecutive k-mers, so k + w - 1 equal words share a seed.
     Every ``min_words`` words in a row are a seed too, which no older fragment of a passage can hold.
-    An alignment may reach ``flank_chars`` beyond the seeds of its chain.
+    An alignment may reach ``flank_chars`` beyond the seeds of its chain. ``rare_holders`` only divides the work.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
     seed_shapes: tuple[tuple[int, int], ...] = ((6, 12), (32, 19))
     flank_chars: int = 1000
+    rare_holders: int = 64
+
+    @property
+    def seeding(self) -> Seeding:
+        return Seeding(self.min_words, self.min_identity, self.flank_chars, self.rare_holders)
 
     @property
     def min_shared_grams(self) -> int:
@@ -57,18 +68,30 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
     """
     text = F.make_valid_utf8(or_empty("text"))
     rows = docs.select(F.xxhash64("doc_id", text).alias("key"), "doc_id", text.alias("text"))
-    found = stored(flat_map_rows(_matches(rows, matching), partial(_chain, matching=matching), STRETCHES), "chains")
+    chained = flat_map_rows(_matches(rows, matching), partial(_chain, matching=matching), STRETCHES)
+    first = _aligned(rows, chained, matching)
+    removed = first.selectExpr("key", "passages.start AS starts", "passages.end AS ends")
+    texts = stored(rows.dropDuplicates(["key"]).join(removed, "key", "left"), "texts")
+    further = _aligned(rows, candidate_stretches(texts, matching.seeding), matching)
+    return flat_map_rows(
+        rows.join(first, "key", "left").join(further.toDF("key", "further"), "key", "left").drop("key"),
+        _remove_passages,
+        f"doc_id long, passages array<{PASSAGE}>, text string",
+    )
+
+
+def _aligned(rows: DataFrame, stretches: DataFrame, matching: Matching) -> DataFrame:
+    """Per ``key`` the ``passages`` that a document shares with its stretches of other documents."""
+    found = stored(stretches, "stretches")
     wanted = found.select(F.col("source").alias("key")).distinct()
     sources = stored(rows.join(stored(wanted, "sources"), "key", "left_semi").dropDuplicates(["key"]), "sources")
     excerpt = F.col("text").substr(F.col("low") + 1, F.col("high") - F.col("low"))
-    stretch = F.struct("doc_id", "low", excerpt.alias("excerpt"), "chains").alias("stretch")
-    fetched = found.join(sources.withColumnRenamed("key", "source"), "source").select("key", stretch)
+    stretch = F.struct("doc_id", excerpt.alias("excerpt"), *found.drop("key", "source", "high").columns)
+    fetched = found.join(sources.withColumnRenamed("key", "source"), "source").select("key", stretch.alias("stretch"))
     by_document = stored(fetched.groupBy("key").agg(F.collect_list("stretch").alias("stretches")), "excerpts")
-    return flat_map_rows(
-        rows.join(by_document, "key", "left").drop("key"),
-        partial(_remove_passages, matching=matching),
-        f"doc_id long, passages array<{PASSAGE}>, text string",
-    )
+    paired = rows.select("key", "text").join(by_document, "key").dropDuplicates(["key"])
+    list_passages = partial(_list_passages, matching=matching)
+    return stored(flat_map_rows(paired, list_passages, f"key long, passages array<{PASSAGE}>"), "passages")
 
 
 def _matches(rows: DataFrame, matching: Matching) -> DataFrame:
@@ -129,9 +152,14 @@ def _chain(key: int, matches: np.ndarray, matching: Matching) -> Iterator[tuple]
         yield from ((key, source, *stretch) for stretch in stretches)
 
 
-def _remove_passages(doc_id: int | None, text: str, found: list[dict] | None, matching: Matching) -> Iterator[tuple]:
+def _list_passages(key: int, text: str, found: list[dict], matching: Matching) -> Iterator[tuple]:
+    if passages := [one for part in batched(found, STRETCHES_AT_ONCE) for one in _passages(text, part, matching)]:
+        yield key, passages
+
+
+def _remove_passages(doc_id: int | None, text: str, *found: list[dict] | None) -> Iterator[tuple]:
     """A passage that lies within another from the same source is not listed."""
-    aligned = _passages(text, found, matching) if found else ()
+    aligned = [tuple(passage.values()) for passages in found for passage in passages or ()]
     passages, kept, done, done_by_source = [], [], 0, {}
     for passage in sorted(aligned, key=lambda own: (own[0], -own[1], own[2] or 0, own[3:])):
         start, end, source, *_ = passage
@@ -142,7 +170,7 @@ def _remove_passages(doc_id: int | None, text: str, found: list[dict] | None, ma
     yield doc_id, passages, "".join([*kept, text[done:]])
 
 
-def _passages(text: str, found: list[dict], matching: Matching) -> Iterator[tuple]:
+def _passages(text: str, found: Sequence[dict], matching: Matching) -> Iterator[tuple]:
     words = Words([text, *(stretch["excerpt"] for stretch in found)])
     promising = np.flatnonzero(_shared_grams(words) >= matching.min_shared_grams).tolist()
     hashes, (starts, ends) = words.hashes[words.of_text(0)].tolist() if promising else [], words.offsets(0)
@@ -150,12 +178,21 @@ def _passages(text: str, found: list[dict], matching: Matching) -> Iterator[tupl
     for number in promising:
         stretch, source = found[number], words.hashes[words.of_text(number + 1)].tolist()
         source_starts, source_ends = (offsets + stretch["low"] for offsets in words.offsets(number + 1))
-        for own, other in stretch["chains"]:
-            places, source_places = starts.searchsorted(own).tolist(), source_starts.searchsorted(other).tolist()
+        if "chains" in stretch:
+            anchors = [
+                (starts.searchsorted(own).tolist(), source_starts.searchsorted(other).tolist(), ())
+                for own, other in stretch["chains"]
+            ]
+        else:
+            both = (words.hashes[words.of_text(side)] for side in (0, number + 1))
+            anchors = [zip(*runs) for runs in chains(maximal_matches(*both, matching.seeding))]
+        for places, source_places, lengths in anchors:
             # Deep within a passage of this stretch, a further chain could only find the same words again.
             if (aligned_with[max(places[0] - matching.min_words, 0) : places[-1] + matching.min_words] == number).all():
                 continue
-            for part in align(hashes, source, zip(places, source_places), matching.min_identity):
+            runs = zip(places, source_places, lengths)
+            extended = align(hashes, source, zip(places, source_places), matching.min_identity)
+            for part in (*extended, *spanning(hashes, source, runs, matching.min_words, matching.min_identity)):
                 if part.end - part.start >= matching.min_words:
                     aligned_with[part.start : part.end] = number
                     in_source = int(source_starts[part.source_start]), int(source_ends[part.source_end - 1])

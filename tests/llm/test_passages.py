@@ -1,16 +1,19 @@
 """Chaining and alignment against quadratic programs, and the removal of planted passages."""
 
 import hashlib
+import random
 import re
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quayside.llm import queries
-from quayside.llm.passages.alignment import align
+from quayside.llm.passages.alignment import align, spanning
+from quayside.llm.passages.candidates import maximal_matches
 from quayside.llm.passages.chaining import GAP_COST, Match, chain_scores, chains
-from quayside.llm.passages.dedup import remove_repeated_passages
+from quayside.llm.passages.dedup import Matching, remove_repeated_passages
 from tests.brute_force import edit_distance
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, edited, ideographs, prose, sample
@@ -76,6 +79,50 @@ def test_older_fragments_do_not_hide_an_exact_repeat(spark):
     assert sorted((row.doc_id, row.text.split()) for row in result) == expected
 
 
+@pytest.mark.parametrize("rare_holders", [Matching().rare_holders, 2, 1])
+def test_changed_passages_are_found_down_to_the_least_identity(spark, rare_holders):
+    rows, expected = [], []
+    for seed in range(60):
+        every, source = 5 + seed % 6, prose(seed, (5 + seed % 6) * 11 - 1).split()
+        copy = [f"changed{seed}" if at % every == every - 1 else word for at, word in enumerate(source)]
+        assert 5 * edit_distance(copy, source) <= len(copy)
+        fragments = [source[at : at + 30] for at in range(0, len(source), 15)] if seed >= 30 else []
+        for words in (*fragments, source, copy):
+            expected.append((len(rows), "" if words is copy else " ".join(words)))
+            rows.append((len(rows), " ".join(words)))
+    result = remove_repeated_passages(documents(spark, rows), Matching(rare_holders=rare_holders)).collect()
+    assert_same_rows([(row.doc_id, row.text) for row in result], expected)
+
+
+def test_edits_may_crowd_at_both_ends_of_a_passage():
+    source = prose(1, 50).split()
+    words = ["changed" if 4 <= at < 9 or 41 <= at < 46 else word for at, word in enumerate(source)]
+    assert list(spanning(words, source, [(0, 0, 4), (9, 9, 32), (46, 46, 4)], 50, 0.8)) == [(0, 50, 0, 50, 10)]
+
+
+@given(*[st.lists(st.sampled_from("abc"), max_size=12)] * 2)
+@settings(deadline=None, database=None)
+def test_a_gap_between_runs_costs_its_edit_distance(gap, source_gap):
+    run = prose(1, 25).split()
+    runs = [(0, 0, 25), (25 + len(gap), 25 + len(source_gap), 25)]
+    (found,) = spanning(run + gap + run, run + source_gap + run, runs, 50, 0.8)
+    assert found.edits == edit_distance(gap, source_gap)
+
+
+def test_the_seeds_of_every_alignment_are_dense():
+    seeding, chance = Matching().seeding, random.Random(1)
+    assert seeding.width == 4
+    for _ in range(300):
+        source = np.arange(1, 100, dtype=np.uint64)
+        changed = [chance.choices([[word], [], [0], [word, 0]], [15, 1, 1, 1])[0] for word in source.tolist()]
+        words = np.array(sum(changed, []), np.uint64)
+        places = np.flatnonzero(np.isin(seeding.seeds(words), seeding.seeds(source)))
+        anchors = sorted(match[:2] for match in maximal_matches(words, source, seeding))
+        for part in align(words.tolist(), source.tolist(), anchors, 0.8):
+            if part.end - part.start >= 50:
+                assert {part.start, part.end - 4} <= set(places[seeding.is_dense(places, 50)])
+
+
 def test_no_documents(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
 
