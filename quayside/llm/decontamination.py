@@ -102,18 +102,21 @@ class SizePartition:
         self.may_hold = np.zeros(1 << (FILTER_SLOTS_PER_VALUE * len(values) - 1).bit_length(), bool)
         self.may_hold[values & (len(self.may_hold) - 1)] = True
 
-    def collisions(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions at which a window has a MinHash value of an item, and those items."""
-        windows = np.resize(shingles.astype(np.uint32), (-(-len(shingles) // self.window), self.window))
-        columns = np.ascontiguousarray(windows.T)
+    def collisions(self, shingles: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The texts in which a window has a MinHash value of an item, and those items.
+
+        A text has ``sizes`` shingles from ``starts`` on. Its windows are its own, the last padded with its last
+        shingle, so that a neighbour with the same item cannot take its collisions.
+        """
+        windows = -(-sizes // self.window)
+        texts = np.repeat(np.arange(len(sizes)), windows)
+        origins = starts[texts] + self.window * ranges(np.zeros_like(windows), windows)
+        places = np.minimum(origins + np.arange(self.window)[:, None], (starts + sizes - 1)[texts])
+        columns = shingles.astype(np.uint32).take(places)
         sketches = np.concatenate([(columns * multiplier).min(axis=0) for multiplier in self.multipliers])
         likely = np.flatnonzero(self.may_hold.take(sketches & (len(self.may_hold) - 1)))
         first, last = (np.searchsorted(self.values, sketches[likely], side) for side in ("left", "right"))
-        found, counts = last > first, last - first
-        permutation, window = np.divmod(likely[found], len(windows))
-        within = (windows[window] * self.multipliers[permutation, None]).argmin(axis=1)
-        positions = (window * self.window + within) % len(shingles)
-        return np.repeat(positions, counts[found]), self.items[ranges(first, counts)]
+        return np.repeat(texts[likely % len(texts)], last - first), self.items[ranges(first, last - first)]
 
 
 class ItemIndex:
@@ -145,11 +148,10 @@ class ItemIndex:
     def _candidates(self, words: Words, shingles: np.ndarray) -> dict[int, set[int]]:
         """The items to verify in each text. Shingles that run from one text into the next do not count."""
         candidates = defaultdict(set)
-        for partition in self.partitions if len(shingles) else ():
-            positions, items = partition.collisions(shingles)
-            texts = words.text_of(positions)
-            inside = positions + self.search.shingle_words <= words.first[texts + 1]
-            for text, item in zip(texts[inside].tolist(), items[inside].tolist()):
+        sizes = (np.diff(words.first) - self.search.shingle_words + 1).clip(0)
+        for partition in self.partitions if sizes.any() else ():
+            texts, items = partition.collisions(shingles, words.first[:-1], sizes)
+            for text, item in zip(texts.tolist(), items.tolist()):
                 candidates[text].add(item)
         return candidates
 

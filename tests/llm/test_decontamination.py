@@ -46,6 +46,14 @@ def test_no_item_at_the_threshold_is_missed():
     assert found == [[(item_id, 0.8)] for item_id, _ in items[2:]]
 
 
+@pytest.mark.parametrize("item_words, copied", [(37, 31), (70, 57), (24, 20), (9, 8), (37, 37)])
+def test_neighbouring_copies_are_all_found(item_words, copied):
+    for seed in range(10):
+        items, texts = [(1, prose(seed, item_words))], [prose(seed, copied)] * 200
+        assert plain_matches(texts[0], items)
+        assert ItemIndex(items, Search()).matches(texts) == [plain_matches(text, items) for text in texts]
+
+
 def test_an_item_is_found_in_text_without_spaces():
     item, before, after = (ideographs(seed, 24) for seed in range(3))
     texts = [before + item + after, before + item[:20] + after, before + item[:19] + after]
