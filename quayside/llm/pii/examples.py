@@ -66,10 +66,13 @@ LOOK_ALIKES = (
     "order {number}",
     "commit {key}",
     "note: {word}",
+    *["{word} {homonym} {word} {other_word}"] * 4,
     "{word} = {small}",
 )
 SETTINGS = ("token", "token", "api_key", "secret", "password", "passwd", "access_token")
 PARTS = ("Chapter", "Section", "Figure", "Table", "Page", "Kapitel", "Chapitre", "Capítulo")
+# Without capital and full stop, a short title or given name is as often a unit, an abbreviation or a common noun.
+HOMONYMS = [bare for word in (*TITLES, *GIVEN_NAMES) if len(bare := word.lower().rstrip(".")) <= 4]
 FUNCTION_WORDS = sorted(STOP_WORDS)
 ENTITY = re.compile("<([a-z]+):([^>]*)>")
 
@@ -89,7 +92,8 @@ def _example(random: Random) -> tuple[str, list[Span]]:
         phrases += random.choices(MENTIONS, k=random.randint(0, 3))
         random.shuffle(phrases)
         phrases.insert(random.choice((0, 0, len(phrases))), random.choice(INTRODUCTIONS))
-    marked = "".join(_sentence(random, phrase.format(**recurring, **_fillings(random))) for phrase in phrases)
+    sentences = (_sentence(random, phrase.format(**recurring, **_fillings(random))) for phrase in phrases)
+    marked = "".join(_casual(random, *pair) for pair in zip(phrases, sentences))
     spans, markup = [], 0
     for entity in ENTITY.finditer(marked):
         start = entity.start() - markup
@@ -98,6 +102,12 @@ def _example(random: Random) -> tuple[str, list[Span]]:
     return ENTITY.sub(r"\2", marked), spans
 
 
+def _casual(random: Random, phrase: str, sentence: str) -> str:
+    """Now and then a sentence is typed without capitals, unless only they tell its entity from ordinary words."""
+    needs_capitals = phrase in OTHER_ENTITIES or "{given}" in phrase or ("{title}" in phrase and ". <" not in sentence)
+    return sentence.lower() if not needs_capitals and random.random() < 0.2 else sentence
+
+
 def _sentence(random: Random, phrase: str) -> str:
     words = [random.choice((random.choice(FUNCTION_WORDS), _word(random))) for _ in range(random.randint(0, 6))]
     if random.random() < 0.05:
@@ -120,6 +130,8 @@ def _fillings(random: Random) -> dict[str, object]:
         "first": random.choice((random.choice(GIVEN_NAMES), _word(random).capitalize())),
         "name": _word(random).capitalize(),
         "word": _word(random),
+        "other_word": _word(random),
+        "homonym": random.choice(HOMONYMS),
         "mixed_case": _mixed_case(random),
         "part": random.choice(PARTS),
         "letter": random.choice(ascii_uppercase),

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 import numpy as np
 
 from quayside.llm.batches import ranges
-from quayside.llm.hashing import MULTIPLIER, Words, mix
+from quayside.llm.hashing import MULTIPLIER, Words, mix, window_hashes
 
 Span = tuple[str, int, int]
 
@@ -13,6 +13,7 @@ Span = tuple[str, int, int]
 JOINERS = np.array([ord(character) for character in " -'’_"])
 LENGTH_CLASSES = np.array([2, 3, 4, 5, 8, 13, 20])
 LOWER, CAPITALIZED, UPPER, MIXED_CASE, NUMBER, LETTERS_AND_DIGITS, GIVEN_NAME, TITLE = range(1, 9)
+LOWER_GIVEN_NAME, LOWER_TITLE = range(9, 11)
 
 # Titles and common given names in English, German, French and Spanish.
 TITLES = "Mr. Mrs. Ms. Dr. Prof. Herr Frau Mme Monsieur Madame Sr. Sra. Señor Señora".split()
@@ -22,12 +23,17 @@ GIVEN_NAMES = """
     Marie Mary Michael Miguel Nicolas Olivia Patricia Paul Peter Pierre Richard Robert Sabine Sarah Sophie Stefan
     Susan Thomas Ursula William
 """.split()
+# Phrases that announce a name, and how many words the name may have.
+CUES = "name is,name ist,ich heiße,m'appelle,me llamo,dear,signed by,written by,contact,name,regards".split(",")
+NAME_WORDS = 3
+IS_CASELESS = np.array([chr(code).isalnum() and chr(code).lower() == chr(code).upper() for code in range(1 << 16)])
 
 
 class Graph:
     """The words that may be personal data as ``nodes``, with their ``features`` and two kinds of edges.
 
-    A word without a capital or a digit, unless it follows ``=`` or ``:``, is fixed as ordinary and acts only as a
+    A lower-case word is a node if it follows ``=``, ``:``, a title, a cue or a given name, is a given name, or has the
+    stem of another node of its text. Words in scripts without case always are. Any other is ordinary and only a
     feature of its neighbours. ``chain`` joins neighbouring nodes. ``skip`` joins a word's fullest mention in a text,
     such as the first after a title, with each of the others, whatever their case and with or without a final s.
     Words inside the spans ``taken`` of each text are left out. Nothing reaches from one text into another.
@@ -36,11 +42,18 @@ class Graph:
     def __init__(self, texts: list[str], taken: Sequence[Sequence[Span]]):
         self.words = words = Words(texts)
         self._shapes = _shapes(words)
-        is_open = self._shapes != LOWER
+        is_open = (self._shapes != LOWER) | IS_CASELESS[words.folded[words.starts]]
         is_open[_assigned(words)] = True
-        is_open[self.words_in(taken)[0]] = False
-        self.nodes = np.flatnonzero(is_open)
-        self.texts = words.text_of(self.nodes)
+        is_open[_announced(words)] = True
+        is_free = np.ones(len(is_open), bool)
+        is_free[self.words_in(taken)[0]] = False
+        owners = np.repeat(np.arange(len(texts)), np.diff(words.first))
+        stems = words.hash_between(words.starts, words.ends - (words.folded[words.ends - 1] == ord("s")))
+        distinct, self._stems = np.unique(stems + owners.astype(np.uint64), return_inverse=True)
+        has_node = np.zeros(len(distinct), bool)
+        has_node[self._stems[is_open & is_free]] = True
+        self.nodes = np.flatnonzero(has_node[self._stems] & is_free)
+        self.texts = owners[self.nodes]
         self.features = self._features()
         self.chain = self._chain_edges()
         self.skip = self._skip_edges()
@@ -93,17 +106,18 @@ class Graph:
         """Equal neighbours have skip edges alone; with both kinds, a run of one word would talk itself into a label."""
         ends, starts = self.words.ends[self.nodes[:-1]], self.words.starts[self.nodes[1:]]
         differ = np.diff(self.words.hashes[self.nodes]) != 0
-        left = np.flatnonzero((starts == ends + 1) & np.isin(self.words.characters[ends], JOINERS) & differ)
+        touch = (starts == ends) | ((starts == ends + 1) & np.isin(self.words.characters[ends], JOINERS))
+        is_lower = np.isin(self._shapes[self.nodes], (LOWER, LOWER_GIVEN_NAME, LOWER_TITLE))
+        left = np.flatnonzero(touch & differ & (is_lower[:-1] == is_lower[1:]))
         return left, left + 1
 
     def _skip_edges(self) -> tuple[np.ndarray, np.ndarray]:
         starts, ends = self.words.starts[self.nodes], self.words.ends[self.nodes]
-        stems = self.words.hash_between(starts, ends - (self.words.folded[ends - 1] == ord("s")))
-        fullness = 2 * np.isin(self._near(self._shapes, -1), (GIVEN_NAME, TITLE))
+        fullness = 2 * np.isin(self._near(self._shapes, -1), (GIVEN_NAME, TITLE, LOWER_GIVEN_NAME, LOWER_TITLE))
         fullness[self.chain[1]] += 1
         mentions = np.argsort(-fullness, kind="stable")
         mentions = mentions[(ends - starts)[mentions] > 1]
-        keys = stems[mentions] + self.texts[mentions].astype(np.uint64)
+        keys = self._stems[self.nodes[mentions]]
         _, first, group = np.unique(keys, return_index=True, return_inverse=True)
         is_other = mentions[first[group]] != mentions
         return mentions[first[group]][is_other], mentions[is_other]
@@ -128,9 +142,28 @@ def _shapes(words: Words) -> np.ndarray:
     capitalized = np.flatnonzero(shapes == CAPITALIZED)
     for shape, listed in ((GIVEN_NAME, GIVEN_NAMES), (TITLE, TITLES)):
         shapes[capitalized[np.isin(words.hashes[capitalized], Words(listed).hashes)]] = shape
+    for shape, listed in ((LOWER_GIVEN_NAME, GIVEN_NAMES), (LOWER_TITLE, TITLES)):
+        shapes[(shapes == LOWER) & np.isin(words.hashes, Words(listed).hashes)] = shape
     return shapes
 
 
+def _announced(words: Words) -> np.ndarray:
+    """The given names in any case, and the words that may be a name after them, a title or a cue in the same text."""
+    phrases, found = Words([*GIVEN_NAMES, *TITLES, *CUES]), []
+    sizes = np.diff(phrases.first)
+    is_joined = (np.roll(words.starts, -1) == words.ends + 1) & np.isin(words.characters[words.ends], JOINERS)
+    for size in np.unique(sizes).tolist():
+        wanted = window_hashes(phrases.hashes, size)[phrases.first[:-1][sizes == size]]
+        starts = np.flatnonzero(np.isin(window_hashes(words.hashes, size), wanted))
+        left = words.first[words.text_of(starts) + 1] - starts - size
+        following = (starts + size)[left > 0]
+        for _ in range(NAME_WORDS):
+            found.append(following)
+            following = following[is_joined[following]] + 1
+        found.append(starts[np.isin(words.hashes[starts], phrases.hashes[: len(GIVEN_NAMES)])])
+    return np.concatenate(found)
+
+
 def _assigned(words: Words) -> np.ndarray:
     """The words that come next after ``=`` or ``:`` in the same text."""
     signs = np.flatnonzero((words.characters == ord("=")) | (words.characters == ord(":")))

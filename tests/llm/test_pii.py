@@ -86,6 +86,18 @@ def test_look_alikes_are_left_alone(model, text):
     assert entities(model, text) == []
 
 
+def test_names_without_capitals(model):
+    assert entities(model, "hello, my name is john smith.") == ["person john smith"]
+    assert entities(model, "we met Dr. Smith there. then smith left.") == ["person Smith", "person smith"]
+
+
+def test_names_in_scripts_without_case_can_be_learned(spark):
+    rows = [(f"{number} 我叫王明。", [("person", 5, 7)]) for number in range(10, 40)]
+    rows += [(f"{number} שמי דנה", [("person", 7, 10)]) for number in range(10, 40)]
+    learned = crf.train(spark.createDataFrame(rows, invented_examples(spark).schema))
+    assert entities(learned, "我叫王明。") + entities(learned, "שמי דנה") == ["person 王明", "person דנה"]
+
+
 def test_held_out_examples(spark, model):
     held_out = invented_examples(spark, 300, first_seed=10**6).collect()
     found = crf.tag(model, [row.text for row in held_out], [[]] * len(held_out))
