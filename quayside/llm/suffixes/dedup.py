@@ -3,7 +3,11 @@
 One suffix array of a whole corpus cannot be built in parallel, so the corpus is cut into shards that no repeat
 crosses. Each window of the wanted length chooses an *anchor*, its substring with the least hash, and the consecutive
 windows with one anchor form a *segment*. Equal windows choose equal anchors. So a segment whose anchor is unique
-has no repeat, identical segments are counted and sorted once, and all others go to the shard of their anchor.
+has no repeat.
+
+Copied texts and identical segments are found by counting their digests, and go whole without any sorting. In a corpus
+with many copies that decides most of the removed bytes. The suffix array decides the rest: where an anchor has
+several different segments, one copy of each goes to the shard of that anchor.
 
 An anchor inside a very common passage may have too many different segments for one task. Those segments are searched
 in turn as texts, with longer anchors. The longest anchor is the window itself, which has only one segment.
