@@ -10,10 +10,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quayside.llm import queries
-from quayside.llm.passages.alignment import align, spanning
+from quayside.llm.batches import flat_map_groups
+from quayside.llm.passages.alignment import align, may_align, spanning
 from quayside.llm.passages.candidates import maximal_matches
 from quayside.llm.passages.chaining import GAP_COST, Match, chain_scores, chains
 from quayside.llm.passages.dedup import Matching, remove_repeated_passages
+from quayside.sources.files import visible_names
 from tests.brute_force import edit_distance
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, edited, ideographs, prose, sample
@@ -123,6 +125,42 @@ def test_the_seeds_of_every_alignment_are_dense():
                 assert {part.start, part.end - 4} <= set(places[seeding.is_dense(places, 50)])
 
 
+def test_counting_shared_words_rules_out_no_alignment():
+    chance, source, passages = random.Random(2), np.arange(1, 56, dtype=np.uint64), 0
+    for _ in range(500):
+        changed = [chance.choices([[word], [], [0], [word, 0]], [12, 1, 1, 1])[0] for word in source.tolist()]
+        words = np.array(sum(changed, []), np.uint64)
+        if len(words) >= 50 and 5 * edit_distance(words.tolist(), source.tolist()) <= max(len(words), len(source)):
+            assert may_align(words, source, 50, 0.8)
+            passages += 1
+    assert passages > 100
+    assert not may_align(np.repeat([1, 2, 3], 17), np.repeat([1, 4, 3], 17), 50, 0.8)
+
+
+def test_the_members_of_a_large_group_arrive_a_batch_at_a_time(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    heads = spark.createDataFrame([(0, "many"), (0, "many"), (1, "one"), (2, "none")], "key long, name string")
+    members = spark.range(101).selectExpr("id DIV 100 AS key", "-id AS value")
+
+    def describe(key, name, batches):
+        parts = [batch["value"].to_pylist() for batch in batches]
+        yield key, name, sum(parts, []), max(map(len, parts))
+
+    returns = "key long, name string, members array<long>, at_once int"
+    result = flat_map_groups(heads, members, "key", describe, returns, order=["value"]).collect()
+    assert sorted(result) == [(0, "many", list(range(-99, 1)), 7), (1, "one", [-100], 1)]
+
+
+def test_every_source_is_found_across_batches_and_only_the_passages_stay_stored(spark, configure, own_scratch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
+    words = prose(1, 59).split()
+    rows = [(n, " ".join(f"own{n}" if at % 6 == 5 else word for at, word in enumerate(words))) for n in range(20)]
+    result = remove_repeated_passages(documents(spark, rows)).collect()
+    found = {row.doc_id: [passage.source_doc_id for passage in row.passages] for row in result}
+    assert found == {doc_id: list(range(doc_id)) for doc_id, _ in rows}
+    assert [name.split("-")[1] for name in visible_names(spark, own_scratch)] == ["passages", "passages"]
+
+
 def test_no_documents(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
 
