@@ -8,6 +8,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from quayside.sources.files import total_bytes
 
 # An item reported again in a later month counts once.
 ITEM = ("destinacion", "num_item")
@@ -17,15 +20,39 @@ MONTH_ITEM = ("periodo", *ITEM)
 OFFICE_ITEM = (*ITEM, "adu")
 IMPORTER_ITEM = (*ITEM, "nombre_importador")
 
+# A task sorts the rows of about this much Parquet, which take some twenty times as much memory.
+SORTED_BYTES = 8 << 20
+
 
 def collapse_items(rows: DataFrame, key: Sequence[str], *fields: str, **measures: Column) -> DataFrame:
     """One row per ``key`` with the item's ``fob_usd``, the named ``fields`` and further aggregates.
 
     Where the rows of an item disagree, a field takes its greatest non-null value, so that the result does not
-    depend on the order of rows. Rows are merged before the shuffle, which therefore moves only items.
+    depend on the order of rows.
     """
-    return rows.groupBy(*key).agg(
+    return merge_rows(rows, key, *item_values(*fields, **measures))
+
+
+def item_values(*fields: str, **measures: Column) -> list[Column]:
+    """The aggregates of ``collapse_items``, for rows that are partitioned already."""
+    return [
         F.max("fob_unitario_usd").alias("fob_usd"),
         *(F.max(field).alias(field) for field in fields),
         *(measure.alias(name) for name, measure in measures.items()),
-    )
+    ]
+
+
+def merge_rows(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate by a key that has few rows, such as an item's, in tasks that do not grow with the history.
+
+    Numbers are merged in a hash table before the shuffle. For the least or greatest text, Spark instead sorts all
+    rows of a task, and a file split holds millions. So once each core would get more than ``SORTED_BYTES`` of the
+    files, the rows are first dealt by key to as many tasks as that takes. Either way there is one shuffle.
+    """
+    merged = rows.groupBy(*key).agg(*aggregates)
+    if rows.isStreaming or not any(isinstance(field.dataType, StringType) for field in merged.schema[len(key) :]):
+        return merged
+    tasks = 1 + total_bytes(rows.sparkSession, rows.inputFiles()) // SORTED_BYTES
+    if tasks <= rows.sparkSession.sparkContext.defaultParallelism:
+        return merged
+    return rows.repartition(tasks, *key).groupBy(*key).agg(*aggregates)

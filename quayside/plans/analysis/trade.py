@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.codes import chapter_code
 from quayside.functions.periods import year_of
-from quayside.operators.items import MONTH_ITEM, collapse_items
+from quayside.operators.items import MONTH_ITEM, collapse_items, item_values
 from quayside.operators.lookups import decode
 from quayside.operators.ranking import share_within, total_within
 
@@ -17,9 +17,9 @@ def tax_burden(history: DataFrame, code_labels: DataFrame) -> DataFrame:
     window after it. One merged row carries the item's FOB, so that taxes and their base come from the same scan.
     """
     item, by_item = Window.partitionBy(*MONTH_ITEM), history.repartition(*MONTH_ITEM)
-    payments = collapse_items(
-        by_item, (*MONTH_ITEM, "arancel_concepto"), chapter_code=F.max(chapter_code()), paid=F.max("arancel_monto")
-    ).select(
+    values = item_values(chapter_code=F.max(chapter_code()), paid=F.max("arancel_monto"))
+    merged = by_item.groupBy(*MONTH_ITEM, "arancel_concepto").agg(*values)
+    payments = merged.select(
         year_of("periodo").alias("year_no"),
         F.max("chapter_code").over(item).alias("chapter_code"),
         "arancel_concepto",
