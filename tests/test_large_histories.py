@@ -12,6 +12,7 @@ from tests.compare import assert_same_rows
 
 MERGING_TEXTS = [
     "item_table_upsert",
+    "origin_switches",
 ]
 
 
