@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quayside.functions.codes import chapter_code, regime_type
 from quayside.functions.periods import month_index
 from quayside.operators.classifier import tagged_tokens, with_class_chances
+from quayside.operators.items import merge_rows
 from quayside.operators.months import latest_period
 from quayside.sources.scratch import materialize
 
@@ -21,8 +22,7 @@ def impute_transport(history: DataFrame, transport_modes: DataFrame) -> DataFram
     fields = ("periodo", "adu", "medio_transporte", "pais_origen", "pais_procedencia", "pos_ncm")
     modes = transport_modes.select(F.col("mode_code").alias("known_code"))
     declarations = materialize(
-        history.groupBy("destinacion")
-        .agg(*(F.max(field).alias(field) for field in fields))
+        merge_rows(history, ["destinacion"], *(F.max(field).alias(field) for field in fields))
         .join(modes, F.trim("medio_transporte") == F.col("known_code"), "left")
         .select("destinacion", "periodo", "known_code", _clues().alias("tokens")),
         "declarations",
