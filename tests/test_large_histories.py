@@ -14,6 +14,7 @@ MERGING_TEXTS = [
     "item_table_upsert",
     "origin_switches",
     "transport_imputation",
+    "dashboard_transport_by_year",
 ]
 
 
