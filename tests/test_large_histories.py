@@ -15,6 +15,7 @@ MERGING_TEXTS = [
     "origin_switches",
     "transport_imputation",
     "dashboard_transport_by_year",
+    "dashboard_transport_ranking",
 ]
 
 
