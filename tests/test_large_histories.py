@@ -16,6 +16,7 @@ MERGING_TEXTS = [
     "transport_imputation",
     "dashboard_transport_by_year",
     "dashboard_transport_ranking",
+    "dashboard_value_per_item",
 ]
 
 
