@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quayside.functions.codes import is_electricity
 from quayside.functions.numbers import cents
 from quayside.functions.periods import index_start, is_real_month, month_index, period_of
-from quayside.operators.items import MONTH_ITEM, collapse_items
+from quayside.operators.items import MONTH_ITEM, collapse_items, merge_rows
 
 ITEM_FIELDS = ("adu", "nombre_importador", "cant_unidad_medida", "fob_unitario_usd", "pais_origen", "pos_ncm")
 TOLERANCE_USD = 1.0
@@ -49,16 +49,14 @@ def coverage(history: DataFrame) -> DataFrame:
 def conflicting_items(history: DataFrame) -> DataFrame:
     """The items whose tax rows disagree in a field. A null beside a value is no conflict."""
     conflicts = F.concat_ws(",", *(F.when(F.min(field) != F.max(field), field) for field in ITEM_FIELDS))
-    return (
-        history.groupBy(*MONTH_ITEM)
-        .agg(
-            conflicts.alias("conflicting_fields"),
-            F.count("*").alias("row_count"),
-            F.min("fob_unitario_usd").alias("min_fob_usd"),
-            F.max("fob_unitario_usd").alias("max_fob_usd"),
-        )
-        .where(F.col("conflicting_fields") != "")
-    )
+    return merge_rows(
+        history,
+        MONTH_ITEM,
+        conflicts.alias("conflicting_fields"),
+        F.count("*").alias("row_count"),
+        F.min("fob_unitario_usd").alias("min_fob_usd"),
+        F.max("fob_unitario_usd").alias("max_fob_usd"),
+    ).where(F.col("conflicting_fields") != "")
 
 
 def unreconciled_declarations(history: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ MERGING_TEXTS = [
     "dashboard_transport_by_year",
     "dashboard_transport_ranking",
     "dashboard_value_per_item",
+    "item_consistency_audit",
 ]
 
 
