@@ -18,6 +18,7 @@ MERGING_TEXTS = [
     "dashboard_transport_ranking",
     "dashboard_value_per_item",
     "item_consistency_audit",
+    "repeated_items",
 ]
 
 
