@@ -22,6 +22,7 @@ MERGING_TEXTS = [
     "tariff_market_leaders",
     "explorer_evolution",
     "explorer_summaries",
+    "importer_cohorts",
 ]
 
 
