@@ -24,6 +24,7 @@ MERGING_TEXTS = [
     "explorer_summaries",
     "importer_cohorts",
     "import_price_index",
+    "dashboard_origin_map",
 ]
 
 
