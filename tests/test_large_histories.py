@@ -25,6 +25,7 @@ MERGING_TEXTS = [
     "importer_cohorts",
     "import_price_index",
     "dashboard_origin_map",
+    "dashboard_partner_share_by_year",
 ]
 
 
