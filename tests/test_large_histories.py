@@ -26,6 +26,7 @@ MERGING_TEXTS = [
     "import_price_index",
     "dashboard_origin_map",
     "dashboard_partner_share_by_year",
+    "dashboard_winners_losers",
 ]
 
 
