@@ -27,6 +27,7 @@ MERGING_TEXTS = [
     "dashboard_origin_map",
     "dashboard_partner_share_by_year",
     "dashboard_winners_losers",
+    "dashboard_calendar",
 ]
 
 
