@@ -28,6 +28,7 @@ MERGING_TEXTS = [
     "dashboard_partner_share_by_year",
     "dashboard_winners_losers",
     "dashboard_calendar",
+    "dashboard_chapter_changes",
 ]
 
 
