@@ -29,6 +29,7 @@ MERGING_TEXTS = [
     "dashboard_winners_losers",
     "dashboard_calendar",
     "dashboard_chapter_changes",
+    "dashboard_electricity_vs_fuels",
 ]
 
 
