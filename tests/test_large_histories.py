@@ -30,6 +30,7 @@ MERGING_TEXTS = [
     "dashboard_calendar",
     "dashboard_chapter_changes",
     "dashboard_electricity_vs_fuels",
+    "dashboard_monthly_evolution",
 ]
 
 
