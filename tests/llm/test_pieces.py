@@ -41,6 +41,14 @@ def test_the_lattice_is_built_in_functions_without_a_shuffle_of_edges(spark, voc
     assert "Python" not in plan and plan.count("Exchange hashpartitioning") == 1 and "BroadcastHashJoin" in plan
 
 
+def test_edges_are_gathered_once_and_characters_need_none(spark, vocabulary):
+    characters = [(piece, [number]) for piece, number, _ in vocabulary.pieces() if len(piece) == 1]
+    lexicon = segment_words(spark.createDataFrame([(piece,) for piece, _ in characters], "word string"), vocabulary)
+    plan = plan_of(lexicon)
+    assert plan.count("partial_collect_list(") == 1
+    assert_same_rows(lexicon.collect(), characters)
+
+
 def test_decoding_ids_that_no_text_gives(spark, vocabulary):
     word = vocabulary.processor().encode("día")
     cases = [(None, ""), ([], ""), ([1, *word, 2], "día"), ([*word, vocabulary.byte_ids[0xFF]], "día�")]
