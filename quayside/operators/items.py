@@ -28,9 +28,13 @@ def collapse_items(rows: DataFrame, key: Sequence[str], *fields: str, **measures
     """One row per ``key`` with the item's ``fob_usd``, the named ``fields`` and further aggregates.
 
     Where the rows of an item disagree, a field takes its greatest non-null value, so that the result does not
-    depend on the order of rows.
+    depend on the order of rows. A measure may need every tax row, so a large history is merged faster without any.
     """
-    return merge_rows(rows, key, *item_values(*fields, **measures))
+    values = item_values(*fields, **measures)
+    tasks = _sorting_tasks(rows, key, values)
+    if tasks and not measures:
+        rows = _spellings(rows, key, ("fob_unitario_usd", *fields))
+    return _merged(rows, key, values, tasks)
 
 
 def item_values(*fields: str, **measures: Column) -> list[Column]:
@@ -49,10 +53,28 @@ def merge_rows(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> Data
     rows of a task, and a file split holds millions. So once each core would get more than ``SORTED_BYTES`` of the
     files, the rows are first dealt by key to as many tasks as that takes. Either way there is one shuffle.
     """
-    merged = rows.groupBy(*key).agg(*aggregates)
-    if rows.isStreaming or not any(isinstance(field.dataType, StringType) for field in merged.schema[len(key) :]):
-        return merged
+    return _merged(rows, key, aggregates, _sorting_tasks(rows, key, aggregates))
+
+
+def _sorting_tasks(rows: DataFrame, key: Sequence[str], aggregates: Sequence[Column]) -> int | None:
+    """To how many tasks the rows must be dealt, or None if those that read them can merge them."""
+    results = rows.groupBy(*key).agg(*aggregates).schema[len(key) :]
+    if rows.isStreaming or not any(isinstance(field.dataType, StringType) for field in results):
+        return None
     tasks = 1 + total_bytes(rows.sparkSession, rows.inputFiles()) // SORTED_BYTES
-    if tasks <= rows.sparkSession.sparkContext.defaultParallelism:
-        return merged
-    return rows.repartition(tasks, *key).groupBy(*key).agg(*aggregates)
+    return tasks if tasks > rows.sparkSession.sparkContext.defaultParallelism else None
+
+
+def _merged(rows: DataFrame, key: Sequence[str], aggregates: Sequence[Column], tasks: int | None) -> DataFrame:
+    return (rows.repartition(tasks, *key) if tasks else rows).groupBy(*key).agg(*aggregates)
+
+
+def _spellings(rows: DataFrame, key: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """One row for each combination of texts that an item has, with the greatest of its other fields.
+
+    With the texts in the key, tax rows merge in a hash table as they are read. A task that deals rows to hundreds of
+    others buffers them all, and so would otherwise hold every tax row of its file split.
+    """
+    others = [field for field in dict.fromkeys(fields) if field not in key]
+    texts = [field for field in others if isinstance(rows.schema[field].dataType, StringType)]
+    return rows.groupBy(*key, *texts).agg(*(F.max(field).alias(field) for field in others if field not in texts))

@@ -22,7 +22,7 @@ def rank_importers(history: DataFrame, limit: int = 20) -> DataFrame:
 def rank_importers_in_tariff(history: DataFrame, prefix: str, limit: int = 20) -> DataFrame:
     """The importers with most FOB under the tariff codes that start with ``prefix``."""
     rows = history.where(F.col("pos_ncm").startswith(prefix))
-    items = collapse_items(rows, ITEM, importer=F.max("nombre_importador"))
+    items = collapse_items(rows.withColumn("importer", F.col("nombre_importador")), ITEM, "importer")
     return _rank_by_fob(items, "importer", limit)
 
 

@@ -62,7 +62,7 @@ def heading_quartiles(history: DataFrame) -> DataFrame:
     q1, median, q3 = (F.col("quartiles")[index] for index in range(3))
     low, high = fences(q1, q3)
     return (
-        collapse_items(history, ITEM, heading=F.max(heading()))
+        collapse_items(history.withColumn("heading", heading()), ITEM, "heading")
         .dropna(subset=["heading", "fob_usd"])
         .groupBy("heading")
         .agg(

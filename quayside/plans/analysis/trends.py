@@ -61,7 +61,8 @@ def switched_origins(history: DataFrame) -> DataFrame:
     ``first_time`` tells whether it had never bought the product from there before.
     """
     line, fob, year = ["importer", "ncm6"], F.col("fob_usd"), F.col("year_no")
-    items = collapse_items(history, ITEM, "periodo", "pos_ncm", "pais_origen", importer=F.max("nombre_importador"))
+    rows = history.withColumn("importer", F.col("nombre_importador"))
+    items = collapse_items(rows, ITEM, "periodo", "pos_ncm", "pais_origen", "importer")
     origins = (
         items.withColumns({"ncm6": ncm6(), "year_no": year_of("periodo"), "origin": F.trim("pais_origen")})
         .where((fob > 0) & (F.col("origin") != ""))

@@ -31,7 +31,7 @@ def export_month_table(source: Source, code_labels: DataFrame, out_dir: str, per
 def readable_items(rows: DataFrame, code_labels: DataFrame) -> DataFrame:
     fields = ("fecha", "medio_transporte", "unidad_medida", "cant_unidad_medida", "pais_origen")
     return (
-        collapse_items(rows, OFFICE_ITEM, *fields, importer=F.max(F.trim("nombre_importador")))
+        collapse_items(rows.withColumn("importer", F.trim("nombre_importador")), OFFICE_ITEM, *fields, "importer")
         .transform(decode, code_labels, "transport", "medio_transporte", "transport", trim=True)
         .transform(decode, code_labels, "unit", "unidad_medida", "unit")
         .transform(decode, code_labels, "country", "pais_origen", "origin")

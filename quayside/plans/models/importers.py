@@ -40,7 +40,7 @@ def name_clusters(history: DataFrame) -> DataFrame:
 def rank_merged_importers(history: DataFrame, limit: int = 20) -> DataFrame:
     """The importers with most FOB once their spellings are joined. Sums are taken per spelling before the join."""
     spellings = (
-        collapse_items(history, ITEM, importer=F.max("nombre_importador"))
+        collapse_items(history.withColumn("importer", F.col("nombre_importador")), ITEM, "importer")
         .groupBy("importer")
         .agg(F.sum("fob_usd").alias("fob_usd"), F.count("*").alias("item_count"))
     )

@@ -35,8 +35,9 @@ def segment_importers(history: DataFrame, sectors: DataFrame, segments: int = 8,
 def _profiles(history: DataFrame, sectors: DataFrame, names: list[str]) -> DataFrame:
     fob = F.col("fob_usd")
     shares = (F.sum(F.when(F.col("sector") == name, fob).otherwise(0.0)) / F.sum(fob) for name in names)
+    fields = {"importer": F.col("nombre_importador"), "chapter_code": chapter_code()}
     return (
-        collapse_items(history, ITEM, importer=F.max("nombre_importador"), chapter_code=F.max(chapter_code()))
+        collapse_items(history.withColumns(fields), ITEM, *fields)
         .where((fob > 0) & F.col("importer").isNotNull())
         .transform(with_sector, sectors)
         .groupBy("importer")

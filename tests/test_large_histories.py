@@ -32,6 +32,11 @@ MERGING_TEXTS = [
     "dashboard_electricity_vs_fuels",
     "dashboard_monthly_evolution",
 ]
+KEEPING_GREATEST_VALUES = [
+    "importers_in_tariff",
+    "approx_tariff_quartiles",
+    "origin_switches",
+]
 
 
 def steps_before_the_shuffle(result) -> list[str]:
@@ -57,6 +62,14 @@ def test_no_task_sorts_a_whole_split(spark, awkward_dir, configure, monkeypatch,
     assert_same_rows(result.collect(), expected)
 
 
+@pytest.mark.parametrize("name", KEEPING_GREATEST_VALUES)
+def test_tax_rows_are_merged_before_they_are_dealt_out(spark, awkward_dir, configure, monkeypatch, name):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    monkeypatch.setattr("quayside.operators.items.SORTED_BYTES", 16)
+    scans = steps_before_the_shuffle(QUERIES[name](spark, awkward_dir))
+    assert scans and all("HashAggregate" in steps for steps in scans)
+
+
 def test_files_are_measured_in_a_folder_with_an_awkward_name(spark, tmp_path):
     folder = write_tables(tmp_path / "año 100%20+", impo=[row()])
     size = files.total_bytes(spark, load_history(spark, folder).inputFiles())
