@@ -93,9 +93,9 @@ def unreconciled_declarations(history: DataFrame) -> DataFrame:
 def item_repeats(history: DataFrame) -> DataFrame:
     """Groups of items that agree in month, importer, tariff code, quantity and value, and the FOB they add."""
     likeness = ["periodo", "importer", "pos_ncm", "quantity", "fob_usd"]
-    fields = {"importer": F.max("nombre_importador"), "quantity": F.max("cant_unidad_medida")}
+    fields = {"importer": F.col("nombre_importador"), "quantity": F.col("cant_unidad_medida")}
     return (
-        collapse_items(history, MONTH_ITEM, "pos_ncm", **fields)
+        collapse_items(history.withColumns(fields), MONTH_ITEM, "pos_ncm", *fields)
         .where(F.col("fob_usd") > 0)
         .dropna(subset=likeness)
         .groupBy(*likeness)

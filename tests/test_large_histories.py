@@ -39,6 +39,7 @@ KEEPING_GREATEST_VALUES = [
     "dashboard_transport_by_year",
     "dashboard_transport_ranking",
     "dashboard_value_per_item",
+    "repeated_items",
 ]
 
 
