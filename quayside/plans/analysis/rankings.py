@@ -44,7 +44,7 @@ def market_leaders(history: DataFrame, limit: int = 3) -> DataFrame:
     market = ["ncm6", "year_no"]
     fob, total = F.col("fob_usd"), F.sum("fob_usd")
     buyers = (
-        collapse_items(history, MONTH_ITEM, "pos_ncm", importer=F.max("nombre_importador"))
+        collapse_items(history.withColumn("importer", F.col("nombre_importador")), MONTH_ITEM, "pos_ncm", "importer")
         .where(fob > 0)
         .dropna(subset=["pos_ncm", "importer"])
         .groupBy(ncm6().alias("ncm6"), year_of("periodo").alias("year_no"), "importer")
