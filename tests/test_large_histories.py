@@ -43,6 +43,7 @@ KEEPING_GREATEST_VALUES = [
     "tariff_market_leaders",
     "explorer_evolution",
     "explorer_summaries",
+    "importer_cohorts",
 ]
 
 
