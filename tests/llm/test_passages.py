@@ -15,6 +15,7 @@ from quayside.llm.passages.alignment import align, may_align, spanning
 from quayside.llm.passages.candidates import maximal_matches
 from quayside.llm.passages.chaining import GAP_COST, Match, chain_scores, chains
 from quayside.llm.passages.dedup import Matching, remove_repeated_passages
+from quayside.llm.storage import Turns
 from quayside.sources.files import visible_names
 from tests.brute_force import edit_distance
 from tests.compare import assert_same_rows
@@ -161,6 +162,37 @@ def test_every_source_is_found_across_batches_and_only_the_passages_stay_stored(
     assert [name.split("-")[1] for name in visible_names(spark, own_scratch)] == ["passages", "passages"]
 
 
+def test_matches_and_excerpts_are_shuffled_a_share_at_a_time(spark, monkeypatch, own_scratch):
+    words = prose(1, 59).split()
+    rows = [(n, " ".join(f"own{n}" if at % 6 == 5 else word for at, word in enumerate(words))) for n in range(20)]
+    other = prose(2, 59).split()
+    rows += [(n, " ".join(f"own{n}" if at % 6 == 5 else word for at, word in enumerate(other))) for n in (20, 21)]
+    shuffled = {"seed": [], "excerpt": []}
+
+    def counting(heads, members, *args, **kwargs):
+        shuffled["seed" if "seed" in members.columns else "excerpt"].append(members.count())
+        return flat_map_groups(heads, members, *args, **kwargs)
+
+    monkeypatch.setattr("quayside.llm.passages.candidates.flat_map_groups", counting)
+    monkeypatch.setattr("quayside.llm.passages.dedup.flat_map_groups", counting)
+    monkeypatch.setattr(Turns, "count", lambda _, shuffled_bytes: 2 if shuffled_bytes else 1)
+    result = remove_repeated_passages(documents(spark, rows), Matching(rare_holders=2)).collect()
+
+    found = {row.doc_id: [passage.source_doc_id for passage in row.passages] for row in result}
+    assert found == {doc_id: list(range(doc_id // 20 * 20, doc_id)) for doc_id, _ in rows}
+    assert all(max(counts) < 0.8 * sum(counts) for counts in shuffled.values())
+    assert [name.split("-")[1] for name in visible_names(spark, own_scratch)] == ["passages", "passages"]
+
+
+def test_a_turn_shuffles_as_much_as_the_corpus_holds(spark, monkeypatch):
+    turns, keys, shares = Turns(documents(spark, [(1, "é" * 50), (2, None)])), spark.range(90), []
+    assert turns.count(0) == turns.count(300) == 1
+    monkeypatch.setattr("quayside.llm.storage.MIN_TURN_BYTES", 1)
+    result = turns.stored(lambda share: shares.append(share) or keys.where(share), "id", 300, "keys")
+    assert len(shares) == 3
+    assert sorted(row.id for row in result.collect()) == list(range(90))
+
+
 def test_no_documents(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
 
