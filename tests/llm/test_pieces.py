@@ -2,12 +2,13 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from quayside.llm import queries
 from quayside.llm.pieces.codec import decoded, encode
 from quayside.llm.pieces.lattice import segment_words
-from quayside.llm.pieces.vocabulary import Vocabulary
+from quayside.llm.pieces.vocabulary import PLACES, Vocabulary
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, plan_of, prose, sample, with_odd_rows
 
@@ -49,6 +50,21 @@ def test_edges_are_gathered_once_and_characters_need_none(spark, vocabulary):
     assert_same_rows(lexicon.collect(), characters)
 
 
+def test_pieces_of_every_size_are_found_without_a_row_for_each_substring(spark, vocabulary):
+    pieces = [piece for piece, _, _ in vocabulary.pieces()]
+    words = sorted({*pieces, *(f"\0{piece}\U0010fffd{piece[1:]}" for piece in pieces[::10]), "▁" * (PLACES - 1)})
+    lexicon = segment_words(spark.createDataFrame(pa.table({"word": words})), vocabulary)
+    assert plan_of(lexicon).count("Generate explode") == 1
+    found = lexicon.toArrow().sort_by("word").to_pydict()
+    assert found == {"word": words, "ids": vocabulary.encode_words(words)}
+
+
+def test_a_word_is_the_same_after_a_comma_or_a_full_stop(vocabulary):
+    words, lengths = vocabulary.split(["cargo, cargo.▁cargo", ""])
+    assert words.to_pylist() == ["▁cargo", ",", "▁cargo", ".", "▁cargo"]
+    assert words.dictionary.to_pylist() == ["▁cargo", ",", "."] and lengths.tolist() == [5, 0]
+
+
 def test_decoding_ids_that_no_text_gives(spark, vocabulary):
     word = vocabulary.processor().encode("día")
     cases = [(None, ""), ([], ""), ([1, *word, 2], "día"), ([*word, vocabulary.byte_ids[0xFF]], "día�")]
