@@ -45,6 +45,28 @@ def test_an_extension_counts_the_fewest_edits_and_keeps_the_identity(changes):
     assert found.identity >= 0.8
 
 
+def test_an_extension_does_not_search_among_words_that_the_source_lacks():
+    compared = []
+
+    class Foreign(str):
+        __hash__ = str.__hash__
+
+        def __eq__(self, other):
+            compared.append(other)
+            return False
+
+    run, own, other = ["la"] * 150, [Foreign(f"own{at}") for at in range(20)], [f"other{at}" for at in range(20)]
+    assert list(align(own + run + own, other + run + other, [(30, 30)], 0.8)) == [(20, 170, 20, 170, 0)]
+    assert len(compared) <= 2
+
+
+@pytest.mark.parametrize("beyond, expected", [(15, (19, 79, 19, 79, 0)), (17, (0, 102, 0, 102, 8))])
+def test_an_extension_crosses_changed_words_just_if_those_beyond_pay_for_them(beyond, expected):
+    source = [f"word{at}" for at in range(68 + 2 * beyond)]
+    words = [*source[:beyond], *["changed"] * 4, *source[beyond + 4 : -beyond - 4], *["changed"] * 4, *source[-beyond:]]
+    assert list(align(words, source, [(40, 40)], 0.8)) == [expected]
+
+
 def test_planted_passages_go_and_all_else_stays(spark, many_tasks):
     passage, other, long = prose(1, 120), prose(2, 50), prose(3, 30_000)
     # Each case is an id, a text, and the parts of it that must go.
@@ -152,6 +174,20 @@ def test_the_members_of_a_large_group_arrive_a_batch_at_a_time(spark, configure)
     assert sorted(result) == [(0, "many", list(range(-99, 1)), 7), (1, "one", [-100], 1)]
 
 
+def test_members_carry_no_null_arrays_and_a_head_keeps_its_own(spark, monkeypatch):
+    heads = spark.createDataFrame([(0, ["a", "b"]), (1, None)], "key long, names array<string>")
+    members = spark.range(10).selectExpr("id % 2 AS key", "id AS value")
+    sent, original = [], type(heads).mapInArrow
+    monkeypatch.setattr(type(heads), "mapInArrow", lambda rows, *args: sent.append(rows) or original(rows, *args))
+
+    def describe(key, names, batches):
+        yield key, names, sum(map(len, batches))
+
+    result = flat_map_groups(heads, members, "key", describe, "key long, names array<string>, members int")
+    assert sorted(result.collect()) == [(0, ["a", "b"], 5), (1, None, 5)]
+    assert sent[0].where("head.names IS NULL").count() == 1
+
+
 def test_every_source_is_found_across_batches_and_only_the_passages_stay_stored(spark, configure, own_scratch):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
     words = prose(1, 59).split()
