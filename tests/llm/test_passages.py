@@ -3,8 +3,11 @@
 import hashlib
 import random
 import re
+from itertools import product
+from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,6 +18,7 @@ from quayside.llm.passages.alignment import align, may_align, spanning
 from quayside.llm.passages.candidates import maximal_matches
 from quayside.llm.passages.chaining import GAP_COST, Match, chain_scores, chains
 from quayside.llm.passages.dedup import Matching, remove_repeated_passages
+from quayside.llm.passages.sharing import repeated_seeds
 from quayside.llm.storage import Turns
 from quayside.sources.files import visible_names
 from tests.brute_force import edit_distance
@@ -60,6 +64,37 @@ def test_an_extension_does_not_search_among_words_that_the_source_lacks():
     assert len(compared) <= 2
 
 
+def test_an_extension_does_not_search_where_the_next_words_have_nothing_in_common():
+    compared = []
+
+    class Watched(str):
+        __hash__ = str.__hash__
+
+        def __eq__(self, other):
+            compared.append(other)
+            return str.__eq__(self, other)
+
+    run, first, second = ["la"] * 60, [Watched("do")] * 60, ["re"] * 60
+    assert list(align(run + first + second, run + second + first, [(0, 0)], 0.8)) == [(0, 60, 0, 60, 0)]
+    assert not compared
+
+
+@pytest.mark.parametrize("changed, expected", [(7, (0, 127, 0, 127, 7)), (8, (0, 60, 0, 60, 0))])
+def test_an_extension_outlasts_seven_changed_words_in_a_row(changed, expected):
+    source = [f"word{at}" for at in range(120 + changed)]
+    assert list(align([*source[:60], *["changed"] * changed, *source[-60:]], source, [(0, 0)], 0.8)) == [expected]
+
+
+@given(*[st.lists(st.integers(1, 2), max_size=30)] * 2)
+@settings(deadline=None, database=None)
+def test_maximal_matches_are_all_runs_that_cannot_be_extended(words, source):
+    pairs = product(range(len(words)), range(len(source)))
+    starts = [(own, other) for own, other in pairs if not (own and other and words[own - 1] == source[other - 1])]
+    runs = [(own, other, len(commonprefix([words[own:], source[other:]]))) for own, other in starts]
+    found = maximal_matches(np.array(words, np.uint64), np.array(source, np.uint64), Matching().seeding)
+    assert sorted(found) == [run for run in runs if run[2] >= 4]
+
+
 @pytest.mark.parametrize("beyond, expected", [(15, (19, 79, 19, 79, 0)), (17, (0, 102, 0, 102, 8))])
 def test_an_extension_crosses_changed_words_just_if_those_beyond_pay_for_them(beyond, expected):
     source = [f"word{at}" for at in range(68 + 2 * beyond)]
@@ -220,6 +255,35 @@ def test_matches_and_excerpts_are_shuffled_a_share_at_a_time(spark, monkeypatch,
     assert [name.split("-")[1] for name in visible_names(spark, own_scratch)] == ["passages", "passages"]
 
 
+@pytest.mark.parametrize("rare_holders", [Matching().rare_holders, 2])
+def test_a_text_meets_all_its_sources_without_a_row_for_each(spark, configure, monkeypatch, rare_holders):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    words, row_counts = prose(1, 59).split(), []
+    rows = [(n, " ".join(f"own{n}" if at % 6 == 5 else word for at, word in enumerate(words))) for n in range(60)]
+
+    def counting(heads, members, *args, **kwargs):
+        row_counts.append(members.count())
+        return flat_map_groups(heads, members, *args, **kwargs)
+
+    monkeypatch.setattr("quayside.llm.passages.candidates.flat_map_groups", counting)
+    monkeypatch.setattr("quayside.llm.passages.candidates.BLOCK_HOLDERS", 20, raising=False)
+    monkeypatch.setattr("quayside.llm.passages.candidates.MAX_CELLS", 400)
+    result = remove_repeated_passages(documents(spark, rows), Matching(rare_holders=rare_holders)).collect()
+
+    found = {row.doc_id: [passage.source_doc_id for passage in row.passages] for row in result}
+    assert found == {doc_id: list(range(doc_id)) for doc_id, _ in rows}
+    shared_seeds, blocks = 20, 3
+    assert sum(row_counts) <= len(rows) * shared_seeds * blocks
+
+
+def test_single_seeds_are_dropped_and_common_ones_pass_without_being_held(monkeypatch):
+    monkeypatch.setattr("quayside.llm.passages.sharing.PACK_SEEDS", 3)
+    seeds = [[7, 1, -2], [7, 7, 3], [-2, 7, 4]]
+    packs = (pa.record_batch({"seed": [own], "key": [[key] * 3]}) for key, own in enumerate(seeds))
+    found = [sorted(zip(*batch.to_pydict().values())) for batch in repeated_seeds(packs, 2)]
+    assert found == [[], [(7, 0, True), (7, 1, True), (7, 1, True)], [(7, 2, True)], [(-2, 0, False), (-2, 2, False)]]
+
+
 def test_a_turn_shuffles_as_much_as_the_corpus_holds(spark, monkeypatch):
     turns, keys, shares = Turns(documents(spark, [(1, "é" * 50), (2, None)])), spark.range(90), []
     assert turns.count(0) == turns.count(300) == 1
