@@ -15,10 +15,10 @@ from hypothesis import strategies as st
 from quayside.llm import queries
 from quayside.llm.batches import flat_map_groups
 from quayside.llm.passages.alignment import align, may_align, spanning
-from quayside.llm.passages.candidates import maximal_matches
+from quayside.llm.passages.candidates import SeededText, Seeding, maximal_matches, promising_matches
 from quayside.llm.passages.chaining import GAP_COST, Match, chain_scores, chains
-from quayside.llm.passages.dedup import Matching, remove_repeated_passages
-from quayside.llm.passages.sharing import repeated_seeds
+from quayside.llm.passages.dedup import Matching, remove_repeated_passages, useful_chains
+from quayside.llm.passages.sharing import repeated_seeds, with_sources
 from quayside.llm.storage import Turns
 from quayside.sources.files import visible_names
 from tests.brute_force import edit_distance
@@ -26,6 +26,9 @@ from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, edited, ideographs, prose, sample
 
 PLACES = st.integers(0, 12).map(lambda place: place * 101)
+STUTTERS = st.lists(st.tuples(st.integers(2, 6), st.integers(1, 60)), min_size=1, max_size=6).map(
+    lambda runs: np.repeat(*zip(*runs)).astype(np.uint64)
+)
 
 
 @given(st.sets(st.builds(Match, PLACES, PLACES, st.just(37)), max_size=25))
@@ -284,6 +287,80 @@ def test_single_seeds_are_dropped_and_common_ones_pass_without_being_held(monkey
     assert found == [[], [(7, 0, True), (7, 1, True), (7, 1, True)], [(7, 2, True)], [(-2, 0, False), (-2, 2, False)]]
 
 
+@pytest.mark.parametrize("asked", [0, 1, 64])
+def test_a_rare_seed_names_its_oldest_holders_in_other_texts(monkeypatch, asked):
+    monkeypatch.setattr("quayside.llm.passages.sharing.PACK_SEEDS", 3)
+    holders = [(7, None, 10, 0), (7, 2, 20, 1), (7, 1, 30, 3), (7, 1, 30, 2), (8, None, 10, 4), (8, None, 11, 5)]
+    rows = pa.record_batch(list(map(list, zip(*holders))), ["seed", "doc_id", "key", "place"])
+    found = [row for batch in with_sources(rows, lambda _: asked) for row in batch.to_pylist()]
+    expected = [(1, [30, 30], [2, 3]), (0, [30, 30, 20], [2, 3, 1]), (5, [10], [4])] if asked else []
+    assert [(row["place"], row["sources"], row["places"]) for row in found] == [
+        (place, sources[:asked], places[:asked]) for place, sources, places in expected
+    ]
+
+
+def test_a_rare_seed_is_stored_once_for_each_holder_and_not_for_each_pair(spark, monkeypatch):
+    words, row_counts, original = prose(1, 59).split(), [], Turns.stored_by_number
+    rows = [(n, " ".join(f"own{n}" if at % 6 == 5 else word for at, word in enumerate(words))) for n in range(30)]
+
+    def counting(*args):
+        table = original(*args)
+        row_counts.append(table.count())
+        return table
+
+    monkeypatch.setattr(Turns, "stored_by_number", counting)
+    result = remove_repeated_passages(documents(spark, rows)).collect()
+
+    found = {row.doc_id: [passage.source_doc_id for passage in row.passages] for row in result}
+    assert found == {doc_id: list(range(doc_id)) for doc_id, _ in rows}
+    shared_seeds = 20
+    assert max(row_counts) <= len(rows) * shared_seeds
+
+
+def test_the_density_of_a_group_does_not_depend_on_the_next():
+    seeding, dense, short = Matching().seeding, np.repeat(np.arange(47), 2), np.repeat(np.arange(40), 2)
+    groups = np.repeat([0, 1], [len(dense), len(short)])
+    assert seeding.is_dense(np.append(dense, short), 50, groups).tolist() == (groups == 0).tolist()
+
+
+def test_sources_with_the_same_seeds_are_judged_once_and_as_each_alone(monkeypatch):
+    seeding, chance, sizes, original = Matching().seeding, random.Random(3), [], Seeding.is_dense
+    own, assumed = SeededText(prose(1, 200), None, None, seeding), np.arange(0, 190, 20)
+    kinds = [sorted(chance.sample([at for at in range(190) if at % 20], count)) for count in (1, 5, 12, 20, 60)]
+    matches, expected = [], []
+    for source, shared in enumerate(kinds * 100):
+        places = np.union1d(assumed, shared)
+        matches += [(source, own.seeds[at], 0) for at in shared]
+        expected += np.isin(shared, places[seeding.is_dense(places, 50)]).tolist()
+    monkeypatch.setattr(Seeding, "is_dense", lambda *args: sizes.append(len(args[1])) or original(*args))
+    assert promising_matches(own, assumed, np.array(matches), seeding).tolist() == expected
+    assert 0 < sum(expected) < len(expected)
+    assert sum(sizes) < len(matches) / 20
+
+
+@given(STUTTERS, STUTTERS)
+@settings(deadline=None, database=None)
+def test_only_chains_without_a_passage_are_dropped_and_lone_runs_do_not_grow(words, source):
+    texts, found = (words.tolist(), source.tolist()), useful_chains(words, source, Matching())
+    is_lone = {tuple(chain): lone for chain, lone in found}
+    every = list(map(tuple, chains([Match(*run) for run in maximal_matches(words, source, Matching().seeding)])))
+    assert list(is_lone) == [chain for chain in every if chain in is_lone]
+    for chain in every:
+        parts = {*align(*texts, [run[:2] for run in chain], 0.8), *spanning(*texts, chain, 50, 0.8)}
+        if chain not in is_lone:
+            assert all(part.end - part.start < 50 for part in parts)
+        elif is_lone[chain]:
+            ((start, source_start, length),) = chain
+            assert length >= 50
+            assert parts == {(start, start + length, source_start, source_start + length, 0)}
+
+
+def test_short_repetitions_of_a_word_leave_no_chain_to_align():
+    words, source = (np.repeat(np.array([other, 2, other], np.uint64), [20, 49, 20]) for other in (3, 4))
+    assert len(maximal_matches(words, source, Matching().seeding)) == 91
+    assert useful_chains(words, source, Matching()) == []
+
+
 def test_a_turn_shuffles_as_much_as_the_corpus_holds(spark, monkeypatch):
     turns, keys, shares = Turns(documents(spark, [(1, "é" * 50), (2, None)])), spark.range(90), []
     assert turns.count(0) == turns.count(300) == 1
