@@ -11,6 +11,7 @@ from quayside.plans.history.compact import COMPACT, renew_compact_months, write_
 from quayside.plans.history.maintenance import update_history
 from quayside.plans.history.yearly import YEARLY, read_years, renew_years, split_by_year
 from quayside.sources import files
+from quayside.sources.footers import count_by_partition
 from quayside.sources.history import history_table
 from quayside.sources.sinks import publish_json, publish_parquet
 from quayside.sources.versioned import Version, VersionedTable
@@ -67,7 +68,7 @@ def _renew_monthly_figures(history: VersionedTable, out_dir: str, _: list[str] |
 
 
 def _figures_by_year(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = read_years(spark, out_dir).groupBy("year_no").agg(F.count("*").alias("row_count"))
+    rows = count_by_partition(spark, lambda session: read_years(session, out_dir), "year_no")
     figures = (
         spark.read.parquet(f"{out_dir}/{MONTHLY_FIGURES}")
         .groupBy(F.year("month_start").alias("year_no"))

@@ -33,6 +33,7 @@ from quayside.sources.versioned import VersionedTable
 from tests.awkward_tables import BOOKS, LINK
 from tests.builders import arrow_table, frame, line, moment, row, stored_rows, write_report
 from tests.compare import assert_same_rows, sql_rows
+from tests.counters import counted
 
 
 @pytest.fixture
@@ -287,6 +288,21 @@ def test_a_refresh_resumes_after_a_stop_and_rewrites_only_changed_years(spark, t
     assert data_files(out) == outputs
 
 
+def test_a_refresh_counts_its_yearly_files_without_reading_their_rows(spark, many_tasks, tmp_path, history):
+    odd = [row("202401", None, num_item=None), row("202402", fob_unitario_usd=None, num_item=2)]
+    pq.write_table(arrow_table("impo", [row("202312")] * 2000 + odd), tmp_path / "single.parquet")
+    adopt_history(spark, str(tmp_path / "single.parquet"), history)
+    write_report(tmp_path / "reports", "202403", [])
+    out, settings = str(tmp_path / "out"), spark.conf.getAll
+    expected = [(2023, 2000, 100.0, 1, None), (2024, 2, 100.0, 1, None)]
+    assert_same_rows(refresh.refresh_all(spark, str(tmp_path / "reports"), history, out).collect(), expected)
+    assert spark.conf.getAll == settings
+
+    with counted(spark) as work:
+        assert_same_rows(refresh._figures_by_year(spark, out).collect(), expected)
+    assert work.rows_read < 100
+
+
 def test_merging_month_by_month_again_or_after_a_stop_gives_the_same_items(spark, awkward_dir, tmp_path, stop_once):
     records = parse_records(load_table(spark, awkward_dir, "report_lines"))
     at_once, in_steps = str(tmp_path / "at_once"), str(tmp_path / "in_steps")
