@@ -163,7 +163,12 @@ def _replaceable_history(spark: SparkSession, path: str, force: bool) -> Version
 
 
 def _month_rows(history: VersionedTable, periods: list[str] | None = None) -> dict[str, int]:
-    return dict(history.read(periods).groupBy("periodo").count().collect())
+    """Only a base is scanned, since any of its files may hold any month."""
+    month_rows = history.written_rows(periods)
+    if history.version().base:
+        _, base = history.scans(periods)
+        month_rows.update(dict(base.groupBy("periodo").count().collect()))
+    return dict(month_rows)
 
 
 def _report(month_rows: dict[str, int], written: list[str]) -> HistoryReport:

@@ -10,6 +10,7 @@ time may write a table.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from quayside.errors import JobError, OutputExists
 from quayside.sources import files
+from quayside.sources.footers import count_by_partition
 from quayside.sources.sinks import COMPRESSION, partition_folders
 
 Folders = dict[str, list[str]]
@@ -86,6 +88,20 @@ class VersionedTable:
             is_wanted &= F.col(self.partition_by).isin(list(partitions))
         return [own, self.spark.read.schema(self.schema).parquet(version.base).where(is_wanted).select(own.columns)]
 
+    def written_rows(self, partitions: Collection[str] | None = None) -> Counter[str]:
+        """How many rows the folders of each partition hold, by their footers. A base does not count."""
+        stored, counts = self.version().folders, Counter()
+        folders = {value: stored[value] for value in stored if partitions is None or value in partitions}
+
+        # To Spark, the folder of a write is a partition column too.
+        def read(session: SparkSession) -> DataFrame:
+            return VersionedTable(session, self.path, f"{self.schema.toDDL()}, write string").scan(folders)
+
+        if folders:
+            for _, value, count in count_by_partition(self.spark, read, "write", self.partition_by).collect():
+                counts[value] += count
+        return counts
+
     def adopt(self, parquet_path: str) -> None:
         """Start a partitioned table from plain Parquet, which stays where it is and is never written."""
         if self.exists():

@@ -20,12 +20,12 @@ from quayside.plans.history.maintenance import (
     reload_months,
     update_history,
 )
-from quayside.plans.history.order import history_descents
+from quayside.plans.history.order import history_descents, in_history_order
 from quayside.plans.history.yearly import read_years, split_by_year, year_sizes
 from quayside.plans.ingest import convert
 from quayside.plans.ingest.discovery import MonthChoice
 from quayside.sources import files
-from quayside.sources.history import last_period, monthly_files, read_history
+from quayside.sources.history import history_table, last_period, monthly_files, read_history, read_monthly_files
 from quayside.sources.reports import parse_records
 from quayside.sources.schema import HISTORY_COLUMNS, HISTORY_ORDER
 from quayside.sources.tables import history_path, load_history, load_table
@@ -247,6 +247,27 @@ def test_a_rebuild_matches_columns_by_name(spark, tmp_path, history):
     assert_same_rows(read_history(spark, history).collect(), [r.values() for r in expected])
 
 
+def test_a_rebuild_reports_its_months_without_reading_the_history_back(spark, many_tasks, tmp_path, history):
+    months = {"202401": [row()] * 2000, "202402": [dict.fromkeys(HISTORY_COLUMNS), row(destinacion="")], "202403": []}
+    for period, rows in months.items():
+        pq.write_table(arrow_table("impo", rows).drop_columns("periodo"), tmp_path / f"impo_{period}.parquet")
+    with counted(spark) as work:
+        report = rebuild_history(spark, str(tmp_path), history)
+    assert (report.month_rows, report.written) == ({"202401": 2000, "202402": 2}, ["202401", "202402"])
+    with counted(spark) as sort_alone:
+        in_history_order(read_monthly_files(spark, str(tmp_path))).write.parquet(str(tmp_path / "sorted"))
+    assert report.row_count <= work.rows_read < sort_alone.rows_read + 100
+
+
+def test_a_report_adds_up_a_month_that_lies_in_a_base_and_in_several_writes(spark, tmp_path, reports, history):
+    pq.write_table(arrow_table("impo", [row("202311"), row("202312")]), tmp_path / "single.parquet")
+    adopt_history(spark, str(tmp_path / "single.parquet"), history)
+    for _ in range(2):
+        history_table(spark, history).append(frame(spark, [row("202312")] * 2))
+    assert update_history(spark, reports, history).month_rows == {"202311": 1, "202312": 5, "202401": 3}
+    assert reload_months(spark, reports, history).month_rows == {"202311": 1, "202312": 1, "202401": 3}
+
+
 def test_yearly_files_hold_the_history_in_order_and_no_stale_year(spark, awkward_dir, tmp_path, history, caplog):
     out = str(tmp_path / "out")
     sizes = split_by_year(spark, history_path(awkward_dir), out)
