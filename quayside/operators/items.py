dashboard_restatement: merge a large compact history in one shuffle

Symptom: Once the compact history outgrew 8 MB per core, each build of the dataset shuffled its items twice.
Evidence: The plan first merges tax rows and then deals them out by item, but a compact history has no tax rows left, so the first shuffle removes almost nothing.
Fix: The restatement tells collapse_items that its rows are compact, and they are merged in one shuffle. A hot item is still reduced in the tasks that read it.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 879 -> 786 s, shuffle 4.77 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.93 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3682 -> 2667 s, shuffle 26.93 -> 15.39 GB, spill 2.39 -> 0.00 GB, read 4.38 -> 5.21 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 805 -> 537 MB; with hot keys, at 1 GB of input CPU 1093 -> 1046 s, shuffle 7.24 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.26 GB, longest task 17 -> 24 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -24,14 +24,19 @@ IMPORTER_ITEM = (*ITEM, "nombre_importador")
 SORTED_BYTES = 8 << 20
 
 
-def collapse_items(rows: DataFrame, key: Sequence[str], *fields: str, **measures: Column) -> DataFrame:
+def collapse_items(
+    rows: DataFrame, key: Sequence[str], *fields: str, is_compact: bool = False, **measures: Column
+) -> DataFrame:
     """One row per ``key`` with the item's ``fob_usd``, the named ``fields`` and further aggregates.
 
     Where the rows of an item disagree, a field takes its greatest non-null value, so that the result does not
     depend on the order of rows. A measure may need every tax row, so a large history is merged faster without any.
+
+    A history that ``is_compact`` has about one row per item already. Merging its tax rows first would shuffle it a
+    second time, and the hash table would hold as many rows as the sort that it is meant to avoid.
     """
     values = item_values(*fields, **measures)
-    tasks = _sorting_tasks(rows, key, values)
+    tasks = _sorting_tasks(rows, key, values, is_compact)
     if tasks and not measures:
         rows = _spellings(rows, key, ("fob_unitario_usd", *fields))
     return _merged(rows, key, values, tasks)
@@ -56,10 +61,12 @@ def merge_rows(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> Data
     return _merged(rows, key, aggregates, _sorting_tasks(rows, key, aggregates))
 
 
-def _sorting_tasks(rows: DataFrame, key: Sequence[str], aggregates: Sequence[Column]) -> int | None:
+def _sorting_tasks(
+    rows: DataFrame, key: Sequence[str], aggregates: Sequence[Column], is_compact: bool = False
+) -> int | None:
     """To how many tasks the rows must be dealt, or None if those that read them can merge them."""
     results = rows.groupBy(*key).agg(*aggregates).schema[len(key) :]
-    if rows.isStreaming or not any(isinstance(field.dataType, StringType) for field in results):
+    if is_compact or rows.isStreaming or not any(isinstance(field.dataType, StringType) for field in results):
         return None
     tasks = 1 + total_bytes(rows.sparkSession, rows.inputFiles()) // SORTED_BYTES
     return tasks if tasks > rows.sparkSession.sparkContext.defaultParallelism else None

@@ -47,21 +47,23 @@ ALL_DIMENSIONS = (SECTOR, CHAPTER, ORIGIN, TRANSPORT)
 def load_facts(spark: SparkSession, data_dir: str, *dimensions: Dimension, source: str | None = None) -> DataFrame:
     """The facts of a data folder with the names of ``dimensions``. Only the columns they need are read.
 
-    ``source`` is a history to read instead of the folder's own, such as a compact one.
+    ``source`` is a compact history to read instead of the folder's own.
     """
-    facts = summarise_stored(spark, source or history_path(data_dir), *dimensions)
+    facts = summarise_stored(spark, source or history_path(data_dir), *dimensions, is_compact=bool(source))
     for dimension in dimensions:
         facts = dimension.add_names(facts, *(load_table(spark, data_dir, table) for table in dimension.tables))
     return facts
 
 
-def summarise_stored(spark: SparkSession, path: str, *dimensions: Dimension) -> DataFrame:
+def summarise_stored(spark: SparkSession, path: str, *dimensions: Dimension, is_compact: bool = False) -> DataFrame:
     """``summarise_items`` of a stored history. A maintained one knows its last month without a scan."""
     last = last_period(spark, path) if history_table(spark, path).exists() else None
-    return summarise_items(read_history(spark, path), *dimensions, last=last)
+    return summarise_items(read_history(spark, path), *dimensions, last=last, is_compact=is_compact)
 
 
-def summarise_items(history: DataFrame, *dimensions: Dimension, last: str | None = None) -> DataFrame:
+def summarise_items(
+    history: DataFrame, *dimensions: Dimension, last: str | None = None, is_compact: bool = False
+) -> DataFrame:
     """The measures of the items that have a value, by ``month_start`` and the codes of ``dimensions``.
 
     Electricity goes to ``electricity_usd`` and ``electricity_items``. All else gives ``fob_usd`` and ``item_count``,
@@ -73,7 +75,7 @@ def summarise_items(history: DataFrame, *dimensions: Dimension, last: str | None
     fields = sorted({"month", "pos_ncm", *(dimension.field for dimension in dimensions)})
     fob, electricity = F.col("fob_usd"), is_electricity()
     sums = (
-        collapse_items(rows, OFFICE_ITEM, *fields)
+        collapse_items(rows, OFFICE_ITEM, *fields, is_compact=is_compact)
         .where(fob.isNotNull())
         .groupBy("month", *(code.alias(name) for name, code in codes.items()))
         .agg(

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from quayside.catalog import QUERIES
+from quayside.plans.dashboard.facts import ALL_DIMENSIONS, load_facts
+from quayside.plans.history.compact import write_compact_history
 from quayside.sources import files
 from quayside.sources.tables import history_path, load_history
 from tests.builders import row, write_tables
@@ -86,6 +88,15 @@ def test_tax_rows_are_merged_before_they_are_dealt_out(spark, awkward_dir, confi
     assert scans and all("HashAggregate" in steps for steps in scans)
 
 
+def test_a_large_compact_history_is_shuffled_once(spark, awkward_dir, tmp_path, monkeypatch):
+    write_compact_history(load_history(spark, awkward_dir), str(tmp_path))
+    monkeypatch.setattr("quayside.operators.items.SORTED_BYTES", 256)
+    facts = load_facts(spark, awkward_dir, *ALL_DIMENSIONS, source=str(tmp_path))
+    plan = facts._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall("Exchange hashpartitioning.*destinacion", plan)) == 1
+    assert_same_rows(facts.collect(), load_facts(spark, awkward_dir, *ALL_DIMENSIONS).collect())
+
+
 def test_files_are_measured_in_a_folder_with_an_awkward_name(spark, tmp_path):
     folder = write_tables(tmp_path / "año 100%20+", impo=[row()])
     size = files.total_bytes(spark, load_history(spark, folder).inputFiles())
