dashboard_restatement: store its compact history without sorting it

Symptom: The compact history was shuffled once to drop repeats and again to sort it by month, although a restatement always reads it whole.
Evidence: On 0.07 GB the sort wrote 90 of the 412 MB of shuffle and, with its sampling, read 183 of the 515 MB.
Fix: The same rows and columns go to one folder straight from the first shuffle, and the manifest notes their months, so months are replaced as before. The compact and refresh commands keep their sorted monthly folders.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 879 -> 786 s, shuffle 4.77 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.93 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3682 -> 2667 s, shuffle 26.93 -> 15.39 GB, spill 2.39 -> 0.00 GB, read 4.38 -> 5.21 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 805 -> 537 MB; with hot keys, at 1 GB of input CPU 1093 -> 1046 s, shuffle 7.24 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.26 GB, longest task 17 -> 24 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -30,7 +30,7 @@ def make_restatable(spark: SparkSession, data_dir: str, stored_dir: str) -> None
     """Store the compact history and the dataset of a data folder, as far as they are not there yet."""
     compact = f"{stored_dir}/{COMPACT}"
     if not has_history(spark, compact):
-        write_compact_history(load_history(spark, data_dir), compact)
+        write_compact_history(load_history(spark, data_dir), compact, by_month=False)
     if not files.last_published(spark, stored_dir, f"{DATASET}.parquet"):
         publish_dataset(load_facts(spark, data_dir, *ALL_DIMENSIONS, source=compact), stored_dir)
 

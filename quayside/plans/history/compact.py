@@ -11,16 +11,20 @@ COMPACT = "impo_compact"
 TAX_COLUMNS = ("arancel_concepto", "arancel_monto")
 
 
-def write_compact_history(history: DataFrame, path: str) -> DataFrame:
+def write_compact_history(history: DataFrame, path: str, *, by_month: bool = True) -> DataFrame:
     """Store the rows that still differ once the tax columns are null, as a history of its own.
 
     Rows that contradict their item stay apart, so any key and any filter can still be applied. Reports that count
     rows or add up taxes need the full history.
+
+    Sorting the rows ``by_month`` shuffles them a second time. It pays for reports on some months, which then read no
+    others, but not for a copy that is only ever read whole.
     """
     table = history_table(history.sparkSession, path)
     if not table.read().dropna(how="all", subset=TAX_COLUMNS).isEmpty():
         raise OutputExists(f"{path} holds a full history, whose taxes would be lost. Choose another folder.")
-    table.overwrite(_without_taxes(history))
+    rows = _without_taxes(history)
+    table.overwrite(in_history_order(rows) if by_month else rows, partitioned=by_month)
     return table.read()
 
 
@@ -29,8 +33,8 @@ def renew_compact_months(months: DataFrame, path: str) -> None:
     table = history_table(months.sparkSession, path)
     if not table.exists():
         raise MissingInput(f"There is no compact history at {path} to renew.")
-    table.replace_partitions(_without_taxes(months))
+    table.replace_partitions(in_history_order(_without_taxes(months)))
 
 
 def _without_taxes(rows: DataFrame) -> DataFrame:
-    return in_history_order(rows.select(*HISTORY_COLUMNS).drop(*TAX_COLUMNS).distinct().to(HISTORY_SCHEMA))
+    return rows.select(*HISTORY_COLUMNS).drop(*TAX_COLUMNS).distinct().to(HISTORY_SCHEMA)

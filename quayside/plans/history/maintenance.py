@@ -163,9 +163,9 @@ def _replaceable_history(spark: SparkSession, path: str, force: bool) -> Version
 
 
 def _month_rows(history: VersionedTable, periods: list[str] | None = None) -> dict[str, int]:
-    """Only a base is scanned, since any of its files may hold any month."""
-    month_rows = history.written_rows(periods)
-    if history.version().base:
+    """Only a base or mixed folder is scanned, since any of its files may hold any month."""
+    version, month_rows = history.version(), history.written_rows(periods)
+    if version.base or version.mixed:
         _, base = history.scans(periods)
         month_rows.update(dict(base.groupBy("periodo").count().collect()))
     return dict(month_rows)

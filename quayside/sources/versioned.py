@@ -15,7 +15,7 @@ from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,6 +34,7 @@ class Version:
 
     ``folders`` lists the folders of each partition value. ``base`` is plain Parquet that was adopted in place
     and ``replaced`` the partitions that were written anew since. ``batch_id`` is the last stream batch taken in.
+    ``mixed`` is a folder of the table's own that is read like a base; ``folders`` has an entry for each value in it.
     """
 
     number: int = 0
@@ -41,10 +42,12 @@ class Version:
     base: str | None = None
     replaced: list[str] = field(default_factory=list)
     batch_id: int = -1
+    mixed: str | None = None
 
     def changed_since(self, earlier: Version | None) -> list[str] | None:
         """The partitions that were added or written since an earlier version, or None if that is not all."""
-        if not earlier or earlier.base != self.base or earlier.folders.keys() - self.folders.keys():
+        has_same_start = earlier and (earlier.base, earlier.mixed) == (self.base, self.mixed)
+        if not has_same_start or earlier.folders.keys() - self.folders.keys():
             return None
         return sorted(value for value, folders in self.folders.items() if folders != earlier.folders.get(value))
 
@@ -77,19 +80,20 @@ class VersionedTable:
         return reduce(DataFrame.unionByName, self.scans(partitions))
 
     def scans(self, partitions: Collection[str] | None = None) -> list[DataFrame]:
-        """The Parquet scans behind ``read``: that of the table's own files, then that of an adopted base."""
+        """The Parquet scans behind ``read``: that of the partitions' folders, then that of a base or mixed folder."""
         version = self.version()
         wanted = version.folders.keys() if partitions is None else version.folders.keys() & set(partitions)
         own = self.scan({value: version.folders[value] for value in sorted(wanted)})
-        if version.base is None:
+        base = f"{self.path}/_data/{version.mixed}" if version.mixed else version.base
+        if base is None:
             return [own]
         is_wanted = ~F.col(self.partition_by).isin(version.replaced)
         if partitions is not None:
             is_wanted &= F.col(self.partition_by).isin(list(partitions))
-        return [own, self.spark.read.schema(self.schema).parquet(version.base).where(is_wanted).select(own.columns)]
+        return [own, self.spark.read.schema(self.schema).parquet(base).where(is_wanted).select(own.columns)]
 
     def written_rows(self, partitions: Collection[str] | None = None) -> Counter[str]:
-        """How many rows the folders of each partition hold, by their footers. A base does not count."""
+        """How many rows the folders of each partition hold, by their footers. A base or mixed folder is left out."""
         stored, counts = self.version().folders, Counter()
         folders = {value: stored[value] for value in stored if partitions is None or value in partitions}
 
@@ -108,13 +112,24 @@ class VersionedTable:
             raise OutputExists(f"There is a table at {self.path} already.")
         self._publish(Version(), base=files.qualified(self.spark, parquet_path))
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self.overwrite_with(self.write(rows))
+    def overwrite(self, rows: DataFrame, *, partitioned: bool = True) -> None:
+        """Make ``rows`` the whole table.
 
-    def overwrite_with(self, written: Folders) -> None:
+        A task writes a file for each partition that it has rows of, so rows should be gathered by partition first.
+        If not ``partitioned``, they go to one mixed folder as they come. Their partitions can still be replaced, but
+        reading one of them reads the whole folder.
+        """
+        if partitioned:
+            self.overwrite_with(self.write(rows))
+            return
+        seen = Observation()
+        observed = rows.observe(seen, F.collect_set(self.partition_by).alias("values"))
+        (mixed,) = VersionedTable(self.spark, self.path, self.schema).write(observed)[""]
+        self.overwrite_with({value: [] for value in sorted(seen.get["values"])}, mixed)
+
+    def overwrite_with(self, written: Folders, mixed: str | None = None) -> None:
         """Make folders from earlier calls of ``write`` the whole table."""
-        self._publish(self.version(), folders=written, base=None, replaced=[], batch_id=-1)
+        self._publish(self.version(), folders=written, base=None, replaced=[], batch_id=-1, mixed=mixed)
 
     def replace_partitions(self, rows: DataFrame) -> list[str]:
         """Replace the partitions that occur in ``rows``, keep all others, and return the former."""
@@ -148,9 +163,10 @@ class VersionedTable:
 
     def unused_folders(self) -> list[str]:
         """The folders of earlier versions and of unfinished writes. They may go once no job uses the table."""
-        used = {folder for folders in self.version().folders.values() for folder in folders}
-        root = f"{self.path}/_data"
-        written = (self._folders_in(f"{root}/{write}") for write in files.visible_names(self.spark, root))
+        version, root = self.version(), f"{self.path}/_data"
+        used = {version.mixed, *(folder for folders in version.folders.values() for folder in folders)}
+        writes = files.visible_names(self.spark, root)
+        written = (self._folders_in(f"{root}/{write}") or {"": [write]} for write in writes)
         return [f"{root}/{folder}" for write in written for (folder,) in write.values() if folder not in used]
 
     def write(self, rows: DataFrame, check: Check | None = None) -> Folders:

@@ -19,11 +19,14 @@ from quayside.plans.dashboard.facts import ALL_DIMENSIONS, load_facts
 from quayside.plans.dashboard.queries import dashboard_cross_filter, dashboard_extract, dashboard_publish
 from quayside.plans.dashboard.restatement import make_restatable, restate
 from quayside.plans.dashboard.selection import filtered_sheets, selection_cards
+from quayside.plans.history.compact import COMPACT, write_compact_history
 from quayside.sources import files
+from quayside.sources.history import last_period, read_history
 from quayside.sources.scratch import materialize
 from tests.awkward_tables import BOOKS
 from tests.builders import csv_rows, frame, row, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows
+from tests.counters import counted
 from tests.test_queries_against_sql import EXPECTED_SQL
 
 SHEETS = [(name, sheet.__name__) for name, page in pages.PAGES.items() for sheet in page.sheets]
@@ -167,3 +170,17 @@ def test_restating_month_by_month_and_through_a_stop_equals_a_full_build(spark,
     build_dashboard(spark, rebuilt, rebuilt)
     assert_same_rows(read_dataset(spark, out).collect(), read_dataset(spark, rebuilt).collect())
     assert read_figures(spark, out) | {"generated": ""} == read_figures(spark, rebuilt) | {"generated": ""}
+
+
+def test_the_history_kept_for_restating_is_whole_and_shuffled_once(spark, tmp_path):
+    odd = [row("201809"), row("202402", None, num_item=None), row("202403", "", pos_ncm=None, nombre_importador="")]
+    items = [*(row(num_item=number) for number in range(200)), row(divisa="EUR"), *odd]
+    rows = [item | {"arancel_concepto": tax} for item in items for tax in ("010", "010", None)]
+    data_dir, out = write_tables(tmp_path / "data", impo=rows, **BOOKS), str(tmp_path)
+    dashboard_extract(spark, data_dir, out)
+    with counted(spark) as work:
+        make_restatable(spark, data_dir, out)
+        assert last_period(spark, f"{out}/{COMPACT}") == "202403"
+    assert (work.rows_read, work.rows_shuffled) == (len(rows), len(items))
+    by_month = write_compact_history(frame(spark, rows), f"{out}/by_month")
+    assert_same_rows(read_history(spark, f"{out}/{COMPACT}").collect(), by_month.collect())

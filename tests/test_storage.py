@@ -132,3 +132,19 @@ def test_a_loop_keeps_only_its_last_scratch_table(spark, own_scratch):
         rows = scratch.advance(rows, lambda last: scratch.materialize(last, "test").union(last), "test")
     assert rows.count() == 4
     assert len(files.visible_names(spark, own_scratch)) == 1
+
+
+def test_partitions_written_to_one_folder_can_be_replaced_also_after_a_move(spark, table, tmp_path):
+    table.overwrite(values(spark, "('01', 1), ('02', null), ('02', null), ('03', 3)"), partitioned=False)
+    assert table.version().changed_since(table.version(1)) is None
+    moved = VersionedTable(spark, str(Path(table.path).rename(tmp_path / "moved")), table.schema, "part")
+    moved.replace_partitions(values(spark, "('01', 5)"))
+    moved.append(values(spark, "('03', 4)"))
+    assert contents(moved) == [("01", 5), ("02", None), ("02", None), ("03", 3), ("03", 4)]
+    assert moved.read(["03"]).count() == 2
+    assert moved.version().changed_since(moved.version(2)) == ["01", "03"]
+
+    mixed = f"{moved.path}/_data/{moved.version().mixed}"
+    assert mixed not in moved.unused_folders()
+    moved.overwrite(moved.read().limit(0), partitioned=False)
+    assert contents(moved) == [] and mixed in moved.unused_folders()
